@@ -1,0 +1,183 @@
+"""Data-parallel passes for iterative training, shared by all the models of a job.
+
+A search fits dozens of models, and fitting them one after another would cost a Spark job for each
+step of each model. Here every model's rows are dealt by hash into blocks of bounded size and stored
+as a scratch table. One pass maps all blocks to vectors, adds the vectors up per model and advances
+all models at once. Tasks keep no state between passes, so a lost executor costs one task.
+"""
+
+import pickle
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
+from itertools import accumulate
+from math import ceil
+from typing import Any
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from txrisk.sources.tables import small_frame
+from txrisk.workspace import ScratchTable, ship_package
+
+BLOCK_ROWS = 65_536
+BLOCKS_PER_TASK = 32
+# Even little data is dealt into this many blocks per model, and this many over all models.
+MIN_BLOCKS_PER_FIT = 2
+MIN_BLOCKS = 8
+# The most vectors that one task adds up; more are first added in groups of this size.
+FAN_IN = 16
+
+BLOCK_SCHEMA = "fit_no int, block_no int, block binary"
+VECTOR_SCHEMA = "fit_no int, block_no int, vector binary"
+
+Block = dict[str, np.ndarray]
+
+
+@dataclass(frozen=True)
+class Fit:
+    """One model to train: its settings and a SQL condition for the rows it may learn from."""
+
+    settings: Any
+    where: str = "true"
+
+
+def training_sets(rows: DataFrame, fits: Sequence[Fit]) -> tuple[DataFrame, list[int]]:
+    """List each row once per distinct condition it meets, as ``set_no``; give each fit's set."""
+    conditions = list(dict.fromkeys(fit.where for fit in fits))
+    sets = ", ".join(f"if({where}, {set_no}, NULL)" for set_no, where in enumerate(conditions))
+    members = rows.selectExpr("*", f"explode(array({sets})) AS set_no").where("set_no IS NOT NULL")
+    return members, [conditions.index(fit.where) for fit in fits]
+
+
+class Blocks:
+    """The stored blocks of some fits. Use it in a ``with`` statement, which removes them again.
+
+    ``members`` has a ``set_no``, a random ``ticket`` that decides a row's block and its place in
+    it, and numeric columns. ``prepare(set_no, columns)`` turns these into the block to store.
+    """
+
+    def __init__(
+        self,
+        members: DataFrame,
+        set_sizes: Mapping[int, int],
+        sets_of_fits: Sequence[int],
+        prepare: Callable[[int, Block], Block],
+    ):
+        spark = members.sparkSession
+        ship_package(spark)
+        self._context = spark.sparkContext
+        fewest = max(MIN_BLOCKS_PER_FIT, MIN_BLOCKS // len(sets_of_fits))
+        per_set = [max(fewest, ceil(set_sizes[n] / BLOCK_ROWS)) for n in range(len(set_sizes))]
+        *firsts, total = accumulate((per_set[set_no] for set_no in sets_of_fits), initial=0)
+        self._most_blocks = max(per_set)
+        self._cores = self._context.defaultParallelism
+
+        def pack(key, rows):
+            set_no, block_no = (part.as_py() for part in key)
+            rows = rows.drop_columns(["set_no", "block_no"]).sort_by("ticket")
+            block = prepare(set_no, {name: rows[name].to_numpy() for name in rows.column_names})
+            return _row(set_no=set_no, block_no=block_no, block=block)
+
+        owners = small_frame(
+            spark,
+            zip(range(len(firsts)), sets_of_fits, firsts),
+            "fit_no int, set_no int, first_block int",
+        )
+        self._table = ScratchTable(
+            members.withColumn("block_no", F.pmod("ticket", F.lit(per_set)[F.col("set_no")]))
+            .groupBy("set_no", "block_no")
+            .applyInArrow(pack, "set_no int, block_no int, block binary")
+            .join(F.broadcast(owners), "set_no")
+            .repartitionById(
+                max(min(total, self._cores), total // BLOCKS_PER_TASK),
+                F.col("first_block") + F.col("block_no"),
+            )
+            .select("fit_no", "block_no", "block")
+        )
+
+    def __enter__(self) -> "Blocks":
+        return self
+
+    def __exit__(self, *error) -> None:
+        self._table.drop()
+
+    def reduce(
+        self,
+        states: Mapping[int, Any],
+        measure: Callable[[Any, Block], np.ndarray],
+        advance: Callable[[Any, np.ndarray], Any],
+    ) -> dict[int, Any]:
+        """Sum ``measure(state, block)`` over each fit's blocks; give ``advance(state, sum)``."""
+        shared = self._share(states)
+
+        def measure_blocks(batches):
+            sums, first_blocks = {}, {}
+            for fit_no, block_no, state, block in _unpack(batches, shared.value):
+                first_blocks.setdefault(fit_no, block_no)
+                sums[fit_no] = sums.get(fit_no, 0) + measure(state, block)
+            for fit_no, vector in sums.items():
+                partial = _row(fit_no=fit_no, block_no=first_blocks[fit_no], vector=vector)
+                yield from partial.to_batches()
+
+        def add_up(key, vectors):
+            return _row(fit_no=key[0].as_py(), block_no=key[1].as_py(), vector=_sum(vectors))
+
+        def finish(key, vectors):
+            fit_no = key[0].as_py()
+            state = pickle.loads(shared.value[fit_no])
+            return _row(fit_no=fit_no, state=advance(state, _sum(vectors)))
+
+        vectors = self._table.rows.mapInArrow(measure_blocks, VECTOR_SCHEMA)
+        per_fit = self._most_blocks
+        while per_fit > FAN_IN:
+            grouped = vectors.withColumn("group_no", F.expr(f"block_no div {FAN_IN}"))
+            vectors = grouped.groupBy("fit_no", "group_no").applyInArrow(add_up, VECTOR_SCHEMA)
+            per_fit = ceil(per_fit / FAN_IN)
+        advanced = (
+            vectors.repartitionById(min(len(states), self._cores), "fit_no")
+            .groupBy("fit_no")
+            .applyInArrow(finish, "fit_no int, state binary")
+            .collect()
+        )
+        shared.destroy()
+        return {fit_no: pickle.loads(state) for fit_no, state in advanced}
+
+    def rewrite(self, states: Mapping[int, Any], change: Callable[[Any, Block], Block]) -> None:
+        """Store ``change(state, block)`` in place of each block, for the fits in ``states``."""
+        shared = self._share(states)
+
+        def change_blocks(batches):
+            for fit_no, block_no, state, block in _unpack(batches, shared.value):
+                changed = _row(fit_no=fit_no, block_no=block_no, block=change(state, block))
+                yield from changed.to_batches()
+
+        outdated = self._table
+        self._table = ScratchTable(outdated.rows.mapInArrow(change_blocks, BLOCK_SCHEMA))
+        outdated.drop()
+        shared.destroy()
+
+    def _share(self, states: Mapping[int, Any]):
+        """Broadcast the states, whose size is set by the models' settings and not by the rows."""
+        return self._context.broadcast({no: pickle.dumps(state) for no, state in states.items()})
+
+
+def _unpack(batches: Iterator[pa.RecordBatch], states: Mapping[int, bytes]) -> Iterator[tuple]:
+    for batch in batches:
+        for fit_no, block_no, block in zip(*batch.to_pydict().values()):
+            if fit_no in states:
+                yield fit_no, block_no, pickle.loads(states[fit_no]), pickle.loads(block)
+
+
+def _sum(vectors: pa.Table) -> np.ndarray:
+    """Add in block order, so that floating-point sums are the same in every run."""
+    order = np.argsort(vectors["block_no"].to_numpy())
+    return sum(pickle.loads(vectors["vector"][place].as_buffer()) for place in order)
+
+
+def _row(**fields) -> pa.Table:
+    """Make a table of one row: numbers, then one object as bytes."""
+    *numbers, (last, content) = fields.items()
+    columns = {name: pa.array([number], pa.int32()) for name, number in numbers}
+    return pa.table({**columns, last: pa.array([pickle.dumps(content)], pa.binary())})

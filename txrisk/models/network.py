@@ -1,0 +1,193 @@
+"""A neural classifier for tables that decides in steps, attending to a few features in each.
+
+The design follows Arik and Pfister, "Attentive Interpretable Tabular Learning" (AAAI 2021), with
+the sparsemax of Martins and Astudillo (ICML 2016). Inputs are standardized beforehand instead of by
+batch normalization, so that a row's score never depends on the rows that share its batch.
+"""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+import numpy as np
+
+from txrisk.schema import FEATURES, SEED
+
+# Amounts are long-tailed, so the network sees them on a logarithmic scale that keeps the sign.
+LONG_TAILED = "TX_AMOUNT"
+SCORING_ROWS = 512
+
+
+@dataclass(frozen=True)
+class NeuralSettings:
+    """The network's shape and how it is trained.
+
+    ``reuse`` says how freely later steps may attend to a feature again, from 1 (hardly) upwards.
+    ``sparsity`` weighs a penalty on attention that is spread over many features.
+    """
+
+    decision_width: int = 16
+    attention_width: int = 16
+    n_steps: int = 3
+    reuse: float = 1.5
+    sparsity: float = 1e-4
+    learning_rate: float = 0.01
+    epochs: int = 8
+    seed: int = SEED
+
+    def __post_init__(self):
+        if min(self.decision_width, self.attention_width, self.n_steps, self.epochs) < 1:
+            raise ValueError("widths, steps and epochs must be at least 1")
+
+    def layer_shapes(self) -> dict[str, tuple[int, int]]:
+        """Give each layer's matrix shape. The last row of a matrix is its bias."""
+        width = self.decision_width + self.attention_width
+        shapes = {"shared": (len(FEATURES) + 1, 2 * width), "out": (self.decision_width + 1, 1)}
+        for step in range(self.n_steps + 1):
+            shapes[f"own{step}"] = (width + 1, 2 * width)
+        for step in range(1, self.n_steps + 1):
+            shapes[f"attend{step}"] = (self.attention_width + 1, len(FEATURES))
+        return shapes
+
+    def first_weights(self) -> np.ndarray:
+        """Draw the starting weights. Attention starts out even over the features."""
+        random = np.random.default_rng(self.seed)
+        layers = []
+        for name, shape in self.layer_shapes().items():
+            layer = np.zeros(shape, np.float32)
+            if not name.startswith("attend"):
+                layer[:-1] = random.normal(0, shape[0] ** -0.5, layer[:-1].shape)
+            layers.append(layer.ravel())
+        return np.concatenate(layers)
+
+
+@dataclass(frozen=True, eq=False)
+class NeuralModel:
+    """A network with the ``scaling`` learned from its training rows.
+
+    That has a row per feature: the lowest and highest value, the mean and the spread.
+    """
+
+    settings: NeuralSettings
+    scaling: np.ndarray
+    weights: np.ndarray
+
+    @property
+    def n_bytes(self) -> int:
+        """The memory that the model takes."""
+        return self.weights.nbytes
+
+    def inputs(self, values: np.ndarray) -> np.ndarray:
+        """Standardize values given as features by rows into rows by features.
+
+        Values are held within the training range, since elapsed time and month always leave it. A
+        missing value becomes the mean.
+        """
+        rows = values.T.copy()
+        tailed = FEATURES.index(LONG_TAILED)
+        rows[:, tailed] = np.arcsinh(rows[:, tailed])
+        lowest, highest, mean, spread = self.scaling.T
+        return np.nan_to_num((np.clip(rows, lowest, highest) - mean) / spread)
+
+    def margin(self, values: np.ndarray) -> np.ndarray:
+        """Give the log-odds of fraud for values laid out as features by rows, NaN if missing."""
+        margins = np.concatenate([np.empty(0), *(run.margin for run in self._runs(values))])
+        # The last bits of a matrix product depend on a row's place in it. Dropping them lets equal
+        # features score equally.
+        return margins.astype(np.float32).astype(np.float64)
+
+    def attention(self, values: np.ndarray) -> np.ndarray:
+        """Total each feature's attention over rows, weighing a step by how much it decided."""
+        return sum((run.attention for run in self._runs(values)), np.zeros(len(FEATURES)))
+
+    def _runs(self, values: np.ndarray):
+        inputs, weights = self.inputs(values), self.weights.astype(np.float64)
+        for start in range(0, len(inputs), SCORING_ROWS):
+            yield ForwardRun(self.settings, weights, inputs[start : start + SCORING_ROWS])
+
+
+class ForwardRun:
+    """The network applied to one batch, keeping what is needed to take the loss's gradient."""
+
+    def __init__(self, settings: NeuralSettings, weights: np.ndarray, inputs: np.ndarray):
+        self._settings = settings
+        self._gradient = np.zeros_like(weights)
+        self._layers = _as_layers(settings, weights)
+        self._layer_gradients = _as_layers(settings, self._gradient)
+        # A mask's entries sum to 1, so the masked inputs are scaled back up.
+        self._inputs = inputs * len(FEATURES) ** 0.5
+        self._steps = []
+        self.attention = np.zeros(len(FEATURES))
+
+        width = settings.decision_width
+        hidden, self._back_first = self._transform(inputs, 0)
+        prior, decided = np.ones_like(inputs), 0
+        for step in range(1, settings.n_steps + 1):
+            wanted, back_attend = self._dense(hidden[:, width:], f"attend{step}")
+            mask = sparsemax(wanted * prior)
+            hidden, back_transform = self._transform(mask * self._inputs, step)
+            decision = np.maximum(hidden[:, :width], 0)
+            self._steps.append((wanted, prior, mask, decision, back_attend, back_transform))
+            self.attention += decision.sum(axis=1) @ mask
+            prior, decided = prior * (settings.reuse - mask), decided + decision
+        margin, self._back_out = self._dense(decided, "out")
+        self.margin = margin[:, 0]
+
+    def gradient(self, labels: np.ndarray) -> np.ndarray:
+        """Differentiate the mean of the logistic loss plus the penalty on the masks' entropy."""
+        settings = self._settings
+        d_decided = self._back_out((_sigmoid(self.margin) - labels)[:, None] / len(labels))
+        d_passed_on = np.zeros((len(labels), settings.attention_width), d_decided.dtype)
+        d_prior = 0
+        penalty = settings.sparsity / (settings.n_steps * len(labels))
+        for wanted, prior, mask, decision, back_attend, back_transform in reversed(self._steps):
+            d_masked = back_transform(np.hstack([d_decided * (decision > 0), d_passed_on]))
+            d_mask = d_masked * self._inputs - d_prior * prior - penalty * np.log(mask + 1e-12)
+            used = np.sign(mask)
+            mean = (d_mask * used).sum(axis=1, keepdims=True) / used.sum(axis=1, keepdims=True)
+            d_logits = used * (d_mask - mean)
+            d_prior = d_prior * (settings.reuse - mask) + d_logits * wanted
+            d_passed_on = back_attend(d_logits * prior)
+        self._back_first(np.hstack([np.zeros_like(d_decided), d_passed_on]))
+        return self._gradient
+
+    def _dense(self, inputs: np.ndarray, name: str) -> tuple[np.ndarray, Callable]:
+        layer, gradient = self._layers[name], self._layer_gradients[name]
+
+        def back(d_output):
+            gradient[:-1] += inputs.T @ d_output
+            gradient[-1] += d_output.sum(axis=0)
+            return d_output @ layer[:-1].T
+
+        return inputs @ layer[:-1] + layer[-1], back
+
+    def _gated(self, inputs: np.ndarray, name: str) -> tuple[np.ndarray, Callable]:
+        both, back_dense = self._dense(inputs, name)
+        half = both.shape[1] // 2
+        gate = _sigmoid(both[:, half:])
+        output = both[:, :half] * gate
+        return output, lambda d: back_dense(np.hstack([d * gate, d * output * (1 - gate)]))
+
+    def _transform(self, inputs: np.ndarray, step: int) -> tuple[np.ndarray, Callable]:
+        shared, back_shared = self._gated(inputs, "shared")
+        own, back_own = self._gated(shared, f"own{step}")
+        return shared + own, lambda d: back_shared(d + back_own(d))
+
+
+def sparsemax(logits: np.ndarray) -> np.ndarray:
+    """Give each row's nearest probability distribution, in which weak entries are exactly 0."""
+    shifted = logits - logits.max(axis=1, keepdims=True)
+    falling = np.sort(shifted, axis=1)[:, ::-1]
+    levels = (falling.cumsum(axis=1) - 1) / np.arange(1, logits.shape[1] + 1, dtype=logits.dtype)
+    return np.maximum(shifted - levels.max(axis=1, keepdims=True), 0)
+
+
+def _sigmoid(values: np.ndarray) -> np.ndarray:
+    return 0.5 + 0.5 * np.tanh(0.5 * values)
+
+
+def _as_layers(settings: NeuralSettings, flat: np.ndarray) -> dict[str, np.ndarray]:
+    layers, start = {}, 0
+    for name, (rows, columns) in settings.layer_shapes().items():
+        layers[name] = flat[start : start + rows * columns].reshape(rows, columns)
+        start += rows * columns
+    return layers
