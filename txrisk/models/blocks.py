@@ -23,9 +23,9 @@ from txrisk.workspace import ScratchTable, ship_package
 
 BLOCK_ROWS = 65_536
 BLOCKS_PER_TASK = 32
-# Even little data is dealt into this many blocks per model, and this many over all models.
-MIN_BLOCKS_PER_FIT = 2
-MIN_BLOCKS = 8
+# Little data is dealt into smaller blocks, down to this size, to give a job this many in all.
+SMALL_BLOCK_ROWS = 4096
+WANTED_BLOCKS = 8
 # The most vectors that one task adds up; more are first added in groups of this size.
 FAN_IN = 16
 
@@ -68,8 +68,7 @@ class Blocks:
         spark = members.sparkSession
         ship_package(spark)
         self._context = spark.sparkContext
-        fewest = max(MIN_BLOCKS_PER_FIT, MIN_BLOCKS // len(sets_of_fits))
-        per_set = [max(fewest, ceil(set_sizes[n] / BLOCK_ROWS)) for n in range(len(set_sizes))]
+        per_set = [_block_count(set_sizes[n], len(sets_of_fits)) for n in range(len(set_sizes))]
         *firsts, total = accumulate((per_set[set_no] for set_no in sets_of_fits), initial=0)
         self._most_blocks = max(per_set)
         self._cores = self._context.defaultParallelism
@@ -163,6 +162,11 @@ class Blocks:
         return self._context.broadcast({no: pickle.dumps(state) for no, state in states.items()})
 
 
+def _block_count(n_rows: int, n_fits: int) -> int:
+    small_blocks = min(WANTED_BLOCKS // n_fits, n_rows // SMALL_BLOCK_ROWS)
+    return max(2, small_blocks, ceil(n_rows / BLOCK_ROWS))
+
+
 def _unpack(batches: Iterator[pa.RecordBatch], states: Mapping[int, bytes]) -> Iterator[tuple]:
     for batch in batches:
         for fit_no, block_no, block in zip(*batch.to_pydict().values()):

@@ -4,60 +4,30 @@
 2. Spark counts the rows per combination of bins and label. Trees cannot tell the rows of such a
    cell apart, so nothing is lost, and the number of cells stops growing with the table.
 3. Each pass sums gradient histograms over all cells and deepens every growing tree by one level.
-   It also starts a few new trees and adds the finished ones to the model, so a fit takes about
-   ``PASSES`` plus ``max_depth`` Spark jobs rather than one for every level of every tree.
+   It also starts a few new trees and adds the finished ones to the model, so a fit takes some
+   twenty Spark jobs rather than one for every level of every tree.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from math import ceil
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.models.blocks import Block, Blocks, Fit, training_sets
-from txrisk.models.trees import Router, TreeEnsemble, blank_leaves
+from txrisk.models.growth import Grower
+from txrisk.models.trees import TreeEnsemble
 from txrisk.operators.profile import equal_frequency_edges, feature_value_counts
-from txrisk.schema import FEATURE_COLUMNS, FEATURES, LABEL, SEED
+from txrisk.schema import FEATURE_COLUMNS, FEATURES, LABEL
 from txrisk.workspace import ScratchTable
 
 # Each class brings its own quantiles, so that the rare frauds get as many bins as the rest.
 BINS_PER_CLASS = 32
-PASSES = 24
 # Finished trees travel with every pass until the stored margins are brought up to date.
 STORE_MARGINS_EVERY = 6
-LEAF_PENALTY = 1.0
 MISSING_BIN = 0
 
 
-@dataclass(frozen=True)
-class BoostedSettings:
-    """How to grow the trees.
-
-    Each tree draws ``row_share`` of the cells and ``feature_share`` of the features. A split must
-    gain more than ``split_penalty`` and leave ``min_leaf_weight`` of the loss's curvature on each
-    side. ``trees_per_pass`` defaults to ``n_trees / PASSES``; 1 starts them one at a time.
-    """
-
-    n_trees: int = 100
-    max_depth: int = 5
-    learning_rate: float = 0.1
-    row_share: float = 0.8
-    feature_share: float = 0.8
-    min_leaf_weight: int = 5
-    split_penalty: float = 1.0
-    fraud_weight: float = 1.0
-    trees_per_pass: int | None = None
-    seed: int = SEED
-
-    def __post_init__(self):
-        if min(self.n_trees, self.max_depth, self.min_leaf_weight) < 1:
-            raise ValueError("n_trees, max_depth and min_leaf_weight must be at least 1")
-        if not all(0 < x <= 1 for x in (self.learning_rate, self.row_share, self.feature_share)):
-            raise ValueError("the learning rate and the shares must be above 0 and at most 1")
-
-
 def fit_boosted(labelled: DataFrame, fits: Sequence[Fit]) -> list[TreeEnsemble]:
     """Train one model per fit on rows with the seven features and a label of 0 or 1."""
     members, sets_of_fits = training_sets(labelled, fits)
@@ -130,160 +100,6 @@ def _as_block(_set_no: int, columns: Block) -> Block:
         "bins": np.stack([columns[column] for column in FEATURE_COLUMNS]),
         "is_fraud": columns[LABEL] == 1,
         "count": columns["count"].astype(np.float32),
-        "ticket": (columns["ticket"] >> 32).astype(np.uint32),
+        "place": (columns["ticket"] / 2**64 + 0.5).astype(np.float32),
         "margin": np.zeros(len(columns[LABEL]), np.float32),
     }
-
-
-@dataclass
-class Sapling:
-    """A tree that is still growing. Its last ``n_open`` nodes are the leaves that may yet split."""
-
-    features: list[int]
-    row_draw: int
-    nodes: np.ndarray
-    n_open: int = 1
-    depth: int = 0
-
-
-class Grower:
-    """One model's training state between passes."""
-
-    def __init__(self, settings: BoostedSettings, cuts: Sequence[np.ndarray]):
-        self.settings = settings
-        self.cuts = cuts
-        self.bin_starts = np.cumsum([0, *(len(points) + 2 for points in cuts)])
-        self.random = np.random.default_rng(settings.seed)
-        self.unstarted = settings.n_trees
-        self.growing: list[Sapling] = []
-        self.finished: list[np.ndarray] = []
-        self._start_trees()
-
-    def with_margins(self, block: Block) -> Block:
-        """Add the finished trees to a block's stored margins."""
-        return {**block, "margin": self._margins(block, self._router(block)).astype(np.float32)}
-
-    def measure(self, block: Block) -> np.ndarray:
-        """Sum the loss's slope and curvature per node, then per open leaf and feature bin."""
-        router = self._router(block)
-        probability = 0.5 + 0.5 * np.tanh(self._margins(block, router) / 2)
-        weight = block["count"] * np.where(block["is_fraud"], self.settings.fraud_weight, 1.0)
-        derivatives = weight * [probability - block["is_fraud"], probability * (1 - probability)]
-        n_bins = self.bin_starts[-1]
-        bins = block["bins"] + self.bin_starts[:-1, None]
-        totals, histograms = [], []
-        for sapling in self.growing:
-            draws = block["ticket"] * np.uint32(sapling.row_draw)
-            drawn = derivatives * (draws <= int(self.settings.row_share * (2**32 - 1)))
-            leaf = router.leaves(sapling.nodes)
-            totals.append([np.bincount(leaf, part, len(sapling.nodes)) for part in drawn])
-            # The rows of closed leaves are summed into a first histogram, which is left out.
-            n_closed = len(sapling.nodes) - sapling.n_open
-            start = np.maximum(leaf - (n_closed - 1), 0) * n_bins
-            # As complex numbers, slope and curvature are added up in one sweep.
-            pairs = np.empty(len(leaf), np.complex64)
-            pairs.real, pairs.imag = drawn
-            histogram = np.zeros((sapling.n_open + 1) * n_bins, np.complex64)
-            for feature in sapling.features:
-                np.add.at(histogram, start + bins[feature], pairs)
-            histograms.append(histogram[n_bins:])
-        slope, curvature = np.concatenate(totals, axis=1)
-        return np.concatenate([slope + 1j * curvature, *histograms], dtype=np.complex64)
-
-    def advance(self, sums: np.ndarray) -> "Grower":
-        """Split the open leaves by the sums over all blocks; finish trees and start new ones."""
-        node_ends = np.cumsum([len(sapling.nodes) for sapling in self.growing])
-        open_ends = np.cumsum([sapling.n_open for sapling in self.growing])
-        *totals, histograms = np.split(sums.astype(np.complex128), node_ends)
-        splits = np.split(self._best_splits(histograms.reshape(-1, self.bin_starts[-1])), open_ends)
-        complete, growing = [], []
-        for sapling, node_sums, best in zip(self.growing, totals, splits):
-            node_sums = np.concatenate([node_sums, _deepen(sapling, best)])
-            if sapling.n_open and sapling.depth < self.settings.max_depth:
-                growing.append(sapling)
-            else:
-                complete.append((sapling.nodes, node_sums))
-        for nodes, node_sums in complete:
-            # Trees that finish together saw the same errors. They share the correction that they
-            # would have made one after another, each mending part of what the last one left.
-            rate = (1 - (1 - self.settings.learning_rate) ** len(complete)) / len(complete)
-            nodes["leaf_value"] = -rate * node_sums.real / (node_sums.imag + LEAF_PENALTY)
-            self.finished.append(nodes)
-        self.growing = growing
-        self._start_trees()
-        return self
-
-    def _start_trees(self) -> None:
-        settings = self.settings
-        count = min(self.unstarted, settings.trees_per_pass or ceil(settings.n_trees / PASSES))
-        n_features = max(1, int(settings.feature_share * len(FEATURES)))
-        for _ in range(count):
-            features = self.random.permutation(len(FEATURES))[:n_features].tolist()
-            odd_factor = int(self.random.integers(2**31)) * 2 + 1
-            self.growing.append(Sapling(features, odd_factor, blank_leaves(1)))
-        self.unstarted -= count
-
-    def _router(self, block: Block) -> Router:
-        lower_edges = (np.concatenate([[np.nan, -np.inf], points]) for points in self.cuts)
-        return Router(np.stack([low.take(bins) for low, bins in zip(lower_edges, block["bins"])]))
-
-    def _margins(self, block: Block, router: Router) -> np.ndarray:
-        added = (tree["leaf_value"].take(router.leaves(tree)) for tree in self.finished)
-        return sum(added, block["margin"].astype(np.float64))
-
-    def _best_splits(self, histograms: np.ndarray) -> np.ndarray:
-        """Find each open leaf's best split, trying its missing values on either side."""
-        best = np.zeros(len(histograms), SPLIT)
-        leaves = np.arange(len(histograms))
-        for feature, bins in enumerate(np.split(histograms, self.bin_starts[1:-1], axis=1)):
-            if not len(self.cuts[feature]):
-                continue
-            absent, below = bins[:, :1], bins[:, 1:].cumsum(axis=1)
-            whole = below[:, -1:] + absent
-            for missing_is_yes in (False, True)[: 1 + absent.any()]:
-                yes = below[:, :-1] + absent * missing_is_yes
-                no = whole - yes
-                allowed = np.minimum(yes.imag, no.imag) >= self.settings.min_leaf_weight
-                scores = np.where(allowed, _fit_score(yes) + _fit_score(no), -np.inf)
-                cut = scores.argmax(axis=1)
-                found = np.empty_like(best)
-                found["gain"] = scores[leaves, cut] - _fit_score(whole[:, 0])
-                found["gain"] -= self.settings.split_penalty
-                found["feature"], found["split_value"] = feature, self.cuts[feature][cut]
-                found["yes"], found["no"] = yes[leaves, cut], no[leaves, cut]
-                heavier = found["yes"].imag > found["no"].imag
-                found["missing_is_yes"] = np.where(absent[:, 0] == 0, heavier, missing_is_yes)
-                best = np.where(found["gain"] > best["gain"], found, best)
-        return best
-
-
-SPLIT = np.dtype(
-    [
-        ("gain", np.float64),
-        ("split_value", np.float64),
-        ("yes", np.complex128),
-        ("no", np.complex128),
-        ("feature", np.int8),
-        ("missing_is_yes", np.bool_),
-    ]
-)
-
-
-def _fit_score(sums: np.ndarray) -> np.ndarray:
-    return sums.real**2 / (sums.imag + LEAF_PENALTY)
-
-
-def _deepen(sapling: Sapling, best: np.ndarray) -> np.ndarray:
-    """Make the splits that gain something, and return the sums of the new leaves."""
-    nodes, useful = sapling.nodes, np.flatnonzero(best["gain"] > 0)
-    splits, parents = best[useful], len(nodes) - sapling.n_open + useful
-    yes_nodes = len(nodes) + 2 * np.arange(len(useful))
-    nodes["feature"][parents] = splits["feature"]
-    nodes["split_value"][parents] = splits["split_value"]
-    nodes["yes_node"][parents] = yes_nodes
-    nodes["no_node"][parents] = yes_nodes + 1
-    nodes["missing_node"][parents] = yes_nodes + ~splits["missing_is_yes"]
-    sapling.nodes = np.concatenate([nodes, blank_leaves(2 * len(useful))])
-    sapling.n_open = 2 * len(useful)
-    sapling.depth += 1
-    return np.stack([splits["yes"], splits["no"]], axis=1).ravel()

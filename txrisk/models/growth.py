@@ -1,0 +1,200 @@
+"""What one pass of boosting does: measure a block of cells, then grow the trees from the sums.
+
+The loss's slope and curvature always travel together, so they are kept as the real and the
+imaginary part of one complex number and added up in one sweep.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from math import ceil
+
+import numpy as np
+
+from txrisk.models.blocks import Block
+from txrisk.models.trees import NODE, Router, blank_leaves
+from txrisk.schema import FEATURES, SEED
+
+STARTING_PASSES = 16
+LEAF_PENALTY = 1.0
+
+SPLIT = np.dtype(
+    [
+        ("gain", np.float64),
+        ("split_value", np.float64),
+        ("yes", np.complex128),
+        ("no", np.complex128),
+        ("feature", np.int8),
+        ("missing_is_yes", np.bool_),
+    ]
+)
+
+
+@dataclass(frozen=True)
+class BoostedSettings:
+    """How to grow the trees.
+
+    Each tree draws ``row_share`` of the cells and ``feature_share`` of the features. A split must
+    gain more than ``split_penalty`` and leave ``min_leaf_weight`` of the loss's curvature on each
+    side. ``trees_per_pass`` defaults to a sixteenth of the trees; 1 starts them one at a time.
+    """
+
+    n_trees: int = 100
+    max_depth: int = 5
+    learning_rate: float = 0.1
+    row_share: float = 0.8
+    feature_share: float = 0.8
+    min_leaf_weight: int = 5
+    split_penalty: float = 1.0
+    fraud_weight: float = 1.0
+    trees_per_pass: int | None = None
+    seed: int = SEED
+
+    def __post_init__(self):
+        if min(self.n_trees, self.max_depth, self.min_leaf_weight) < 1:
+            raise ValueError("n_trees, max_depth and min_leaf_weight must be at least 1")
+        if not all(0 < x <= 1 for x in (self.learning_rate, self.row_share, self.feature_share)):
+            raise ValueError("the learning rate and the shares must be above 0 and at most 1")
+
+
+@dataclass
+class Sapling:
+    """A tree that is still growing. Its last ``n_open`` nodes are the leaves that may yet split.
+
+    Every cell has a random place on a circle, and a tree learns from the arc from ``arc_start`` on.
+    """
+
+    features: list[int]
+    arc_start: float
+    nodes: np.ndarray
+    passes_left: int
+    n_open: int = 1
+
+
+class Grower:
+    """One model's training state between passes. Bin 0 of a feature holds its missing values."""
+
+    def __init__(self, settings: BoostedSettings, cuts: Sequence[np.ndarray]):
+        self.settings = settings
+        self.cuts = cuts
+        self.bin_starts = np.cumsum([0, *(len(points) + 2 for points in cuts)])
+        self.random = np.random.default_rng(settings.seed)
+        self.unstarted = settings.n_trees
+        self.growing: list[Sapling] = []
+        self.finished: list[np.ndarray] = []
+        self._start_trees()
+
+    def with_margins(self, block: Block) -> Block:
+        """Add the finished trees to a block's stored margins."""
+        return {**block, "margin": self._margins(block, self._router(block)).astype(np.float32)}
+
+    def measure(self, block: Block) -> np.ndarray:
+        """Sum over a block: per node of the trees in their last pass, then per open leaf and bin."""
+        router = self._router(block)
+        probability = 0.5 + 0.5 * np.tanh(self._margins(block, router) / 2)
+        weight = block["count"] * np.where(block["is_fraud"], self.settings.fraud_weight, 1.0)
+        errors = weight * (probability - block["is_fraud"] + 1j * probability * (1 - probability))
+        # Laid out twice in a row, every arc of the circle is one slice.
+        places = np.concatenate([block["place"], block["place"].astype(np.float64) + 1])
+        errors = np.tile(errors.astype(np.complex64), 2)
+        bins = np.tile(block["bins"], 2)
+        n_bins = self.bin_starts[-1]
+        totals, histograms = [], []
+        for sapling in self.growing:
+            ends = sapling.arc_start, sapling.arc_start + self.settings.row_share
+            arc = slice(*places.searchsorted(ends))
+            if sapling.passes_left == 1:
+                totals.append(np.zeros(len(sapling.nodes), np.complex64))
+                np.add.at(totals[-1], np.tile(router.leaves(sapling.nodes), 2)[arc], errors[arc])
+            if sapling.n_open:
+                # The cells of closed leaves are summed into a first histogram, which is left out.
+                slots = router.leaves(sapling.nodes, after=len(sapling.nodes) - sapling.n_open - 1)
+                starts = np.tile(slots, 2)[arc] * n_bins
+                histogram = np.zeros((sapling.n_open + 1) * n_bins, np.complex64)
+                for feature in sapling.features:
+                    own_bins = histogram[self.bin_starts[feature] :]
+                    np.add.at(own_bins, starts + bins[feature, arc], errors[arc])
+                histograms.append(histogram[n_bins:])
+        return np.concatenate([np.zeros(0, np.complex64), *totals, *histograms])
+
+    def advance(self, sums: np.ndarray) -> "Grower":
+        """Split the open leaves by the sums over all blocks; finish trees and start new ones."""
+        ending = [sapling for sapling in self.growing if sapling.passes_left == 1]
+        node_ends = np.cumsum([len(sapling.nodes) for sapling in ending], dtype=int)
+        *totals, histograms = np.split(sums.astype(np.complex128), node_ends)
+        best = self._best_splits(histograms.reshape(-1, self.bin_starts[-1]))
+        open_ends = np.cumsum([sapling.n_open for sapling in self.growing])
+        new_sums = [_deepen(*pair) for pair in zip(self.growing, np.split(best, open_ends))]
+        # The oldest trees come first, so the ending ones line up with their sums.
+        for sapling, *parts in zip(ending, totals, new_sums):
+            # Trees that end together saw the same errors. They share the correction that they
+            # would have made one after another, each mending part of what the last one left.
+            rate = (1 - (1 - self.settings.learning_rate) ** len(ending)) / len(ending)
+            node_sums = np.concatenate(parts)
+            sapling.nodes["leaf_value"] = -rate * node_sums.real / (node_sums.imag + LEAF_PENALTY)
+            self.finished.append(sapling.nodes)
+        del self.growing[: len(ending)]
+        self._start_trees()
+        return self
+
+    def _start_trees(self) -> None:
+        settings = self.settings
+        per_pass = settings.trees_per_pass or ceil(settings.n_trees / STARTING_PASSES)
+        n_features = max(1, int(settings.feature_share * len(FEATURES)))
+        for _ in range(min(per_pass, self.unstarted)):
+            features = self.random.permutation(len(FEATURES))[:n_features].tolist()
+            sapling = Sapling(features, self.random.random(), blank_leaves(1), settings.max_depth)
+            self.growing.append(sapling)
+            self.unstarted -= 1
+
+    def _router(self, block: Block) -> Router:
+        lower_edges = (np.concatenate([[np.nan, -np.inf], points]) for points in self.cuts)
+        return Router(np.stack([low.take(bins) for low, bins in zip(lower_edges, block["bins"])]))
+
+    def _margins(self, block: Block, router: Router) -> np.ndarray:
+        added = (tree["leaf_value"].take(router.leaves(tree)) for tree in self.finished)
+        return sum(added, block["margin"].astype(np.float64))
+
+    def _best_splits(self, histograms: np.ndarray) -> np.ndarray:
+        """Find each open leaf's best split, trying its missing values on either side."""
+        best = np.zeros(len(histograms), SPLIT)
+        leaves = np.arange(len(histograms))
+        for feature, bins in enumerate(np.split(histograms, self.bin_starts[1:-1], axis=1)):
+            if not len(self.cuts[feature]):
+                continue
+            absent, below = bins[:, :1], bins[:, 1:].cumsum(axis=1)
+            whole = below[:, -1:] + absent
+            for missing_is_yes in (False, True)[: 1 + absent.any()]:
+                yes = below[:, :-1] + absent * missing_is_yes
+                no = whole - yes
+                allowed = np.minimum(yes.imag, no.imag) >= self.settings.min_leaf_weight
+                scores = np.where(allowed, _fit_score(yes) + _fit_score(no), -np.inf)
+                cut = scores.argmax(axis=1)
+                found = np.empty_like(best)
+                found["gain"] = scores[leaves, cut] - _fit_score(whole[:, 0])
+                found["gain"] -= self.settings.split_penalty
+                found["feature"], found["split_value"] = feature, self.cuts[feature][cut]
+                found["yes"], found["no"] = yes[leaves, cut], no[leaves, cut]
+                heavier = found["yes"].imag > found["no"].imag
+                found["missing_is_yes"] = np.where(absent[:, 0] == 0, heavier, missing_is_yes)
+                best = np.where(found["gain"] > best["gain"], found, best)
+        return best
+
+
+def _fit_score(sums: np.ndarray) -> np.ndarray:
+    return sums.real**2 / (sums.imag + LEAF_PENALTY)
+
+
+def _deepen(sapling: Sapling, best: np.ndarray) -> np.ndarray:
+    """Make the splits that gain something, and return the sums of the new leaves."""
+    nodes, useful = sapling.nodes, np.flatnonzero(best["gain"] > 0)
+    splits, parents = best[useful], len(nodes) - sapling.n_open + useful
+    yes_nodes = len(nodes) + 2 * np.arange(len(useful))
+    nodes["feature"][parents] = splits["feature"]
+    nodes["split_value"][parents] = splits["split_value"]
+    nodes["yes_node"][parents] = yes_nodes
+    nodes["no_node"][parents] = yes_nodes + 1
+    nodes["missing_node"][parents] = yes_nodes + ~splits["missing_is_yes"]
+    sapling.nodes = np.concatenate([nodes, blank_leaves(2 * len(useful))], dtype=NODE)
+    sapling.n_open = 2 * len(useful)
+    sapling.passes_left -= 1
+    return np.stack([splits["yes"], splits["no"]], axis=1).ravel()

@@ -1,8 +1,10 @@
 """A neural classifier for tables that decides in steps, attending to a few features in each.
 
 The design follows Arik and Pfister, "Attentive Interpretable Tabular Learning" (AAAI 2021), with
-the sparsemax of Martins and Astudillo (ICML 2016). Inputs are standardized beforehand instead of by
-batch normalization, so that a row's score never depends on the rows that share its batch.
+the sparsemax of Martins and Astudillo (ICML 2016), and differs in two points. Inputs are
+standardized beforehand instead of by batch normalization, so a row's score never depends on the
+rows in its batch. And no layer sees the inputs unmasked, so a feature can only matter through the
+attention that it gets, which makes attention a truer measure of importance.
 """
 
 from collections.abc import Callable
@@ -42,20 +44,21 @@ class NeuralSettings:
         """Give each layer's matrix shape. The last row of a matrix is its bias."""
         width = self.decision_width + self.attention_width
         shapes = {"shared": (len(FEATURES) + 1, 2 * width), "out": (self.decision_width + 1, 1)}
-        for step in range(self.n_steps + 1):
-            shapes[f"own{step}"] = (width + 1, 2 * width)
-        for step in range(1, self.n_steps + 1):
+        for step in range(self.n_steps):
             shapes[f"attend{step}"] = (self.attention_width + 1, len(FEATURES))
+            shapes[f"own{step}"] = (width + 1, 2 * width)
         return shapes
 
-    def first_weights(self) -> np.ndarray:
-        """Draw the starting weights. Attention starts out even over the features."""
+    def first_weights(self, fraud_rate: float) -> np.ndarray:
+        """Draw starting weights that attend evenly and predict about the rate of fraud."""
         random = np.random.default_rng(self.seed)
         layers = []
         for name, shape in self.layer_shapes().items():
             layer = np.zeros(shape, np.float32)
             if not name.startswith("attend"):
                 layer[:-1] = random.normal(0, shape[0] ** -0.5, layer[:-1].shape)
+            if name == "out":
+                layer[-1] = np.log(fraud_rate / (1 - fraud_rate))
             layers.append(layer.ravel())
         return np.concatenate(layers)
 
@@ -119,9 +122,9 @@ class ForwardRun:
         self.attention = np.zeros(len(FEATURES))
 
         width = settings.decision_width
-        hidden, self._back_first = self._transform(inputs, 0)
+        hidden = np.zeros((len(inputs), width + settings.attention_width), inputs.dtype)
         prior, decided = np.ones_like(inputs), 0
-        for step in range(1, settings.n_steps + 1):
+        for step in range(settings.n_steps):
             wanted, back_attend = self._dense(hidden[:, width:], f"attend{step}")
             mask = sparsemax(wanted * prior)
             hidden, back_transform = self._transform(mask * self._inputs, step)
@@ -147,7 +150,6 @@ class ForwardRun:
             d_logits = used * (d_mask - mean)
             d_prior = d_prior * (settings.reuse - mask) + d_logits * wanted
             d_passed_on = back_attend(d_logits * prior)
-        self._back_first(np.hstack([np.zeros_like(d_decided), d_passed_on]))
         return self._gradient
 
     def _dense(self, inputs: np.ndarray, name: str) -> tuple[np.ndarray, Callable]:

@@ -45,17 +45,19 @@ class Router:
         self._missing = [_row_set(np.isnan(column)) for column in values]
         self._below: dict[tuple[int, float], int] = {}
 
-    def leaves(self, tree: np.ndarray) -> np.ndarray:
-        """Give the number of the node at which each row ends."""
+    def leaves(self, tree: np.ndarray, after: int = 0) -> np.ndarray:
+        """Tell how many nodes after node ``after`` each row ends; 0 if it does not end later."""
         reaching = [(1 << self._size) - 1] + [0] * (len(tree) - 1)
-        digits = [0] * (len(tree) - 1).bit_length()
+        # The answers in binary: for each digit, the set of rows in whose answer it is 1.
+        digits = [0] * (len(tree) - 1 - after).bit_length()
         for number, (feature, split, yes, no, missing, _) in enumerate(tree.tolist()):
             rows = reaching[number]
             if not rows:
                 continue
             if feature == LEAF:
-                for place in range(number.bit_length()):
-                    if number >> place & 1:
+                answer = max(number - after, 0)
+                for place in range(answer.bit_length()):
+                    if answer >> place & 1:
                         digits[place] |= rows
                 continue
             if (feature, split) not in self._below:
@@ -68,7 +70,7 @@ class Router:
         for rows in reversed(digits):
             packed = np.frombuffer(rows.to_bytes(self._size // 8 + 1, "little"), np.uint8)
             numbers += numbers + np.unpackbits(packed, count=self._size, bitorder="little")
-        return numbers.astype(np.intp)
+        return numbers
 
 
 def _row_set(condition: np.ndarray) -> int:
