@@ -1,11 +1,14 @@
 """Helpers to build small tables and to compare results."""
 
+import io
 import math
 import os
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
@@ -74,3 +77,39 @@ def _close(left, right) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-12)
     return left == right
+
+
+def pairwise_auc(scores: Sequence[float], labels: Sequence[int]) -> float | None:
+    """The AUC by its definition: compare every fraud with every legitimate row."""
+    values, is_fraud = np.array(scores), np.array(labels) == 1
+    if is_fraud.all() or not is_fraud.any():
+        return None
+    return float(np.mean(np.sign(values[is_fraud, None] - values[~is_fraud]) / 2 + 0.5))
+
+
+def f1_at(threshold: float, scores: Sequence[float], labels: Sequence[int]) -> tuple:
+    """Give ``tp``, ``fp`` and F1 at a threshold by counting."""
+    flagged, is_fraud = np.asarray(scores) >= threshold, np.asarray(labels) == 1
+    tp, fp = int((flagged & is_fraud).sum()), int((flagged & ~is_fraud).sum())
+    precision, recall = tp / max(tp + fp, 1), tp / max(int(is_fraud.sum()), 1)
+    return tp, fp, 2 * precision * recall / (precision + recall + 1e-8)
+
+
+def numpy_psi(counts: Sequence[int], edges: Sequence[float], values: Sequence) -> float:
+    """The stability index of some values, which may be None, from NumPy's histogram."""
+    present = [value for value in values if value is not None]
+    actual = np.histogram(present, edges)[0] / max(len(values), 1)
+    pairs = zip(actual, np.divide(counts, sum(counts)))
+    return float(sum((a - e) * (math.log(a + 1e-6) - math.log(e + 1e-6)) for a, e in pairs))
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+def file_stamps(folder: Path) -> dict[Path, int]:
+    """Each file under a folder with the time it was written, to tell whether any was rewritten."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}

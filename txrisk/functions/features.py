@@ -15,16 +15,15 @@ def with_features(transactions: DataFrame) -> DataFrame:
     Times carry no zone, so the session's zone never moves them. Monday is day 0 of the week. A
     transaction without a time has no calendar values and does not count as a weekend one.
     """
-    return transactions.withColumns(
-        {
-            "tx_amount": finite(F.col("tx_amount")),
-            "tx_hour": F.hour(TIME),
-            "tx_day": F.dayofmonth(TIME),
-            "tx_dayofweek": F.weekday(TIME),
-            "tx_month": F.month(TIME),
-            "tx_is_weekend": F.expr(f"if(weekday({TIME}) >= 5, 1, 0)"),
-        }
-    )
+    features = {
+        "tx_amount": finite("tx_amount"),
+        "tx_hour": f"hour({TIME})",
+        "tx_day": f"dayofmonth({TIME})",
+        "tx_dayofweek": f"weekday({TIME})",
+        "tx_month": f"month({TIME})",
+        "tx_is_weekend": f"if(weekday({TIME}) >= 5, 1, 0)",
+    }
+    return transactions.withColumns({name: F.expr(sql) for name, sql in features.items()})
 
 
 def feature_array() -> Column:
@@ -34,7 +33,7 @@ def feature_array() -> Column:
 
 def feature_name(number: str, features: Sequence[str] = FEATURES) -> Column:
     """Look up a feature's name from a column that holds its position."""
-    return F.lit(list(features))[F.col(number)].alias("feature")
+    return F.expr(f"split('{' '.join(features)}', ' ')[{number}] AS feature")
 
 
 def is_labelled() -> Column:
@@ -52,11 +51,11 @@ def month_start(time: str) -> Column:
     return F.expr(f"trunc(date({time}), 'month')")
 
 
-def interval_start(time: Column, seconds: int) -> Column:
+def interval_start(time: str, seconds: int) -> Column:
     """Cut a time down to a multiple of ``seconds`` since midnight.
 
     Unlike ``date_trunc``, this never passes through the session's time zone.
     """
-    elapsed = F.hour(time) * 3600 + F.minute(time) * 60 + F.second(time)
-    midnight = time.cast("date").cast("timestamp_ntz")
-    return midnight + (elapsed - elapsed % seconds) * F.expr("INTERVAL 1 SECOND")
+    elapsed = f"hour({time}) * 3600 + minute({time}) * 60 + second({time})"
+    midnight = f"CAST(date({time}) AS timestamp_ntz)"
+    return F.expr(f"{midnight} + (({elapsed}) div {seconds}) * INTERVAL {seconds} SECONDS")

@@ -1,53 +1,55 @@
-"""Strict readers of text. Each gives null for what it cannot read and never raises.
+"""Strict readers of text, as SQL expressions. Each gives null for what it cannot read.
 
 Spark's casts alone are too forgiving for outside data: they take ``1d`` or ``Infinity`` for a
 number and ``2024`` for a time. So the form of the text is checked before it is cast.
 """
 
-import math
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 DECIMAL_NUMERAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
-WHOLE_NUMERAL = r"\A([+-]?\d++)(?:\.0*+)?\z"
+WHOLE_NUMERAL = r"\A[+-]?\d++(?:\.0*+)?\z"
 CALENDAR_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:[0-5]\d\z"
 
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
-def finite(number: Column) -> Column:
+def finite(number: str) -> str:
     """Keep a number unless it is NaN or infinite."""
-    return F.when(F.abs(number) < math.inf, number)
+    return f"if(abs({number}) < double('Infinity'), {number}, NULL)"
 
 
-def decimal_number(text: Column) -> Column:
+def decimal_number(text: str) -> str:
     """Read a finite decimal numeral, with or without an exponent."""
-    return F.when(text.rlike(DECIMAL_NUMERAL), finite(text.try_cast("double")))
+    return _if_matches(text, DECIMAL_NUMERAL, finite(f"double({text})"))
 
 
-def whole_number(text: Column, sql_type: str = "bigint") -> Column:
+def whole_number(text: str, sql_type: str = "bigint") -> str:
     """Read an integer that fits ``sql_type``. A fraction of zeros, as in ``14.0``, is allowed."""
-    return F.regexp_extract(text, WHOLE_NUMERAL, 1).try_cast(sql_type)
+    number = f"try_cast(substring_index({text}, '.', 1) AS {sql_type})"
+    return _if_matches(text, WHOLE_NUMERAL, number)
 
 
-def calendar_time(text: Column) -> Column:
+def calendar_time(text: str) -> str:
     """Read ``YYYY-MM-DD HH:MM:SS``, or the same with a ``T``, as a time without zone."""
-    return F.when(text.rlike(CALENDAR_TIME), text.try_cast("timestamp_ntz"))
+    return _if_matches(text, CALENDAR_TIME, f"try_cast({text} AS timestamp_ntz)")
 
 
-def sealed_json(text: Column, fields: str) -> Column:
+def sealed_json(text: str, fields: str | None = None) -> str:
     """Parse JSON text into a form from which ``only_object`` can tell whether it was complete.
 
     ``from_json`` stops after the first value and overlooks what follows. Here the text is read as
     the start of a list that ends in a seal, so anything before the seal has to be JSON too. The
     seal is the text's own hash, which the text cannot contain in order to end the list early.
+    An object is read as a struct of ``fields``, or without them as a map of texts.
     """
-    wrapped = F.concat(F.lit("["), text, F.lit(',{"_seal":'), F.xxhash64(text), F.lit("}]"))
-    return F.from_json(wrapped, f"array<struct<{fields}, _seal: bigint>>", STRICT_JSON)
+    wrapped = f"""concat('[', {text}, ',{{"_seal":', xxhash64({text}), '}}]')"""
+    element = f"struct<{fields}, _seal: string>" if fields else "map<string, string>"
+    return f"from_json({wrapped}, 'array<{element}>', {STRICT_JSON})"
+
+
+def only_object(text: str, sealed: str) -> str:
+    """Take the object from ``sealed_json`` if the text was exactly one JSON object."""
+    intact = f"size({sealed}) = 2 AND get({sealed}, 1)._seal = string(xxhash64({text}))"
+    return f"if({intact}, {sealed}[0], NULL)"
 
 
-def only_object(text: Column, sealed: Column) -> Column:
-    """Take the fields from ``sealed_json`` if the text was exactly one JSON object."""
-    intact = (F.size(sealed) == 2) & (F.get(sealed, 1)["_seal"] == F.xxhash64(text))
-    return F.when(intact, F.get(sealed, 0))
+def _if_matches(text: str, pattern: str, value: str) -> str:
+    return f"if({text} RLIKE r'{pattern}', {value}, NULL)"

@@ -1,45 +1,43 @@
-"""Histogram bins and the Population Stability Index (PSI)."""
+"""Histogram bins and the Population Stability Index (PSI), as SQL expressions."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from txrisk.functions.literals import sql_value
 
 # Added to both shares inside the logarithm, so that an empty bin gives a large but finite term.
 PSI_EPSILON = 1e-6
 
 
-def bin_number(value: str, edges: Sequence[float | str]) -> Column:
+def bin_number(value: str, edges: Sequence[float | str]) -> str:
     """Find a value's bin among ``k + 1`` rising edges, each a number or a SQL expression.
 
     Bins are numbered from 0 and hold their lower edge; the last also holds its upper one. A value
     under the first edge gives -1, one over the last gives ``k`` and a null gives null.
     """
-    *lower, top = (edge if isinstance(edge, str) else f"{float(edge)!r}D" for edge in edges)
+    *lower, top = (edge if isinstance(edge, str) else sql_value(float(edge)) for edge in edges)
     below = " ".join(f"WHEN {value} < {edge} THEN {i - 1}" for i, edge in enumerate(lower))
     k = len(lower)
-    return F.expr(
-        f"CASE {below} WHEN {value} <= {top} THEN {k - 1} WHEN {value} > {top} THEN {k} END"
-    )
+    return f"CASE {below} WHEN {value} <= {top} THEN {k - 1} WHEN {value} > {top} THEN {k} END"
 
 
-def bin_counts(bin_column: str, n_bins: int, weight: str = "1") -> Column:
+def bin_counts(bin_no: str, n_bins: int, weight: str = "1") -> str:
     """Aggregate bin numbers into an array with one count per bin, empty bins included."""
-    sums = (f"coalesce(sum(if({bin_column} = {i}, {weight}, 0)), 0)" for i in range(n_bins))
-    return F.expr(f"array({', '.join(sums)})")
+    sums = (f"coalesce(sum(if({bin_no} = {i}, {weight}, 0)), 0)" for i in range(n_bins))
+    return f"array({', '.join(sums)})"
 
 
-def shares(counts: Column, total: Column) -> Column:
+def shares(counts: str, total: str) -> str:
     """Divide an array of counts by a total. Without rows every share is 0."""
-    return F.transform(counts, lambda count: count / F.greatest(total, F.lit(1)))
+    return f"transform({counts}, in_bin -> in_bin / greatest({total}, 1))"
 
 
-def psi_term(actual: Column, expected: Column) -> Column:
-    """One bin's part of the index. It is never negative."""
-    return (actual - expected) * F.log((actual + PSI_EPSILON) / (expected + PSI_EPSILON))
+def psi_term(actual: str, expected: str) -> str:
+    """One bin's part of the index, from its two shares. It is never negative."""
+    ratio = f"({actual} + {PSI_EPSILON}D) / ({expected} + {PSI_EPSILON}D)"
+    return f"({actual} - {expected}) * ln({ratio})"
 
 
-def psi(actual_shares: Column, expected_shares: Column) -> Column:
+def psi(actual_shares: str, expected_shares: str) -> str:
     """The index between two arrays of bin shares: 0 if they agree, larger as they move apart."""
-    terms = F.zip_with(actual_shares, expected_shares, psi_term)
-    return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+    terms = f"zip_with({actual_shares}, {expected_shares}, (a, e) -> {psi_term('a', 'e')})"
+    return f"aggregate({terms}, 0D, (total, term) -> total + term)"

@@ -99,7 +99,7 @@ class NeuralModel:
         return margins.astype(np.float32).astype(np.float64)
 
     def attention(self, values: np.ndarray) -> np.ndarray:
-        """Total each feature's attention over rows, weighing a step by how much it decided."""
+        """Total the attention that each feature gets over the rows."""
         return sum((run.attention for run in self._runs(values)), np.zeros(len(FEATURES)))
 
     def _runs(self, values: np.ndarray):
@@ -119,7 +119,6 @@ class ForwardRun:
         # A mask's entries sum to 1, so the masked inputs are scaled back up.
         self._inputs = inputs * len(FEATURES) ** 0.5
         self._steps = []
-        self.attention = np.zeros(len(FEATURES))
 
         width = settings.decision_width
         hidden = np.zeros((len(inputs), width + settings.attention_width), inputs.dtype)
@@ -130,11 +129,21 @@ class ForwardRun:
             hidden, back_transform = self._transform(mask * self._inputs, step)
             decision = np.maximum(hidden[:, :width], 0)
             self._steps.append((wanted, prior, mask, decision, back_attend, back_transform))
-            self.attention += decision.sum(axis=1) @ mask
             prior, decided = prior * (settings.reuse - mask), decided + decision
         margin, self._back_out = self._dense(decided, "out")
         self.margin = margin[:, 0]
 
+    @property
+    def masks(self) -> list[np.ndarray]:
+        """Each step's attention, as rows by features."""
+        return [mask for _, _, mask, *_ in self._steps]
+
+    @property
+    def attention(self) -> np.ndarray:
+        """Each feature's attention over all rows, weighing a step by how much it decided."""
+        decisions = (decision for _, _, _, decision, *_ in self._steps)
+        return sum(decision.sum(axis=1) @ mask for decision, mask in zip(decisions, self.masks))
+
     def gradient(self, labels: np.ndarray) -> np.ndarray:
         """Differentiate the mean of the logistic loss plus the penalty on the masks' entropy."""
         settings = self._settings

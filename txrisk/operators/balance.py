@@ -7,13 +7,14 @@ ROWS_PER_SLICE = 2_000_000
 MAX_HOT_KEYS = 10_000
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Deal a scan over all cores before costly per-row work, if it has too few splits to do so.
+def has_few_splits(scan: DataFrame) -> bool:
+    """Tell whether a scan would leave half of the cores idle."""
+    return 2 * scan.select().rdd.getNumPartitions() <= _cores(scan)
 
-    A large table has enough splits and is left as it is.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, key) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+
+def spread(scan: DataFrame, *keys: str) -> DataFrame:
+    """Deal a scan over all cores before costly per-row work. A large table is left as it is."""
+    return scan.repartition(_cores(scan), *keys) if has_few_splits(scan) else scan
 
 
 def join_per_key(
@@ -44,3 +45,7 @@ def join_per_key(
         *lookup.columns, "explode(sequence(0, coalesce(_slices, 1) - 1)) AS _slice"
     )
     return dealt.join(copied, [key, "_slice"]).drop("_slice")
+
+
+def _cores(rows: DataFrame) -> int:
+    return rows.sparkSession.sparkContext.defaultParallelism

@@ -61,9 +61,7 @@ def score_counts(scored: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def threshold_curve(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """Give per group and distinct score what that score would achieve as the threshold."""
-    totals = with_running_totals(
-        score_counts(scored, by), by, [F.desc("threshold")], ["frauds", "legit"]
-    )
+    totals = with_running_totals(score_counts(scored, by), by, ["-threshold"], ["frauds", "legit"])
     return with_rates(
         totals.selectExpr(
             *by,
@@ -154,7 +152,7 @@ def leave_fold_out_thresholds(scored: DataFrame, key: str) -> DataFrame:
     )
     amounts = ["frauds", "legit", "own_frauds", "own_legit"]
     candidates = (
-        with_running_totals(sides, by, [F.desc("threshold")], amounts)
+        with_running_totals(sides, by, ["-threshold"], amounts)
         .where("frauds + legit > 0")
         .selectExpr(
             *by,

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.functions.features import feature_name
+from txrisk.functions.literals import sql_array
 from txrisk.functions.stability import bin_counts, bin_number, psi, shares
 from txrisk.operators.balance import join_per_key
 from txrisk.operators.profile import equal_frequency_edges, feature_value_counts, summarize_counts
@@ -80,26 +81,22 @@ def count_into_bins(
 
     This is one aggregate, so it also works on a stream. ``extra`` aggregates are added to it.
     """
-    bins = F.array(*(bin_number(feature.lower(), cuts) for feature, cuts in edges.items()))
+    bins = ", ".join(bin_number(feature.lower(), cuts) for feature, cuts in edges.items())
     sizes = [len(cuts) - 1 for cuts in edges.values()]
-    n_bins = f"CAST(array({', '.join(map(str, sizes))}) AS array<int>)[feature_no]"
+    n_bins = sql_array(sizes, "int") + "[feature_no]"
+    counts = bin_counts("bin_no", max(sizes, default=1))
     return (
-        rows.select("*", F.posexplode(bins.cast("array<int>")).alias("feature_no", "bin_no"))
+        rows.selectExpr("*", f"posexplode(array({bins})::array<int>) AS (feature_no, bin_no)")
         .groupBy(*by, "feature_no")
         .agg(
+            feature_name("feature_no", list(edges)),
             F.expr("count(*) AS n_rows"),
             F.expr("count(*) - count(bin_no) AS n_null"),
             F.expr("count_if(bin_no < 0) AS n_below"),
             F.expr(f"count_if(bin_no = {n_bins}) AS n_above"),
-            bin_counts("bin_no", max(sizes, default=1)).alias("counts"),
+            F.expr(f"slice({counts}, 1, {n_bins}) AS counts"),
             *extra,
         )
-        .withColumns(
-            {
-                "feature": feature_name("feature_no", list(edges)).cast("string"),
-                "counts": F.expr(f"slice(counts, 1, {n_bins})"),
-            }
-        )
         .drop("feature_no")
     )
 
@@ -139,8 +136,8 @@ def compare_with_baseline(
             .fillna(0, ["n_rows", "n_null", "n_below", "n_above"])
             .withColumn("counts", F.expr("coalesce(counts, array_repeat(0L, size(edges) - 1))"))
         )
-    paired = paired.withColumn("actual_shares", shares(F.col("counts"), F.col("n_rows")))
-    return paired.withColumn("psi", psi(F.col("actual_shares"), F.col("expected_shares")))
+    paired = paired.selectExpr("*", f"{shares('counts', 'n_rows')} AS actual_shares")
+    return paired.selectExpr("*", f"{psi('actual_shares', 'expected_shares')} AS psi")
 
 
 def window_psi(
@@ -190,16 +187,11 @@ def drift_per_key(rows: DataFrame, key: str, value: str, in_baseline: Column) ->
         )
     )
     edges = [*(f"low + {i} * ((high - low) / {N_BINS})" for i in range(N_BINS)), "high"]
-    described = (key, "n_values", "mean", "p50", "n_rows")
-    actual = shares(F.col("counts"), F.col("n_rows"))
-    expected = shares(F.col("baseline_counts"), F.col("n_values"))
+    actual = shares(bin_counts("bin_no", N_BINS, "n_later"), "n_rows")
+    expected = shares(bin_counts("bin_no", N_BINS, "n"), "n_values")
     return (
         join_per_key(counts, baselines, key, "size", "value")
-        .withColumn("bin_no", bin_number("value", edges))
-        .groupBy(*described)
-        .agg(
-            bin_counts("bin_no", N_BINS, "n").alias("baseline_counts"),
-            bin_counts("bin_no", N_BINS, "n_later").alias("counts"),
-        )
-        .select(*described, psi(actual, expected).alias("psi"))
+        .selectExpr("*", f"{bin_number('value', edges)} AS bin_no")
+        .groupBy(key, "n_values", "mean", "p50", "n_rows")
+        .agg(F.expr(f"{psi(actual, expected)} AS psi"))
     )

@@ -8,7 +8,7 @@ Spark draws range boundaries from a sample, so the ranged rows are stored before
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.sources.tables import small_frame
@@ -34,43 +34,51 @@ def with_position(rows: DataFrame, order: Sequence[Column]) -> tuple[DataFrame,
     return numbered.selectExpr(*rows.columns, "_id + _offset AS position"), starts[-1] - 1
 
 
+def with_unique_key(rows: DataFrame, key: str) -> DataFrame:
+    """Replace a key that may repeat, as the running numbers of several exports do, by a unique one.
+
+    The new key follows from the rows' content and not from how they are stored.
+    """
+    numbered, _ = with_position(rows, [F.xxhash64(*rows.columns), *map(F.col, rows.columns)])
+    return numbered.withColumn(key, F.col("position")).drop("position")
+
+
 def with_running_totals(
-    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], amounts: Sequence[str]
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], amounts: Sequence[str]
 ) -> DataFrame:
     """For each amount add ``<amount>_so_far``, which includes the row, and ``<amount>_total``.
 
-    Both are per group, and ``order`` has to be unique within a group.
+    Both are per group. ``order`` are SQL expressions, taken in rising order with nulls first, that
+    together are unique within a group.
     """
     ranged = materialize(
-        rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id())
+        rows.repartitionByRange(*map(F.expr, (*by, *order))).selectExpr(
+            "*", "spark_partition_id() AS _range"
+        )
     )
-    ranges = Window.partitionBy(*by).orderBy("_range")
-    earlier = ranges.rowsBetween(Window.unboundedPreceding, -1)
-    whole = ranges.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    group = f"PARTITION BY {', '.join(by)}"
+    ranges = f"{group} ORDER BY _range ROWS BETWEEN UNBOUNDED PRECEDING AND"
     # An opening row per group and range carries in the sums that the range itself cannot see.
     openings = (
         ranged.groupBy(*by, "_range")
-        .agg(*(F.sum(amount).alias(amount) for amount in amounts))
-        .select(
+        .agg(*(F.expr(f"sum({a}) AS {a}") for a in amounts))
+        .selectExpr(
             *by,
             "_range",
-            F.lit(True).alias("_opening"),
-            *(F.sum(amount).over(whole).alias(f"{amount}_total") for amount in amounts),
-            *(F.sum(amount).over(earlier).alias(amount) for amount in amounts),
+            "true AS _opening",
+            *(f"sum({a}) OVER ({ranges} UNBOUNDED FOLLOWING) AS {a}_total" for a in amounts),
+            *(f"sum({a}) OVER ({ranges} 1 PRECEDING) AS {a}" for a in amounts),
         )
     )
-    so_far = (
-        Window.partitionBy(*by, "_range")
-        .orderBy(F.desc_nulls_last("_opening"), *order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    totals = {}
-    for amount in amounts:
-        totals[f"{amount}_total"] = F.first(f"{amount}_total").over(so_far)
-        totals[f"{amount}_so_far"] = F.sum(amount).over(so_far)
+    so_far = f"{group}, _range ORDER BY _opening DESC, {', '.join(order)} ROWS UNBOUNDED PRECEDING"
     return (
         ranged.unionByName(openings, allowMissingColumns=True)
-        .withColumns(totals)
+        .selectExpr(
+            *rows.columns,
+            *(f"first({a}_total) OVER ({so_far}) AS {a}_total" for a in amounts),
+            *(f"sum({a}) OVER ({so_far}) AS {a}_so_far" for a in amounts),
+            "_opening",
+        )
         .where("_opening IS NULL")
-        .drop("_range", "_opening")
+        .drop("_opening")
     )

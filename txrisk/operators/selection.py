@@ -13,6 +13,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txrisk.functions.literals import sql_value
+
 FETCH_ROWS = 20_000
 SPLIT_BITS = 10
 
@@ -109,7 +111,9 @@ class RankIndex:
 
     def _inside(self, span: Span) -> str:
         return " AND ".join(
-            f"{key} IS NULL" if low is None else f"{key} >= {_sql(low)} AND {key} <= {_sql(high)}"
+            f"{key} IS NULL"
+            if low is None
+            else f"{key} >= {sql_value(low)} AND {key} <= {sql_value(high)}"
             for key, low, high in zip(self._keys, span.low, span.high)
         )
 
@@ -119,7 +123,8 @@ class RankIndex:
             if value is None:
                 condition = f"({key} IS NOT NULL OR {condition})"
             else:
-                earlier = f"{key} < {_sql(value)} OR {key} = {_sql(value)} AND {condition}"
+                border = sql_value(value)
+                earlier = f"{key} < {border} OR {key} = {border} AND {condition}"
                 condition = f"({key} IS NOT NULL AND ({earlier}))"
         return condition
 
@@ -132,10 +137,6 @@ def _nulls_last(key: Key) -> tuple:
     return (key[0] is None, *key)
 
 
-def _sql(value: int | datetime) -> str:
-    return f"TIMESTAMP_NTZ'{value.isoformat()}'" if isinstance(value, datetime) else str(value)
-
-
 def _microseconds(time: str) -> str:
     minutes = f"unix_date(date({time})) * 1440L + hour({time}) * 60 + minute({time})"
     return f"({minutes}) * 60000000 + bigint(extract(SECOND FROM {time}) * 1000000)"

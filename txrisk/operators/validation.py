@@ -1,15 +1,21 @@
 """Check scoring requests against the seven-field schema and coerce their values."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from txrisk.functions.parsing import decimal_number, only_object, sealed_json, whole_number
 from txrisk.schema import FEATURE_COLUMNS, FEATURES
 
 ERRORS_TYPE = "array<struct<field_name: string, reason: string>>"
-VALUE_TYPES = {
-    column: "double" if column == "tx_amount" else "bigint" for column in FEATURE_COLUMNS
-}
+AMOUNT, *WHOLE_FIELDS = FEATURES
+VALUE_TYPES = {AMOUNT.lower(): "double", **{field.lower(): "bigint" for field in WHOLE_FIELDS}}
+
+# Most callers send just the seven fields, in order and as short numerals. Such a body is valid,
+# and matching it takes a fraction of the time that the JSON parser needs.
+PLAIN_BODY = (
+    rf'\A\{{"{AMOUNT}": ?+(-?+(?!0\d)\d{{1,18}}+(?:\.\d++)?+)'
+    + "".join(rf', ?+"{field}": ?+(-?+(?!0\d)\d{{1,18}}+)(?:\.0)?+' for field in WHOLE_FIELDS)
+    + r"\}\z"
+)
 
 
 def validate(requests: DataFrame) -> DataFrame:
@@ -22,16 +28,21 @@ def validate(requests: DataFrame) -> DataFrame:
     """
     faults = ", ".join(
         f"if({column} IS NULL, struct('{feature}' AS field_name, "
-        f"if(_body.{feature} IS NULL, 'missing', 'invalid') AS reason), NULL)"
+        f"if(map_contains_key(_sent, '{feature}'), 'invalid', 'missing') AS reason), NULL)"
         for feature, column in zip(FEATURES, FEATURE_COLUMNS)
     )
-    return _coerce(requests).selectExpr(
-        *(column for column in requests.columns if column != "json_body"),
+    explained = (
+        _coerce(requests)
+        .selectExpr("*", f"if(is_valid, NULL, {sealed_json('json_body')}) AS _rejected")
+        .selectExpr("*", f"{only_object('json_body', '_rejected')} AS _sent")
+    )
+    return explained.selectExpr(
+        *_other_columns(requests),
         "is_valid",
         "if(is_valid, NULL, json_body) AS rejected_body",
         *(f"if(is_valid, {column}, NULL) AS {column}" for column in FEATURE_COLUMNS),
         "CASE WHEN is_valid THEN array() "
-        "WHEN _body IS NULL THEN array(struct('BODY' AS field_name, 'malformed' AS reason)) "
+        "WHEN _sent IS NULL THEN array(struct('BODY' AS field_name, 'malformed' AS reason)) "
         f"ELSE array_compact(array({faults})) END AS errors",
     )
 
@@ -41,33 +52,64 @@ def valid_requests(requests: DataFrame) -> DataFrame:
     # A generator drops the other rows. A filter would be pushed down to below the projections,
     # where it would parse each body again for every field.
     values = f"inline(if(is_valid, array(struct({', '.join(FEATURE_COLUMNS)})), NULL))"
-    kept = (column for column in requests.columns if column != "json_body")
-    return _coerce(requests).selectExpr(*kept, values)
+    return _coerce(requests).selectExpr(*_other_columns(requests), values)
+
+
+def _other_columns(requests: DataFrame) -> list[str]:
+    return [column for column in requests.columns if column != "json_body"]
 
 
 def _coerce(requests: DataFrame) -> DataFrame:
-    body = F.col("json_body")
-    fields = ", ".join(f"{feature}: variant" for feature in FEATURES)
-    texts = (f"try_cast(_body.{f} AS string) AS {c}" for f, c in zip(FEATURES, FEATURE_COLUMNS))
+    """Add the seven values, each null if it fails, and ``is_valid``."""
+    groups = ",".join(f"${number}" for number in range(1, len(FEATURES) + 1))
+    is_plain = "_numerals != json_body"
+    parsed = sealed_json("json_body", ", ".join(f"{feature}: variant" for feature in FEATURES))
+    fields = ", ".join(f"_body.{field}" for field in WHOLE_FIELDS)
+    read = ["_amount[0]", *(f"_wholes[{number}]" for number in range(len(WHOLE_FIELDS)))]
     return (
-        requests.withColumn("_body", sealed_json(body, fields))
-        .withColumn("_body", only_object(body, F.col("_body")))
-        .selectExpr("*", *texts)
-        .withColumns({feature.lower(): _value(feature) for feature in FEATURES})
-        .withColumn("is_valid", F.expr(" AND ".join(f"{c} IS NOT NULL" for c in FEATURE_COLUMNS)))
+        requests.selectExpr(
+            "*", f"regexp_replace(json_body, r'{PLAIN_BODY}', '{groups}') AS _numerals"
+        )
+        .selectExpr(
+            "*",
+            f"if({is_plain}, split(_numerals, ','), NULL) AS _plain",
+            f"if({is_plain}, NULL, {parsed}) AS _parsed",
+        )
+        .selectExpr("*", f"{only_object('json_body', '_parsed')} AS _body")
+        .selectExpr(
+            "*",
+            f"{_each(f'_body.{AMOUNT}', _as_amount('field'))} AS _amount",
+            f"{_each(fields, _as_whole('field'))} AS _wholes",
+        )
+        .selectExpr(
+            "*",
+            *(
+                f"coalesce({sql_type}(_plain[{number}]), {read[number]}) AS {column}"
+                for number, (column, sql_type) in enumerate(VALUE_TYPES.items())
+            ),
+        )
+        .selectExpr("*", " AND ".join(f"{c} IS NOT NULL" for c in FEATURE_COLUMNS) + " AS is_valid")
     )
 
 
-def _value(feature: str) -> Column:
-    """Read a field from its text, and failing that from a JSON type that has no such text."""
-    column, field = feature.lower(), f"_body.{feature}"
-    sql_type = VALUE_TYPES[column]
-    read = decimal_number if sql_type == "double" else whole_number
-    # Only a JSON number with an exponent is held as a double. It may still be a whole number.
+def _each(fields: str, value: str) -> str:
+    return f"if(_body IS NULL, NULL, transform(array({fields}), field -> {value}))"
+
+
+def _as_amount(field: str) -> str:
+    truth = f"if(schema_of_variant({field}) = 'BOOLEAN', try_cast({field} AS double), NULL)"
+    return f"coalesce({decimal_number(_text(field))}, {truth})"
+
+
+def _as_whole(field: str) -> str:
+    # A JSON number with an exponent is held as a double. Unlike such a string, it may be whole.
     number = f"try_cast({field} AS double)"
-    whole = f"{number} = rint({number}) AND abs({number}) < {2.0**63!r}D"
-    by_json_type = (
-        f"CASE schema_of_variant({field}) WHEN 'BOOLEAN' THEN try_cast({field} AS {sql_type}) "
-        f"WHEN 'DOUBLE' THEN if({whole}, try_cast({number} AS {sql_type}), NULL) END"
+    is_whole = f"{number} = rint({number}) AND abs({number}) < {2.0**63!r}D"
+    return (
+        f"coalesce({whole_number(_text(field))}, CASE WHEN schema_of_variant({field}) "
+        f"IN ('BOOLEAN', 'DOUBLE') AND {is_whole} THEN bigint({number}) END)"
     )
-    return F.coalesce(read(F.trim(column)), F.expr(by_json_type))
+
+
+def _text(field: str) -> str:
+    return f"trim(try_cast({field} AS string))"

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.functions.features import feature_array
+from txrisk.functions.literals import sql_value
 from txrisk.operators import stratify
 from txrisk.operators.splits import approx_cutoff, rank_by_time
 from txrisk.plans.inputs import split_transactions, training_rows, transactions
@@ -35,8 +36,7 @@ def approx_split_by_time(
     """
     output_dir = output_dir or fresh_folder(spark, "approx_split_by_time")
     rows = read_table(spark, data_dir, "card_transactions")
-    last_time = approx_cutoff(rows)
-    cutoff = F.lit(last_time and last_time.isoformat()).cast("timestamp_ntz")
+    cutoff = F.expr(sql_value(approx_cutoff(rows))).cast("timestamp_ntz")
     side = F.when(F.col(TIME) <= cutoff, "train").otherwise("drift")
     written = publish_table(rows.withColumn("data_split", side), output_dir, "splits", "data_split")
     return written.agg(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txrisk.functions.features import is_labelled, week_start
+from txrisk.functions.literals import sql_array
 from txrisk.functions.stability import bin_counts, bin_number, psi, shares
 from txrisk.models.importance import TOP_FEATURES
 from txrisk.operators import curves, scoring
@@ -98,7 +99,7 @@ def compare_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     models = [version.model for version in versions]
     scored = scoring.with_probabilities(_labelled_future(spark, data_dir), models)
-    threshold = F.lit([v.threshold for v in versions]).cast("array<double>")[F.col("model_no")]
+    threshold = F.expr(sql_array((v.threshold for v in versions), "double") + "[model_no]")
     measured = curves.auc_and_hits(scoring.one_row_per_model(scored, LABEL), threshold, ["model_no"])
     rated = curves.with_rates(
         listed.join(measured, "model_no", "left").fillna(0, ["n_rows", "n_fraud", "tp", "fp"])
@@ -143,7 +144,7 @@ def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(
             week_start(TIME).alias("week_start"),
             split.in_train.alias("in_train"),
-            bin_number(PROBABILITY, edges).alias("bin_no"),
+            F.expr(bin_number(PROBABILITY, edges)).alias("bin_no"),
         )
         .agg(
             F.count("*").alias("n"),
@@ -151,8 +152,8 @@ def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
             F.sum(PROBABILITY).alias("probability_sum"),
         )
     )
-    baseline = shares(bin_counts("bin_no", N_BINS, "n"), F.sum("n"))
-    expected = cells.where("in_train").agg(baseline).first()[0]
+    bin_shares = shares(bin_counts("bin_no", N_BINS, "n"), "sum(n)")
+    expected = sql_array(cells.where("in_train").selectExpr(bin_shares).first()[0], "double")
     return (
         cells.where("week_start IS NOT NULL")
         .groupBy("week_start")
@@ -160,7 +161,7 @@ def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
             F.expr("sum(n) AS n_rows"),
             F.expr("sum(flagged) AS n_flagged"),
             F.expr("sum(probability_sum) / sum(n) AS mean_probability"),
-            psi(baseline, F.lit(expected)).alias("psi"),
+            F.expr(psi(bin_shares, expected)).alias("psi"),
         )
         .where(F.col("n_rows") >= MIN_PSI_ROWS)
     )

@@ -138,14 +138,14 @@ def request_drift_by_bin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare valid requests with the training split bin by bin, to show what causes drift."""
     baseline = drift.fit_baseline(split_transactions(spark, data_dir).train)
     compared = drift.compare_with_baseline(valid_requests(request_log(spark, data_dir)), baseline)
-    expected, actual = F.expr("expected_shares[bin_no]"), F.expr("actual_shares[bin_no]")
-    return _per_bin(compared).select(
+    expected, actual = "expected_shares[bin_no]", "actual_shares[bin_no]"
+    return _per_bin(compared).selectExpr(
         "feature",
         "bin_no",
         "bin_count",
-        expected.alias("expected_share"),
-        actual.alias("actual_share"),
-        psi_term(actual, expected).alias("psi_term"),
+        f"{expected} AS expected_share",
+        f"{actual} AS actual_share",
+        f"{psi_term(actual, expected)} AS psi_term",
         "psi",
     )
 

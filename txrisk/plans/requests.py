@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.functions.features import interval_start
+from txrisk.functions.literals import sql_array, sql_value
 from txrisk.operators import scoring
 from txrisk.operators.running import with_running_totals
 from txrisk.operators.validation import valid_requests, validate
@@ -100,14 +101,14 @@ def backfill_request_scores(
     )
     # Versions come highest first, so the first that existed is the one to use. No join is needed.
     existed = (
-        f"if(received_at >= TIMESTAMP_NTZ'{version.created_at}', {number}, NULL)"
+        f"if(received_at >= {sql_value(version.created_at)}, {number}, NULL)"
         for number, version in enumerate(versions)
     )
-    choice = F.coalesce(*map(F.expr, existed), F.lit(None).cast("int"))
+    choice = F.expr(f"coalesce({', '.join([*existed, 'int(NULL)'])})")
     requests = valid_requests(request_log(spark, data_dir)).withColumn("model_no", choice)
     scored = scoring.with_chosen_probability(requests, [v.model for v in versions], "model_no")
-    version_no = F.lit([v.version_no for v in versions]).cast("array<int>")[F.col("model_no")]
-    threshold = F.lit([v.threshold for v in versions]).cast("array<double>")[F.col("model_no")]
+    version_no = F.expr(sql_array((v.version_no for v in versions), "int") + "[model_no]")
+    threshold = F.expr(sql_array((v.threshold for v in versions), "double") + "[model_no]")
     table = KeyedTable(spark, f"{output_dir}/responses", AUDIT_SCHEMA, ["request_id"])
     responses = scoring.with_decision(scored, threshold).withColumn("version_no", version_no)
     table.upsert(table.changes_in(responses))
@@ -120,7 +121,7 @@ def monitoring_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     A snapshot covers the valid requests received before it. Idle intervals give no row.
     """
     model = registry.current_version(spark, data_dir).model
-    start = interval_start(F.col("received_at"), SNAPSHOT_SECONDS)
+    start = interval_start("received_at", SNAPSHOT_SECONDS)
     end = start + F.expr(f"INTERVAL {SNAPSHOT_SECONDS} SECONDS")
     intervals = (
         scoring.with_probability(valid_requests(request_log(spark, data_dir)), model)

@@ -6,8 +6,8 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from txrisk.operators.balance import has_few_splits, spread
 from txrisk.sources.batches import AppendTable
 from txrisk.sources.transaction_csv import cut_into_pieces, parse_lines
 from txrisk.workspace import ship_package
@@ -65,12 +65,17 @@ def unpack(archives: DataFrame) -> DataFrame:
 
 
 def landed_lines(landed: DataFrame) -> DataFrame:
-    """Parse the exports of a landing table. Only large ones are shuffled, to share out their lines."""
-    exports = landed.where("outcome = 'landed'").withColumn("csv_text", F.expr("string(content)"))
-    is_large = F.col("csv_bytes") > LARGE_FILE_BYTES
-    small = cut_into_pieces(exports.where(~is_large), "archive_id")
-    large = cut_into_pieces(exports.where(is_large), "archive_id")
-    return parse_lines(small.union(large.repartition("archive_id", "piece_no")), "archive_id")
+    """Parse the exports of a landing table.
+
+    Of a large table only the large exports are shuffled, to share out their lines among tasks.
+    """
+    exports = landed.where("outcome = 'landed'").selectExpr("*", "string(content) AS csv_text")
+    key = "archive_id"
+    if has_few_splits(exports):
+        return parse_lines(spread(cut_into_pieces(exports, key), key, "piece_no"), key)
+    small = cut_into_pieces(exports.where(f"csv_bytes <= {LARGE_FILE_BYTES}"), key)
+    large = cut_into_pieces(exports.where(f"csv_bytes > {LARGE_FILE_BYTES}"), key)
+    return parse_lines(small.union(large.repartition(key, "piece_no")), key)
 
 
 def read_member(zip_bytes: bytes | None) -> tuple[str, bytes | None]:

@@ -46,7 +46,7 @@ def logged_thresholds(run_params: DataFrame) -> DataFrame:
     """Give the ``decision_threshold`` of each run that logged one; null unless a finite number."""
     logged = run_params.where(F.col("param_name") == THRESHOLD_PARAM)
     return logged.groupBy("run_id").agg(
-        F.max(decimal_number(F.trim("param_value"))).alias(THRESHOLD_PARAM)
+        F.expr(f"max({decimal_number('trim(param_value)')}) AS {THRESHOLD_PARAM}")
     )
 
 

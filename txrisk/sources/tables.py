@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -33,6 +33,14 @@ def stream_table(
     return reader.parquet(table_path(folder, f"{{{name}}}"))
 
 
+def stream_json_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Follow a folder of JSON lines that have the columns of the request log.
+
+    ``json_body`` may be given as text or as a nested object.
+    """
+    return spark.readStream.schema(TABLE_SCHEMAS["predict_requests"]).json(folder)
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Turn a few tuples into a local relation, which needs no Python task to be read."""
     struct = StructType.fromDDL(schema)
@@ -40,14 +48,6 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
-    """Fetch rows that are expected to be few, and fail rather than fetch more than ``limit``."""
-    fetched = rows.limit(limit + 1).collect()
-    if len(fetched) > limit:
-        raise ValueError(f"more than {limit} {what}")
-    return fetched
-
-
 def publish_table(rows: DataFrame, folder: str, name: str, *partition_by: str) -> DataFrame:
     """Replace the Parquet table ``folder/name`` in one step and return what it now holds."""
     spark = rows.sparkSession

@@ -5,10 +5,12 @@ Absent columns, empty cells and ``NaN`` are null. A line with a value that canno
 another number of cells than the header, is kept with its ``fault`` and raw text for quarantine.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from txrisk.functions.parsing import calendar_time, decimal_number, whole_number
+from txrisk.operators.balance import spread
 from txrisk.schema import ROW_KEY, TIME, TRANSACTION_TYPES
 from txrisk.sources import files
 
@@ -31,13 +33,13 @@ def cut_into_pieces(csv_files: DataFrame, key: str) -> DataFrame:
 
     Pieces can be parsed apart from each other, so a large file need not stay in one task.
     """
-    text = F.expr("if(startswith(csv_text, '\\uFEFF'), substr(csv_text, 2), csv_text)")
+    text = r"if(startswith(csv_text, '\uFEFF'), substr(csv_text, 2), csv_text)"
     pieces = (
         f"transform(sequence(1, size(lines), {LINES_PER_PIECE}), "
         f"start -> slice(lines, start, {LINES_PER_PIECE}))"
     )
     return (
-        csv_files.select(key, F.split(text, r"\r?\n").alias("lines"))
+        csv_files.selectExpr(key, rf"split(replace({text}, '\r\n', '\n'), '\n') AS lines")
         .selectExpr(key, "lines[0] AS header", f"{pieces} AS pieces")
         .selectExpr(key, "header", "posexplode_outer(pieces) AS (piece_no, lines)")
     )
@@ -45,7 +47,8 @@ def cut_into_pieces(csv_files: DataFrame, key: str) -> DataFrame:
 
 def distinct_pieces(csv_files: DataFrame, key: str) -> DataFrame:
     """Cut files into pieces and drop repeated deliveries; one shuffle also spreads large files."""
-    return cut_into_pieces(csv_files, key).dropDuplicates([key, "piece_no"])
+    pieces = spread(cut_into_pieces(csv_files, key), key, "piece_no")
+    return pieces.dropDuplicates([key, "piece_no"])
 
 
 def parse_lines(pieces: DataFrame, key: str) -> DataFrame:
@@ -82,46 +85,45 @@ def read_clean_csv(spark: SparkSession, path: str) -> DataFrame:
     There is no quarantine here: a missing column, a differing header or a value that cannot be
     read fails the job.
     """
-    cells = spark.read.csv(path, header=True, enforceSchema=False, escape='"', mode="FAILFAST")
-    # Spark calls a column without a heading by its position.
-    names = (HEADINGS[ROW_KEY] if n == f"_c{i}" else n.strip() for i, n in enumerate(cells.columns))
-    cells = cells.toDF(*names)
+    reader = spark.read.options(header=True, enforceSchema=False, escape='"', mode="FAILFAST")
+    # Spark calls a column without a heading by its position, and then misses that name in files.
+    names = ["" if name == f"_c{i}" else name for i, name in enumerate(reader.csv(path).columns)]
+    cells = reader.csv(path, StructType([StructField(name, StringType()) for name in names]))
+    cells = cells.toDF(*(name.strip() or HEADINGS[ROW_KEY] for name in names))
     if absent := [heading for heading in HEADINGS.values() if heading not in cells.columns]:
         raise ValueError(f"{path} lacks the columns {absent}")
     texts = cells.selectExpr(*(f"{_present(f'trim(`{h}`)')} AS {c}" for c, h in HEADINGS.items()))
 
-    def strictly(column: str) -> Column:
+    def strictly(column: str) -> str:
         failure = f"if({column} IS NULL, NULL, raise_error('unreadable {column}: ' || {column}))"
-        return F.coalesce(_read(column, column), F.expr(failure)).alias(column)
+        return f"coalesce({_read(column, column)}, {failure}) AS {column}"
 
-    return texts.select(*map(strictly, TRANSACTION_TYPES))
+    return texts.selectExpr(*map(strictly, TRANSACTION_TYPES))
 
 
 def _parse(pieces: DataFrame, key: str) -> DataFrame:
     """Parse the data lines, and the header as line 1, which keeps a file without data in sight."""
-    heading = f"coalesce(nullif({_unquoted('cell')}, ''), '{HEADINGS[ROW_KEY]}')"
-    places = ", ".join(f"int(array_position(headings, '{h}')) - 1" for h in HEADINGS.values())
+    headings = f"transform({_cells('header')}, cell -> if(cell = '', '{HEADINGS[ROW_KEY]}', cell))"
+    wanted = ", ".join(f"'{heading}'" for heading in HEADINGS.values())
+    places = f"transform(array({wanted}), name -> int(array_position(headings, name)) - 1)"
     lines = (
-        pieces.withColumn("headings", _cells(F.col("header")))
-        .withColumn("headings", F.expr(f"transform(headings, cell -> {heading})"))
-        .withColumn("headings", F.expr("if(header = '', array(), headings)"))
-        .selectExpr("*", "size(headings) AS width", f"array({places}) AS places")
+        pieces.selectExpr("*", f"if(header = '', array(), {headings}) AS headings")
+        .selectExpr("*", "size(headings) AS width", f"{places} AS places")
         .selectExpr("*", "size(filter(places, place -> place < 0)) AS n_missing_columns")
         .selectExpr("*", "posexplode_outer(lines) AS (offset, line)")
         .selectExpr("*", f"piece_no * {LINES_PER_PIECE}L + offset + 1 AS line_no")
         .where("line_no = 1 OR line != ''")
     )
     texts = {column: f"{column}_text" for column in TRANSACTION_TYPES}
+    picked = (_present(f"get(cells, places[{number}])") for number in range(len(texts)))
     unread = {c: f"({c} IS NULL AND {text} IS NOT NULL)" for c, text in texts.items()}
     tests = ("size(cells) != width", unread.pop(TIME), " OR ".join(unread.values()))
     fault = " ".join(f"WHEN {test} THEN '{name}'" for test, name in zip(tests, FAULTS))
     return (
-        lines.withColumn("cells", _cells(F.col("line")))
-        .selectExpr("*", *(f"get(cells, places[{i}]) AS {c}_cell" for i, c in enumerate(texts)))
-        .selectExpr("*", *(f"{_unquoted(f'{c}_cell')} AS {c}_bare" for c in texts))
-        .selectExpr("*", *(f"{_present(f'{c}_bare')} AS {text}" for c, text in texts.items()))
-        .withColumns({column: _read(column, text) for column, text in texts.items()})
-        .withColumn("fault", F.expr(f"CASE {fault} END"))
+        lines.selectExpr("*", f"{_cells('line')} AS cells")
+        .selectExpr("*", *(f"{cell} AS {text}" for cell, text in zip(picked, texts.values())))
+        .selectExpr("*", *(f"{_read(column, text)} AS {column}" for column, text in texts.items()))
+        .selectExpr("*", f"CASE {fault} END AS fault")
         .selectExpr(
             key,
             "line_no",
@@ -133,25 +135,23 @@ def _parse(pieces: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _cells(line: Column) -> Column:
-    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(CELL), 1)
-    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
+def _cells(line: str) -> str:
+    """Split a line into cells without padding and outer quotes.
 
-
-def _unquoted(cell: str) -> str:
-    """Strip spaces and outer quotes. No heading or value holds a quote, so inner ones can stay."""
-    text = f"trim({cell})"
-    return f"""if({text} LIKE '"%"', trim(substr({text}, 2, length({text}) - 2)), {text})"""
+    No heading or value holds a quote, so inner quotes can stay doubled.
+    """
+    found = f"regexp_extract_all({line} || ',', '{CELL}', 1)"
+    bare = """trim(if(trim(cell) LIKE '"%"', substr(trim(cell), 2, len(trim(cell)) - 2), cell))"""
+    marks = " OR ".join(f"contains(',' || {line} || ',', '{mark}')" for mark in ('"', ", ", " ,"))
+    return f"if({marks}, transform({found}, cell -> {bare}), split({line}, ','))"
 
 
 def _present(text: str) -> str:
     return f"if({text} IN ('', 'NaN'), NULL, {text})"
 
 
-def _read(column: str, text: str) -> Column:
+def _read(column: str, text: str) -> str:
     sql_type = TRANSACTION_TYPES[column]
     if sql_type == "timestamp_ntz":
-        return calendar_time(F.col(text))
-    if sql_type == "double":
-        return decimal_number(F.col(text))
-    return whole_number(F.col(text), sql_type)
+        return calendar_time(text)
+    return decimal_number(text) if sql_type == "double" else whole_number(text, sql_type)

@@ -4,7 +4,7 @@ Rows count however late they arrive, so there is no watermark. State grows only
 a row per hour, or per day and feature.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.functions.features import interval_start, with_features
@@ -20,6 +20,8 @@ from txrisk.sources.tables import read_table, stream_table
 from txrisk.streaming.runner import run_stream
 from txrisk.workspace import fresh_folder
 
+SENT_AT = "coalesce(sent_at, received_at)"
+
 
 def stream_hourly_totals(
     spark: SparkSession,
@@ -33,7 +35,7 @@ def stream_hourly_totals(
     requests = valid_requests(stream_table(spark, data_dir, "predict_requests", files_per_batch))
     hourly = (
         with_response(requests, current_release(spark, data_dir))
-        .groupBy(interval_start(_sent_at(), 3600).alias("hour_start"))
+        .groupBy(interval_start(SENT_AT, 3600).alias("hour_start"))
         .agg(
             F.count("*").alias("request_count"),
             F.sum(PROBABILITY).alias("fraud_probability_sum"),
@@ -55,7 +57,7 @@ def stream_daily_psi(
     output_dir = output_dir or fresh_folder(spark, "stream_daily_psi")
     baseline = newest_baseline(read_table(spark, data_dir, "baseline_files"))
     requests = valid_requests(stream_table(spark, data_dir, "predict_requests", files_per_batch))
-    dated = requests.withColumn("request_date", _sent_at().cast("date"))
+    dated = requests.selectExpr("*", f"date({SENT_AT}) AS request_date")
     daily = (
         compare_with_baseline(dated, baseline, ["request_date"])
         .where(F.col("n_rows") >= MIN_PSI_ROWS)
@@ -77,10 +79,6 @@ def stream_feature_profile(
     return _keep_current(feature_moments(rows), ["feature"], output_dir, "feature_profile", every)
 
 
-def _sent_at() -> Column:
-    return F.coalesce("sent_at", "received_at")
-
-
 def _keep_current(
     aggregate: DataFrame, keys: list[str], output_dir: str, name: str, every: str | None
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from txrisk.operators.balance import spread
 from txrisk.operators.drift import Baseline
 from txrisk.operators.scoring import Release, with_response
 from txrisk.operators.validation import ERRORS_TYPE, valid_requests, validate
-from txrisk.schema import FEATURES, PROBABILITY, TABLE_SCHEMAS
+from txrisk.schema import FEATURES, PROBABILITY
 from txrisk.sources.baselines import newest_baseline
 from txrisk.sources.batches import AppendTable, KeyedTable
 from txrisk.sources.registry import current_release
@@ -88,14 +88,6 @@ def serve_requests(
     )
 
 
-def read_json_requests(spark: SparkSession, folder: str) -> DataFrame:
-    """Follow a folder of JSON lines that have the columns of the request log.
-
-    ``json_body`` may be given as text or as a nested object.
-    """
-    return spark.readStream.schema(TABLE_SCHEMAS["predict_requests"]).json(folder)
-
-
 def serve(
     requests: DataFrame,
     release: Release,

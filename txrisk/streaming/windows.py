@@ -71,7 +71,7 @@ class DriftMonitor:
             )
         )
         feed = carried.unionByName(arrived, allowMissingColumns=True)
-        order = [F.asc_nulls_last("earlier"), "request_id"]
+        order = ["request_id", "earlier"]
         return with_running_totals(feed, ["instance_id"], order, ["advance"]).selectExpr(
             "instance_id",
             "request_id",
