@@ -22,8 +22,7 @@ from txrisk.plans import (
 )
 from txrisk.streaming import aggregates, arrivals, serving
 
-MODULES = (
-    workflow,
+TABLE_MODULES = (
     ingest,
     datasets,
     drift,
@@ -37,6 +36,7 @@ MODULES = (
     aggregates,
     arrivals,
 )
+MODULES = (workflow, *TABLE_MODULES)
 SHOWN_ROWS = 50
 
 Job = Callable[..., DataFrame]
