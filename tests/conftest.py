@@ -16,6 +16,8 @@ def spark(tmp_path_factory):
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         # Small inputs would otherwise end up in one partition and hide mistakes at the borders.
         .config("spark.sql.adaptive.coalescePartitions.enabled", "false")
         .getOrCreate()

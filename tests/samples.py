@@ -29,7 +29,8 @@ def payments(count: int, seed: int = 0) -> list[dict]:
     rows = []
     for index in range(count):
         seconds = source.randrange(100 * 86400)
-        time, amount = START + timedelta(seconds=seconds), int(source.lognormvariate(8.5, 1.1)) / 100
+        time = START + timedelta(seconds=seconds)
+        amount = int(source.lognormvariate(8.5, 1.1)) / 100
         fraud = int(amount > 220 or (amount < 15 and time.hour < 6) or source.random() < 0.005)
         row = {
             "row_index": index,
@@ -89,7 +90,9 @@ def csv_line(index: int, time: str = "2024-01-06 10:00:00", amount: str = "12.5"
     return f"{index},{100 + index},{time},7,8,{amount},468000,5,{index % 2},0"
 
 
-def zipped(content: str | bytes, name: str = MEMBER_NAME, method: int = zipfile.ZIP_STORED) -> bytes:
+def zipped(
+    content: str | bytes, name: str = MEMBER_NAME, method: int = zipfile.ZIP_STORED
+) -> bytes:
     """An archive with a note and one export."""
     buffer = io.BytesIO()
     with zipfile.ZipFile(buffer, "w", method) as archive:
@@ -100,7 +103,7 @@ def zipped(content: str | bytes, name: str = MEMBER_NAME, method: int = zipfile.
 
 def archive(archive_id: int, zip_bytes: bytes | None) -> dict:
     """A row of the table of fetched archives."""
-    return {"archive_id": archive_id, "file_name": "a.zip", "fetched_at": START, "zip_bytes": zip_bytes}
+    return {"archive_id": archive_id, "fetched_at": START, "zip_bytes": zip_bytes}
 
 
 def stump(split: float) -> list[dict]:

@@ -13,11 +13,12 @@ from txrisk.schema import TRANSACTION_TYPES
 def test_every_job_is_a_documented_command_with_plain_options():
     jobs = [job for module in cli.MODULES for job in cli.jobs_in(module)]
     assert len({job.__name__ for job in jobs}) == len(jobs) > 60
-    assert "feature_drift" in cli.build_parser().format_help()
-    parsed = cli.build_parser().parse_args("stream_daily_psi --data-dir d --files-per-batch 2".split())
+    parser = cli.build_parser()
+    assert "feature_drift" in parser.format_help()
+    parsed = parser.parse_args("stream_daily_psi --data-dir d --files-per-batch 2".split())
     assert (parsed.data_dir, parsed.files_per_batch, parsed.every) == ("d", 2, None)
     with pytest.raises(SystemExit):
-        cli.build_parser().parse_args("train --rows r --tracking-dir t --model forest".split())
+        parser.parse_args("train --rows r --tracking-dir t --model forest".split())
 
 
 def test_from_zip_files_to_served_requests(spark, tmp_path, capsys):

@@ -49,9 +49,9 @@ def test_known_cases(spark):
         },
     )
     aucs = curves.roc_auc(scored, ["run"]).select("run", "roc_auc")
-    chosen = curves.choose_threshold(scored, ["run"]).select("run", "decision_threshold", "tp", "fp")
+    chosen = curves.choose_threshold(scored, ["run"])
     assert_same_rows(
-        aucs.join(chosen, "run"),
+        aucs.join(chosen.select("run", "decision_threshold", "tp", "fp"), "run"),
         [
             ("plain", 0.75, 0.35, 2, 1),
             ("tied scores", 5 / 6, 0.5, 2, 2),
@@ -103,4 +103,5 @@ def test_a_fold_never_chooses_its_own_threshold(spark, hard_runs):
         chosen = max(sorted(others[0]), key=lambda score: f1_at(score, *others)[2])
         expected.append(("a", fold, chosen, *f1_at(chosen, scores[fold::3], labels[fold::3])))
     result = curves.leave_fold_out_thresholds(scored.selectExpr("*", "id % 3 AS fold_no"), "run")
-    assert_same_rows(result.select("run", "fold_no", "decision_threshold", "tp", "fp", "f1"), expected)
+    columns = ["run", "fold_no", "decision_threshold", "tp", "fp", "f1"]
+    assert_same_rows(result.select(columns), expected)

@@ -86,7 +86,8 @@ def test_a_key_needs_a_baseline_and_three_later_rows(spark):
         3: ([None], [1, 2, 3]),
         None: ([1, 2], [1, 2, 3]),
     }
-    rows = [(key, v, not later) for key, sides in given.items() for later in (0, 1) for v in sides[later]]
+    rows = [(key, value, True) for key, (early, _) in given.items() for value in early]
+    rows += [(key, value, False) for key, (_, later) in given.items() for value in later]
     table = small_frame(spark, rows, "key int, amount double, early boolean")
     index = numpy_psi(*np.histogram([5, 5]), [5, None, 9])
     result = drift.drift_per_key(table, "key", "amount", F.col("early"))

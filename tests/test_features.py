@@ -36,7 +36,7 @@ def test_feature_array_keeps_order_and_gaps(spark):
 
 
 def test_periods_ignore_the_session_zone(spark):
-    rows = payment_frame(spark, [{"tx_datetime": SKIPPED_HOUR}]).withColumnRenamed("tx_datetime", "t")
+    rows = payment_frame(spark, [{"tx_datetime": SKIPPED_HOUR}]).selectExpr("tx_datetime AS t")
     periods = week_start("t"), month_start("t"), interval_start("t", 3600), interval_start("t", 10)
     assert tuple(rows.select(*periods).first()) == (
         date(2024, 3, 4),

@@ -5,15 +5,11 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 
 from tests.samples import amounts, payment_frame, payments
 from tests.support import pairwise_auc
 from txrisk.functions.features import is_labelled
-from txrisk.models import blocks, importance
+from txrisk.models import blocks, importance, mllib
 from txrisk.models.blocks import Blocks, Fit
 from txrisk.models.boosting import fit_boosted
 from txrisk.models.growth import BoostedSettings
@@ -91,14 +87,17 @@ def test_trees_keep_to_their_settings(trees):
 
 
 def test_trees_are_as_accurate_as_those_of_mllib(labelled, trees):
-    filled = labelled.fillna(-1).selectExpr("*", "if(tx_fraud = 1, 8D, 1D) AS weight").cache()
-    assembler = VectorAssembler(inputCols=list(FEATURE_COLUMNS), outputCol="features")
-    stock = GBTClassifier(labelCol="tx_fraud", weightCol="weight", maxIter=30, maxDepth=3, seed=42)
-    scored = Pipeline(stages=[assembler, stock]).fit(filled.where(SEEN)).transform(filled)
-    scored = scored.withColumn("fraud_probability", vector_to_array("probability")[1])
-    own = auc_of(with_probability(labelled.where(UNSEEN), trees))
-    assert own > max(0.95, auc_of(scored.where(UNSEEN)) - 0.01)
-    filled.unpersist()
+    (stock,) = mllib.fit_with_mllib(labelled.coalesce(2), [Fit(TREES, SEEN)])
+    own, other = (auc_of(with_probability(labelled.where(UNSEEN), m)) for m in (trees, stock))
+    assert min(own, other) > 0.95 and own > other - 0.01
+
+
+def test_a_converted_mllib_model_gives_the_same_probabilities(spark, labelled):
+    vectors = mllib.weighted_vectors(labelled, 8.0)
+    fitted = mllib.classifier(replace(TREES, n_trees=3, max_depth=6)).fit(vectors)
+    expected = [row.probability[1] for row in fitted.transform(vectors).collect()]
+    converted = with_probability(labelled, mllib.as_ensemble(spark, fitted)).collect()
+    assert [row.fraud_probability for row in converted] == pytest.approx(expected, rel=1e-12)
 
 
 def test_the_network_learns_and_attends_to_the_amount(labelled, network):
@@ -113,7 +112,7 @@ def test_the_network_learns_and_attends_to_the_amount(labelled, network):
     [(fit_boosted, TREES, "trees"), (fit_neural, NeuralSettings(), "network")],
     ids=["trees", "network"],
 )
-def test_neither_unseen_rows_nor_the_layout_shape_a_model(spark, request, learner, settings, fitted):
+def test_unseen_rows_and_layout_do_not_shape_a_model(spark, request, learner, settings, fitted):
     others = [row | {"tx_amount": 1e6, "tx_fraud": 1} for row in payments(7000, seed=9)[6000:]]
     changed = payment_frame(spark, others + payments(6000)[::-1]).where(is_labelled())
     (model,) = learner(changed.repartition(3), [Fit(settings, SEEN)])
@@ -146,10 +145,12 @@ def test_a_saved_model_answers_like_the_original(spark, request, tmp_path, fitte
 
 def test_shuffling_matters_only_for_features_that_vary(labelled, trees):
     rows = labelled.where("tx_month = 2")
-    n_rows, base, shuffled = importance.shuffled_aucs(rows, trees)
-    assert (n_rows, base) == (rows.count(), pytest.approx(auc_of(with_probability(rows, trees))))
-    assert shuffled["TX_MONTH"] == base
-    assert shuffled["TX_AMOUNT"] < base - 0.2
+    ranked = {row.feature: row for row in importance.permutation_importance(rows, trees).collect()}
+    amount = ranked["TX_AMOUNT"]
+    assert amount.n_rows == rows.count()
+    assert amount.base_auc == pytest.approx(auc_of(with_probability(rows, trees)))
+    assert amount.importance == amount.base_auc - amount.shuffled_auc > 0.2
+    assert ranked["TX_MONTH"].importance == 0
 
 
 def test_sparsemax_gives_sparse_distributions():

@@ -27,6 +27,7 @@ from txrisk.streaming import aggregates, arrivals, serving
 DEPLOYMENT = ("model_versions", "run_params", "baseline_files")
 BATCH_MODULES = (ingest, datasets, drift, runs, deployed, requests, training, release)
 JOBS = [job for m in (*BATCH_MODULES, serving, aggregates, arrivals) for job in cli.jobs_in(m)]
+JOBS.remove(deployed.tree_permutation_importance)
 
 # The jobs that have something to say without any rows, and in how many rows they say it.
 ROWS_FROM_NOTHING = {
@@ -73,6 +74,11 @@ def test_without_any_rows(spark, small_tables, tmp_path, job):
         assert len(result) == ROWS_FROM_NOTHING.get(job, 0)
 
 
+def test_importance_cannot_be_measured_without_rows(spark, small_tables, tmp_path):
+    with pytest.raises(ValueError, match="both fraud and legitimate"):
+        deployed.tree_permutation_importance(spark, keep_only(small_tables, tmp_path, DEPLOYMENT))
+
+
 @pytest.mark.parametrize(
     "job",
     [

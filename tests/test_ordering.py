@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows
-from txrisk.operators.balance import join_per_key, spread
+from txrisk.operators.balance import MAX_TASKS_PER_SPLIT, join_per_key, spread
 from txrisk.operators.running import with_position, with_running_totals, with_unique_key
 from txrisk.operators.selection import RankIndex
 from txrisk.sources.tables import small_frame
@@ -98,4 +98,5 @@ def test_spread_leaves_a_well_split_table_alone(spark):
     cores = spark.sparkContext.defaultParallelism
     many = spark.range(0, 100, numPartitions=cores)
     assert spread(many, "id") is many
-    assert spread(spark.range(0, 100, numPartitions=1), "id").rdd.getNumPartitions() == cores
+    few = spread(spark.range(0, 100, numPartitions=1), "id")
+    assert few.rdd.getNumPartitions() == min(cores, MAX_TASKS_PER_SPLIT)

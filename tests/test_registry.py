@@ -127,11 +127,17 @@ def test_past_responses_come_from_the_version_of_their_time(spark, tmp_path):
     add_version(tmp_path, 3, "0.9", created_at=datetime(2024, 1, 5))
     arrivals = [request(day, body(350), received_at=datetime(2024, 1, day)) for day in (1, 2, 4, 6)]
     add_rows(tmp_path, "predict_requests", [*arrivals, request(7, None)])
-    expected = [(1, *[None] * 4), (2, 2, HIGH, None, None), (4, 4, LOW, 0, 0.5), (6, 4, LOW, 0, 0.5)]
-    assert_same_rows(requests.backfill_request_scores(spark, str(tmp_path), str(tmp_path)), expected)
+    expected = [
+        (1, None, None, None, None),
+        (2, 2, HIGH, None, None),
+        (4, 4, LOW, 0, 0.5),
+        (6, 4, LOW, 0, 0.5),
+    ]
+    folder = str(tmp_path)
+    assert_same_rows(requests.backfill_request_scores(spark, folder, folder), expected)
 
     add_version(tmp_path, 8, "0.1")
-    assert_same_rows(requests.backfill_request_scores(spark, str(tmp_path), str(tmp_path)), expected)
+    assert_same_rows(requests.backfill_request_scores(spark, folder, folder), expected)
     assert spark.read.parquet(f"{tmp_path}/responses").count() == 4
 
 

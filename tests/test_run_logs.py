@@ -32,10 +32,11 @@ def test_best_trial_goes_by_the_latest_finite_value(spark, tmp_path):
         ],
     )
     logged = [(1, 0.99, EARLY), (1, 0.5, LATE), (2, 0.8, LATE), (3, 0.7, EARLY), (3, 0.8, EARLY)]
-    logged += [(3, math.nan, LATE), (4, 1.0, LATE), (5, math.inf, LATE), (6, 0.1, LATE), (7, 1.0, LATE)]
+    logged += [(3, math.nan, LATE), (4, 1.0, LATE), (5, math.inf, LATE)]
+    logged += [(6, 0.1, LATE), (7, 1.0, LATE)]
     names = ("run_id", "metric_value", "logged_at", "metric_name")
     add_rows(tmp_path, "run_metrics", [dict(zip(names, (*row, "cv_roc_auc"))) for row in logged])
-    settings = [{"run_id": 3, "param_name": name, "param_value": "1"} for name in "a1 é a B a".split()]
+    settings = [{"run_id": 3, "param_name": n, "param_value": "1"} for n in "a1 é a B a".split()]
     add_rows(tmp_path, "run_params", settings)
     assert_same_rows(
         runs.best_logged_trial(spark, str(tmp_path)),
@@ -44,9 +45,10 @@ def test_best_trial_goes_by_the_latest_finite_value(spark, tmp_path):
 
 
 def test_a_trial_with_a_one_class_fold_gets_no_rank(spark, tmp_path):
-    add_trials(tmp_path, [(1, 9, "KILLED", LATE), (2, 9, "FINISHED", EARLY), (3, 9, "FINISHED", EARLY)])
+    add_trials(tmp_path, [(1, 9, "KILLED", LATE), (2, 9, "FAILED", EARLY), (3, 9, "FAILED", EARLY)])
     scored = [(run, 0, label, label, float(label)) for run in (1, 2, 3, 4) for label in (0, 1)]
-    scored += [(3, 1, 2, 0, 0.5), (1, None, 3, 0, 2.0), (1, 0, 4, 0, math.nan), (1, 1, 5, None, 0.1)]
+    scored += [(3, 1, 2, 0, 0.5), (1, None, 3, 0, 2.0)]
+    scored += [(1, 0, 4, 0, math.nan), (1, 1, 5, None, 0.1)]
     names = ("run_id", "fold_no", "row_index", "tx_fraud", "score")
     add_rows(tmp_path, "run_predictions", [dict(zip(names, row)) for row in scored * 2])
     assert_same_rows(

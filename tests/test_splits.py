@@ -117,9 +117,9 @@ def test_a_draw_depends_on_the_seed_and_not_on_the_layout(spark):
 def test_the_three_draws_are_exact_even_and_independent(spark, tables):
     train = run_sql(tables, datasets_sql.WEIGHTED_FEATURE_VECTORS).to_pandas()
     sizes = train.tx_fraud.value_counts().to_dict()
+    jobs = datasets.stratified_sample, datasets.stratified_holdout, datasets.stratified_folds
     sample, holdout, folds = (
-        job(spark, tables).toArrow().to_pandas().set_index("row_index").sort_index()
-        for job in (datasets.stratified_sample, datasets.stratified_holdout, datasets.stratified_folds)
+        job(spark, tables).toPandas().set_index("row_index").sort_index() for job in jobs
     )
     in_fit = holdout.holdout_side == "fit"
     for table, chosen, tenths in ((sample, sample.in_sample, 1), (holdout, in_fit, 8)):

@@ -8,7 +8,7 @@ from itertools import pairwise
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.samples import START, add_version, body, request
+from tests.samples import add_version, body, request
 from tests.support import add_rows, assert_matches_sql, assert_same_rows, load_rows, numpy_psi
 from txrisk.sources import batches
 from txrisk.streaming import aggregates, aggregates_sql, serving, serving_sql
@@ -54,7 +54,7 @@ def test_a_crash_between_writing_and_committing_changes_nothing(
 def test_monitoring_advances_with_the_stream(spark, tmp_path):
     counts, edges = [1, 1, 2], [0, 10, 20, 30]
     text = json.dumps({"TX_AMOUNT": {"counts": counts, "bins": edges}, "TX_HOUR": {"mean": 1}})
-    add_rows(tmp_path, "baseline_files", [{"baseline_id": 1, "written_at": START, "json_text": text}])
+    add_rows(tmp_path, "baseline_files", [{"baseline_id": 1, "json_text": text}])
     add_version(tmp_path, 1, "0.5")
 
     def serve(first, last):
@@ -63,7 +63,7 @@ def test_monitoring_advances_with_the_stream(spark, tmp_path):
         broken = [request(2 * first + 1, "{}"), request(2 * first + 3, None, instance_id=2)]
         add_rows(tmp_path, "predict_requests", arriving + broken)
         table = serving.serve_requests(spark, str(tmp_path), str(tmp_path))
-        return {(row.instance_id, row.feature): (row.request_count, row.psi) for row in table.collect()}
+        return {(r.instance_id, r.feature): (r.request_count, r.psi) for r in table.collect()}
 
     def index(first, last):
         return numpy_psi(counts, edges, range(first, last + 1))

@@ -1,4 +1,4 @@
-"""The training, experiment and release jobs, judged on rows that they never learned from."""
+"""The training, experiment and release jobs, measured on rows that they never learned from."""
 
 import math
 from dataclasses import replace
@@ -6,12 +6,19 @@ from dataclasses import replace
 import pytest
 
 from tests.samples import payment_frame, payments
-from tests.support import add_rows, assert_matches_sql, file_stamps, load_rows, pairwise_auc, run_sql
+from tests.support import (
+    add_rows,
+    assert_matches_sql,
+    file_stamps,
+    load_rows,
+    pairwise_auc,
+    run_sql,
+)
 from txrisk.models import tuning
 from txrisk.models.growth import BoostedSettings
 from txrisk.operators import stratify
 from txrisk.operators.scoring import with_probability
-from txrisk.plans import drift_sql, experiments, inputs, release, runs, training
+from txrisk.plans import deployed, drift_sql, experiments, inputs, release, runs, training
 from txrisk.plans.shared_sql import TRANSACTIONS
 from txrisk.schema import FEATURES
 from txrisk.sources import artifacts, registry
@@ -117,9 +124,14 @@ def test_the_kept_model_is_that_of_the_best_epoch(spark, tables, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "job", [experiments.neural_permutation_importance, experiments.neural_attention_importance]
+    "job",
+    [
+        experiments.neural_permutation_importance,
+        experiments.neural_attention_importance,
+        deployed.tree_permutation_importance,
+    ],
 )
-def test_the_amount_matters_most_to_the_network(spark, tables, job):
+def test_the_amount_matters_most(spark, tables, job):
     ranked = job(spark, tables).sort("importance_rank").toPandas()
     assert sorted(ranked.feature) == sorted(FEATURES)
     assert ranked.importance.is_monotonic_decreasing and ranked.feature[0] == "TX_AMOUNT"
@@ -132,7 +144,8 @@ def test_the_neural_job_records_its_run_but_registers_nothing(spark, tables, pas
     assert outcome.test_recall == outcome.tp / outcome.test_frauds
     assert outcome.trained and outcome.test_f1 > 0.5
     parent, trial = runs.upsert_run_records(spark, str(tmp_path)).sort("run_name").collect()
-    assert (parent.decision_threshold, parent.test_f1) == (outcome.decision_threshold, outcome.test_f1)
+    assert parent.decision_threshold == outcome.decision_threshold
+    assert parent.test_f1 == outcome.test_f1
     assert (trial.parent_run_id, trial.cv_roc_auc) == (parent.run_id, outcome.best_cv_auc)
     assert len(load_rows(tmp_path, "run_importances")) == len(FEATURES)
     assert not (tmp_path / "model_versions.parquet").exists()
@@ -163,7 +176,8 @@ def test_a_release_from_end_to_end(spark, tables, rows, tmp_path):
     outcome = spark.read.parquet(f"{tmp_path}/training").first()
     assert outcome.best_cv_auc > 0.8
     assert set(scored.decision_threshold) == {outcome.decision_threshold}
-    assert (scored.fraud_prediction == (scored.fraud_probability >= outcome.decision_threshold)).all()
+    flagged = scored.fraud_probability >= outcome.decision_threshold
+    assert (scored.fraud_prediction == flagged).all()
 
     tracking = tmp_path / "tracking"
     best = runs.best_logged_trial(spark, str(tracking)).first()

@@ -20,7 +20,7 @@ SPELLINGS = [
     ("-0.0", 0, 0.0),
     ('"14"', 14, 14.0),
     ('" +14.00 "', 14, 14.0),
-    (r'"1"', 1, 1.0),
+    (r'"\u0031"', 1, 1.0),
     ("14.5", None, 14.5),
     ("14.0000000000000000001", None, 14.0),
     ("1e1", 10, 10.0),
@@ -50,7 +50,7 @@ MALFORMED = [
     body() + body(),
     f"{body()},{body()}",
     f'{body()},{{"_seal": 0}}]',
-    "﻿" + body(),
+    "\ufeff" + body(),
     body().replace('"', "'"),
     body().replace("}", ",}"),
     body().replace("14", "014"),
@@ -89,7 +89,7 @@ def test_layout_extra_fields_and_repeats(spark):
         json.dumps(fields, separators=(",", ":")),
         body(previous={"TX_HOUR": None}, memo='}], "TX_HOUR": x', _seal="mine"),
         '{"TX_HOUR": "soon", ' + body()[1:],
-        body().replace("TX_HOUR", r"TX_HOUR"),
+        body().replace("TX_HOUR", r"TX_\u0048OUR"),
     ]
     for row in checked(spark, bodies):
         assert [row[column] for column in FEATURE_COLUMNS] == list(fields.values())
@@ -127,7 +127,8 @@ def test_randomly_damaged_bodies_agree_with_python(spark):
         text = source.choice([body(), body(TX_DAY=12.0), body("7.5", TX_HOUR="14", memo=[{}])])
         for _ in range(source.randrange(3)):
             place = source.randrange(len(text) + 1)
-            text = text[:place] + source.choice(["", *'0 .e-,"}]\\']) + text[place + source.randrange(2) :]
+            inserted = source.choice(["", *'0 .e-,"}]\\'])
+            text = text[:place] + inserted + text[place + source.randrange(2) :]
         bodies.append(text)
     expected = [(n, *values) for n, text in enumerate(bodies) if (values := python_values(text))]
     requests = small_frame(spark, enumerate(bodies), "request_id int, json_body string")

@@ -65,7 +65,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_option(command, parameter)
-        command.add_argument("--save-to", help="write the result here as Parquet, not to the screen")
+        command.add_argument("--save-to", help="write the whole result here, as Parquet")
     return parser
 
 

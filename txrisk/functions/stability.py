@@ -20,8 +20,8 @@ def bin_number(value: str, edges: Sequence[float | str]) -> str:
     return f"CASE {below} WHEN {value} <= {top} THEN {k - 1} WHEN {value} > {top} THEN {k} END"
 
 
-def bin_counts(bin_no: str, n_bins: int, weight: str = "1") -> str:
-    """Aggregate bin numbers into an array with one count per bin, empty bins included."""
+def bin_counts(bin_no: str, n_bins: int, weight: str) -> str:
+    """Aggregate weighted bin numbers into an array with one count per bin, empty bins included."""
     sums = (f"coalesce(sum(if({bin_no} = {i}, {weight}, 0)), 0)" for i in range(n_bins))
     return f"array({', '.join(sums)})"
 

@@ -15,6 +15,7 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,12 +44,17 @@ class Fit:
     where: str = "true"
 
 
-def training_sets(rows: DataFrame, fits: Sequence[Fit]) -> tuple[DataFrame, list[int]]:
-    """List each row once per distinct condition it meets, as ``set_no``; give each fit's set."""
-    conditions = list(dict.fromkeys(fit.where for fit in fits))
-    sets = ", ".join(f"if({where}, {set_no}, NULL)" for set_no, where in enumerate(conditions))
-    members = rows.selectExpr("*", f"explode(array({sets})) AS set_no").where("set_no IS NOT NULL")
-    return members, [conditions.index(fit.where) for fit in fits]
+class TrainingSets:
+    """The distinct sets of rows that some fits learn from, so that each is prepared only once."""
+
+    def __init__(self, fits: Sequence[Fit]):
+        self.conditions = list(dict.fromkeys(fit.where for fit in fits))
+        self.of_fits = [self.conditions.index(fit.where) for fit in fits]
+
+    def members(self, rows: DataFrame) -> DataFrame:
+        """List each row once per set that it belongs to, with that ``set_no``."""
+        sets = ", ".join(f"if({where}, {no}, NULL)" for no, where in enumerate(self.conditions))
+        return rows.selectExpr("*", f"explode(array({sets})) AS set_no").where("set_no IS NOT NULL")
 
 
 class Blocks:
@@ -107,10 +113,36 @@ class Blocks:
         states: Mapping[int, Any],
         measure: Callable[[Any, Block], np.ndarray],
         advance: Callable[[Any, np.ndarray], Any],
+        passes: int = 1,
     ) -> dict[int, Any]:
-        """Sum ``measure(state, block)`` over each fit's blocks; give ``advance(state, sum)``."""
-        shared = self._share(states)
+        """Per pass and fit, sum ``measure(state, block)`` and go on with ``advance(state, sum)``.
+
+        The states are broadcast. Their size is set by the models' settings and not by the rows.
+        """
+        pickled = _pickled(states)
+        for _ in range(passes):
+            shared = self._context.broadcast(pickled)
+            pickled = dict(self._one_pass(shared, len(states), measure, advance).collect())
+            shared.destroy()
+        return {fit_no: pickle.loads(state) for fit_no, state in pickled.items()}
+
+    def rewrite(self, states: Mapping[int, Any], change: Callable[[Any, Block], Block]) -> None:
+        """Store ``change(state, block)`` in place of each block, for the fits in ``states``."""
+        shared = self._context.broadcast(_pickled(states))
 
+        def change_blocks(batches):
+            for fit_no, block_no, state, block in _unpack(batches, shared.value):
+                changed = _row(fit_no=fit_no, block_no=block_no, block=change(state, block))
+                yield from changed.to_batches()
+
+        outdated = self._table
+        self._table = ScratchTable(outdated.rows.mapInArrow(change_blocks, BLOCK_SCHEMA))
+        outdated.drop()
+        shared.destroy()
+
+    def _one_pass(
+        self, shared: Broadcast, n_fits: int, measure: Callable, advance: Callable
+    ) -> DataFrame:
         def measure_blocks(batches):
             sums, first_blocks = {}, {}
             for fit_no, block_no, state, block in _unpack(batches, shared.value):
@@ -134,32 +166,16 @@ class Blocks:
             grouped = vectors.withColumn("group_no", F.expr(f"block_no div {FAN_IN}"))
             vectors = grouped.groupBy("fit_no", "group_no").applyInArrow(add_up, VECTOR_SCHEMA)
             per_fit = ceil(per_fit / FAN_IN)
-        advanced = (
-            vectors.repartitionById(min(len(states), self._cores), "fit_no")
+        return (
+            vectors.repartitionById(min(n_fits, self._cores), "fit_no")
             .groupBy("fit_no")
             .applyInArrow(finish, "fit_no int, state binary")
-            .collect()
         )
-        shared.destroy()
-        return {fit_no: pickle.loads(state) for fit_no, state in advanced}
-
-    def rewrite(self, states: Mapping[int, Any], change: Callable[[Any, Block], Block]) -> None:
-        """Store ``change(state, block)`` in place of each block, for the fits in ``states``."""
-        shared = self._share(states)
-
-        def change_blocks(batches):
-            for fit_no, block_no, state, block in _unpack(batches, shared.value):
-                changed = _row(fit_no=fit_no, block_no=block_no, block=change(state, block))
-                yield from changed.to_batches()
 
-        outdated = self._table
-        self._table = ScratchTable(outdated.rows.mapInArrow(change_blocks, BLOCK_SCHEMA))
-        outdated.drop()
-        shared.destroy()
 
-    def _share(self, states: Mapping[int, Any]):
-        """Broadcast the states, whose size is set by the models' settings and not by the rows."""
-        return self._context.broadcast({no: pickle.dumps(state) for no, state in states.items()})
+def _pickled(states: Mapping[int, Any]) -> dict[int, bytes]:
+    """Serialize each state by itself, so that a task restores only those of its own fits."""
+    return {fit_no: pickle.dumps(state) for fit_no, state in states.items()}
 
 
 def _block_count(n_rows: int, n_fits: int) -> int:

@@ -11,15 +11,17 @@
 from collections.abc import Sequence
 
 import numpy as np
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txrisk.models.blocks import Block, Blocks, Fit, training_sets
+from txrisk.functions.literals import sql_array
+from txrisk.models.blocks import Block, Blocks, Fit, TrainingSets
 from txrisk.models.growth import Grower
 from txrisk.models.trees import TreeEnsemble
 from txrisk.operators.profile import equal_frequency_edges, feature_value_counts
 from txrisk.schema import FEATURE_COLUMNS, FEATURES, LABEL
-from txrisk.workspace import ScratchTable
+from txrisk.workspace import ScratchTable, scratch_scope
 
 # Each class brings its own quantiles, so that the rare frauds get as many bins as the rest.
 BINS_PER_CLASS = 32
@@ -30,65 +32,62 @@ MISSING_BIN = 0
 
 def fit_boosted(labelled: DataFrame, fits: Sequence[Fit]) -> list[TreeEnsemble]:
     """Train one model per fit on rows with the seven features and a label of 0 or 1."""
-    members, sets_of_fits = training_sets(labelled, fits)
-    cuts = _cut_points(members, max(sets_of_fits) + 1)
-    with ScratchTable(_cells(members, cuts)) as cells:
+    sets = TrainingSets(fits)
+    cuts = _cut_points(labelled, sets)
+    with ScratchTable(_cells(labelled, sets, cuts)) as cells:
         per_set = cells.groupBy("set_no").agg(F.count("*"), F.min(LABEL) < F.max(LABEL)).collect()
         sizes = {set_no: size for set_no, size, both_classes in per_set if both_classes}
-        if len(sizes) < len(cuts):
+        if len(sizes) < len(sets.conditions):
             raise ValueError("training needs both fraud and legitimate rows")
-        blocks = Blocks(cells, sizes, sets_of_fits, _as_block)
-    growers = {no: Grower(fits[no].settings, cuts[s]) for no, s in enumerate(sets_of_fits)}
+        blocks = Blocks(cells, sizes, sets.of_fits, _as_block)
+    growers = {no: Grower(fit.settings, cuts[sets.of_fits[no]]) for no, fit in enumerate(fits)}
     trees = [[] for _ in fits]
     with blocks:
         while growers:
-            for _ in range(STORE_MARGINS_EVERY):
-                if busy := {no: grower for no, grower in growers.items() if grower.growing}:
-                    growers |= blocks.reduce(busy, Grower.measure, Grower.advance)
+            passes = min(STORE_MARGINS_EVERY, max(g.passes_left for g in growers.values()))
+            growers = blocks.reduce(growers, Grower.measure, Grower.advance, passes)
+            unfinished = {no: grower for no, grower in growers.items() if grower.passes_left}
+            if any(grower.finished for grower in unfinished.values()):
+                blocks.rewrite(unfinished, Grower.with_margins)
             for fit_no, grower in growers.items():
                 trees[fit_no] += grower.finished
-            growers = {no: grower for no, grower in growers.items() if grower.growing}
-            if any(grower.finished for grower in growers.values()):
-                blocks.rewrite(growers, Grower.with_margins)
-                for grower in growers.values():
-                    grower.finished = []
+                grower.finished.clear()
+            growers = unfinished
     return [TreeEnsemble(0.0, model) for model in trees]
 
 
-def _cut_points(members: DataFrame, n_sets: int) -> list[list[np.ndarray]]:
+def _cut_points(labelled: DataFrame, sets: TrainingSets) -> list[list[np.ndarray]]:
     """Give the rising split candidates per training set and feature."""
     by = ["set_no", LABEL]
-    quantiles = equal_frequency_edges(
-        feature_value_counts(members, by), [*by, "feature"], BINS_PER_CLASS
-    )
-    found = [{feature: [] for feature in FEATURES} for _ in range(n_sets)]
-    for set_no, _, feature, edges in quantiles.collect():
-        found[set_no][feature] += edges
+    counts = feature_value_counts(sets.members(labelled), by)
+    found = [{feature: [] for feature in FEATURES} for _ in sets.conditions]
+    with scratch_scope():
+        for row in equal_frequency_edges(counts, [*by, "feature"], BINS_PER_CLASS).collect():
+            found[row.set_no][row.feature] += row.edges
     return [[np.unique(edges)[1:] for edges in per_feature.values()] for per_feature in found]
 
 
-def _cells(members: DataFrame, cuts: Sequence[Sequence[np.ndarray]]) -> DataFrame:
-    """Count rows per set, label and bins. A value's bin is 1 plus the cuts at or below it."""
-    bits = (2 * BINS_PER_CLASS + 1).bit_length()
-    binned = members.selectExpr("*", *(f"0 AS {column}_bin" for column in FEATURE_COLUMNS))
-    tables = {}
-    for feature, column in enumerate(FEATURE_COLUMNS):
-        padded = np.full((len(cuts), 2**bits), np.inf)
-        for row, per_feature in zip(padded, cuts):
-            row[1 : len(per_feature[feature]) + 1] = per_feature[feature]
-        text = ",".join(map(repr, padded.ravel().tolist()))
-        tables[column] = f"CAST(split('{text}', ',') AS array<double>)"
-    # A binary search in the constant table of cuts, unrolled to stay in codegen.
-    for bit in reversed(range(bits)):
-        steps = {}
-        for column, table in tables.items():
-            further = f"{column}_bin + {2**bit}"
-            reached = f"{table}[set_no * {2**bits} + {further}] <= {column}"
-            steps[f"{column}_bin"] = F.expr(f"if({reached}, {further}, {column}_bin)")
-        binned = binned.withColumns(steps)
-    bins = (f"tinyint(if({c} IS NULL, {MISSING_BIN}, {c}_bin + 1)) AS {c}" for c in FEATURE_COLUMNS)
+def _cells(labelled: DataFrame, sets: TrainingSets, cuts: Sequence[Sequence]) -> DataFrame:
+    """Count rows per set, label and bins. A value's bin is 1 plus the cuts at or below it.
+
+    A value is placed once, among the cuts of all sets together, and each set's bin looked up.
+    """
+    places = [f"{column}_place" for column in FEATURE_COLUMNS]
+    splits, bins = [], []
+    for column, place, own_cuts in zip(FEATURE_COLUMNS, places, zip(*cuts)):
+        # The cut at 0 gives a feature without cuts the two buckets that a Bucketizer needs.
+        lower_edges = np.unique(np.concatenate([[-np.inf, 0.0], *own_cuts]))
+        splits.append([*lower_edges.tolist(), np.inf])
+        table = np.concatenate([1 + own.searchsorted(lower_edges, "right") for own in own_cuts])
+        entry = f"set_no * {len(lower_edges)} + int({place})"
+        found = f"{sql_array(table.tolist(), 'tinyint')}[{entry}]"
+        bins.append(f"coalesce({found}, {MISSING_BIN}Y) AS {column}")
+    # Adding zero turns -0.0, which a Bucketizer would place below 0, into 0.0.
+    values = labelled.withColumns({c: F.expr(f"double({c}) + 0D") for c in FEATURE_COLUMNS})
+    bucketizer = Bucketizer(splitsArray=splits, inputCols=list(FEATURE_COLUMNS), outputCols=places)
     return (
-        binned.selectExpr("set_no", LABEL, *bins)
+        sets.members(bucketizer.transform(values))
+        .selectExpr("set_no", LABEL, *bins)
         .groupBy("set_no", LABEL, *FEATURE_COLUMNS)
         .count()
         .withColumn("ticket", F.xxhash64(LABEL, *FEATURE_COLUMNS))

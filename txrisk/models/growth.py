@@ -41,7 +41,7 @@ class BoostedSettings:
     n_trees: int = 100
     max_depth: int = 5
     learning_rate: float = 0.1
-    row_share: float = 0.8
+    row_share: float = 1.0
     feature_share: float = 0.8
     min_leaf_weight: int = 5
     split_penalty: float = 1.0
@@ -78,17 +78,24 @@ class Grower:
         self.cuts = cuts
         self.bin_starts = np.cumsum([0, *(len(points) + 2 for points in cuts)])
         self.random = np.random.default_rng(settings.seed)
+        self.per_pass = settings.trees_per_pass or ceil(settings.n_trees / STARTING_PASSES)
         self.unstarted = settings.n_trees
         self.growing: list[Sapling] = []
         self.finished: list[np.ndarray] = []
         self._start_trees()
 
+    @property
+    def passes_left(self) -> int:
+        """How many more passes the model needs. Further ones change nothing."""
+        youngest = self.growing[-1].passes_left if self.growing else 0
+        return youngest + ceil(self.unstarted / self.per_pass)
+
     def with_margins(self, block: Block) -> Block:
         """Add the finished trees to a block's stored margins."""
         return {**block, "margin": self._margins(block, self._router(block)).astype(np.float32)}
 
     def measure(self, block: Block) -> np.ndarray:
-        """Sum over a block: per node of the trees in their last pass, then per open leaf and bin."""
+        """Sum over a block: per node of trees in their last pass, then per open leaf and bin."""
         router = self._router(block)
         probability = 0.5 + 0.5 * np.tanh(self._margins(block, router) / 2)
         weight = block["count"] * np.where(block["is_fraud"], self.settings.fraud_weight, 1.0)
@@ -138,9 +145,8 @@ class Grower:
 
     def _start_trees(self) -> None:
         settings = self.settings
-        per_pass = settings.trees_per_pass or ceil(settings.n_trees / STARTING_PASSES)
         n_features = max(1, int(settings.feature_share * len(FEATURES)))
-        for _ in range(min(per_pass, self.unstarted)):
+        for _ in range(min(self.per_pass, self.unstarted)):
             features = self.random.permutation(len(FEATURES))[:n_features].tolist()
             sapling = Sapling(features, self.random.random(), blank_leaves(1), settings.max_depth)
             self.growing.append(sapling)

@@ -3,18 +3,25 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_TASKS_PER_SPLIT = 8
 ROWS_PER_SLICE = 2_000_000
 MAX_HOT_KEYS = 10_000
 
 
-def has_few_splits(scan: DataFrame) -> bool:
-    """Tell whether a scan would leave half of the cores idle."""
-    return 2 * scan.select().rdd.getNumPartitions() <= _cores(scan)
+def tasks_wanted(scan: DataFrame) -> int | None:
+    """Tell how many tasks should share a scan that would leave half of the cores idle.
+
+    Gives None for a table with enough splits, as every large one has.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    splits = scan.select().rdd.getNumPartitions()
+    return min(cores, splits * MAX_TASKS_PER_SPLIT) if 0 < 2 * splits <= cores else None
 
 
-def spread(scan: DataFrame, *keys: str) -> DataFrame:
-    """Deal a scan over all cores before costly per-row work. A large table is left as it is."""
-    return scan.repartition(_cores(scan), *keys) if has_few_splits(scan) else scan
+def spread(scan: DataFrame, key: str) -> DataFrame:
+    """Deal a scan with few splits over more tasks, before costly work on each row."""
+    tasks = tasks_wanted(scan)
+    return scan.repartition(tasks, key) if tasks else scan
 
 
 def join_per_key(
@@ -45,7 +52,3 @@ def join_per_key(
         *lookup.columns, "explode(sequence(0, coalesce(_slices, 1) - 1)) AS _slice"
     )
     return dealt.join(copied, [key, "_slice"]).drop("_slice")
-
-
-def _cores(rows: DataFrame) -> int:
-    return rows.sparkSession.sparkContext.defaultParallelism

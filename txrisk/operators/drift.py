@@ -79,21 +79,28 @@ def count_into_bins(
 ) -> DataFrame:
     """Give per group and feature ``n_rows``, the bins' ``counts`` and what falls into no bin.
 
-    This is one aggregate, so it also works on a stream. ``extra`` aggregates are added to it.
+    ``extra`` aggregates of the rows are added. This also works on a stream.
     """
-    bins = ", ".join(bin_number(feature.lower(), cuts) for feature, cuts in edges.items())
+    binned = [f"{feature}_bin" for feature in edges]
+    numbers = (f"{bin_number(f.lower(), cuts)} AS {f}_bin" for f, cuts in edges.items())
+    cells = rows.selectExpr("*", *numbers, "1L AS count")
+    if not (extra or rows.isStreaming):
+        # Most rows share all their bins with many others. Counting those combinations first is
+        # several times faster than going through every row once per feature.
+        cells = cells.groupBy(*by, *binned).count()
     sizes = [len(cuts) - 1 for cuts in edges.values()]
     n_bins = sql_array(sizes, "int") + "[feature_no]"
-    counts = bin_counts("bin_no", max(sizes, default=1))
+    counts = bin_counts("bin_no", max(sizes, default=1), "count")
+    per_feature = f"posexplode(array({', '.join(binned)})::array<int>) AS (feature_no, bin_no)"
     return (
-        rows.selectExpr("*", f"posexplode(array({bins})::array<int>) AS (feature_no, bin_no)")
+        cells.selectExpr("*", per_feature)
         .groupBy(*by, "feature_no")
         .agg(
             feature_name("feature_no", list(edges)),
-            F.expr("count(*) AS n_rows"),
-            F.expr("count(*) - count(bin_no) AS n_null"),
-            F.expr("count_if(bin_no < 0) AS n_below"),
-            F.expr(f"count_if(bin_no = {n_bins}) AS n_above"),
+            F.expr("sum(count) AS n_rows"),
+            F.expr("sum(if(bin_no IS NULL, count, 0)) AS n_null"),
+            F.expr("sum(if(bin_no < 0, count, 0)) AS n_below"),
+            F.expr(f"sum(if(bin_no = {n_bins}, count, 0)) AS n_above"),
             F.expr(f"slice({counts}, 1, {n_bins}) AS counts"),
             *extra,
         )
@@ -177,8 +184,9 @@ def drift_per_key(rows: DataFrame, key: str, value: str, in_baseline: Column) ->
         .groupBy(key, F.col(value).cast("double").alias("value"))
         .agg(F.count_if(in_baseline).alias("n"), F.count_if(~in_baseline).alias("n_later"))
     )
+    sizes = F.sum("n_later").alias("n_rows"), F.count("*").alias("size")
     baselines = materialize(
-        summarize_counts(counts, [key], F.sum("n_later").alias("n_rows"), F.count("*").alias("size"))
+        summarize_counts(counts, [key], *sizes)
         .where(f"n_values > 0 AND n_rows >= {MIN_PSI_ROWS}")
         .selectExpr(
             *(key, "size", "n_values", "mean", "p50", "n_rows"),

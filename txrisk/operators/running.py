@@ -73,6 +73,8 @@ def with_running_totals(
     so_far = f"{group}, _range ORDER BY _opening DESC, {', '.join(order)} ROWS UNBOUNDED PRECEDING"
     return (
         ranged.unionByName(openings, allowMissingColumns=True)
+        # Each range was stored as a file, and gets a task again. Hashing would pile some up.
+        .repartitionById(max(len(ranged.inputFiles()), 1), "_range")
         .selectExpr(
             *rows.columns,
             *(f"first({a}_total) OVER ({so_far}) AS {a}_total" for a in amounts),

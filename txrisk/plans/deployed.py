@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from txrisk.functions.features import is_labelled, week_start
 from txrisk.functions.literals import sql_array
 from txrisk.functions.stability import bin_counts, bin_number, psi, shares
-from txrisk.models.importance import TOP_FEATURES
+from txrisk.models.importance import TOP_FEATURES, permutation_importance
 from txrisk.operators import curves, scoring
 from txrisk.operators.balance import spread
 from txrisk.operators.curves import RATES
@@ -22,6 +22,7 @@ from txrisk.sources.tables import publish_table, read_table, small_frame
 from txrisk.workspace import fresh_folder, materialize
 
 TREE_COUNT_STEP = 10
+PROBABILITY_BIN = bin_number(PROBABILITY, [i / N_BINS for i in range(N_BINS + 1)])
 
 
 def export_latest_model(
@@ -82,6 +83,16 @@ def tree_split_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def tree_permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the features by how far the served model's future AUC falls when each is shuffled.
+
+    Split counts favour features with many values, such as elapsed time, even if they do not help.
+    """
+    model = registry.current_version(spark, data_dir).model
+    future = split_transactions(spark, data_dir).drift
+    return permutation_importance(future.where(is_labelled()), model)
+
+
 def compare_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evaluate every registered version on the future split, each at its own threshold.
 
@@ -100,7 +111,8 @@ def compare_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     models = [version.model for version in versions]
     scored = scoring.with_probabilities(_labelled_future(spark, data_dir), models)
     threshold = F.expr(sql_array((v.threshold for v in versions), "double") + "[model_no]")
-    measured = curves.auc_and_hits(scoring.one_row_per_model(scored, LABEL), threshold, ["model_no"])
+    per_model = scoring.one_row_per_model(scored, LABEL)
+    measured = curves.auc_and_hits(per_model, threshold, ["model_no"])
     rated = curves.with_rates(
         listed.join(measured, "model_no", "left").fillna(0, ["n_rows", "n_fraud", "tp", "fp"])
     )
@@ -137,14 +149,13 @@ def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     This needs no labels, so it warns before the frauds of a week are known.
     """
     split = split_transactions(spark, data_dir)
-    edges = [i / N_BINS for i in range(N_BINS + 1)]
     # Stored, so that the rows are scored once for both the baseline and the weeks.
     cells = materialize(
         _served(split.rows, data_dir)
         .groupBy(
             week_start(TIME).alias("week_start"),
             split.in_train.alias("in_train"),
-            F.expr(bin_number(PROBABILITY, edges)).alias("bin_no"),
+            F.expr(f"{PROBABILITY_BIN} AS bin_no"),
         )
         .agg(
             F.count("*").alias("n"),
@@ -167,6 +178,25 @@ def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set the served model's probabilities, in tenths, against the fraud rate found in each split.
+
+    Weighting frauds in training inflates probabilities, and with them the probability sum that
+    monitoring shows. This tells by how much, and whether that has changed since training.
+    """
+    split = split_transactions(spark, data_dir)
+    return (
+        _served(split.rows.where(is_labelled()), data_dir)
+        .groupBy(split.side.alias("data_split"), F.expr(f"{PROBABILITY_BIN} AS bin_no"))
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.sum(LABEL).alias("n_fraud"),
+            F.avg(PROBABILITY).alias("mean_probability"),
+            F.avg(LABEL).alias("fraud_rate"),
+        )
+    )
+
+
 def recall_by_fraud_scenario(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which kinds of fraud the served model catches, and the amount it misses, per split.
 

@@ -89,6 +89,13 @@ SELECT week_start, n_rows, sum(fraud_prediction)::BIGINT AS n_flagged,
     avg(fraud_probability) AS mean_probability, psi
 FROM drift JOIN scored USING (week_start) WHERE n_rows >= 3 GROUP BY ALL"""
 
+SCORE_CALIBRATION = f"""
+WITH {_scored(_LABELLED)}
+SELECT data_split,
+    len(list_filter(range(1, 10), lambda i: i / 10 <= fraud_probability))::INT AS bin_no,
+    {CLASS_SIZES}, avg(fraud_probability) AS mean_probability, avg(tx_fraud) AS fraud_rate
+FROM scored GROUP BY ALL"""
+
 RECALL_BY_FRAUD_SCENARIO = f"""
 WITH {_scored("tx_fraud = 1")}
 SELECT data_split, coalesce(tx_fraud_scenario, -1) AS tx_fraud_scenario, count(*) AS n_fraud,

@@ -51,7 +51,7 @@ def read_baselines(spark: SparkSession, data_dir: str, output_dir: str | None =
     parsed = materialize(baselines.with_entries(read_table(spark, data_dir, "baseline_files")))
     unreadable = parsed.where("entries IS NULL").drop("entries")
     if not publish_table(unreadable, output_dir, "unreadable_baselines").isEmpty():
-        logger.warning("some baseline files cannot be read: see %s/unreadable_baselines", output_dir)
+        logger.warning("unreadable baseline files: see %s/unreadable_baselines", output_dir)
     return parsed.select("baseline_id", F.inline("entries"))
 
 
@@ -69,7 +69,8 @@ def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count all transactions into the newest baseline's bins, and what falls outside them."""
     baseline = baselines.newest_baseline(read_table(spark, data_dir, "baseline_files"))
-    return _per_bin(drift.compare_with_baseline(transactions(spark, data_dir), baseline)).selectExpr(
+    compared = drift.compare_with_baseline(transactions(spark, data_dir), baseline)
+    return _per_bin(compared).selectExpr(
         "feature",
         "bin_no",
         "edges[bin_no] AS low_edge",

@@ -14,7 +14,7 @@ def _value(column: str, sql_type: str) -> str:
     text = f"{column}_text"
     if column == TIME:
         form = r"\d{4}-\d\d-\d\d[ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d"
-        return f"CASE WHEN regexp_full_match({text}, '{form}') THEN try_cast({text} AS TIMESTAMP) END"
+        return f"if(regexp_full_match({text}, '{form}'), try_cast({text} AS TIMESTAMP), NULL)"
     return number_in(text) if sql_type == "double" else integer_in(text, sql_type)
 
 
@@ -34,7 +34,8 @@ split AS (
     SELECT *, list_transform(
         regexp_extract_all(line || ',', '( *"(?:[^"]|"")*" *|[^,]*),', 1),
         lambda cell: trim(regexp_replace(trim(cell, ' '), '^"(.*)"$', '\1'), ' ')) AS cells
-    FROM (SELECT file_id, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no FROM texts)
+    FROM (
+        SELECT file_id, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no FROM texts)
 ),
 headers AS (SELECT file_id, if(line = '', [], cells) AS headings FROM split WHERE line_no = 1),
 parsed AS (

@@ -40,7 +40,8 @@ def run_release(transactions: DataFrame, folder: str, recipe: Recipe = BOOSTED)
         return not files.exists(spark, f"{folder}/{result}")
 
     def stored_split(name: str) -> DataFrame:
-        return with_features(spark.read.schema(TRANSACTION_SCHEMA).parquet(f"{folder}/splits/{name}"))
+        stored = spark.read.schema(TRANSACTION_SCHEMA).parquet(f"{folder}/splits/{name}")
+        return with_features(stored)
 
     if pending("splits"):
         with files.publishing(spark, folder, "splits") as staging:

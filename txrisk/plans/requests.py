@@ -18,6 +18,16 @@ from txrisk.workspace import fresh_folder
 # How often monitoring reads the totals of a serving process.
 SNAPSHOT_SECONDS = 10
 
+# Values that pass validation, which checks no ranges, but that no real time would give.
+IMPLAUSIBLE = {
+    "hour_out_of_range": "tx_hour NOT BETWEEN 0 AND 23",
+    "day_out_of_range": "tx_day NOT BETWEEN 1 AND 31",
+    "weekday_out_of_range": "tx_dayofweek NOT BETWEEN 0 AND 6",
+    "month_out_of_range": "tx_month NOT BETWEEN 1 AND 12",
+    "weekend_contradicts_weekday": "tx_is_weekend != if(tx_dayofweek IN (5, 6), 1, 0)",
+    "negative_elapsed_time": "tx_time_seconds < 0",
+}
+
 AUDIT_SCHEMA = (
     "request_id bigint, version_no int, fraud_probability double, fraud_prediction int, "
     "decision_threshold double"
@@ -56,6 +66,22 @@ def request_error_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def implausible_request_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per day the valid requests whose calendar values are impossible, by problem.
+
+    Callers derive these values themselves. One that numbers weekdays differently, say, is never
+    rejected, but gets scores from inputs that training never saw.
+    """
+    found = ", ".join(f"if({test}, '{problem}', NULL)" for problem, test in IMPLAUSIBLE.items())
+    return (
+        valid_requests(request_log(spark, data_dir))
+        .selectExpr("*", f"explode(array({found})) AS problem")
+        .where("problem IS NOT NULL")
+        .groupBy(F.expr("date(received_at) AS request_date"), "problem")
+        .agg(F.count("*").alias("n_requests"), F.min("request_id").alias("first_request_id"))
+    )
+
+
 def release_decision_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per day the decisions on which the served model and the one before it differ.
 

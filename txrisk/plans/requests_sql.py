@@ -33,6 +33,22 @@ SELECT received_at::DATE AS request_date, field_name, reason, count(*) AS n_requ
     count(DISTINCT instance_id) AS n_instances, min(request_id) AS first_request_id
 FROM errors GROUP BY ALL"""
 
+IMPLAUSIBLE_REQUEST_COUNTS = f"""
+WITH {REQUESTS},
+tested AS (
+    SELECT request_id, received_at::DATE AS request_date,
+        tx_hour < 0 OR tx_hour > 23 AS hour_out_of_range,
+        tx_day < 1 OR tx_day > 31 AS day_out_of_range,
+        tx_dayofweek < 0 OR tx_dayofweek > 6 AS weekday_out_of_range,
+        tx_month < 1 OR tx_month > 12 AS month_out_of_range,
+        tx_is_weekend != (tx_dayofweek BETWEEN 5 AND 6)::INT AS weekend_contradicts_weekday,
+        tx_time_seconds < 0 AS negative_elapsed_time
+    FROM valid
+)
+SELECT request_date, problem, count(*) AS n_requests, min(request_id) AS first_request_id
+FROM (UNPIVOT tested ON COLUMNS(* EXCLUDE (request_id, request_date)) INTO NAME problem VALUE found)
+WHERE found GROUP BY ALL"""
+
 RELEASE_DECISION_CHANGES = f"""
 WITH {scored_requests(_TWO_LATEST)},
 paired AS (

@@ -64,7 +64,8 @@ def cross_validated_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rank_trials_by_cv_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the trials of each training run by the mean AUC of their held-out scores."""
-    return runs.ranked_trials(_scores(spark, data_dir), read_table(spark, data_dir, "training_runs"))
+    training_runs = read_table(spark, data_dir, "training_runs")
+    return runs.ranked_trials(_scores(spark, data_dir), training_runs)
 
 
 def best_logged_trial(spark: SparkSession, data_dir: str) -> DataFrame:

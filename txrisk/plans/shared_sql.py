@@ -199,7 +199,7 @@ drift AS (SELECT {by}, n_rows, sum({PSI_TERM}) AS psi FROM binned GROUP BY ALL)"
 
 
 def count_windows(numbered: str) -> str:
-    """Select rows with a ``position`` among ``n_feed`` once for each window of 20 that holds them."""
+    """Select rows with a ``position`` among ``n_feed`` once per window of 20 that holds them."""
     return f"""(
     SELECT * FROM (SELECT *, unnest(range(position, position + 20)) AS window_end FROM {numbered})
     WHERE window_end % 10 = 0 AND window_end <= n_feed)"""

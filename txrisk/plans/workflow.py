@@ -50,13 +50,13 @@ def train(
     spark: SparkSession,
     rows: str,
     tracking_dir: str,
-    model: Literal["boosted", "neural"] = "boosted",
+    model: Literal["boosted", "neural", "mllib"] = "boosted",
     sample_share: float = SAMPLE_SHARE,
     n_trials: int | None = None,
     file_format: FileFormat = "csv",
 ) -> DataFrame:
     """Run the training job on some transactions, such as the ``train`` or the ``ci`` folder."""
-    recipe = {"boosted": training.BOOSTED, "neural": training.NEURAL}[model]
+    recipe = training.RECIPES[model]
     recipe = replace(recipe, sample_share=sample_share, n_trials=n_trials or recipe.n_trials)
     keyed = with_unique_key(_read(spark, rows, file_format), ROW_KEY)
     return training.train(keyed, tracking_dir, recipe).as_frame(spark)
@@ -79,7 +79,7 @@ def score(
 def compare(
     spark: SparkSession, rows: str, baseline: str, file_format: FileFormat = "csv"
 ) -> DataFrame:
-    """Measure the drift of some transactions, such as the ``drift`` folder, from a baseline file."""
+    """Measure the drift of transactions, such as the ``drift`` folder, from a baseline file."""
     return drift_report(_read(spark, rows, file_format), baselines.load_baseline(spark, baseline))
 
 

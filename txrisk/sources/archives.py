@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from txrisk.operators.balance import has_few_splits, spread
+from txrisk.operators.balance import tasks_wanted
 from txrisk.sources.batches import AppendTable
 from txrisk.sources.transaction_csv import cut_into_pieces, parse_lines
 from txrisk.workspace import ship_package
@@ -55,7 +55,7 @@ def land(archives: DataFrame, folder: str) -> DataFrame:
 
 
 def unpack(archives: DataFrame) -> DataFrame:
-    """Give each archive's ``outcome``: ``landed`` with the export, ``no_member`` or ``unreadable``."""
+    """Give each archive's export and ``outcome``: ``landed``, ``no_member`` or ``unreadable``."""
     ship_package(archives.sparkSession)
     return (
         archives.select("archive_id", "zip_bytes")
@@ -71,8 +71,8 @@ def landed_lines(landed: DataFrame) -> DataFrame:
     """
     exports = landed.where("outcome = 'landed'").selectExpr("*", "string(content) AS csv_text")
     key = "archive_id"
-    if has_few_splits(exports):
-        return parse_lines(spread(cut_into_pieces(exports, key), key, "piece_no"), key)
+    if tasks := tasks_wanted(exports):
+        return parse_lines(cut_into_pieces(exports, key).repartition(tasks, key, "piece_no"), key)
     small = cut_into_pieces(exports.where(f"csv_bytes <= {LARGE_FILE_BYTES}"), key)
     large = cut_into_pieces(exports.where(f"csv_bytes > {LARGE_FILE_BYTES}"), key)
     return parse_lines(small.union(large.repartition(key, "piece_no")), key)

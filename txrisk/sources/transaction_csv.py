@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from txrisk.functions.parsing import calendar_time, decimal_number, whole_number
-from txrisk.operators.balance import spread
+from txrisk.operators.balance import tasks_wanted
 from txrisk.schema import ROW_KEY, TIME, TRANSACTION_TYPES
 from txrisk.sources import files
 
@@ -46,13 +46,14 @@ def cut_into_pieces(csv_files: DataFrame, key: str) -> DataFrame:
 
 
 def distinct_pieces(csv_files: DataFrame, key: str) -> DataFrame:
-    """Cut files into pieces and drop repeated deliveries; one shuffle also spreads large files."""
-    pieces = spread(cut_into_pieces(csv_files, key), key, "piece_no")
-    return pieces.dropDuplicates([key, "piece_no"])
+    """Cut files into pieces and drop repeated deliveries, which also spreads large files."""
+    pieces = cut_into_pieces(csv_files, key).dropDuplicates([key, "piece_no"])
+    tasks = tasks_wanted(csv_files)
+    return pieces.repartition(tasks, key, "piece_no") if tasks else pieces
 
 
 def parse_lines(pieces: DataFrame, key: str) -> DataFrame:
-    """Give each non-empty data line's ``line_no``, ten typed columns, ``fault`` and ``raw_line``."""
+    """Give each non-empty data line's ``line_no``, typed columns, ``fault`` and ``raw_line``."""
     return _parse(pieces, key).where("line_no > 1").drop("n_missing_columns")
 
 
