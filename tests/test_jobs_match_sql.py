@@ -1,8 +1,10 @@
 """Every job that has a SQL statement beside it must give that statement's result."""
 
+import re
+
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, plan_of
 from txrisk.plans import (
     datasets,
     datasets_sql,
@@ -41,4 +43,6 @@ STATED_JOBS = [
 
 @pytest.mark.parametrize(("job", "sql"), STATED_JOBS)
 def test_job_matches_its_sql(spark, tables, job, sql):
-    assert_matches_sql(job(spark, tables), tables, sql)
+    result = job(spark, tables)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+    assert_matches_sql(result, tables, sql)

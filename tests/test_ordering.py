@@ -28,10 +28,10 @@ def keys():
     return sorted(zip(times, ids), key=lambda key: (key[0] is None, key))
 
 
-@pytest.mark.parametrize("fetch_rows", [3, 1000])
-def test_keys_at_ranks(spark, keys, fetch_rows):
+@pytest.mark.parametrize("sort_rows", [3, 1000])
+def test_keys_at_ranks(spark, keys, sort_rows):
     rows = small_frame(spark, reversed(keys), "t timestamp_ntz, id bigint")
-    index = RankIndex(rows, ["t", "id"], ["date(t)"], fetch_rows)
+    index = RankIndex(rows, ["t", "id"], ["date(t)"], sort_rows)
     ranks = [1, 2, 150, 250, 251, 500, 501, 550, 600]
     assert index.size == 600
     assert index.keys_at(ranks) == {rank: keys[rank - 1] for rank in ranks}
@@ -45,7 +45,7 @@ def test_first_rows_and_their_opposite_divide_the_table(spark, keys):
 
 
 def test_a_key_that_repeats_too_often_is_refused(spark):
-    index = RankIndex(spark.range(10).selectExpr("1L AS id"), ["id"], fetch_rows=3)
+    index = RankIndex(spark.range(10).selectExpr("1L AS id"), ["id"], sort_rows=3)
     with pytest.raises(ValueError, match="unique"):
         index.keys_at([5])
 

@@ -79,7 +79,8 @@ def count_into_bins(
 ) -> DataFrame:
     """Give per group and feature ``n_rows``, the bins' ``counts`` and what falls into no bin.
 
-    ``extra`` aggregates of the rows are added. This also works on a stream.
+    ``extra`` aggregates of the rows are added. With ``by`` this also works on a stream; without it
+    every feature gets a row, even if there is nothing to count.
     """
     binned = [f"{feature}_bin" for feature in edges]
     numbers = (f"{bin_number(f.lower(), cuts)} AS {f}_bin" for f, cuts in edges.items())
@@ -88,6 +89,9 @@ def count_into_bins(
         # Most rows share all their bins with many others. Counting those combinations first is
         # several times faster than going through every row once per feature.
         cells = cells.groupBy(*by, *binned).count()
+    if not by:
+        empty_cell = small_frame(rows.sparkSession, [(0,)], "count bigint")
+        cells = cells.unionByName(empty_cell, allowMissingColumns=True)
     sizes = [len(cuts) - 1 for cuts in edges.values()]
     n_bins = sql_array(sizes, "int") + "[feature_no]"
     counts = bin_counts("bin_no", max(sizes, default=1), "count")
@@ -131,20 +135,14 @@ def compare_with_baseline(
     """Give per group and baseline feature the counts, the baseline's columns and the ``psi``.
 
     Null and out-of-range values count as rows but fall into no bin, so they raise the index.
-    Without ``by`` every baseline feature gets a row, even if there are no rows to compare.
     """
     expected = baseline_frame(rows.sparkSession, baseline)
     counted = count_into_bins(rows, {f: h.edges for f, h in baseline.items()}, by, *extra)
-    if by:
-        paired = counted.join(F.broadcast(expected), "feature")
-    else:
-        paired = (
-            expected.join(F.broadcast(counted), "feature", "left")
-            .fillna(0, ["n_rows", "n_null", "n_below", "n_above"])
-            .withColumn("counts", F.expr("coalesce(counts, array_repeat(0L, size(edges) - 1))"))
-        )
-    paired = paired.selectExpr("*", f"{shares('counts', 'n_rows')} AS actual_shares")
-    return paired.selectExpr("*", f"{psi('actual_shares', 'expected_shares')} AS psi")
+    return (
+        counted.join(F.broadcast(expected), "feature")
+        .selectExpr("*", f"{shares('counts', 'n_rows')} AS actual_shares")
+        .selectExpr("*", f"{psi('actual_shares', 'expected_shares')} AS psi")
+    )
 
 
 def window_psi(

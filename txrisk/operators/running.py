@@ -14,11 +14,14 @@ from pyspark.sql import functions as F
 from txrisk.sources.tables import small_frame
 from txrisk.workspace import materialize
 
+# Adaptive execution merges small ranges. Below this many, that would only leave cores idle.
+FEW_RANGES = 32
+
 
 def with_position(rows: DataFrame, order: Sequence[Column]) -> tuple[DataFrame, int]:
     """Add ``position``, which numbers all rows from 1 in a total order, and count the rows."""
     ranged = materialize(
-        rows.repartitionByRange(*order)
+        _in_ranges(rows, order)
         .sortWithinPartitions(*order)
         .selectExpr("*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _id")
     )
@@ -51,11 +54,8 @@ def with_running_totals(
     Both are per group. ``order`` are SQL expressions, taken in rising order with nulls first, that
     together are unique within a group.
     """
-    ranged = materialize(
-        rows.repartitionByRange(*map(F.expr, (*by, *order))).selectExpr(
-            "*", "spark_partition_id() AS _range"
-        )
-    )
+    keys = [F.expr(key) for key in (*by, *order)]
+    ranged = materialize(_in_ranges(rows, keys).selectExpr("*", "spark_partition_id() AS _range"))
     group = f"PARTITION BY {', '.join(by)}"
     ranges = f"{group} ORDER BY _range ROWS BETWEEN UNBOUNDED PRECEDING AND"
     # An opening row per group and range carries in the sums that the range itself cannot see.
@@ -74,7 +74,7 @@ def with_running_totals(
     return (
         ranged.unionByName(openings, allowMissingColumns=True)
         # Each range was stored as a file, and gets a task again. Hashing would pile some up.
-        .repartitionById(max(len(ranged.inputFiles()), 1), "_range")
+        .repartitionById(max(len(ranged.inputFiles()), 2), "_range")
         .selectExpr(
             *rows.columns,
             *(f"first({a}_total) OVER ({so_far}) AS {a}_total" for a in amounts),
@@ -84,3 +84,10 @@ def with_running_totals(
         .where("_opening IS NULL")
         .drop("_opening")
     )
+
+
+def _in_ranges(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
+    most = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if most <= FEW_RANGES:
+        return rows.repartitionByRange(most, *order)
+    return rows.repartitionByRange(*order)

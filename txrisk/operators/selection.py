@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from txrisk.functions.literals import sql_value
 
-FETCH_ROWS = 20_000
+SORT_ROWS = 50_000
 SPLIT_BITS = 10
 
 Key = tuple[int | datetime | None, ...]
@@ -37,7 +37,7 @@ class RankIndex:
     null, which sorts last. ``coarse`` are SQL expressions that cut this order into a bounded number
     of first spans, such as calendar days. Each further pass is an aggregate that cuts the wanted
     spans about a thousand ways, on the first key column that still varies, so any number of rows
-    may tie on a time. Keys are fetched once a span has at most ``fetch_rows`` rows.
+    may tie on a time. A span is sorted once it has at most ``sort_rows`` rows.
     """
 
     def __init__(
@@ -45,11 +45,11 @@ class RankIndex:
         rows: DataFrame,
         keys: Sequence[str],
         coarse: Sequence[str] = (),
-        fetch_rows: int = FETCH_ROWS,
+        sort_rows: int = SORT_ROWS,
     ):
         self._rows = rows.selectExpr(*keys)
         self._keys = keys
-        self._fetch_rows = fetch_rows
+        self._sort_rows = sort_rows
         self.spans = _in_order(self._count(self._rows, [f"{keys[0]} IS NULL", *coarse]))
         self.size = sum(span.size for span in self.spans)
 
@@ -66,20 +66,27 @@ class RankIndex:
         if not ranks:
             return {}
         while True:
-            places = self._locate(ranks)
-            wanted = _in_order({span for span, _ in places.values()})
-            large = [span for span in wanted if span.size > self._fetch_rows]
+            wanted = self._spans_holding(ranks)
+            large = [span for span in wanted if span.size > self._sort_rows]
             if not large:
                 break
             self._split(large)
-        fetched = sorted(map(tuple, self._within(wanted).collect()), key=_nulls_last)
-        starts = dict(zip(wanted, accumulate((span.size for span in wanted), initial=0)))
-        return {rank: fetched[starts[span] + offset] for rank, (span, offset) in places.items()}
+        before = " ".join(f"WHEN {self._inside(span)} THEN {n}L" for span, n in wanted.items())
+        order = ", ".join(f"{key} NULLS LAST" for key in self._keys)
+        rank = f"_before + row_number() OVER (PARTITION BY _before ORDER BY {order})"
+        found = (
+            self._within(wanted)
+            .selectExpr("*", f"CASE {before} END AS _before")
+            .selectExpr(f"{rank} AS _rank", *self._keys)
+            .where(f"_rank IN ({', '.join(map(str, ranks))})")
+        )
+        return {row[0]: row[1:] for row in found.collect()}
 
-    def _locate(self, ranks: Sequence[int]) -> dict[int, tuple[Span, int]]:
+    def _spans_holding(self, ranks: Sequence[int]) -> dict[Span, int]:
+        """Give the spans in which the ranks lie, each with the number of rows before it."""
         before = list(accumulate((span.size for span in self.spans), initial=0))
-        numbers = {rank: bisect_left(before, rank) - 1 for rank in ranks}
-        return {rank: (self.spans[n], rank - before[n] - 1) for rank, n in numbers.items()}
+        numbers = (bisect_left(before, rank) - 1 for rank in ranks)
+        return {self.spans[number]: before[number] for number in numbers}
 
     def _split(self, spans: Sequence[Span]) -> None:
         branches = " ".join(
@@ -106,7 +113,7 @@ class RankIndex:
         summaries = (row[len(groups) :] for row in counted.collect())
         return [Span(size, tuple(ends[:width]), tuple(ends[width:])) for size, *ends in summaries]
 
-    def _within(self, spans: Sequence[Span]) -> DataFrame:
+    def _within(self, spans: Iterable[Span]) -> DataFrame:
         return self._rows.where(" OR ".join(map(self._inside, spans)))
 
     def _inside(self, span: Span) -> str:
@@ -130,11 +137,7 @@ class RankIndex:
 
 
 def _in_order(spans: Iterable[Span]) -> list[Span]:
-    return sorted(spans, key=lambda span: _nulls_last(span.low))
-
-
-def _nulls_last(key: Key) -> tuple:
-    return (key[0] is None, *key)
+    return sorted(spans, key=lambda span: (span.low[0] is None, *span.low))
 
 
 def _microseconds(time: str) -> str:

@@ -137,8 +137,7 @@ def backfill_request_scores(
     threshold = F.expr(sql_array((v.threshold for v in versions), "double") + "[model_no]")
     table = KeyedTable(spark, f"{output_dir}/responses", AUDIT_SCHEMA, ["request_id"])
     responses = scoring.with_decision(scored, threshold).withColumn("version_no", version_no)
-    table.upsert(table.changes_in(responses))
-    return table.read()
+    return table.merge(responses)
 
 
 def monitoring_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txrisk.operators import curves, runs, sketches
 from txrisk.operators.curves import RATES
-from txrisk.schema import ROW_KEY, TABLE_SCHEMAS
+from txrisk.schema import ROW_KEY
 from txrisk.sources.batches import KeyedTable
-from txrisk.sources.tables import read_table
+from txrisk.sources.tables import read_table, schema_of
 from txrisk.workspace import fresh_folder
 
 # The decision threshold that the scoring service was first shipped with.
@@ -76,33 +76,25 @@ def best_logged_trial(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_run_records(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge run logs into the record tables under ``output_dir``; give a record per run."""
-    output_dir = output_dir or fresh_folder(spark, "upsert_run_records")
-    return merge_run_logs(*_logs(spark, data_dir), output_dir)
-
-
-def merge_run_logs(
-    training_runs: DataFrame, run_params: DataFrame, run_metrics: DataFrame, folder: str
-) -> DataFrame:
-    """Merge a portion of the logs into the tables ``runs``, ``params`` and ``metrics``.
+    """Merge run logs into the table ``records``, which has one current record per run.
 
-    Portions may overlap and come in any order: an older metric never replaces a newer one, an ended
-    run never turns back into a running one, and entries may arrive before their run does.
+    The tables ``runs``, ``params`` and ``metrics`` beside it hold every run's full entries. Logs
+    may come in portions that overlap, in any order: an older metric never replaces a newer one, an
+    ended run never turns back into a running one, and entries may arrive before their run does.
     """
+    output_dir = output_dir or fresh_folder(spark, "upsert_run_records")
+
+    def merge(rows: DataFrame, name: str, keys: list[str], *newest: str) -> DataFrame:
+        return KeyedTable(spark, f"{output_dir}/{name}", schema_of(rows), keys, newest).merge(rows)
 
-    def merge(rows: DataFrame, name: str, layout: str, keys: list[str], *newest: str) -> DataFrame:
-        path = f"{folder}/{name}"
-        table = KeyedTable(rows.sparkSession, path, TABLE_SCHEMAS[layout], keys, newest)
-        table.upsert(rows)
-        return table.read()
-
-    params, metrics = runs.distinct_params(run_params), runs.current_metrics(run_metrics)
-    metric_keys = ["run_id", "metric_name"]
-    return runs.run_records(
-        merge(training_runs, "runs", "training_runs", ["run_id"], "ended_at"),
-        merge(params, "params", "run_params", ["run_id", "param_name"]),
-        merge(metrics, "metrics", "run_metrics", metric_keys, "logged_at", "metric_value"),
+    training_runs, run_params, run_metrics = _logs(spark, data_dir)
+    metrics = runs.current_metrics(run_metrics)
+    records = runs.run_records(
+        merge(training_runs, "runs", ["run_id"], "ended_at"),
+        merge(runs.distinct_params(run_params), "params", ["run_id", "param_name"]),
+        merge(metrics, "metrics", ["run_id", "metric_name"], "logged_at", "metric_value"),
     )
+    return merge(records, "records", ["run_id"])
 
 
 def _scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from txrisk.operators.balance import tasks_wanted
 from txrisk.sources.batches import AppendTable
@@ -39,9 +40,13 @@ def landing_table(spark: SparkSession, folder: str) -> AppendTable:
 
 def unseen_archives(archives: DataFrame, landing: AppendTable, batch_id: int) -> DataFrame:
     """Keep one copy of each archive that no batch before ``batch_id`` has dealt with."""
-    seen = landing.read(before=batch_id).select("archive_id")
     distinct = archives.select("archive_id", "zip_bytes").dropDuplicates(["archive_id"])
-    return distinct.join(seen, "archive_id", "left_anti")
+    if batch_id == 0:
+        return distinct
+    # Ids mostly rise over time, so this range lets the scan skip nearly all of the history.
+    low, high = archives.selectExpr("min(archive_id)", "max(archive_id)").first()
+    seen = landing.read(before=batch_id).where(F.col("archive_id").between(low, high))
+    return distinct.join(seen.select("archive_id"), "archive_id", "left_anti")
 
 
 def land(archives: DataFrame, folder: str) -> DataFrame:

@@ -36,11 +36,14 @@ class AppendTable:
         """Number the next batch, for writers that are not streams."""
         return max(self.batch_ids(), default=-1) + 1
 
+    def has(self, batch_id: int) -> bool:
+        """Tell whether a batch is finished."""
+        return files.exists(self.spark, f"{self.path}/{BATCH_PREFIX}{batch_id}")
+
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch unless it is there already, and return what is stored for it."""
-        name = f"{BATCH_PREFIX}{batch_id}"
-        if not files.exists(self.spark, f"{self.path}/{name}"):
-            with files.publishing(self.spark, self.path, name) as staging:
+        if not self.has(batch_id):
+            with files.publishing(self.spark, self.path, f"{BATCH_PREFIX}{batch_id}") as staging:
                 rows.selectExpr(*self.columns).write.parquet(staging)
         return self.scan([batch_id]).drop("batch_id")
 
@@ -61,8 +64,8 @@ class KeyedTable:
     """A table with one current row per key, where a batch holds only the keys that changed.
 
     The row that is greatest by the ``newest`` columns is current, and after that the one from the
-    latest batch. Every ``SNAPSHOT_EVERY``-th batch holds all keys, so reading never goes further
-    back than that however long the table has been growing.
+    latest batch. Batches are numbered from 0 without gaps, and every ``SNAPSHOT_EVERY``-th holds
+    all keys, so reading never goes further back than that however long the table has been growing.
     """
 
     def __init__(
@@ -77,33 +80,32 @@ class KeyedTable:
         self.keys = keys
         self.newest = newest
 
-    def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
+    def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Insert or update rows, at most one per key. A batch that is stored already is skipped."""
-        if batch_id is None:
-            batch_id = self.batches.next_batch_id()
-        if batch_id % SNAPSHOT_EVERY == 0 and (earlier := self._since_snapshot(batch_id)):
+        if batch_id > 0 and batch_id % SNAPSHOT_EVERY == 0:
             changes = rows.select(*self.batches.columns, F.lit(batch_id).alias("batch_id"))
-            rows = self._current(self.batches.scan(earlier).unionByName(changes))
+            rows = self._current(self.batches.scan(_since_snapshot(batch_id)).unionByName(changes))
         self.batches.write(rows, batch_id)
 
+    def merge(self, rows: DataFrame) -> DataFrame:
+        """Upsert as the next batch the rows that are new or differ; return the current rows."""
+        batch_id = self.batches.next_batch_id()
+        current = self.read(before=batch_id)
+        same = [rows[column].eqNullSafe(current[column]) for column in current.columns]
+        self.upsert(rows.join(current, same, "left_anti"), batch_id)
+        return self.read(before=batch_id + 1)
+
     def read(self, before: int | None = None) -> DataFrame:
         """Read the current rows, or those that were current before a given batch."""
-        batch_ids = self._since_snapshot(before)
+        batch_ids = _since_snapshot(self.batches.next_batch_id() if before is None else before)
         rows = self.batches.scan(batch_ids)
         return (self._current(rows) if len(batch_ids) > 1 else rows).drop("batch_id")
 
-    def changes_in(self, rows: DataFrame) -> DataFrame:
-        """Keep the rows that are new to the table or differ from its current ones."""
-        current = self.read()
-        same = [rows[column].eqNullSafe(current[column]) for column in current.columns]
-        return rows.join(current, same, "left_anti")
-
-    def _since_snapshot(self, before: int | None) -> list[int]:
-        batch_ids = self.batches.batch_ids(before)
-        snapshot = max((b for b in batch_ids if b % SNAPSHOT_EVERY == 0), default=0)
-        return [batch_id for batch_id in batch_ids if batch_id >= snapshot]
-
     def _current(self, versions: DataFrame) -> DataFrame:
         order = [F.desc(column) for column in (*self.newest, "batch_id")]
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(*order))
         return versions.withColumn("_age", age).where("_age = 1").drop("_age")
+
+
+def _since_snapshot(before: int) -> range:
+    return range(max(before - 1, 0) // SNAPSHOT_EVERY * SNAPSHOT_EVERY, before)

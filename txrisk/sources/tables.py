@@ -41,6 +41,11 @@ def stream_json_requests(spark: SparkSession, folder: str) -> DataFrame:
     return spark.readStream.schema(TABLE_SCHEMAS["predict_requests"]).json(folder)
 
 
+def schema_of(rows: DataFrame) -> str:
+    """Spell out the columns and their types, as ``TABLE_SCHEMAS`` does."""
+    return ", ".join(f"{column} {sql_type}" for column, sql_type in rows.dtypes)
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Turn a few tuples into a local relation, which needs no Python task to be read."""
     struct = StructType.fromDDL(schema)

@@ -16,11 +16,12 @@ from txrisk.schema import PROBABILITY
 from txrisk.sources.baselines import newest_baseline
 from txrisk.sources.batches import KeyedTable
 from txrisk.sources.registry import current_release
-from txrisk.sources.tables import read_table, stream_table
+from txrisk.sources.tables import read_table, schema_of, stream_table
 from txrisk.streaming.runner import run_stream
 from txrisk.workspace import fresh_folder
 
 SENT_AT = "coalesce(sent_at, received_at)"
+STATE_PARTITIONS = 4
 
 
 def stream_hourly_totals(
@@ -83,15 +84,14 @@ def _keep_current(
     aggregate: DataFrame, keys: list[str], output_dir: str, name: str, every: str | None
 ) -> DataFrame:
     """Upsert the groups that each micro-batch changes into a table, and return that table."""
-    schema = ", ".join(f"{column} {sql_type}" for column, sql_type in aggregate.dtypes)
-    table = KeyedTable(aggregate.sparkSession, f"{output_dir}/{name}", schema, keys)
+    table = KeyedTable(aggregate.sparkSession, f"{output_dir}/{name}", schema_of(aggregate), keys)
 
     def handle(changed: DataFrame, batch_id: int) -> None:
-        if batch_id in table.batches.batch_ids():
+        if table.batches.has(batch_id):
             # A replayed batch has nothing left to write, but must run for its state to be saved.
             changed.write.format("noop").mode("append").save()
         else:
             table.upsert(changed, batch_id)
 
-    run_stream(aggregate, handle, output_dir, every, mode="update")
+    run_stream(aggregate, handle, output_dir, every, "update", STATE_PARTITIONS)
     return table.read()

@@ -1,8 +1,9 @@
 """Start a stream and wait for it."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from txrisk.workspace import scratch_scope
 
@@ -15,11 +16,13 @@ def run_stream(
     output_dir: str,
     every: str | None = None,
     mode: str = "append",
+    state_partitions: int | None = None,
 ) -> None:
     """Feed micro-batches to ``handle``, going on from the checkpoint under ``output_dir``.
 
     Returns once all available input is handled. With ``every``, an interval such as ``10 seconds``,
-    it keeps looking for more until it is stopped.
+    it keeps looking for more until it is stopped. ``state_partitions`` keeps a small state from
+    being cut into as many stores as the session has shuffle partitions.
     """
 
     def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
@@ -27,14 +30,27 @@ def run_stream(
             handle(batch, batch_id)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    query = (
+    writer = (
         stream.writeStream.foreachBatch(handle_and_tidy)
         .outputMode(mode)
         .option("checkpointLocation", f"{output_dir}/checkpoint")
         .trigger(**trigger)
-        .start()
     )
+    # A stream copies the session's settings when it starts.
+    with _shuffle_partitions(stream.sparkSession, state_partitions):
+        query = writer.start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
+    setting = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, count or usual)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)
