@@ -37,6 +37,7 @@ def test_from_zip_files_to_served_requests(spark, tmp_path, capsys):
     (tmp_path / "inbox" / "calls.json").write_text("\n".join(map(json.dumps, calls)))
 
     run("prepare --zip-files @zips --output-dir @data --drift-ratio 0.25")
+    run("split --rows @data/train --output-dir @halves --drift-ratio 0.5")
     run("profile --rows @data/train --output-dir @artifacts")
     run("train --rows @data/train --tracking-dir @runs --sample-share 1 --n-trials 1")
     run("export --tracking-dir @runs --output-dir @artifacts")
@@ -47,6 +48,10 @@ def test_from_zip_files_to_served_requests(spark, tmp_path, capsys):
         "--baseline @artifacts/baseline.json --output-dir @out"
     )
 
+    folders = ("data/train", "data/drift", "data/ci", "halves/train", "halves/drift")
+    sizes = [spark.read.csv(f"{tmp_path}/{name}", header=True).count() for name in folders]
+    assert sizes[1] == (sizes[0] + sizes[1]) // 4 > 290 and sizes[2] == sizes[0] // 10
+    assert sizes[3:] == [sizes[0] - sizes[0] // 2, sizes[0] // 2]
     scores = spark.read.parquet(f"{tmp_path}/out/scores").where("tx_fraud IN (0, 1)").toPandas()
     assert pairwise_auc(scores.fraud_probability, scores.tx_fraud) > 0.9
     drift = dict(spark.read.parquet(f"{tmp_path}/out/drift").select("feature", "psi").collect())

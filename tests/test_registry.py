@@ -10,6 +10,7 @@ import pytest
 
 from tests.samples import add_version, amounts, body, payments, request, stump
 from tests.support import add_rows, assert_same_rows, load_rows
+from txrisk import workspace
 from txrisk.models.trees import CHILDREN, TreeEnsemble
 from txrisk.operators import scoring
 from txrisk.plans import deployed, requests
@@ -78,7 +79,7 @@ def test_another_runs_threshold_is_never_used(spark, tmp_path, threshold):
 def test_models_are_not_loaded_or_broadcast_beyond_their_limits(spark, tmp_path, monkeypatch):
     add_version(tmp_path, 1, "0.5")
     monkeypatch.setattr(registry, "MAX_LOADED_NODES", 3)
-    monkeypatch.setattr(scoring, "MAX_BROADCAST_BYTES", 10)
+    monkeypatch.setattr(workspace, "MAX_BROADCAST_BYTES", 10)
     with pytest.raises(ValueError, match="too many"):
         registry.load_versions(read_table(spark, str(tmp_path), "model_versions"))
     with pytest.raises(ValueError, match="fewer at a time"):

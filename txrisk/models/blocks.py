@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.sources.tables import small_frame
-from txrisk.workspace import ScratchTable, ship_package
+from txrisk.workspace import ScratchTable, broadcast_models, ship_package
 
 BLOCK_ROWS = 65_536
 BLOCKS_PER_TASK = 32
@@ -71,13 +71,12 @@ class Blocks:
         sets_of_fits: Sequence[int],
         prepare: Callable[[int, Block], Block],
     ):
-        spark = members.sparkSession
+        self._spark = spark = members.sparkSession
         ship_package(spark)
-        self._context = spark.sparkContext
         per_set = [_block_count(set_sizes[n], len(sets_of_fits)) for n in range(len(set_sizes))]
         *firsts, total = accumulate((per_set[set_no] for set_no in sets_of_fits), initial=0)
         self._most_blocks = max(per_set)
-        self._cores = self._context.defaultParallelism
+        self._cores = spark.sparkContext.defaultParallelism
 
         def pack(key, rows):
             set_no, block_no = (part.as_py() for part in key)
@@ -115,20 +114,17 @@ class Blocks:
         advance: Callable[[Any, np.ndarray], Any],
         passes: int = 1,
     ) -> dict[int, Any]:
-        """Per pass and fit, sum ``measure(state, block)`` and go on with ``advance(state, sum)``.
-
-        The states are broadcast. Their size is set by the models' settings and not by the rows.
-        """
+        """Per pass and fit, sum ``measure(state, block)`` and then take ``advance(state, sum)``."""
         pickled = _pickled(states)
         for _ in range(passes):
-            shared = self._context.broadcast(pickled)
+            shared = self._share(pickled)
             pickled = dict(self._one_pass(shared, len(states), measure, advance).collect())
             shared.destroy()
         return {fit_no: pickle.loads(state) for fit_no, state in pickled.items()}
 
     def rewrite(self, states: Mapping[int, Any], change: Callable[[Any, Block], Block]) -> None:
         """Store ``change(state, block)`` in place of each block, for the fits in ``states``."""
-        shared = self._context.broadcast(_pickled(states))
+        shared = self._share(_pickled(states))
 
         def change_blocks(batches):
             for fit_no, block_no, state, block in _unpack(batches, shared.value):
@@ -140,6 +136,9 @@ class Blocks:
         outdated.drop()
         shared.destroy()
 
+    def _share(self, pickled: Mapping[int, bytes]) -> Broadcast:
+        return broadcast_models(self._spark, pickled, sum(map(len, pickled.values())))
+
     def _one_pass(
         self, shared: Broadcast, n_fits: int, measure: Callable, advance: Callable
     ) -> DataFrame:

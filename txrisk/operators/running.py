@@ -38,10 +38,7 @@ def with_position(rows: DataFrame, order: Sequence[Column]) -> tuple[DataFrame,
 
 
 def with_unique_key(rows: DataFrame, key: str) -> DataFrame:
-    """Replace a key that may repeat, as the running numbers of several exports do, by a unique one.
-
-    The new key follows from the rows' content and not from how they are stored.
-    """
+    """Set ``key`` to unique numbers that follow from the rows' content and not their layout."""
     numbered, _ = with_position(rows, [F.xxhash64(*rows.columns), *map(F.col, rows.columns)])
     return numbered.withColumn(key, F.col("position")).drop("position")
 

@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 
 from txrisk.models.trees import TreeEnsemble
 from txrisk.schema import FEATURE_COLUMNS, PROBABILITY
-from txrisk.workspace import ship_package
+from txrisk.workspace import broadcast_models
 
-MAX_BROADCAST_BYTES = 2**30
 RESPONSE_COLUMNS = (PROBABILITY, "fraud_prediction", "decision_threshold")
 
 
@@ -101,11 +100,7 @@ def with_chosen_probability(rows: DataFrame, models: Sequence[Model], choice: st
 
 def share_models(spark: SparkSession, models: Sequence[Model]) -> Broadcast:
     """Send models to the executors once, after checking their size."""
-    size = sum(model.n_bytes for model in models)
-    if size > MAX_BROADCAST_BYTES:
-        raise ValueError(f"{len(models)} models take {size} bytes; score with fewer at a time")
-    ship_package(spark)
-    return spark.sparkContext.broadcast(list(models))
+    return broadcast_models(spark, list(models), sum(model.n_bytes for model in models))
 
 
 def _apply(

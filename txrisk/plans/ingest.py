@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txrisk.operators.splits import DRIFT_RATIO, time_split
+from txrisk.operators.splits import DRIFT_RATIO, TimeSplit, time_split
 from txrisk.schema import LABEL, TIME, TRANSACTION_SCHEMA, TRANSACTION_TYPES
 from txrisk.sources import archives, transaction_csv
 from txrisk.sources.tables import publish_with_quarantine, read_table
@@ -19,7 +19,7 @@ def land_archives(spark: SparkSession, data_dir: str, output_dir: str | None = N
     never stops the others, and a rerun unpacks only archives that are new.
     """
     output_dir = output_dir or fresh_folder(spark, "land_archives")
-    return archives.land(read_table(spark, data_dir, "tx_archives"), output_dir).drop("content")
+    return archives.outcomes(archives.land(read_table(spark, data_dir, "tx_archives"), output_dir))
 
 
 def read_transaction_csv(
@@ -59,15 +59,16 @@ def prepare_dataset(
 def prepare_splits(
     fetched: DataFrame, output_dir: str, time_column: str = TIME, drift_ratio: float = DRIFT_RATIO
 ) -> DataFrame:
-    """Land archives, quarantine bad lines, replace the three CSV splits and describe them.
-
-    The description is taken from the written files, so it also proves that they can be read back.
-    """
-    spark = fetched.sparkSession
+    """Land archives, quarantine bad lines, replace the three CSV splits and describe them."""
     lines = archives.landed_lines(archives.land(fetched, output_dir))
     accepted = _accept(lines, "archive_id", output_dir)
     split = time_split(accepted, drift_ratio, time_column.lower(), ["archive_id", "line_no"])
-    summaries = []
+    return write_splits(split, output_dir)
+
+
+def write_splits(split: TimeSplit, output_dir: str) -> DataFrame:
+    """Replace the CSV folder of each split, and describe it from the written files."""
+    spark, summaries = split.rows.sparkSession, []
     for name, rows in split.by_name().items():
         transaction_csv.publish_csv(rows, output_dir, name)
         written = spark.read.csv(f"{output_dir}/{name}", TRANSACTION_SCHEMA, header=True)

@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from txrisk.functions.features import with_features
 from txrisk.operators.running import with_unique_key
 from txrisk.operators.scoring import RESPONSE_COLUMNS, with_response
-from txrisk.operators.splits import DRIFT_RATIO
+from txrisk.operators.splits import DRIFT_RATIO, time_split
 from txrisk.operators.stratify import SAMPLE_SHARE
 from txrisk.plans import training
 from txrisk.plans.deployed import export_latest_model
 from txrisk.plans.drift import drift_report, store_baseline
-from txrisk.plans.ingest import prepare_splits
+from txrisk.plans.ingest import prepare_splits, write_splits
 from txrisk.schema import LABEL, ROW_KEY, TIME, TRANSACTION_SCHEMA
 from txrisk.sources import archives, artifacts, baselines
 from txrisk.sources.tables import publish_table, stream_json_requests
@@ -38,6 +38,19 @@ def prepare(
     return prepare_splits(fetched, output_dir, time_column, drift_ratio)
 
 
+def split(
+    spark: SparkSession,
+    rows: str,
+    output_dir: str,
+    time_column: str = TIME,
+    drift_ratio: float = DRIFT_RATIO,
+    file_format: FileFormat = "csv",
+) -> DataFrame:
+    """Do what ``prepare`` does, for transactions that are unpacked already."""
+    keyed = with_unique_key(_read(spark, rows, file_format), "row_no")
+    return write_splits(time_split(keyed, drift_ratio, time_column.lower(), ["row_no"]), output_dir)
+
+
 def profile(
     spark: SparkSession, rows: str, output_dir: str, file_format: FileFormat = "csv"
 ) -> DataFrame:
@@ -58,6 +71,7 @@ def train(
     """Run the training job on some transactions, such as the ``train`` or the ``ci`` folder."""
     recipe = training.RECIPES[model]
     recipe = replace(recipe, sample_share=sample_share, n_trials=n_trials or recipe.n_trials)
+    # Draws need a unique key, and the running numbers of several exports repeat.
     keyed = with_unique_key(_read(spark, rows, file_format), ROW_KEY)
     return training.train(keyed, tracking_dir, recipe).as_frame(spark)
 

@@ -1,12 +1,21 @@
-"""Unpack the transaction export from ZIP archives into a landing table, each archive once."""
+"""Unpack the transaction export from ZIP archives into a landing table, each archive once.
 
+An export is stored byte for byte. A large one takes several rows, cut at line ends and ordered by
+``lines_before``, so that no task ever holds all of it.
+"""
+
+import hashlib
 import io
+import re
 import zipfile
 from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from txrisk.operators.balance import tasks_wanted
 from txrisk.sources.batches import AppendTable
@@ -16,15 +25,13 @@ from txrisk.workspace import ship_package
 # The name of the export inside an archive.
 MEMBER_NAME = "Final Transactions.csv"
 
-# A little under the largest value that a Spark column can hold.
-MAX_MEMBER_BYTES = 2**31 - 2**27
-OUTPUT_BATCH_BYTES = 2**25
+PART_BYTES = 2**22
 LARGE_FILE_BYTES = 2**20
 
 LANDING_SCHEMA = (
-    "archive_id bigint, outcome string, csv_bytes bigint, csv_sha256 string, content binary"
+    "archive_id bigint, outcome string, csv_bytes bigint, csv_sha256 string, "
+    "lines_before bigint, header binary, content binary"
 )
-_UNPACKED = pa.schema({"archive_id": pa.int64(), "outcome": pa.string(), "content": pa.binary()})
 
 
 def read_archive_files(spark: SparkSession, path: str) -> DataFrame:
@@ -60,13 +67,17 @@ def land(archives: DataFrame, folder: str) -> DataFrame:
 
 
 def unpack(archives: DataFrame) -> DataFrame:
-    """Give each archive's export and ``outcome``: ``landed``, ``no_member`` or ``unreadable``."""
+    """Turn archives into rows of the landing table."""
     ship_package(archives.sparkSession)
-    return (
-        archives.select("archive_id", "zip_bytes")
-        .mapInArrow(_unpack_batches, "archive_id bigint, outcome string, content binary")
-        .selectExpr("*", "bigint(length(content)) AS csv_bytes", "sha2(content, 256) AS csv_sha256")
-    )
+    layout = to_arrow_schema(StructType.fromDDL(LANDING_SCHEMA))
+    unpack_batches = partial(_unpack_batches, layout=layout, part_bytes=PART_BYTES)
+    return archives.select("archive_id", "zip_bytes").mapInArrow(unpack_batches, LANDING_SCHEMA)
+
+
+def outcomes(landed: DataFrame) -> DataFrame:
+    """Give one row per archive of a landing table: ``landed``, ``no_member`` or ``unreadable``."""
+    first_parts = landed.where("lines_before = 0")
+    return first_parts.select("archive_id", "outcome", "csv_bytes", "csv_sha256")
 
 
 def landed_lines(landed: DataFrame) -> DataFrame:
@@ -75,39 +86,59 @@ def landed_lines(landed: DataFrame) -> DataFrame:
     Of a large table only the large exports are shuffled, to share out their lines among tasks.
     """
     exports = landed.where("outcome = 'landed'").selectExpr("*", "string(content) AS csv_text")
-    key = "archive_id"
+    place = ("archive_id", "first_line_no")
+
+    def pieces(where: str) -> DataFrame:
+        return cut_into_pieces(exports.where(where), "archive_id", "string(header)", "lines_before")
+
     if tasks := tasks_wanted(exports):
-        return parse_lines(cut_into_pieces(exports, key).repartition(tasks, key, "piece_no"), key)
-    small = cut_into_pieces(exports.where(f"csv_bytes <= {LARGE_FILE_BYTES}"), key)
-    large = cut_into_pieces(exports.where(f"csv_bytes > {LARGE_FILE_BYTES}"), key)
-    return parse_lines(small.union(large.repartition(key, "piece_no")), key)
+        return parse_lines(pieces("true").repartition(tasks, *place), "archive_id")
+    large = pieces(f"csv_bytes > {LARGE_FILE_BYTES}").repartition(*place)
+    return parse_lines(pieces(f"csv_bytes <= {LARGE_FILE_BYTES}").union(large), "archive_id")
 
 
-def read_member(zip_bytes: bytes | None) -> tuple[str, bytes | None]:
-    """Take the export out of one archive, checksum verified; give the outcome and the content."""
+def _unpack_batches(
+    batches: Iterator[pa.RecordBatch], layout: pa.Schema, part_bytes: int
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows, held = [], 0
+        for archive_id, zip_bytes in zip(*batch.columns):
+            for part in _parts(zip_bytes.as_py(), part_bytes):
+                rows.append({"archive_id": archive_id.as_py(), "lines_before": 0, **part})
+                held += len(part.get("content", b""))
+                if held >= part_bytes:
+                    yield pa.RecordBatch.from_pylist(rows, layout)
+                    rows, held = [], 0
+        yield pa.RecordBatch.from_pylist(rows, layout)
+
+
+def _parts(zip_bytes: bytes | None, part_bytes: int) -> Iterator[dict]:
+    """Read one archive's export twice: to verify its checksum, and then to hand it out in parts."""
     try:
-        with zipfile.ZipFile(io.BytesIO(zip_bytes)) as archive:
-            if MEMBER_NAME not in archive.namelist():
-                return "no_member", None
-            if archive.getinfo(MEMBER_NAME).file_size > MAX_MEMBER_BYTES:
-                return "unreadable", None
-            return "landed", archive.read(MEMBER_NAME)
+        archive = zipfile.ZipFile(io.BytesIO(zip_bytes))
+        found = _verify(archive) if MEMBER_NAME in archive.namelist() else {"outcome": "no_member"}
     except MemoryError:
         raise
     except Exception:
         # Damage surfaces as many unrelated types of error, depending on the codec that meets it.
-        return "unreadable", None
-
-
-def _unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows, held = [], 0
-    for batch in batches:
-        for archive_id, zip_bytes in zip(*batch.columns):
-            outcome, content = read_member(zip_bytes.as_py())
-            rows.append({"archive_id": archive_id.as_py(), "outcome": outcome, "content": content})
-            held += len(content or b"") + len(outcome)
-            if held >= OUTPUT_BATCH_BYTES:
-                yield pa.RecordBatch.from_pylist(rows, _UNPACKED)
-                rows, held = [], 0
-    if rows:
-        yield pa.RecordBatch.from_pylist(rows, _UNPACKED)
+        found = {"outcome": "unreadable"}
+    if found["outcome"] != "landed":
+        yield found
+        return
+    with archive.open(MEMBER_NAME) as member:
+        content = member.read(part_bytes) + member.readline()
+        header, lines_before = re.split(rb"\r?\n", content, maxsplit=1)[0], 0
+        while True:
+            yield {**found, "lines_before": lines_before, "header": header, "content": content}
+            lines_before += content.count(b"\n")
+            if not (content := member.read(part_bytes) + member.readline()):
+                break
+
+
+def _verify(archive: zipfile.ZipFile) -> dict:
+    digest, size = hashlib.sha256(), 0
+    with archive.open(MEMBER_NAME) as member:
+        while chunk := member.read(PART_BYTES):
+            digest.update(chunk)
+            size += len(chunk)
+    return {"outcome": "landed", "csv_bytes": size, "csv_sha256": digest.hexdigest()}

@@ -14,12 +14,8 @@ from txrisk.operators.balance import tasks_wanted
 from txrisk.schema import ROW_KEY, TIME, TRANSACTION_TYPES
 from txrisk.sources import files
 
-# How exports head the column of running numbers; all others go by their name in upper case.
-INDEX_HEADINGS = ("Unnamed: 0", "")
-HEADINGS = {
-    column: INDEX_HEADINGS[0] if column == ROW_KEY else column.upper()
-    for column in TRANSACTION_TYPES
-}
+# The headings that exports use. The running numbers may also have a blank one.
+HEADINGS = {column: column.upper() for column in TRANSACTION_TYPES} | {ROW_KEY: "Unnamed: 0"}
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 FAULTS = ("wrong_width", "bad_time", "bad_number")
 LINES_PER_PIECE = 2000
@@ -28,28 +24,31 @@ LINES_PER_PIECE = 2000
 CELL = r'( *+"[^"]*+(?:""[^"]*+)*+" *+|[^,]*+),'
 
 
-def cut_into_pieces(csv_files: DataFrame, key: str) -> DataFrame:
-    """Cut each ``csv_text`` into numbered runs of lines, each with the file's ``header``.
+def cut_into_pieces(
+    texts: DataFrame, key: str, header: str = "lines[0]", lines_before: str = "0L"
+) -> DataFrame:
+    """Cut each ``csv_text`` into runs of ``lines``, each with its ``first_line_no`` and ``header``.
 
-    Pieces can be parsed apart from each other, so a large file need not stay in one task.
+    Pieces can be parsed apart from each other, so a large file need not stay in one task. For a
+    text that is only part of a file, name the columns that hold its header and its place.
     """
-    text = r"if(startswith(csv_text, '\uFEFF'), substr(csv_text, 2), csv_text)"
     pieces = (
-        f"transform(sequence(1, size(lines), {LINES_PER_PIECE}), "
-        f"start -> slice(lines, start, {LINES_PER_PIECE}))"
+        f"transform(sequence(1, size(lines), {LINES_PER_PIECE}), start -> struct({lines_before} "
+        f"+ start AS first_line_no, slice(lines, start, {LINES_PER_PIECE}) AS lines))"
     )
+    without_mark = rf"if(startswith({header}, '\uFEFF'), substr({header}, 2), {header})"
     return (
-        csv_files.selectExpr(key, rf"split(replace({text}, '\r\n', '\n'), '\n') AS lines")
-        .selectExpr(key, "lines[0] AS header", f"{pieces} AS pieces")
-        .selectExpr(key, "header", "posexplode_outer(pieces) AS (piece_no, lines)")
+        texts.selectExpr("*", r"split(replace(csv_text, '\r\n', '\n'), '\n') AS lines")
+        .selectExpr(key, f"{without_mark} AS header", f"{pieces} AS pieces")
+        .selectExpr(key, "header", "inline_outer(pieces)")
     )
 
 
 def distinct_pieces(csv_files: DataFrame, key: str) -> DataFrame:
     """Cut files into pieces and drop repeated deliveries, which also spreads large files."""
-    pieces = cut_into_pieces(csv_files, key).dropDuplicates([key, "piece_no"])
+    pieces = cut_into_pieces(csv_files, key).dropDuplicates([key, "first_line_no"])
     tasks = tasks_wanted(csv_files)
-    return pieces.repartition(tasks, key, "piece_no") if tasks else pieces
+    return pieces.repartition(tasks, key, "first_line_no") if tasks else pieces
 
 
 def parse_lines(pieces: DataFrame, key: str) -> DataFrame:
@@ -112,7 +111,7 @@ def _parse(pieces: DataFrame, key: str) -> DataFrame:
         .selectExpr("*", "size(headings) AS width", f"{places} AS places")
         .selectExpr("*", "size(filter(places, place -> place < 0)) AS n_missing_columns")
         .selectExpr("*", "posexplode_outer(lines) AS (offset, line)")
-        .selectExpr("*", f"piece_no * {LINES_PER_PIECE}L + offset + 1 AS line_no")
+        .selectExpr("*", "first_line_no + offset AS line_no")
         .where("line_no = 1 OR line != ''")
     )
     texts = {column: f"{column}_text" for column in TRANSACTION_TYPES}

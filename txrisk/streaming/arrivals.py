@@ -38,7 +38,7 @@ def stream_ingest_archives(
     def handle(batch: DataFrame, batch_id: int) -> None:
         unseen = archives.unseen_archives(batch, landing, batch_id)
         landed = landing.write(archives.unpack(unseen), batch_id)
-        rejected_archives.write(landed.where("outcome != 'landed'"), batch_id)
+        rejected_archives.write(archives.outcomes(landed).where("outcome != 'landed'"), batch_id)
         lines = materialize(archives.landed_lines(landed))
         rejected_lines.write(lines.where("fault IS NOT NULL"), batch_id)
         transactions.write(lines.where("fault IS NULL"), batch_id)

@@ -6,16 +6,19 @@ That folder is shared by the whole cluster, so what is kept there outlives any e
 import io
 import tempfile
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sized
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from pathlib import Path
 from uuid import uuid4
 
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
 from txrisk.sources import files
 
+MAX_BROADCAST_BYTES = 2**30
+
 _applications_with_package: set[str] = set()
 _open_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
@@ -80,6 +83,14 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
+def broadcast_models(spark: SparkSession, models: Sized, n_bytes: int) -> Broadcast:
+    """Send models to the executors. Their size is set by their settings and not by the rows."""
+    if n_bytes > MAX_BROADCAST_BYTES:
+        raise ValueError(f"{len(models)} models take {n_bytes} bytes; use fewer at a time")
+    ship_package(spark)
+    return spark.sparkContext.broadcast(models)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python tasks, whether or not executors have it installed."""
     context = spark.sparkContext
