@@ -34,7 +34,9 @@ def test_from_zip_files_to_served_requests(spark, tmp_path, capsys):
     (tmp_path / "inbox").mkdir()
     bodies = [json.loads(body(50.0)), body(900.0), body(TX_HOUR="noon")]
     calls = [{"request_id": n, "instance_id": 1, "json_body": b} for n, b in enumerate(bodies)]
-    (tmp_path / "inbox" / "calls.json").write_text("\n".join(map(json.dumps, calls)))
+    without_ids = ["not JSON", body()]
+    sent = [*map(json.dumps, calls), "", *without_ids]
+    (tmp_path / "inbox" / "calls.json").write_text("\n".join(sent))
 
     run("prepare --zip-files @zips --output-dir @data --drift-ratio 0.25")
     run("split --rows @data/train --output-dir @halves --drift-ratio 0.5")
@@ -58,4 +60,7 @@ def test_from_zip_files_to_served_requests(spark, tmp_path, capsys):
     assert drift["TX_HOUR"] < 0.2 and drift["TX_TIME_SECONDS"] > 5
     responses = spark.read.parquet(f"{tmp_path}/out/responses")
     assert dict(responses.select("request_id", "fraud_prediction").collect()) == {0: 0, 1: 1}
+    rejected = spark.read.parquet(f"{tmp_path}/out/rejected_requests").where("request_id IS NULL")
+    kept = [row.rejected_body for row in rejected.collect()]
+    assert sorted(kept) == [f"line without ids: {line}" for line in without_ids]
     assert "request_count" in capsys.readouterr().out

@@ -1,12 +1,11 @@
 """Cut transactions by time into a training past and a future on which drift is measured."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, TimestampNTZType
 
 from txrisk.operators.running import with_position
 from txrisk.operators.selection import RankIndex
@@ -64,6 +63,12 @@ def check_ratio(ratio: float) -> None:
         raise ValueError(f"a share of rows must lie between 0 and 1, not {ratio}")
 
 
+def check_time_column(column: str, types: Mapping[str, str]) -> None:
+    """Refuse a column by which rows cannot be cut."""
+    if types.get(column) not in ("timestamp_ntz", "bigint", "int"):
+        raise ValueError(f"{column} must be a column of timestamps without zone or of integers")
+
+
 def time_order() -> list[Column]:
     """The order of transactions: by time with unknown times last, then by arrival."""
     return [F.asc_nulls_last(TIME), F.asc(ROW_KEY)]
@@ -80,10 +85,9 @@ def time_split(
     The cut goes by row count, so equal times can fall on both sides; ``tie_breakers`` decide.
     Rows without a time count as the latest.
     """
-    time_type = rows.schema[time_column].dataType
-    if not isinstance(time_type, (TimestampNTZType, IntegralType)):
-        raise ValueError(f"{time_column} must be a timestamp without zone or an integer")
-    days = [f"date({time_column})"] if isinstance(time_type, TimestampNTZType) else []
+    types = dict(rows.dtypes)
+    check_time_column(time_column, types)
+    days = [f"date({time_column})"] if types[time_column] == "timestamp_ntz" else []
     index = RankIndex(rows, [time_column, *tie_breakers], days)
     return TimeSplit(rows, *index.first_rows(split_sizes(index.size, drift_ratio)))
 

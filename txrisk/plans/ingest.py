@@ -5,7 +5,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txrisk.operators.splits import DRIFT_RATIO, TimeSplit, time_split
+from txrisk.operators.splits import (
+    DRIFT_RATIO,
+    TimeSplit,
+    check_ratio,
+    check_time_column,
+    time_split,
+)
 from txrisk.schema import LABEL, TIME, TRANSACTION_SCHEMA, TRANSACTION_TYPES
 from txrisk.sources import archives, transaction_csv
 from txrisk.sources.tables import publish_with_quarantine, read_table
@@ -60,6 +66,8 @@ def prepare_splits(
     fetched: DataFrame, output_dir: str, time_column: str = TIME, drift_ratio: float = DRIFT_RATIO
 ) -> DataFrame:
     """Land archives, quarantine bad lines, replace the three CSV splits and describe them."""
+    check_ratio(drift_ratio)
+    check_time_column(time_column.lower(), TRANSACTION_TYPES)
     lines = archives.landed_lines(archives.land(fetched, output_dir))
     accepted = _accept(lines, "archive_id", output_dir)
     split = time_split(accepted, drift_ratio, time_column.lower(), ["archive_id", "line_no"])

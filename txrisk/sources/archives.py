@@ -26,7 +26,6 @@ from txrisk.workspace import ship_package
 MEMBER_NAME = "Final Transactions.csv"
 
 PART_BYTES = 2**22
-LARGE_FILE_BYTES = 2**20
 
 LANDING_SCHEMA = (
     "archive_id bigint, outcome string, csv_bytes bigint, csv_sha256 string, "
@@ -81,20 +80,12 @@ def outcomes(landed: DataFrame) -> DataFrame:
 
 
 def landed_lines(landed: DataFrame) -> DataFrame:
-    """Parse the exports of a landing table.
-
-    Of a large table only the large exports are shuffled, to share out their lines among tasks.
-    """
+    """Parse the exports of a landing table. The parts of a large one go to different tasks."""
     exports = landed.where("outcome = 'landed'").selectExpr("*", "string(content) AS csv_text")
-    place = ("archive_id", "first_line_no")
-
-    def pieces(where: str) -> DataFrame:
-        return cut_into_pieces(exports.where(where), "archive_id", "string(header)", "lines_before")
-
+    pieces = cut_into_pieces(exports, "archive_id", "string(header)", "lines_before")
     if tasks := tasks_wanted(exports):
-        return parse_lines(pieces("true").repartition(tasks, *place), "archive_id")
-    large = pieces(f"csv_bytes > {LARGE_FILE_BYTES}").repartition(*place)
-    return parse_lines(pieces(f"csv_bytes <= {LARGE_FILE_BYTES}").union(large), "archive_id")
+        pieces = pieces.repartition(tasks, "archive_id", "first_line_no")
+    return parse_lines(pieces, "archive_id")
 
 
 def _unpack_batches(

@@ -44,7 +44,7 @@ class AppendTable:
         """Store a batch unless it is there already, and return what is stored for it."""
         if not self.has(batch_id):
             with files.publishing(self.spark, self.path, f"{BATCH_PREFIX}{batch_id}") as staging:
-                rows.selectExpr(*self.columns).write.parquet(staging)
+                files.write_parquet(rows.selectExpr(*self.columns), staging)
         return self.scan([batch_id]).drop("batch_id")
 
     def read(self, before: int | None = None) -> DataFrame:

@@ -8,7 +8,15 @@ from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# Parquet looks at its sizes only every hundred rows or more, and a task reads a row group at once.
+# Rows of several megabytes need a look after each one, and small groups.
+LARGE_ROW_OPTIONS = {
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 1,
+    "parquet.block.size": 2**22,
+}
 
 
 def locate(spark: SparkSession, path: str):
@@ -45,6 +53,12 @@ def read_text(spark: SparkSession, path: str) -> str:
         return spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
 
 
+def write_parquet(rows: DataFrame, path: str) -> None:
+    """Create a Parquet table. Binary columns are expected to hold large values."""
+    has_blobs = any(sql_type == "binary" for _, sql_type in rows.dtypes)
+    rows.write.options(**(LARGE_ROW_OPTIONS if has_blobs else {})).parquet(path)
+
+
 @contextmanager
 def publishing(spark: SparkSession, folder: str, name: str) -> Iterator[str]:
     """Yield a hidden path to write to, which becomes ``folder/name`` if the block succeeds.

@@ -36,9 +36,13 @@ def stream_table(
 def stream_json_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Follow a folder of JSON lines that have the columns of the request log.
 
-    ``json_body`` may be given as text or as a nested object.
+    ``json_body`` may be given as text or as a nested object. A line without a ``request_id`` and an
+    ``instance_id`` cannot be answered, so it is passed on whole as a body that will be rejected.
     """
-    return spark.readStream.schema(TABLE_SCHEMAS["predict_requests"]).json(folder)
+    fields = F.from_json("value", TABLE_SCHEMAS["predict_requests"])
+    lines = spark.readStream.text(folder).select("value", F.inline_outer(F.array(fields)))
+    body = "if(request_id IS NULL OR instance_id IS NULL, 'line without ids: ' || value, json_body)"
+    return lines.where("trim(value) != ''").withColumn("json_body", F.expr(body)).drop("value")
 
 
 def schema_of(rows: DataFrame) -> str:

@@ -143,6 +143,7 @@ def _advanced(
     keys = ["instance_id", "feature"]
     added = (
         responses.unionByName(rejected.select("instance_id"), allowMissingColumns=True)
+        .where("instance_id IS NOT NULL")
         .groupBy("instance_id")
         .agg(F.count(PROBABILITY).alias("new_count"), F.sum(PROBABILITY).alias("new_sum"))
         .withColumn("feature", F.explode(F.lit(list(FEATURES))))

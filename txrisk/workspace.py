@@ -49,7 +49,7 @@ class ScratchTable:
     def __init__(self, rows: DataFrame):
         spark = rows.sparkSession
         path = fresh_folder(spark, "scratch")
-        rows.write.parquet(path)
+        files.write_parquet(rows, path)
         self._file_system, self._location = files.locate(spark, path)
         self._file_system.deleteOnExit(self._location)
         self.rows = spark.read.schema(rows.schema).parquet(path)
