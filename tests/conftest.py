@@ -8,14 +8,14 @@ from pyspark.sql import SparkSession
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """One local session, in a zone with daylight saving, which must never change a result."""
+    """One local session. Neither its daylight saving nor its task retries may change a result."""
     # Test jobs are too short to repay the JVM's optimizing compiler.
     os.environ.setdefault(
         "SPARK_SUBMIT_OPTS",
         "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     )
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))

@@ -16,6 +16,7 @@ from tests.support import (
 )
 from txrisk.models import tuning
 from txrisk.models.growth import BoostedSettings
+from txrisk.models.trees import TreeEnsemble
 from txrisk.operators import stratify
 from txrisk.operators.scoring import with_probability
 from txrisk.plans import deployed, drift_sql, experiments, inputs, release, runs, training
@@ -72,6 +73,23 @@ def test_cross_validated_aucs_follow_from_the_rows(spark, tables, past, tmp_path
     assert runs.best_logged_trial(spark, str(tmp_path)).first().best_cv_auc == mean
 
 
+def test_each_fold_is_scored_by_the_model_that_never_saw_it(spark):
+    def learner(rows, fits):
+        """Give constant models whose margin tells which rows they learned from."""
+        sums = (rows.where(fit.where).groupBy().sum("row_index").first()[0] for fit in fits)
+        return [TreeEnsemble(fit.settings * total, []) for fit, total in zip(fits, sums)]
+
+    rows = payment_frame(spark, [{"row_index": n, "tx_fraud": n % 2} for n in range(12)])
+    factors = [0.01, -0.02]
+    search = tuning.cross_validate(stratify.draw_folds(rows, 3), learner, factors, refit=True)
+    scored = search.out_of_fold.toPandas()
+    assert len(scored) == 24
+    for (trial_no, _), fold in scored.groupby(["trial_no", "fold_no"]):
+        margin = factors[trial_no] * (66 - fold.row_index.sum())
+        assert list(fold.fraud_probability) == pytest.approx([1 / (1 + math.exp(-margin))] * 4)
+    assert [trial.model.base_margin for trial in search.trials] == [f * 66 for f in factors]
+
+
 def test_drawn_settings_are_repeatable_and_within_their_ranges():
     assert tuning.draw_boosted_settings(5, 2.0) == tuning.draw_boosted_settings(5, 2.0)
     for s in tuning.draw_boosted_settings(200, 2.0):

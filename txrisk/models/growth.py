@@ -169,7 +169,7 @@ class Grower:
                 continue
             absent, below = bins[:, :1], bins[:, 1:].cumsum(axis=1)
             whole = below[:, -1:] + absent
-            for missing_is_yes in (False, True)[: 1 + absent.any()]:
+            for missing_is_yes in [False, True] if absent.any() else [False]:
                 yes = below[:, :-1] + absent * missing_is_yes
                 no = whole - yes
                 allowed = np.minimum(yes.imag, no.imag) >= self.settings.min_leaf_weight
@@ -192,6 +192,9 @@ def _fit_score(sums: np.ndarray) -> np.ndarray:
 
 def _deepen(sapling: Sapling, best: np.ndarray) -> np.ndarray:
     """Make the splits that gain something, and return the sums of the new leaves."""
+    sapling.passes_left -= 1
+    if not sapling.n_open:
+        return np.zeros(0, np.complex128)
     nodes, useful = sapling.nodes, np.flatnonzero(best["gain"] > 0)
     splits, parents = best[useful], len(nodes) - sapling.n_open + useful
     yes_nodes = len(nodes) + 2 * np.arange(len(useful))
@@ -202,5 +205,4 @@ def _deepen(sapling: Sapling, best: np.ndarray) -> np.ndarray:
     nodes["missing_node"][parents] = yes_nodes + ~splits["missing_is_yes"]
     sapling.nodes = np.concatenate([nodes, blank_leaves(2 * len(useful))], dtype=NODE)
     sapling.n_open = 2 * len(useful)
-    sapling.passes_left -= 1
     return np.stack([splits["yes"], splits["no"]], axis=1).ravel()
