@@ -20,6 +20,7 @@ def test_a_draw_is_a_filtered_scan_of_three_columns(spark, small_tables, job):
     plan = plan_of(job(spark, small_tables))
     assert "Exchange" not in plan
     assert re.search(r"PushedFilters: .*LessThan\(tx_datetime", plan)
+    assert re.search(r"PushedFilters: .*LessThanOrEqual\(row_index,\d+\)[,\]]", plan)
     assert "ReadSchema: struct<row_index:bigint,tx_datetime:timestamp_ntz,tx_fraud:int>" in plan
 
 

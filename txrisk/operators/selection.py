@@ -53,13 +53,18 @@ class RankIndex:
         self.spans = _in_order(self._count(self._rows, [f"{keys[0]} IS NULL", *coarse]))
         self.size = sum(span.size for span in self.spans)
 
-    def first_rows(self, counts: Sequence[int]) -> list[Column]:
-        """For each count, give a condition that holds for just that many rows from the start."""
-        inner = self.keys_at([count for count in counts if 0 < count < self.size])
-        return [
-            F.expr(self._at_or_before(inner[count])) if count in inner else F.lit(count > 0)
-            for count in counts
-        ]
+    def first_rows(self, counts: Sequence[int], stored_by: str | None = None) -> list[Column]:
+        """For each count, give a condition that holds for just that many rows from the start.
+
+        Spark cannot skip Parquet row groups by a time without zone. ``stored_by`` names an integer
+        key that roughly follows the stored order; the cut's bounds on that key are added.
+        """
+        conditions = {}
+        for count, key in self.keys_at([n for n in counts if 0 < n < self.size]).items():
+            conditions[count] = self._at_or_before(key)
+            if stored_by:
+                conditions[count] = self._with_bounds(conditions[count], count, stored_by)
+        return [F.expr(conditions.get(count, str(count > 0))) for count in counts]
 
     def keys_at(self, ranks: Sequence[int]) -> dict[int, Key]:
         """Return the key of the row at each rank, counted from 1."""
@@ -124,6 +129,13 @@ class RankIndex:
             for key, low, high in zip(self._keys, span.low, span.high)
         )
 
+    def _with_bounds(self, condition: str, rank: int, key: str) -> str:
+        (border,) = map(self.spans.index, self._spans_holding([rank]))
+        place = self._keys.index(key)
+        highest_before = max(span.high[place] for span in self.spans[: border + 1])
+        lowest_after = min(span.low[place] for span in self.spans[border:])
+        return f"({condition} OR {key} < {lowest_after}) AND {key} <= {highest_before}"
+
     def _at_or_before(self, limit: Key) -> str:
         condition = "true"
         for key, value in reversed(list(zip(self._keys, limit))):

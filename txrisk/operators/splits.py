@@ -89,7 +89,8 @@ def time_split(
     check_time_column(time_column, types)
     days = [f"date({time_column})"] if types[time_column] == "timestamp_ntz" else []
     index = RankIndex(rows, [time_column, *tie_breakers], days)
-    return TimeSplit(rows, *index.first_rows(split_sizes(index.size, drift_ratio)))
+    sizes = split_sizes(index.size, drift_ratio)
+    return TimeSplit(rows, *index.first_rows(sizes, stored_by=tie_breakers[0]))
 
 
 def rank_by_time(rows: DataFrame, drift_ratio: float = DRIFT_RATIO) -> DataFrame:
