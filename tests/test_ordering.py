@@ -84,6 +84,19 @@ def test_running_totals_with_a_hot_and_a_null_group(spark):
     )
 
 
+def test_many_ranges_that_spark_merges_give_the_same_numbers(spark):
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.shuffle.partitions", 200)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", True)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    rows = spark.range(30_000).selectExpr("id div 10000 AS g", "id * 7 % 10000 + 1 AS n")
+    totals = with_running_totals(rows, ["g"], ["n"], ["n"])
+    assert 1 < len(totals.inputFiles()) < 200
+    assert totals.where("n_so_far = n * (n + 1) / 2 AND n_total = 50005000").count() == 30_000
+    numbered, _ = with_position(rows, [F.asc("g"), F.asc("n")])
+    assert numbered.where("position = g * 10000 + n").count() == 30_000
+
+
 def test_a_hot_key_is_joined_in_several_tasks_without_losing_rows(spark):
     spark = spark.newSession()
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)

@@ -3,7 +3,7 @@
 A search fits dozens of models, and fitting them one after another would cost a Spark job for each
 step of each model. Here every model's rows are dealt by hash into blocks of bounded size and stored
 as a scratch table. One pass maps all blocks to vectors, adds the vectors up per model and advances
-all models at once. Tasks keep no state between passes, so a lost executor costs one task.
+all models at once. Tasks keep no state between passes, so any of them can be run again.
 """
 
 import pickle
