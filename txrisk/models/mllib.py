@@ -4,21 +4,21 @@ MLlib runs a job for every level of every tree, so a full search takes far longe
 ``boosting``. The result is converted to the registry's form and is served like any other model.
 """
 
-import math
 import sys
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from txrisk.functions.literals import sql_value
 from txrisk.models.blocks import Fit
 from txrisk.models.growth import BoostedSettings
-from txrisk.models.trees import TreeEnsemble
+from txrisk.models.trees import TreeEnsemble, blank_leaves
 from txrisk.operators.stratify import count_classes
-from txrisk.schema import FEATURE_COLUMNS, FEATURES, LABEL
-from txrisk.workspace import fresh_folder
+from txrisk.schema import FEATURE_COLUMNS, LABEL
+from txrisk.workspace import scratch_folder
 
 MAX_BINS = 256
 # MLlib has no missing values, so they are given as a number below all others.
@@ -68,25 +68,29 @@ def fit_with_mllib(labelled: DataFrame, fits: Sequence[Fit]) -> list[TreeEnsembl
 
 
 def as_ensemble(spark: SparkSession, model: GBTClassificationModel) -> TreeEnsemble:
-    """Convert a model that was fitted on ``weighted_vectors``, by way of its saved nodes."""
-    path = fresh_folder(spark, "mllib_model")
-    model.save(path)
-    weights = model.treeWeights
-    saved = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*").collect()
-    return TreeEnsemble.from_nodes(0.0, (_node(row, weights[row.treeID]) for row in saved))
-
-
-def _node(saved: Row, tree_weight: float) -> dict:
-    place = {"tree_no": saved.treeID, "node_no": saved.id}
-    if saved.leftChild < 0:
-        # MLlib's margin is half the log-odds.
-        return {**place, "leaf_value": 2 * tree_weight * saved.prediction}
-    return {
-        **place,
-        "feature": FEATURES[saved.split.featureIndex],
-        # MLlib sends a value that equals the threshold to the left.
-        "split_value": math.nextafter(saved.split.leftCategoriesOrThreshold[0], math.inf),
-        "yes_node": saved.leftChild,
-        "no_node": saved.rightChild,
-        "missing_node": saved.leftChild,
-    }
+    """Convert a model by way of its saved nodes. A missing value goes where the lowest would."""
+    with scratch_folder(spark, "mllib_model") as path:
+        model.save(path)
+        saved = (
+            spark.read.parquet(f"{path}/data")
+            .selectExpr(
+                "treeID AS tree_no",
+                "nodeData.id AS node_no",
+                "nodeData.leftChild AS yes_node",
+                "nodeData.rightChild AS no_node",
+                "nodeData.prediction",
+                "nodeData.split.featureIndex AS feature",
+                "coalesce(get(nodeData.split.leftCategoriesOrThreshold, 0), 0) AS threshold",
+            )
+            .toArrow()
+            .sort_by([("tree_no", "ascending"), ("node_no", "ascending")])
+        )
+    tree_no, _, yes, no, prediction, feature, threshold = (c.to_numpy() for c in saved.columns)
+    nodes, splits = blank_leaves(len(saved)), yes >= 0
+    # MLlib's margin is half the log-odds, and it sends a value that equals the threshold left.
+    nodes["leaf_value"] = np.where(splits, 0, 2 * np.take(model.treeWeights, tree_no) * prediction)
+    nodes["split_value"][splits] = np.nextafter(threshold[splits], np.inf)
+    nodes["feature"][splits] = feature[splits]
+    nodes["yes_node"][splits] = nodes["missing_node"][splits] = yes[splits]
+    nodes["no_node"][splits] = no[splits]
+    return TreeEnsemble(0.0, np.split(nodes, np.flatnonzero(np.diff(tree_no)) + 1))

@@ -40,6 +40,17 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/txrisk/{purpose}-{uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """Yield a fresh folder's path, and remove what was written there when the block ends."""
+    path = fresh_folder(spark, purpose)
+    file_system, location = files.locate(spark, path)
+    try:
+        yield path
+    finally:
+        file_system.delete(location, True)
+
+
 class ScratchTable:
     """Rows computed once and stored, to cut their lineage or to read them several times.
 
