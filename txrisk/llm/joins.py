@@ -1,0 +1,18 @@
+"""Narrow side tables that are joined to the corpus."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from txrisk.workspace import materialize
+
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def lookup_table(rows: DataFrame) -> DataFrame:
+    """Store a table of a few fixed-width columns for use as the right side of joins.
+
+    It is counted, and broadcast if it is small. A larger one is joined by a shuffle, in which
+    adaptive execution splits the hot keys. The result of a join is the same either way.
+    """
+    stored = materialize(rows)
+    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
