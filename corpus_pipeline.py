@@ -14,7 +14,7 @@ from txrisk.llm.order_minhash import drop_near_duplicates
 from txrisk.llm.pii import fit_pii_detector
 from txrisk.llm.queries import standard_mix, tokenized
 from txrisk.sources.tables import table_path
-from txrisk.workspace import materialize
+from txrisk.workspace import ScratchTable, scratch_scope
 
 COLUMNS = ("doc_id", "text", "lang", "source")
 
@@ -54,11 +54,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each reads its input from Parquet in the shared folder."""
-    docs = spark.read.parquet(table_path(sf_dir, "documents"))
+    """Apply the stages to ``documents``. Each reads its input from Parquet in the shared folder.
+
+    A stage's input and working tables are removed as soon as its own result is stored.
+    """
+    docs, stored = spark.read.parquet(table_path(sf_dir, "documents")), None
     *earlier, (_, last) = STAGES
     for _, stage in earlier:
-        docs = materialize(stage(spark, docs, sf_dir))
+        with scratch_scope():
+            used, stored = stored, ScratchTable(stage(spark, docs, sf_dir))
+        if used:
+            used.drop()
+        docs = stored.rows
     return last(spark, docs, sf_dir)
 
 

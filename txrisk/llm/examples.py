@@ -5,9 +5,8 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txrisk.llm.joins import lookup_table
 from txrisk.llm.text import whole_text
-from txrisk.workspace import materialize
+from txrisk.workspace import lookup_table, materialize
 
 
 def labelled_sample(
@@ -16,20 +15,20 @@ def labelled_sample(
     """Draw at most so many whole texts of at most so many bytes, as ``draw``, ``text``, ``label``.
 
     ``labels`` has ``doc_id`` and ``label``. Ids are drawn by hash, so the sample does not depend
-    on the partitioning and the corpus is only scanned. Labels other than 0 and 1 are ignored, an
-    id with both counts as 1, and an id with several texts gives one of them.
+    on the partitioning and the corpus is only scanned. Labels other than 0 and 1 are ignored.
+    Copies of a text count once, and as 1 if any of them is labelled so.
     """
     drawn = lookup_table(
         labels.where(F.col("label").isin(0, 1))
         .join(documents.select("doc_id"), "doc_id", "left_semi")
         .groupBy("doc_id")
         .agg(F.max("label").cast("int").alias("label"))
-        .withColumn("draw", F.xxhash64("doc_id"))
-        .orderBy("draw")
+        .orderBy(F.xxhash64("doc_id"))
         .limit(max_examples)
     )
     texts = documents.select("doc_id", whole_text().alias("text")).join(drawn, "doc_id")
-    examples = materialize(texts.groupBy("draw", "label").agg(F.max("text").alias("text")))
+    distinct = texts.groupBy("text").agg(F.max("label").alias("label"))
+    examples = materialize(distinct.select(F.xxhash64("text").alias("draw"), "text", "label"))
     sizes = sorted(examples.select("draw", F.octet_length("text")).collect())
     so_far = accumulate(size for _, size in sizes)
     too_late = next((draw for (draw, _), used in zip(sizes, so_far) if used > max_bytes), None)

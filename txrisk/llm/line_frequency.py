@@ -8,12 +8,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txrisk.llm.joins import lookup_table
-from txrisk.llm.text import NOT_SPACE, bind, total, whole_text, word_count, words
-from txrisk.workspace import materialize
+from txrisk.llm.text import bind, count_spaced_words, single_spaced, total, whole_text
+from txrisk.workspace import lookup_table, materialize
 
 SYMBOL = r"[#*$%&|<>]"
 REPEAT_WINDOW = 5
+# Looking ahead from each blank finds the windows of words although they overlap.
+WINDOW = " (?=(" + " ".join([r"\S+"] * REPEAT_WINDOW) + "))"
 
 
 @dataclass(frozen=True)
@@ -44,7 +45,6 @@ def judge_documents(
     own copies. A null text is empty and fails. Rows with a null host form one host. Time grows as
     n log n with the length of a text. An empty table gives no rows.
     """
-    text = whole_text()
     keyed = documents.select(
         F.struct("*").alias("document"),
         F.xxhash64(host).alias("host_key"),
@@ -54,7 +54,7 @@ def judge_documents(
     removals = _removals(keyed.select("host_key", "text_key", text.alias("text")), rules)
     measured = keyed.select(
         "*",
-        F.inline(F.transform(F.array(words(text)), _word_measures)),
+        F.inline(F.transform(F.array(single_spaced(text)), _word_measures)),
         F.regexp_count(text, F.lit(SYMBOL)).cast("long").alias("n_symbols"),
         _duplicate_lines(text).alias("n_dup_lines"),
     )
@@ -91,21 +91,21 @@ def clean_documents(
 
 def normalise_line(line: Column) -> Column:
     """Lower the case, turn each number into 0 and reduce white space to single inner spaces."""
-    spaced = F.regexp_replace(F.lower(line), r"[\x09-\x0D\x20]{2,}|[\x09-\x0D]", " ")
-    return F.trim(F.regexp_replace(spaced, "[0-9]+", "0"))
+    return F.regexp_replace(F.lower(single_spaced(line)), "[0-9]+", "0")
 
 
 def _removals(texts: DataFrame, rules: LineRules) -> DataFrame:
     """List the boilerplate lines of each distinct text of a host that has any."""
     lines = materialize(
         texts.select("*", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .where(F.col("line").rlike(NOT_SPACE))
+        .where(_has_word(F.col("line")))
+        .withColumn("line", normalise_line(F.col("line")))
         .select(
             "host_key",
             "text_key",
             "line_no",
-            F.xxhash64(normalise_line(F.col("line"))).alias("line_key"),
-            word_count(F.col("line")).alias("n_words"),
+            F.xxhash64("line").alias("line_key"),
+            count_spaced_words(F.col("line")).alias("n_words"),
         )
     )
     n_texts = F.count_distinct("text_key")
@@ -132,27 +132,26 @@ def _without_lines(text: Column, line_numbers: Column) -> Column:
     return F.when(F.size(line_numbers) == 0, text).otherwise(bind(F.split(text, "\n"), rejoin))
 
 
+def _has_word(line: Column) -> Column:
+    return line.rlike(r"\S")
+
+
 def _duplicate_lines(text: Column) -> Column:
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(NOT_SPACE))
+    lines = F.filter(F.split(text, "\n"), _has_word)
     return bind(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))).cast("long")
 
 
-def _word_measures(found: Column) -> Column:
-    n_windows = F.size(found) - (REPEAT_WINDOW - 1)
-    windows = F.transform(
-        F.sequence(F.lit(0), n_windows - 1),
-        lambda start: F.xxhash64(*(found[start + step] for step in range(REPEAT_WINDOW))),
-    )
-    n_repeated = F.when(n_windows > 1, bind(windows, _words_in_repeats)).otherwise(0)
+def _word_measures(spaced: Column) -> Column:
+    windows = F.regexp_extract_all(F.concat(F.lit(" "), spaced), F.lit(WINDOW), 1)
     return F.struct(
-        F.size(found).cast("long").alias("n_words"),
-        F.length(F.array_join(found, "")).cast("long").alias("word_chars"),
-        n_repeated.cast("long").alias("n_repeat_words"),
+        count_spaced_words(spaced).alias("n_words"),
+        F.length(F.replace(spaced, F.lit(" "))).cast("long").alias("word_chars"),
+        bind(windows, _words_in_repeats).cast("long").alias("n_repeat_words"),
     )
 
 
 def _words_in_repeats(windows: Column) -> Column:
-    """Count the words under the windows whose hash occurs more than once."""
+    """Count the words under the windows that occur more than once."""
 
     def repeated_starts(by_hash: Column) -> Column:
         def has_twin(window: Column, index: Column) -> Column:
@@ -167,7 +166,9 @@ def _words_in_repeats(windows: Column) -> Column:
 
         return total(F.transform(starts, new_words))
 
-    placed = F.transform(windows, lambda key, at: F.struct(key.alias("hash"), at.alias("start")))
+    def placed(window: Column, start: Column) -> Column:
+        return F.struct(F.xxhash64(window).alias("hash"), start.alias("start"))
+
     all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
-    starts = bind(F.sort_array(placed), repeated_starts)
+    starts = bind(F.sort_array(F.transform(windows, placed)), repeated_starts)
     return F.when(all_differ, 0).otherwise(bind(starts, covered))

@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txrisk.llm.text import NOT_SPACE, SPACE, whole_text, word_count
+from txrisk.llm.text import whole_text, word_count
 from txrisk.operators.running import with_running_totals
 from txrisk.workspace import materialize
 
@@ -81,7 +81,7 @@ def mixed_documents(plan: DataFrame) -> DataFrame:
     starts = F.sequence(F.lit(0).cast("long"), taken - 1, size)
     copies = plan.select("*", F.explode(F.when(taken > 0, starts)).alias("taken_before"))
     left = taken - F.col("taken_before")
-    spaced_words = F.split(text, f"(?<={NOT_SPACE})(?={SPACE})")
+    spaced_words = F.split(text, r"(?<=\S)(?=\s)")
     part = F.when(left >= size, text).otherwise(
         F.array_join(F.slice(spaced_words, 1, left.cast("int")), "")
     )

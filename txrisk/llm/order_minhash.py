@@ -23,9 +23,8 @@ from xxhash import xxh3_128_hexdigest
 from txrisk.llm.alignment import ROUNDING_SLACK, are_similar
 from txrisk.llm.arrays import GOLDEN, bounded_batches, ngram_hashes, scramble, word_hashes
 from txrisk.llm.components import LINK_SCHEMA, connected_components
-from txrisk.llm.joins import lookup_table
 from txrisk.llm.text import whole_text
-from txrisk.workspace import materialize, ship_package
+from txrisk.workspace import lookup_table, materialize, ship_package
 
 # Spark trims each task's share of a bucket before the shuffle for fewer than 1,000 pivots.
 PIVOTS_PER_PASS = (1, 128, 999)

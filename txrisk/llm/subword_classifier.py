@@ -17,26 +17,35 @@ from txrisk.llm.text import whole_text
 from txrisk.workspace import broadcast_models
 
 N_CLASSES = 2
+REPEAT_HASH = 0
 
 
 @dataclass(frozen=True)
 class SubwordSettings:
     """The features, the descent and the bounds on the training sample."""
 
-    word_ngrams: tuple[int, int] = (1, 2)
+    word_ngrams: tuple[int, int] = (1, 3)
     char_ngrams: tuple[int, int] = (2, 4)
     bucket_bits: int = 18
     dimensions: int = 8
-    epochs: int = 5
-    min_updates: int = 20_000
-    learning_rate: float = 0.1
+    epochs: int = 3
+    min_updates: int = 8_000
+    learning_rate: float = 0.2
     max_examples: int = 10_000
     max_bytes: int = 2**24
     seed: int = 0
 
     def features(self, text: str) -> np.ndarray:
-        """Give the bucket of every n-gram. The marks around the text leave no text without one."""
-        of_words = ngram_hashes(word_hashes(text), *self.word_ngrams)
+        """Give the bucket of every n-gram. The marks around the text leave no text without one.
+
+        A longest word n-gram that the text has used before goes to one bucket for all repeats,
+        since a mean of vectors could not otherwise tell that a text repeats itself.
+        """
+        words = word_hashes(text)
+        of_words = ngram_hashes(words, *self.word_ngrams)
+        longest = of_words[len(of_words) - max(len(words) - self.word_ngrams[1] + 1, 0) :]
+        longest.sort()
+        longest[1:][longest[1:] == longest[:-1]] = REPEAT_HASH
         of_characters = ngram_hashes(code_points(f"<{text}>"), *self.char_ngrams)
         return buckets_of(np.concatenate([of_words, of_characters]), self.bucket_bits)
 

@@ -1,28 +1,33 @@
-"""Expressions over the ``text`` column that all operators share."""
+r"""Expressions over the ``text`` column that all operators share.
+
+A word is a run of characters between ASCII white space, which is what ``\S+`` means to Spark.
+"""
 
 from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SPACE = r"[\x20\x09-\x0D]"
-NOT_SPACE = r"[^\x20\x09-\x0D]"
-WORD = f"{NOT_SPACE}+"
-
 
 def whole_text(column: str = "text") -> Column:
     """The text of a row, with null read as empty."""
     return F.coalesce(F.col(column), F.lit(""))
 
 
-def words(text: Column) -> Column:
-    """The runs of characters between ASCII white space."""
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+def single_spaced(text: Column) -> Column:
+    """The words with one blank between them."""
+    return F.trim(F.regexp_replace(F.regexp_replace(text, r"[\x09-\x0D]", " "), "  +", " "))
+
+
+def count_spaced_words(spaced: Column) -> Column:
+    """The number of words in a ``single_spaced`` text, which need not be split to be counted."""
+    n_blanks = F.octet_length(spaced) - F.octet_length(F.replace(spaced, F.lit(" ")))
+    return F.when(spaced == "", 0).otherwise(n_blanks + 1).cast("long")
 
 
 def word_count(text: Column) -> Column:
     """The number of words."""
-    return F.size(words(text)).cast("long")
+    return bind(single_spaced(text), count_spaced_words)
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:

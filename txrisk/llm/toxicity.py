@@ -91,7 +91,7 @@ def fit_toxicity_classifier(
     examples = examples.coalesce(n_bytes // TEXT_BYTES_PER_TASK + 1)
     ratios = log_count_ratios(examples, settings)
     if not ratios.any():
-        return ToxicityClassifier(settings, ratios, float(np.log((n_toxic + 1) / (n_clean + 2))))
+        return ToxicityClassifier(settings, ratios, float(np.log((n_toxic + 1) / (n_clean + 1))))
     vectors = _scaled_vectors(examples, ratios, settings).persist()
     try:
         # Standardizing the features would undo their scaling.
