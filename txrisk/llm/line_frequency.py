@@ -48,7 +48,7 @@ def judge_documents(
     keyed = documents.select(
         F.struct("*").alias("document"),
         F.xxhash64(host).alias("host_key"),
-        F.xxhash64(text).alias("text_key"),
+        F.xxhash64(whole_text()).alias("text_key"),
     )
     text = whole_text("document.text")
     removals = _removals(keyed.select("host_key", "text_key", text.alias("text")), rules)
