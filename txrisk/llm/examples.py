@@ -1,4 +1,4 @@
-"""The labelled texts that the classifiers learn from."""
+"""The bounded samples that models learn from."""
 
 from itertools import accumulate
 
@@ -8,6 +8,19 @@ from pyspark.sql import functions as F
 from txrisk.llm.text import whole_text
 from txrisk.workspace import lookup_table, materialize
 
+OVERSAMPLING = 10
+
+
+def lowest_hashes(rows: DataFrame, column: str, count: int, population: int) -> DataFrame:
+    """Draw up to ``count`` of at most ``population`` rows by the hash of a column.
+
+    A plain top-k would send that many rows from every partition to one task, so all but a few
+    times as many as are wanted are dropped where they are read.
+    """
+    draw = F.shiftrightunsigned(F.xxhash64(column), 1)
+    likely = draw <= 2.0**63 * OVERSAMPLING * count / max(population, 1)
+    return rows.where(likely).orderBy(draw).limit(count)
+
 
 def labelled_sample(
     documents: DataFrame, labels: DataFrame, max_examples: int, max_bytes: int
@@ -18,14 +31,13 @@ def labelled_sample(
     on the partitioning and the corpus is only scanned. Labels other than 0 and 1 are ignored.
     Copies of a text count once, and as 1 if any of them is labelled so.
     """
-    drawn = lookup_table(
+    known = materialize(
         labels.where(F.col("label").isin(0, 1))
         .join(documents.select("doc_id"), "doc_id", "left_semi")
         .groupBy("doc_id")
         .agg(F.max("label").cast("int").alias("label"))
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(max_examples)
     )
+    drawn = lookup_table(lowest_hashes(known, "doc_id", max_examples, known.count()))
     texts = documents.select("doc_id", whole_text().alias("text")).join(drawn, "doc_id")
     distinct = texts.groupBy("text").agg(F.max("label").alias("label"))
     examples = materialize(distinct.select(F.xxhash64("text").alias("draw"), "text", "label"))
