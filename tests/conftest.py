@@ -32,13 +32,20 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def supplied(scale: str) -> str:
+    """Give the folder with the sample tables of one size."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{scale}"
+
+
 @pytest.fixture(scope="session")
 def small_tables():
     """The folder with the smallest copy of the tables."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return supplied("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def tables():
     """The folder with a copy of the tables that is large enough to learn from."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return supplied("sf0.01")

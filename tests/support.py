@@ -37,11 +37,9 @@ def load_rows(folder: str | Path, table: str) -> list[dict]:
 def run_sql(folder: str | Path, sql: str) -> pa.Table:
     """Run DuckDB SQL over the tables in a folder."""
     with duckdb.connect() as connection:
-        for table in TABLE_SCHEMAS:
-            path = Path(folder) / f"{table}.parquet"
-            if path.exists():
-                pattern = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{pattern}')")
+        for path in Path(folder).glob("*.parquet"):
+            pattern = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{pattern}')")
         return pa.table(connection.sql(sql).arrow())
 
 
@@ -113,3 +111,8 @@ def plan_of(rows: DataFrame) -> str:
 def file_stamps(folder: Path) -> dict[Path, int]:
     """Each file under a folder with the time it was written, to tell whether any was rewritten."""
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
+def stop(*_, **__):
+    """Stand in for a step at which a job is cut off."""
+    raise OSError("stopped")

@@ -1,30 +1,29 @@
 """The boosted trees and the network: their arithmetic, their accuracy and what they may see."""
 
 import math
-import operator
 import os
 from dataclasses import replace
 
 import numpy as np
 import pytest
 from pyspark import TaskContext
+from pyspark.ml.classification import MultilayerPerceptronClassifier
 
-from tests.samples import amounts, payment_frame, payments
+from tests.samples import payment_frame, payments
 from tests.support import pairwise_auc
 from txrisk.functions.features import is_labelled
-from txrisk.models import blocks, importance, mllib
-from txrisk.models.blocks import Blocks, Fit
-from txrisk.models.boosting import fit_boosted
-from txrisk.models.growth import BoostedSettings
-from txrisk.models.network import ForwardRun, NeuralSettings, sparsemax
-from txrisk.models.neural import fit_neural
+from txrisk.models import importance, mllib, neural
+from txrisk.models.attention import attention_shares, sparsemax
+from txrisk.models.fitting import fit_once, side_by_side
+from txrisk.models.mllib import BoostedSettings, fit_boosted
+from txrisk.models.neural import NeuralSettings, fit_neural
 from txrisk.operators.scoring import Release, with_probability, with_response
 from txrisk.schema import FEATURE_COLUMNS, FEATURES
 from txrisk.sources import artifacts
 from txrisk.sources.tables import small_frame
 
 SEEN, UNSEEN = "row_index < 6000", "row_index >= 6000"
-TREES = BoostedSettings(n_trees=30, max_depth=3, fraud_weight=8.0, trees_per_pass=3)
+TREES = BoostedSettings(n_trees=30, max_depth=3, fraud_weight=8.0)
 
 
 @pytest.fixture(scope="module")
@@ -34,65 +33,35 @@ def labelled(spark):
 
 @pytest.fixture(scope="module")
 def trees(labelled):
-    return fit_boosted(labelled, [Fit(TREES, SEEN)])[0]
+    return fit_once(fit_boosted, labelled.where(SEEN), TREES)
 
 
 @pytest.fixture(scope="module")
 def network(labelled):
-    return fit_neural(labelled, [Fit(NeuralSettings(), SEEN)])[0]
+    return fit_once(fit_neural, labelled.where(SEEN), NeuralSettings())
 
 
 def auc_of(scored):
     return pairwise_auc(*zip(*scored.select("fraud_probability", "tx_fraud").collect()))
 
 
-def test_sums_over_many_blocks_are_complete(spark, monkeypatch):
-    monkeypatch.setattr(blocks, "BLOCK_ROWS", 20)
-    monkeypatch.setattr(blocks, "FAN_IN", 3)
-    members = spark.range(300).selectExpr("int(id < 40) AS set_no", "xxhash64(id) AS ticket", "id")
-    with Blocks(members, {0: 260, 1: 40}, [0, 1, 0], lambda _, columns: columns) as stored:
-        stored.rewrite({0: 1, 1: 2, 2: 3}, lambda factor, block: {"id": block["id"] * factor})
-        sums = stored.reduce(
-            {1: "b", 2: "c"}, lambda _, block: block["id"].sum(), lambda name, total: (name, total)
-        )
-    assert sums == {1: ("b", 2 * sum(range(40))), 2: ("c", 3 * sum(range(40, 300)))}
-
-
-def test_a_pass_survives_workers_that_die(spark):
-    def total_or_die(_, block):
+def test_a_fit_survives_workers_that_die(labelled):
+    def pass_on_or_die(batches):
         if TaskContext.get().attemptNumber() == 0:
             os._exit(1)
-        return block["id"].sum()
-
-    members = spark.range(100).selectExpr("0 AS set_no", "xxhash64(id) AS ticket", "id")
-    with Blocks(members, {0: 100}, [0], lambda _, columns: columns) as stored:
-        assert stored.reduce({0: 0}, total_or_die, operator.add, passes=2) == {0: 2 * 4950}
-
-
-def test_stumps_take_the_weighted_newton_steps(spark):
-    rows = amounts(spark, [10] * 40 + [500] * 6 + [None] * 4)
-    rows = rows.selectExpr("*", "int(position > 40) AS tx_fraud")
-    plain = {"row_share": 1.0, "feature_share": 1.0, "min_leaf_weight": 1, "trees_per_pass": 1}
-    settings = BoostedSettings(n_trees=3, max_depth=1, learning_rate=0.3, fraud_weight=2.0, **plain)
-    stumps, too_light, too_costly = fit_boosted(
-        rows,
-        [
-            Fit(settings),
-            Fit(replace(settings, min_leaf_weight=6)),
-            Fit(replace(settings, split_penalty=100.0)),
-        ],
-    )
-    expected = []
-    for label, weight in ((0, 40), (1, 20), (1, 20)):
-        margin = 0.0
-        for _ in range(3):
-            p = 1 / (1 + math.exp(-margin))
-            margin -= 0.3 * weight * (p - label) / (weight * p * (1 - p) + 1)
-        expected.append(margin)
-    values = np.tile([10, 500, math.nan], (len(FEATURES), 1))
-    assert stumps.margin(values) == pytest.approx(expected, rel=1e-5)
-    assert stumps.split_counts() == {"TX_AMOUNT": 3}
-    assert too_light.split_counts() == too_costly.split_counts() == {}
+        yield from batches
+
+    flaky = labelled.coalesce(2).mapInArrow(pass_on_or_die, labelled.schema)
+    models = [fit_once(fit_boosted, rows, replace(TREES, n_trees=2)) for rows in (flaky, labelled)]
+    assert list(models[0].nodes()) == list(models[1].nodes())
+
+
+def test_the_stated_trees_depth_and_rate_are_those_of_the_fitted_model(labelled, monkeypatch):
+    monkeypatch.setattr(mllib, "as_ensemble", lambda _, fitted: fitted)
+    settings = replace(TREES, n_trees=18, max_depth=2, learning_rate=0.07)
+    fitted = fit_once(fit_boosted, labelled, settings)
+    assert [tree.depth for tree in fitted.trees] == [2] * 18
+    assert fitted.treeWeights == [1.0] + [0.07] * 17
 
 
 def test_trees_keep_to_their_settings(trees):
@@ -100,10 +69,8 @@ def test_trees_keep_to_their_settings(trees):
     assert 2**TREES.max_depth <= max(map(len, trees.trees)) < 2 ** (TREES.max_depth + 1)
 
 
-def test_trees_are_as_accurate_as_those_of_mllib(labelled, trees):
-    (stock,) = mllib.fit_with_mllib(labelled.coalesce(2), [Fit(TREES, SEEN)])
-    own, other = (auc_of(with_probability(labelled.where(UNSEEN), m)) for m in (trees, stock))
-    assert min(own, other) > 0.95 and own > other - 0.01
+def test_trees_rank_unseen_rows_well(labelled, trees):
+    assert auc_of(with_probability(labelled.where(UNSEEN), trees)) > 0.95
 
 
 def test_a_converted_mllib_model_gives_the_same_probabilities(spark, labelled):
@@ -114,10 +81,27 @@ def test_a_converted_mllib_model_gives_the_same_probabilities(spark, labelled):
     assert [row.fraud_probability for row in converted] == pytest.approx(expected, rel=1e-12)
 
 
+def test_the_network_scores_like_mllibs_perceptron(labelled, network):
+    rows = labelled.where(UNSEEN).coalesce(1)
+    vectors = neural.perceptron_rows(rows, network.scaling)
+    fitted = MultilayerPerceptronClassifier(layers=network.settings.widths, maxIter=3).fit(vectors)
+    expected = [row.probability[1] for row in fitted.transform(vectors).collect()]
+    converted = with_probability(rows, replace(network, weights=fitted.weights.toArray()))
+    assert [row.fraud_probability for row in converted.collect()] == pytest.approx(expected)
+
+
+def test_other_fits_in_the_job_do_not_change_a_network(spark, labelled, network):
+    def fit(where):
+        return fit_once(fit_neural, labelled.where(where), NeuralSettings())
+
+    beside_others = side_by_side(spark, fit, [SEEN, UNSEEN, "true"], 3)[0]
+    assert beside_others.weights.tolist() == network.weights.tolist()
+
+
 def test_the_network_learns_and_attends_to_the_amount(labelled, network):
     assert auc_of(with_probability(labelled.where(UNSEEN), network)) > 0.93
-    shares = importance.attention_shares(labelled, network)
-    assert sum(shares.values()) == pytest.approx(1)
+    shares = attention_shares(labelled, n_steps=2)
+    assert sum(shares.values()) == pytest.approx(1) and min(shares.values()) == 0
     assert importance.rank_features(shares)[0][0] == "TX_AMOUNT"
 
 
@@ -129,7 +113,7 @@ def test_the_network_learns_and_attends_to_the_amount(labelled, network):
 def test_unseen_rows_and_layout_do_not_shape_a_model(spark, request, learner, settings, fitted):
     others = [row | {"tx_amount": 1e6, "tx_fraud": 1} for row in payments(7000, seed=9)[6000:]]
     changed = payment_frame(spark, others + payments(6000)[::-1]).where(is_labelled())
-    (model,) = learner(changed.repartition(3), [Fit(settings, SEEN)])
+    model = fit_once(learner, changed.repartition(3).where(SEEN), settings)
     values = np.random.default_rng(0).choice([math.nan, 0, 3, 22, 300, 1e6], (7, 500))
     assert model.margin(values).tolist() == request.getfixturevalue(fitted).margin(values).tolist()
 
@@ -140,7 +124,7 @@ def test_unseen_rows_and_layout_do_not_shape_a_model(spark, request, learner, se
 @pytest.mark.parametrize("where", ["tx_fraud = 0", "false"])
 def test_training_without_a_class_fails(labelled, learner, settings, where):
     with pytest.raises(ValueError, match="both fraud and legitimate"):
-        learner(labelled, [Fit(settings, where)])
+        fit_once(learner, labelled.where(where), settings)
 
 
 @pytest.mark.parametrize("fitted", ["trees", "network"])
@@ -169,21 +153,5 @@ def test_shuffling_matters_only_for_features_that_vary(labelled, trees):
 
 def test_sparsemax_gives_sparse_distributions():
     logits = np.array([[0.0, 0.0, 0.0], [3.0, 1.0, 0.0], [1.0, 0.5, -2.0]])
-    np.testing.assert_allclose(sparsemax(logits), [[1 / 3] * 3, [1, 0, 0], [0.75, 0.25, 0]])
-
-
-def test_the_networks_gradient_agrees_with_finite_differences():
-    settings = NeuralSettings(decision_width=3, attention_width=2, sparsity=0.1)
-    random = np.random.default_rng(0)
-    weights = random.normal(0, 0.4, len(settings.first_weights(0.5)))
-    inputs, labels = random.normal(size=(12, len(FEATURES))), random.integers(0, 2, 12)
-
-    def loss(at):
-        run = ForwardRun(settings, at, inputs)
-        entropy = np.mean([-(m * np.log(m + 1e-12)).sum(axis=1) for m in run.masks])
-        return np.mean(np.logaddexp(0, run.margin) - labels * run.margin) + 0.1 * entropy
-
-    steps = np.eye(len(weights)) * 1e-6
-    measured = [(loss(weights + step) - loss(weights - step)) / 2e-6 for step in steps]
-    gradient = ForwardRun(settings, weights, inputs).gradient(labels)
-    np.testing.assert_allclose(gradient, measured, atol=1e-7)
+    masks = [sparsemax(row) for row in logits]
+    np.testing.assert_allclose(masks, [[1 / 3] * 3, [1, 0, 0], [0.75, 0.25, 0]])

@@ -1,11 +1,7 @@
-"""MLlib's gradient-boosted trees as a learner, for those who prefer Spark's own.
-
-MLlib runs a job for every level of every tree, so a full search takes far longer than with
-``boosting``. The result is converted to the registry's form and is served like any other model.
-"""
+"""Class-weighted boosted trees, fitted by MLlib and converted to the registry's form."""
 
 import sys
-from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -13,18 +9,37 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 
 from txrisk.functions.literals import sql_value
-from txrisk.models.blocks import Fit
-from txrisk.models.growth import BoostedSettings
+from txrisk.models.fitting import require_both_classes
 from txrisk.models.trees import TreeEnsemble, blank_leaves
-from txrisk.operators.stratify import count_classes
-from txrisk.schema import FEATURE_COLUMNS, LABEL
-from txrisk.workspace import scratch_folder
+from txrisk.schema import FEATURE_COLUMNS, LABEL, SEED
+from txrisk.workspace import enable_checkpoints, scratch_folder
 
 MAX_BINS = 256
+MAX_DEPTH = 30
 # MLlib has no missing values, so they are given as a number below all others.
 MISSING = -sys.float_info.max
 
 
+@dataclass(frozen=True)
+class BoostedSettings:
+    """How to grow the trees, which are fitted strictly one after another.
+
+    The first tree fits the labels, and each later one is added at ``learning_rate``. A tree draws
+    ``row_share`` of the rows and a node ``feature_share`` of the features. A split must lower the
+    variance by ``split_penalty`` and leave ``min_leaf_weight`` rows on each side.
+    """
+
+    n_trees: int = 100
+    max_depth: int = 3
+    learning_rate: float = 0.1
+    row_share: float = 1.0
+    feature_share: float = 0.8
+    min_leaf_weight: int = 5
+    split_penalty: float = 0.0
+    fraud_weight: float = 1.0
+    seed: int = SEED
+
+
 def weighted_vectors(labelled: DataFrame, fraud_weight: float) -> DataFrame:
     """Give the ``features`` vector, ``label`` and ``weight`` that MLlib's tree learners take."""
     filled = labelled.selectExpr(
@@ -37,11 +52,7 @@ def weighted_vectors(labelled: DataFrame, fraud_weight: float) -> DataFrame:
 
 
 def classifier(settings: BoostedSettings) -> GBTClassifier:
-    """Translate settings for MLlib.
-
-    It draws features per node and not per tree, counts rows for ``min_leaf_weight``, and has no
-    gain on the scale of ``split_penalty``.
-    """
+    """Translate settings for MLlib."""
     return GBTClassifier(
         weightCol="weight",
         maxIter=settings.n_trees,
@@ -50,21 +61,19 @@ def classifier(settings: BoostedSettings) -> GBTClassifier:
         subsamplingRate=settings.row_share,
         featureSubsetStrategy=str(float(settings.feature_share)),
         minInstancesPerNode=settings.min_leaf_weight,
+        minInfoGain=settings.split_penalty,
         maxBins=MAX_BINS,
         seed=settings.seed,
     )
 
 
-def fit_with_mllib(labelled: DataFrame, fits: Sequence[Fit]) -> list[TreeEnsemble]:
-    """Train one model per fit, one after another."""
-    models = []
-    for fit in fits:
-        rows = labelled.where(fit.where)
-        if 0 in count_classes(rows).values():
-            raise ValueError("training needs both fraud and legitimate rows")
-        fitted = classifier(fit.settings).fit(weighted_vectors(rows, fit.settings.fraud_weight))
-        models.append(as_ensemble(labelled.sparkSession, fitted))
-    return models
+def fit_boosted(labelled: DataFrame, settings: BoostedSettings) -> TreeEnsemble:
+    """Train on rows with the seven features and a label of 0 or 1."""
+    spark = labelled.sparkSession
+    require_both_classes(labelled)
+    enable_checkpoints(spark)
+    fitted = classifier(settings).fit(weighted_vectors(labelled, settings.fraud_weight))
+    return as_ensemble(spark, fitted)
 
 
 def as_ensemble(spark: SparkSession, model: GBTClassificationModel) -> TreeEnsemble:

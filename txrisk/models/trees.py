@@ -3,10 +3,10 @@
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from txrisk.schema import FEATURES
 
@@ -23,6 +23,13 @@ NODE = np.dtype(
     ]
 )
 CHILDREN = ("yes_node", "no_node", "missing_node")
+ENTRY = pa.struct(
+    {
+        **dict.fromkeys(("tree_no", "node_no", *CHILDREN), pa.int32()),
+        **dict.fromkeys(("split_value", "leaf_value"), pa.float64()),
+        "feature": pa.string(),
+    }
+)
 
 
 def blank_leaves(count: int) -> np.ndarray:
@@ -45,19 +52,18 @@ class Router:
         self._missing = [_row_set(np.isnan(column)) for column in values]
         self._below: dict[tuple[int, float], int] = {}
 
-    def leaves(self, tree: np.ndarray, after: int = 0) -> np.ndarray:
-        """Tell how many nodes after node ``after`` each row ends; 0 if it does not end later."""
+    def leaves(self, tree: np.ndarray) -> np.ndarray:
+        """Give the place of the leaf in which each row ends."""
         reaching = [(1 << self._size) - 1] + [0] * (len(tree) - 1)
         # The answers in binary: for each digit, the set of rows in whose answer it is 1.
-        digits = [0] * (len(tree) - 1 - after).bit_length()
+        digits = [0] * (len(tree) - 1).bit_length()
         for number, (feature, split, yes, no, missing, _) in enumerate(tree.tolist()):
             rows = reaching[number]
             if not rows:
                 continue
             if feature == LEAF:
-                answer = max(number - after, 0)
-                for place in range(answer.bit_length()):
-                    if answer >> place & 1:
+                for place in range(number.bit_length()):
+                    if number >> place & 1:
                         digits[place] |= rows
                 continue
             if (feature, split) not in self._below:
@@ -91,9 +97,29 @@ class TreeEnsemble:
     @classmethod
     def from_nodes(cls, base_margin: float, nodes: Iterable[Mapping]) -> "TreeEnsemble":
         """Build a model from the entries of the registry's ``tree_nodes``, in any order."""
-        ordered = sorted(nodes, key=itemgetter("tree_no", "node_no"))
-        trees = [_tree(list(entries)) for _, entries in groupby(ordered, itemgetter("tree_no"))]
-        return cls(base_margin, trees)
+        return cls.from_arrow(base_margin, pa.array(nodes, ENTRY))
+
+    @classmethod
+    def from_arrow(cls, base_margin: float, entries: pa.StructArray) -> "TreeEnsemble":
+        """Do what ``from_nodes`` does, column by column."""
+
+        def column(name: str) -> np.ndarray:
+            return entries.field(name).fill_null(0).to_numpy()
+
+        entries = entries.take(np.lexsort([column("node_no"), column("tree_no")]))
+        tree_keys = column("tree_no").astype(np.int64) << 32
+        roots = np.searchsorted(tree_keys, tree_keys)
+        nodes = blank_leaves(len(entries))
+        nodes["feature"] = pc.index_in(entries.field("feature"), pa.array(FEATURES)).fill_null(LEAF)
+        splits = nodes["feature"] != LEAF
+        if splits.sum() + entries.field("feature").null_count < len(entries):
+            raise ValueError(f"a tree splits on something other than {FEATURES}")
+        nodes["split_value"] = column("split_value")
+        nodes["leaf_value"] = np.where(splits, 0.0, column("leaf_value"))
+        for child in CHILDREN:
+            places = np.searchsorted(tree_keys + column("node_no"), tree_keys + column(child))
+            nodes[child] = places - roots
+        return cls(base_margin, np.split(nodes, np.unique(roots))[1:])
 
     def nodes(self) -> Iterator[dict]:
         """List the model as entries of ``tree_nodes``."""
@@ -130,15 +156,3 @@ class TreeEnsemble:
                 margin += tree["leaf_value"].take(router.leaves(tree))
             stages.append(margin.copy())
         return np.array(stages)
-
-
-def _tree(entries: Sequence[Mapping]) -> np.ndarray:
-    places = {entry["node_no"]: place for place, entry in enumerate(entries)}
-
-    def node(entry: Mapping) -> tuple:
-        if entry.get("feature") is None:
-            return LEAF, 0.0, 0, 0, 0, entry["leaf_value"]
-        children = (places[entry[child]] for child in CHILDREN)
-        return FEATURES.index(entry["feature"]), entry["split_value"], *children, 0.0
-
-    return np.array([node(entry) for entry in entries], NODE)

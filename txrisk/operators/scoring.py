@@ -40,10 +40,14 @@ class Release:
     threshold: float
 
 
+def probability_of(spark: SparkSession, model: Model) -> Column:
+    """A model's probability of fraud. The model is sent once, however often the column is used."""
+    return _logistic(model_column(spark, [model], lambda models, values: models[0].margin(values)))
+
+
 def with_probability(rows: DataFrame, model: Model) -> DataFrame:
     """Add a model's ``fraud_probability``."""
-    margin = _apply(rows, [model], lambda models, values: models[0].margin(values))
-    return rows.withColumn(PROBABILITY, _logistic(margin))
+    return rows.withColumn(PROBABILITY, probability_of(rows.sparkSession, model))
 
 
 def with_decision(scored: DataFrame, threshold: float | Column | None) -> DataFrame:
@@ -60,7 +64,9 @@ def with_response(rows: DataFrame, release: Release) -> DataFrame:
 
 def with_probabilities(rows: DataFrame, models: Sequence[Model]) -> DataFrame:
     """Add ``probabilities``, an array with one entry per model."""
-    margins = _apply(rows, models, lambda ms, values: [m.margin(values) for m in ms], len(models))
+    margins = model_column(
+        rows.sparkSession, models, lambda ms, values: [m.margin(values) for m in ms], len(models)
+    )
     return _with_logistic_array(rows, margins, len(models))
 
 
@@ -68,8 +74,8 @@ def with_staged_probabilities(
     rows: DataFrame, model: TreeEnsemble, tree_counts: Sequence[int]
 ) -> DataFrame:
     """Add ``probabilities``, with one entry for each of some rising numbers of first trees."""
-    margins = _apply(
-        rows,
+    margins = model_column(
+        rows.sparkSession,
         [model],
         lambda models, values: models[0].staged_margins(values, tree_counts),
         len(tree_counts),
@@ -94,24 +100,19 @@ def with_chosen_probability(rows: DataFrame, models: Sequence[Model], choice: st
 
     # Sorted, a batch holds the rows of few models, so each model gets long runs of rows.
     ordered = rows.sortWithinPartitions(choice)
-    margin = _apply(ordered, models, margins, extra=[choice])
+    margin = model_column(rows.sparkSession, models, margins, extra=[choice])
     return ordered.withColumn(PROBABILITY, F.when(F.col(choice).isNotNull(), _logistic(margin)))
 
 
-def share_models(spark: SparkSession, models: Sequence[Model]) -> Broadcast:
-    """Send models to the executors once, after checking their size."""
-    return broadcast_models(spark, list(models), sum(model.n_bytes for model in models))
-
-
-def _apply(
-    rows: DataFrame,
+def model_column(
+    spark: SparkSession,
     models: Sequence[Model],
     compute: Callable,
     n_outputs: int | None = None,
     extra: Sequence[str] = (),
 ) -> Column:
     """Wrap ``compute(models, values, *extra)``, which gives a margin per row or ``n_outputs``."""
-    shared = share_models(rows.sparkSession, models)
+    shared = broadcast_models(spark, list(models), sum(model.n_bytes for model in models))
     n_features = len(FEATURE_COLUMNS)
 
     @F.arrow_udf("double" if n_outputs is None else "array<double>")

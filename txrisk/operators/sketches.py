@@ -1,20 +1,25 @@
-"""Estimates of AUC and of the best threshold from quantile sketches, with bounded error.
+"""Estimates of AUC and of the best threshold whose error is bounded however scores crowd or tie.
 
-The bounds are in rank, not in score, so they hold however the scores crowd or tie. Nothing is
-sorted, and every window here covers at most a thousand rows.
+Scores are reduced to a few thousand points per key before anything is put in order.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txrisk.operators.balance import join_per_key
-from txrisk.operators.curves import area_under_curve, highest_f1, score_counts, with_rates
+from txrisk.operators.curves import (
+    area_under_curve,
+    choose_threshold,
+    highest_f1,
+    score_counts,
+    with_rates,
+)
 from txrisk.schema import LABEL, PROBABILITY
-from txrisk.workspace import materialize
+from txrisk.workspace import lookup_table, materialize
 
-GRID_BITS = 9
-GRID_POINTS = 2**GRID_BITS
+GRID_POINTS = 512
 SKETCH_ACCURACY = 2000
+CELLS_PER_LOG_ODDS = 128
+F1_TOLERANCE = 0.005
 
 
 def estimate_auc(scored: DataFrame, key: str) -> DataFrame:
@@ -24,7 +29,7 @@ def estimate_auc(scored: DataFrame, key: str) -> DataFrame:
     a grid step plus the sketch's error per class.
     """
     by = [key, "n_rows", "n_fraud"]
-    grids = F.array(_class_quantiles(0, 0.5), _class_quantiles(1, 0.5)).alias("grids")
+    grids = F.array(_class_quantiles(0), _class_quantiles(1)).alias("grids")
     stand_ins = (
         _summarize(scored, key, grids)
         .select(*by, F.posexplode("grids").alias(LABEL, "grid"))
@@ -34,28 +39,37 @@ def estimate_auc(scored: DataFrame, key: str) -> DataFrame:
     return curve.groupBy(*by).agg(area_under_curve().alias("roc_auc"))
 
 
-def estimate_best_threshold(scored: DataFrame, key: str, row_key: str) -> DataFrame:
-    """Choose per key a threshold whose F1 is within 0.006 of the best, with exact counts for it.
+def estimate_best_threshold(scored: DataFrame, key: str) -> DataFrame:
+    """Choose per key a threshold whose F1 is within ``F1_TOLERANCE`` of the best, with its counts.
 
-    The candidates are quantiles of the fraud scores. Moving up from the best threshold to the next
-    candidate flags no further legitimate row and loses at most one grid step of the frauds.
+    One aggregation counts the classes on a fixed grid of log-odds, and each cell's lowest score is
+    a candidate. No threshold inside a cell can do better than flagging all of its frauds and none
+    of its other rows. Only keys for which that bound leaves a doubt are searched exactly.
     """
-    lowest = F.array_repeat(F.min(PROBABILITY), GRID_POINTS)
-    grid = F.coalesce(_class_quantiles(1, 1.0), lowest).alias("grid")
-    # Stored, because a sketch can come out differently each time that it is computed.
-    candidates = materialize(_summarize(scored, key, grid))
-    rows = join_per_key(scored, candidates, key, "n_rows", row_key).withColumn("at", F.lit(0))
-    # A binary search for the last candidate at or below the score, unrolled to stay in codegen.
-    for bit in reversed(range(GRID_BITS)):
-        further = f"at + {2**bit}"
-        rows = rows.withColumn("at", F.expr(f"if(grid[{further}] <= {PROBABILITY}, {further}, at)"))
-    lowered = rows.withColumn(PROBABILITY, F.expr(f"if(grid[at] <= {PROBABILITY}, grid[at], NULL)"))
-    curve = _with_hits(score_counts(lowered, [key, "n_rows", "n_fraud"]), key)
-    return highest_f1(with_rates(curve.where("threshold IS NOT NULL")), [key])
-
-
-def _class_quantiles(label: int, offset: float) -> Column:
-    grid = ", ".join(f"{(point + offset) / GRID_POINTS}D" for point in range(GRID_POINTS))
+    held = f"least(greatest({PROBABILITY}, 1e-15), 1 - 1e-15)"
+    cell = F.expr(f"floor({CELLS_PER_LOG_ODDS} * ln({held} / (1 - {held}))) AS cell")
+    cells = scored.groupBy(key, cell).agg(
+        F.min(PROBABILITY).alias("threshold"),
+        (F.min(PROBABILITY) < F.max(PROBABILITY)).alias("divisible"),
+        F.expr(f"count_if({LABEL} = 1) AS frauds"),
+        F.expr(f"count_if({LABEL} = 0) AS legit"),
+    )
+    whole = f"OVER (PARTITION BY {key})"
+    curve = _with_hits(cells, key).selectExpr(
+        "*", f"sum(frauds + legit) {whole} AS n_rows", f"sum(frauds) {whole} AS n_fraud"
+    )
+    bound = f"max(2 * tp / greatest(tp + fp - if(divisible, legit, 0) + n_fraud, 1)) {whole}"
+    bounded = curve.selectExpr(key, "threshold", "n_rows", "n_fraud", "tp", "fp", f"{bound} AS most")
+    chosen = materialize(highest_f1(with_rates(bounded), [key]))
+    in_doubt = F.col("most") - F.col("f1") > F1_TOLERANCE
+    if chosen.where(in_doubt).isEmpty():
+        return chosen.drop("most")
+    crowded = scored.join(lookup_table(chosen.where(in_doubt).select(key)), key, "left_semi")
+    return chosen.where(~in_doubt).drop("most").unionByName(choose_threshold(crowded, [key]))
+
+
+def _class_quantiles(label: int) -> Column:
+    grid = ", ".join(f"{(point + 0.5) / GRID_POINTS}D" for point in range(GRID_POINTS))
     scores = f"if({LABEL} = {label}, {PROBABILITY}, NULL)"
     return F.expr(f"percentile_approx({scores}, array({grid}), {SKETCH_ACCURACY})")
 

@@ -26,3 +26,9 @@ def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def request_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """All logged scoring requests, ready for their bodies to be parsed on every core."""
     return spread(read_table(spark, data_dir, "predict_requests"), "request_id")
+
+
+def run_logs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """The tracked runs, their parameters and their metrics."""
+    tables = ("training_runs", "run_params", "run_metrics")
+    return [read_table(spark, data_dir, name) for name in tables]

@@ -9,9 +9,9 @@ from txrisk.operators.balance import spread
 from txrisk.operators.splits import time_split
 from txrisk.plans.deployed import export_latest_model
 from txrisk.plans.drift import drift_report, store_baseline
-from txrisk.plans.training import BOOSTED, Recipe, train
+from txrisk.plans.training import BOOSTED, Recipe, fit_and_record
 from txrisk.schema import LABEL, PROBABILITY, ROW_KEY, TRANSACTION_SCHEMA
-from txrisk.sources import artifacts, baselines, files
+from txrisk.sources import artifacts, baselines, files, registry
 from txrisk.sources.tables import publish_table, read_table
 from txrisk.workspace import fresh_folder
 
@@ -34,7 +34,7 @@ def run_release(transactions: DataFrame, folder: str, recipe: Recipe = BOOSTED)
     their files alone: the future is scored by the export, just as a serving job would score it.
     """
     spark = transactions.sparkSession
-    export = f"export/{recipe.registered_as}"
+    tracking_dir, export = f"{folder}/tracking", f"export/{recipe.registered_as}"
 
     def pending(result: str) -> bool:
         return not files.exists(spark, f"{folder}/{result}")
@@ -53,11 +53,13 @@ def run_release(transactions: DataFrame, folder: str, recipe: Recipe = BOOSTED)
         store_baseline(past, folder)
 
     if pending("training"):
-        publish_table(train(past, f"{folder}/tracking", recipe).as_frame(spark), folder, "training")
-    trained = spark.read.schema("trained boolean").parquet(f"{folder}/training").first().trained
+        publish_table(fit_and_record(past, tracking_dir, recipe).as_frame(spark), folder, "training")
+    trained, run_id = spark.read.parquet(f"{folder}/training").select("trained", "run_id").first()
 
-    if trained and pending(export):
-        export_latest_model(spark, f"{folder}/tracking", f"{folder}/export")
+    if trained and not artifacts.is_saved(spark, f"{folder}/{export}"):
+        # The stored outcome fixes the run, and the registry takes a run only once.
+        registry.register_saved(spark, tracking_dir, run_id, recipe.registered_as)
+        export_latest_model(spark, tracking_dir, f"{folder}/export")
 
     if pending("scores"):
         if trained:

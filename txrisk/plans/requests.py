@@ -7,13 +7,14 @@ from txrisk.functions.features import interval_start
 from txrisk.functions.literals import sql_array, sql_value
 from txrisk.operators import scoring
 from txrisk.operators.running import with_running_totals
+from txrisk.operators.scoring import RESPONSE_COLUMNS
 from txrisk.operators.validation import valid_requests, validate
 from txrisk.plans.inputs import request_log
 from txrisk.schema import FEATURE_COLUMNS, PROBABILITY
 from txrisk.sources import registry
-from txrisk.sources.batches import KeyedTable
+from txrisk.sources.ranges import RangedTable
 from txrisk.sources.tables import publish_with_quarantine, read_table, small_frame
-from txrisk.workspace import fresh_folder
+from txrisk.workspace import fresh_folder, one_after_another, scratch_scope
 
 # How often monitoring reads the totals of a serving process.
 SNAPSHOT_SECONDS = 10
@@ -117,27 +118,34 @@ def backfill_request_scores(
     """Rebuild past responses for audit, each from the version that was latest when it arrived.
 
     A request from before the first version gets nulls. Responses are upserted into the table
-    ``responses``, so a rerun writes only those that are new or have changed.
+    ``responses``, so a rerun writes only the ranges of ids in which one is new or has changed.
     """
     output_dir = output_dir or fresh_folder(spark, "backfill_request_scores")
     registered = read_table(spark, data_dir, "model_versions")
-    versions = registry.with_thresholds(
-        registry.load_versions(registered.where(F.col("model_name") == registry.MODEL_NAME)),
-        read_table(spark, data_dir, "run_params"),
-    )
+    registered = registered.where(F.col("model_name") == registry.MODEL_NAME)
     # Versions come highest first, so the first that existed is the one to use. No join is needed.
-    existed = (
-        f"if(received_at >= {sql_value(version.created_at)}, {number}, NULL)"
-        for number, version in enumerate(versions)
-    )
-    choice = F.expr(f"coalesce({', '.join([*existed, 'int(NULL)'])})")
-    requests = valid_requests(request_log(spark, data_dir)).withColumn("model_no", choice)
-    scored = scoring.with_chosen_probability(requests, [v.model for v in versions], "model_no")
-    version_no = F.expr(sql_array((v.version_no for v in versions), "int") + "[model_no]")
-    threshold = F.expr(sql_array((v.threshold for v in versions), "double") + "[model_no]")
-    table = KeyedTable(spark, f"{output_dir}/responses", AUDIT_SCHEMA, ["request_id"])
-    responses = scoring.with_decision(scored, threshold).withColumn("version_no", version_no)
-    return table.merge(responses)
+    listed = sorted(registered.selectExpr("version_no", "model_id", "created_at").collect())[::-1]
+    existed = (f"if(received_at >= {sql_value(v.created_at)}, {v.model_id}L, NULL)" for v in listed)
+    choice = F.expr(f"coalesce({', '.join([*existed, 'bigint(NULL)'])})")
+    log = request_log(spark, data_dir).withColumn("model_id", choice)
+
+    def respond(group_no: int, versions: list[registry.ModelVersion]) -> DataFrame:
+        ids = sql_array((version.model_id for version in versions), "bigint")
+        own = log.withColumn("model_no", F.expr(f"nullif(array_position({ids}, model_id), 0) - 1"))
+        # The first group also takes the requests from before any version.
+        own = own.where(f"model_no IS NOT NULL OR model_id IS NULL AND {group_no} = 0")
+        models = [version.model for version in versions]
+        scored = scoring.with_chosen_probability(valid_requests(own), models, "model_no")
+        version_no = F.expr(sql_array((v.version_no for v in versions), "int") + "[model_no]")
+        threshold = F.expr(sql_array((v.threshold for v in versions), "double") + "[model_no]")
+        responses = scoring.with_decision(scored, threshold)
+        return responses.select("request_id", version_no.alias("version_no"), *RESPONSE_COLUMNS)
+
+    groups = registry.version_groups(registered, read_table(spark, data_dir, "run_params"))
+    table = RangedTable(spark, f"{output_dir}/responses", AUDIT_SCHEMA, ["request_id"])
+    with scratch_scope():
+        table.merge(one_after_another(respond(*group) for group in enumerate(groups)))
+    return table.read()
 
 
 def monitoring_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

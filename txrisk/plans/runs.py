@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txrisk.operators import curves, runs, sketches
 from txrisk.operators.curves import RATES
-from txrisk.schema import ROW_KEY
-from txrisk.sources.batches import KeyedTable
+from txrisk.plans.inputs import run_logs
+from txrisk.sources.ranges import RangedTable
 from txrisk.sources.tables import read_table, schema_of
 from txrisk.workspace import fresh_folder
 
@@ -40,8 +40,8 @@ def best_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_best_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Choose for each run a threshold with nearly the best F1, from a few hundred candidates."""
-    chosen = sketches.estimate_best_threshold(_scores(spark, data_dir), "run_id", ROW_KEY)
+    """Choose for each run a threshold with nearly the best F1, without sorting its scores."""
+    chosen = sketches.estimate_best_threshold(_scores(spark, data_dir), "run_id")
     return chosen.select("run_id", "n_rows", "n_fraud", "decision_threshold", "tp", "fp", *RATES)
 
 
@@ -70,7 +70,7 @@ def rank_trials_by_cv_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_logged_trial(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each training run's best finished trial in the logs, with the settings to refit."""
-    return runs.best_trials(*_logs(spark, data_dir))
+    return runs.best_trials(*run_logs(spark, data_dir))
 
 
 def upsert_run_records(
@@ -81,26 +81,26 @@ def upsert_run_records(
     The tables ``runs``, ``params`` and ``metrics`` beside it hold every run's full entries. Logs
     may come in portions that overlap, in any order: an older metric never replaces a newer one, an
     ended run never turns back into a running one, and entries may arrive before their run does.
+    Only the ranges of run ids that a portion touches are read and worked out again.
     """
     output_dir = output_dir or fresh_folder(spark, "upsert_run_records")
 
-    def merge(rows: DataFrame, name: str, keys: list[str], *newest: str) -> DataFrame:
-        return KeyedTable(spark, f"{output_dir}/{name}", schema_of(rows), keys, newest).merge(rows)
+    def table(name: str, rows: DataFrame, keys: list[str], *newest: str) -> RangedTable:
+        return RangedTable(spark, f"{output_dir}/{name}", schema_of(rows), keys, newest)
 
-    training_runs, run_params, run_metrics = _logs(spark, data_dir)
-    metrics = runs.current_metrics(run_metrics)
-    records = runs.run_records(
-        merge(training_runs, "runs", ["run_id"], "ended_at"),
-        merge(runs.distinct_params(run_params), "params", ["run_id", "param_name"]),
-        merge(metrics, "metrics", ["run_id", "metric_name"], "logged_at", "metric_value"),
-    )
-    return merge(records, "records", ["run_id"])
+    training_runs, run_params, run_metrics = run_logs(spark, data_dir)
+    params, metrics = runs.distinct_params(run_params), runs.current_metrics(run_metrics)
+    logs = [
+        (table("runs", training_runs, ["run_id"], "ended_at"), training_runs),
+        (table("params", params, ["run_id", "param_name"]), params),
+        (table("metrics", metrics, ["run_id", "metric_name"], "logged_at", "metric_value"), metrics),
+    ]
+    touched = set().union(*(log.merge(rows) for log, rows in logs))
+    renewed = runs.run_records(*(log.read(touched) for log, _ in logs))
+    records = table("records", renewed, ["run_id"])
+    records.merge(renewed)
+    return records.read()
 
 
 def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.held_out_scores(read_table(spark, data_dir, "run_predictions"))
-
-
-def _logs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    tables = ("training_runs", "run_params", "run_metrics")
-    return [read_table(spark, data_dir, name) for name in tables]

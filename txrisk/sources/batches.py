@@ -80,21 +80,18 @@ class KeyedTable:
         self.keys = keys
         self.newest = newest
 
-    def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Insert or update rows, at most one per key. A batch that is stored already is skipped."""
+    def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Insert or update rows, at most one per key, as the given batch or else the next one.
+
+        A batch that is stored already is skipped.
+        """
+        if batch_id is None:
+            batch_id = self.batches.next_batch_id()
         if batch_id > 0 and batch_id % SNAPSHOT_EVERY == 0:
             changes = rows.select(*self.batches.columns, F.lit(batch_id).alias("batch_id"))
             rows = self._current(self.batches.scan(_since_snapshot(batch_id)).unionByName(changes))
         self.batches.write(rows, batch_id)
 
-    def merge(self, rows: DataFrame) -> DataFrame:
-        """Upsert as the next batch the rows that are new or differ; return the current rows."""
-        batch_id = self.batches.next_batch_id()
-        current = self.read(before=batch_id)
-        same = [rows[column].eqNullSafe(current[column]) for column in current.columns]
-        self.upsert(rows.join(current, same, "left_anti"), batch_id)
-        return self.read(before=batch_id + 1)
-
     def read(self, before: int | None = None) -> DataFrame:
         """Read the current rows, or those that were current before a given batch."""
         batch_ids = _since_snapshot(self.batches.next_batch_id() if before is None else before)

@@ -4,6 +4,7 @@ Publishing relies on renaming a folder in one step, as streaming checkpoints do.
 """
 
 import posixpath
+import re
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from uuid import uuid4
@@ -64,16 +65,51 @@ def publishing(spark: SparkSession, folder: str, name: str) -> Iterator[str]:
     """Yield a hidden path to write to, which becomes ``folder/name`` if the block succeeds.
 
     Readers never see a half-written or mixed result, and a failed rerun leaves the earlier one
-    in place. Nothing is deleted: a result that gets replaced is kept under ``folder/_replaced``.
+    for ``published`` to find. Nothing is deleted: a result that gets replaced is kept under
+    ``folder/_replaced``.
     """
-    stamp = uuid4().hex
-    staging, target = f"{folder}/_staging-{stamp}", f"{folder}/{name}"
+    staging, target = f"{folder}/_staging-{uuid4().hex}", f"{folder}/{name}"
     yield staging
     if exists(spark, target):
-        _move(spark, target, f"{folder}/_replaced/{name}-{stamp}")
+        _move(spark, target, _next_version(spark, _replaced(target)))
     _move(spark, staging, target)
 
 
+def published(spark: SparkSession, path: str) -> str:
+    """Give the result at ``path``, or the one before it if a job stopped while swapping them."""
+    return path if exists(spark, path) else latest_version(spark, _replaced(path)) or path
+
+
+@contextmanager
+def adding_version(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Yield a hidden path to write to, which becomes the folder's latest version in one step.
+
+    Versions never change or move, so a reader that has picked one is safe from later writers.
+    """
+    staging = f"{folder}/_staging-{uuid4().hex}"
+    yield staging
+    _move(spark, staging, _next_version(spark, folder))
+
+
+def latest_version(spark: SparkSession, folder: str) -> str | None:
+    """Give the path of a folder's latest version, if it has one."""
+    number = _highest_version(spark, folder)
+    return f"{folder}/v{number}" if number else None
+
+
+def _highest_version(spark: SparkSession, folder: str) -> int:
+    names = child_names(spark, folder)
+    return max((int(name[1:]) for name in names if re.fullmatch(r"v\d+", name)), default=0)
+
+
+def _next_version(spark: SparkSession, folder: str) -> str:
+    return f"{folder}/v{_highest_version(spark, folder) + 1}"
+
+
+def _replaced(path: str) -> str:
+    return posixpath.join(posixpath.dirname(path), "_replaced", posixpath.basename(path))
+
+
 def _move(spark: SparkSession, source: str, target: str) -> None:
     file_system, parent = locate(spark, posixpath.dirname(target))
     file_system.mkdirs(parent)

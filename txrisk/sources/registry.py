@@ -3,7 +3,7 @@
 A version's threshold is always the one logged by the run that trained it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
 
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from txrisk.functions.parsing import decimal_number
 from txrisk.models.trees import TreeEnsemble
 from txrisk.operators.scoring import Release
-from txrisk.sources import files
+from txrisk.sources import artifacts, files
 from txrisk.sources.tables import read_table, table_path
 from txrisk.sources.tracking import THRESHOLD_PARAM, append_rows, new_id, now
 
@@ -58,6 +58,22 @@ def load_versions(versions: DataFrame) -> list[ModelVersion]:
     return _load(versions)
 
 
+def version_groups(versions: DataFrame, run_params: DataFrame) -> Iterator[list[ModelVersion]]:
+    """Load any number of registry rows with their thresholds, as few at a time as the size needs.
+
+    There is always at least one group, which is empty if the registry is.
+    """
+    groups, room = [[]], MAX_LOADED_NODES
+    for model_id, size in sorted(versions.selectExpr("model_id", "size(tree_nodes) + 1").collect()):
+        if size > room and groups[-1]:
+            groups.append([])
+            room = MAX_LOADED_NODES
+        groups[-1].append(model_id)
+        room -= size
+    for ids in groups:
+        yield with_thresholds(load_versions(versions.where(F.col("model_id").isin(ids))), run_params)
+
+
 def latest_versions(versions: DataFrame, name: str, count: int) -> list[ModelVersion]:
     """Load up to ``count`` of a model's highest unstaged versions, highest first."""
     candidates = versions.where(is_unstaged() & (F.col("model_name") == name))
@@ -92,24 +108,54 @@ def current_release(spark: SparkSession, folder: str, name: str = MODEL_NAME) ->
     return Release(version.model, version.threshold)
 
 
+def saved_models(folder: str) -> str:
+    """Give the place in a tracking folder where each run saves its model under its id."""
+    return f"{folder}/models"
+
+
+def highest_version(
+    spark: SparkSession, folder: str, name: str = MODEL_NAME, run_id: int | None = None
+) -> int:
+    """Give a model's highest version in any stage, optionally of one run; 0 without any."""
+    if not files.exists(spark, table_path(folder, "model_versions")):
+        return 0
+    versions = read_table(spark, folder, "model_versions").where(F.col("model_name") == name)
+    if run_id is not None:
+        versions = versions.where(F.col("run_id") == run_id)
+    return versions.agg(F.max("version_no")).first()[0] or 0
+
+
 def register(
-    spark: SparkSession, folder: str, model: TreeEnsemble, run_id: int, name: str = MODEL_NAME
+    spark: SparkSession,
+    folder: str,
+    model: TreeEnsemble,
+    run_id: int,
+    name: str = MODEL_NAME,
+    above: int = 0,
 ) -> int:
-    """Add a model as the next unstaged version of its name, and return that number."""
-    highest = None
-    if files.exists(spark, table_path(folder, "model_versions")):
-        same_name = read_table(spark, folder, "model_versions").where(F.col("model_name") == name)
-        highest = same_name.agg(F.max("version_no")).first()[0]
-    version_no = (highest or 0) + 1
+    """Add a run's model as the next unstaged version of its name, and return that number.
+
+    A run that is registered already keeps its version. ``above`` continues the numbers of a
+    registry that is kept elsewhere.
+    """
+    if known := highest_version(spark, folder, name, run_id):
+        return known
+    version_no = max(highest_version(spark, folder, name), above) + 1
     nodes = list(model.nodes())
     row = (new_id(), name, version_no, UNSTAGED, run_id, now(), model.base_margin, nodes)
     append_rows(spark, folder, "model_versions", [row])
     return version_no
 
 
+def register_saved(spark: SparkSession, folder: str, run_id: int, name: str = MODEL_NAME) -> int:
+    """Register the model that a finished run saved in the same tracking folder."""
+    model = artifacts.load_model(spark, f"{saved_models(folder)}/{run_id}")
+    return register(spark, folder, model, run_id, name)
+
+
 def _load(versions: DataFrame) -> list[ModelVersion]:
-    loaded = []
-    for row in versions.drop("model_stage").toArrow().to_pylist():
-        model = TreeEnsemble.from_nodes(row.pop("base_margin"), row.pop("tree_nodes"))
+    table, loaded = versions.drop("model_stage").toArrow(), []
+    for row, nodes in zip(table.drop_columns("tree_nodes").to_pylist(), table["tree_nodes"]):
+        model = TreeEnsemble.from_arrow(row.pop("base_margin"), nodes.values)
         loaded.append(ModelVersion(**row, model=model))
     return sorted(loaded, key=lambda version: (version.version_no, version.model_id), reverse=True)

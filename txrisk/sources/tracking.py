@@ -1,24 +1,32 @@
 """Record training runs in the tables ``training_runs``, ``run_params`` and ``run_metrics``.
 
 A tracking folder has the same layout as a data folder, so every report on runs and every job that
-reads the registry can be pointed straight at it.
+reads the registry can be pointed straight at it. A run enters ``training_runs`` when it ends. From
+its start it is shown in ``run_progress``, where one whose job is lost stays as running.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 from txrisk.schema import TABLE_SCHEMAS
+from txrisk.sources.batches import KeyedTable
 from txrisk.sources.tables import small_frame, table_path
 
 THRESHOLD_PARAM = "decision_threshold"
 CV_METRIC = "cv_roc_auc"
 TEST_METRICS = ("test_f1", "test_precision", "test_recall")
-FINISHED, FAILED, KILLED = "FINISHED", "FAILED", "KILLED"
+RUNNING, FINISHED, FAILED, KILLED = "RUNNING", "FINISHED", "FAILED", "KILLED"
+PROGRESS_SCHEMA = (
+    "run_id bigint, parent_run_id bigint, run_name string, run_status string, "
+    "started_at timestamp_ntz, ended_at timestamp_ntz, n_running bigint, n_finished bigint, "
+    "n_broken bigint, best_cv_auc double"
+)
 
 
 def new_id() -> int:
@@ -31,59 +39,102 @@ def now() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None)
 
 
+def progress_table(spark: SparkSession, folder: str) -> KeyedTable:
+    """Each run's current status, with the state of its training run's trials.
+
+    A row that has an end always wins over one that has none, so a late start reopens nothing.
+    """
+    return KeyedTable(spark, f"{folder}/run_progress", PROGRESS_SCHEMA, ["run_id"], ["ended_at"])
+
+
 @dataclass
-class Run:
+class Record:
     """What a training run, or one of its trials, has to record."""
 
     name: str
     params: dict[str, object] = field(default_factory=dict)
+    parent_run_id: int | None = None
     metrics: dict[str, float] = field(default_factory=dict)
     importances: Sequence[tuple[str, float, int]] = ()
-    trials: list["Run"] = field(default_factory=list)
-    parent_run_id: int | None = None
     run_id: int = field(default_factory=new_id)
+    status: str = RUNNING
     started_at: datetime = field(default_factory=now)
-
-    def add_trial(self, settings: Mapping[str, object], cv_roc_auc: float) -> None:
-        """Record a cross-validated setting under this run."""
-        trial = Run(f"{self.name}_trial", dict(settings), {CV_METRIC: cv_roc_auc})
-        trial.parent_run_id = self.run_id
-        self.trials.append(trial)
+    ended_at: datetime | None = None
+
+    def as_row(self) -> tuple:
+        """The columns of ``training_runs``."""
+        times = self.started_at, self.ended_at
+        return self.run_id, self.parent_run_id, self.name, self.status, *times
+
+
+class Run(Record):
+    """A training run that is being tracked. Its trials may run in several threads."""
+
+    def __init__(self, spark: SparkSession, folder: str, name: str):
+        super().__init__(name)
+        self._spark, self._folder = spark, folder
+        self._trials: list[Record] = []
+        self._writing = Lock()
+
+    @contextmanager
+    def trial(self, settings: Mapping[str, object]) -> Iterator[Record]:
+        """Yield a trial to fill in, which is recorded as it starts and as it ends."""
+        trial = Record(f"{self.name}_trial", dict(settings), self.run_id)
+        with self._writing:
+            self._trials.append(trial)
+        with self.recording(trial):
+            yield trial
+
+    @contextmanager
+    def recording(self, record: Record) -> Iterator[None]:
+        """Show the run or a trial as running, and then with the way that the block ended."""
+        with self._writing:
+            self._show_progress()
+        status = KILLED
+        try:
+            yield
+            status = FINISHED
+        except Exception:
+            status = FAILED
+            raise
+        finally:
+            with self._writing:
+                record.status, record.ended_at = status, now()
+                self._log(record)
+                self._show_progress()
+
+    def _log(self, record: Record) -> None:
+        logs = {
+            "run_params": [(k, str(v)) for k, v in record.params.items() if v is not None],
+            "run_metrics": [(k, v, record.ended_at) for k, v in record.metrics.items()],
+            "run_importances": record.importances,
+        }
+        for table, entries in logs.items():
+            if entries or table != "run_importances":
+                rows = [(record.run_id, *entry) for entry in entries]
+                append_rows(self._spark, self._folder, table, rows)
+        # The run comes last, so that a run that can be seen always has its logs.
+        append_rows(self._spark, self._folder, "training_runs", [record.as_row()])
+
+    def _show_progress(self) -> None:
+        finished = [trial for trial in self._trials if trial.status == FINISHED]
+        n_running = sum(trial.status == RUNNING for trial in self._trials)
+        counts = n_running, len(finished), len(self._trials) - n_running - len(finished)
+        best = max((t.metrics[CV_METRIC] for t in finished if CV_METRIC in t.metrics), default=None)
+        rows = [(*record.as_row(), *counts, best) for record in (self, *self._trials)]
+        table = progress_table(self._spark, self._folder)
+        table.upsert(small_frame(self._spark, rows, PROGRESS_SCHEMA).coalesce(1))
 
 
 @contextmanager
 def tracked_run(spark: SparkSession, folder: str, name: str) -> Iterator[Run]:
-    """Yield a run to fill in, and record it with the way that the block ended."""
-    run, status = Run(name), KILLED
-    try:
+    """Yield a run to fill in, which is recorded as it starts and as it ends."""
+    run = Run(spark, folder, name)
+    with run.recording(run):
         yield run
-        status = FINISHED
-    except Exception:
-        status = FAILED
-        raise
-    finally:
-        _record(spark, folder, run, status)
 
 
 def append_rows(spark: SparkSession, folder: str, table: str, rows: Sequence[tuple]) -> None:
     """Add a few rows to a table as one file, which appears whole or not at all."""
     frame = small_frame(spark, rows, TABLE_SCHEMAS[table])
     frame.coalesce(1).write.mode("append").parquet(table_path(folder, table))
-
-
-def _record(spark: SparkSession, folder: str, parent: Run, status: str) -> None:
-    runs, ended_at = [parent, *parent.trials], now()
-    params = [(r.run_id, k, str(v)) for r in runs for k, v in r.params.items() if v is not None]
-    metrics = [(r.run_id, k, v, ended_at) for r in runs for k, v in r.metrics.items()]
-    statuses = [status] + [FINISHED] * len(parent.trials)
-    append_rows(spark, folder, "run_params", params)
-    append_rows(spark, folder, "run_metrics", metrics)
-    if parent.importances:
-        ranked = [(parent.run_id, *entry) for entry in parent.importances]
-        append_rows(spark, folder, "run_importances", ranked)
-    # The runs come last, so that a run that can be seen always has its logs.
-    listed = [
-        (run.run_id, run.parent_run_id, run.name, run_status, run.started_at, ended_at)
-        for run, run_status in zip(runs, statuses)
-    ]
-    append_rows(spark, folder, "training_runs", listed)

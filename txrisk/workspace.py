@@ -6,10 +6,12 @@ That folder is shared by the whole cluster, so what is kept there outlives any e
 import io
 import tempfile
 import zipfile
-from collections.abc import Iterator, Sized
+from collections.abc import Iterable, Iterator, Sized
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import reduce
 from pathlib import Path
+from threading import Lock
 from uuid import uuid4
 
 from pyspark import Broadcast
@@ -22,6 +24,7 @@ MAX_BROADCAST_BYTES = 2**30
 MAX_BROADCAST_ROWS = 1_000_000
 
 _applications_with_package: set[str] = set()
+_shipping = Lock()
 _open_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -37,6 +40,13 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def enable_checkpoints(spark: SparkSession) -> None:
+    """Let MLlib cut the lineage of long fits in the shared folder."""
+    folder = shared_folder(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder)
+
+
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """Name a folder in the shared folder that nothing has used yet."""
     return f"{shared_folder(spark)}/txrisk/{purpose}-{uuid4().hex}"
@@ -88,6 +98,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return scope.enter_context(table) if scope else table.rows
 
 
+def one_after_another(parts: Iterable[DataFrame]) -> DataFrame:
+    """Store each part before the next is planned, so that their models are never held together."""
+    return reduce(DataFrame.union, map(materialize, parts))
+
+
 def lookup_table(rows: DataFrame) -> DataFrame:
     """Store a table of a few fixed-width columns for use as the right side of joins.
 
@@ -116,18 +131,20 @@ def broadcast_models(spark: SparkSession, models: Sized, n_bytes: int) -> Broadc
 
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python tasks, whether or not executors have it installed."""
-    context = spark.sparkContext
-    if context.applicationId in _applications_with_package:
-        return
-    package = Path(__file__).parent
-    if package.is_dir():
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-            for module in package.rglob("*.py"):
-                archive.write(module, module.relative_to(package.parent))
-        path = f"{fresh_folder(spark, 'package')}.zip"
-        files.write_file(spark, path, content.getvalue())
-        file_system, location = files.locate(spark, path)
-        file_system.deleteOnExit(location)
-        context.addPyFile(file_system.makeQualified(location).toString())
-    _applications_with_package.add(context.applicationId)
+    application, package = spark.sparkContext.applicationId, Path(__file__).parent
+    with _shipping:
+        if application not in _applications_with_package and package.is_dir():
+            _add_as_zip(spark, package)
+        _applications_with_package.add(application)
+
+
+def _add_as_zip(spark: SparkSession, package: Path) -> None:
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+        for module in package.rglob("*.py"):
+            archive.write(module, module.relative_to(package.parent))
+    path = f"{fresh_folder(spark, 'package')}.zip"
+    files.write_file(spark, path, content.getvalue())
+    file_system, location = files.locate(spark, path)
+    file_system.deleteOnExit(location)
+    spark.sparkContext.addPyFile(file_system.makeQualified(location).toString())
