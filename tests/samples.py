@@ -2,8 +2,10 @@
 
 import io
 import json
+import math
 import random
 import zipfile
+from dataclasses import replace
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -11,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tests.support import add_rows
 from txrisk.functions.features import with_features
+from txrisk.models.tuning import draw_boosted_settings
+from txrisk.plans.training import BOOSTED
 from txrisk.schema import FEATURE_COLUMNS, FEATURES, TRANSACTION_SCHEMA, TRANSACTION_TYPES
 from txrisk.sources.archives import MEMBER_NAME
 from txrisk.sources.tables import small_frame
@@ -18,6 +22,15 @@ from txrisk.sources.transaction_csv import HEADINGS
 
 START = datetime(2024, 1, 1)
 HEADER = ",".join(HEADINGS.values())
+# The probabilities that a ``stump`` gives.
+LOW, HIGH = 1 / (1 + math.exp(2)), 1 / (1 + math.exp(-2))
+# The whole search with a hundredth of its trees, since the full one runs 50,000 Spark jobs.
+SHORT_SEARCH = replace(
+    BOOSTED,
+    draw_settings=lambda *given: [
+        replace(drawn, n_trees=drawn.n_trees // 100) for drawn in draw_boosted_settings(*given)
+    ],
+)
 
 
 def payments(count: int, seed: int = 0) -> list[dict]:

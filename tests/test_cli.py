@@ -4,9 +4,10 @@ import json
 
 import pytest
 
-from tests.samples import HEADER, body, payments, zipped
+from tests.samples import HEADER, SHORT_SEARCH, body, payments, zipped
 from tests.support import pairwise_auc
 from txrisk import cli
+from txrisk.plans import training
 from txrisk.schema import TRANSACTION_TYPES
 
 
@@ -21,10 +22,11 @@ def test_every_job_is_a_documented_command_with_plain_options():
         parser.parse_args("train --rows r --tracking-dir t --model forest".split())
 
 
-def test_from_zip_files_to_served_requests(spark, tmp_path, capsys):
+def test_from_zip_files_to_served_requests(spark, tmp_path, capsys, monkeypatch):
     def run(command):
         cli.main([word.replace("@", f"{tmp_path}/") for word in command.split()])
 
+    monkeypatch.setitem(training.RECIPES, "boosted", SHORT_SEARCH)
     (tmp_path / "zips").mkdir()
     for seed in (1, 2):
         # Each export numbers its rows from 0, so the running numbers repeat across them.
@@ -39,24 +41,25 @@ def test_from_zip_files_to_served_requests(spark, tmp_path, capsys):
     (tmp_path / "inbox" / "calls.json").write_text("\n".join(sent))
 
     run("prepare --zip-files @zips --output-dir @data --drift-ratio 0.25")
-    run("split --rows @data/train --output-dir @halves --drift-ratio 0.5")
-    run("profile --rows @data/train --output-dir @artifacts")
-    run("train --rows @data/train --tracking-dir @runs --sample-share 1 --n-trials 1")
+    run("split --rows @data/splits/train --output-dir @halves --drift-ratio 0.5")
+    run("profile --rows @data/splits/train --output-dir @artifacts")
+    run("train --rows @data/splits/train --tracking-dir @runs --sample-share 1 --n-trials 1")
     run("export --tracking-dir @runs --output-dir @artifacts")
-    run("score --rows @data/drift --model @artifacts/fraud_trees --output-dir @out")
-    run("compare --rows @data/drift --baseline @artifacts/baseline.json --save-to @out/drift")
+    run("score --rows @data/splits/drift --model @artifacts/fraud_trees --output-dir @out")
+    run("compare --rows @data/splits/drift --baseline @artifacts/baseline.json --save-to @drift")
     run(
         "serve --requests @inbox --model @artifacts/fraud_trees "
-        "--baseline @artifacts/baseline.json --output-dir @out"
+        "--baseline @artifacts/baseline.json --output-dir @out --line-format wrapped"
     )
 
     folders = ("data/train", "data/drift", "data/ci", "halves/train", "halves/drift")
-    sizes = [spark.read.csv(f"{tmp_path}/{name}", header=True).count() for name in folders]
+    paths = [f"{tmp_path}/{name.replace('/', '/splits/')}" for name in folders]
+    sizes = [spark.read.csv(path, header=True).count() for path in paths]
     assert sizes[1] == (sizes[0] + sizes[1]) // 4 > 290 and sizes[2] == sizes[0] // 10
     assert sizes[3:] == [sizes[0] - sizes[0] // 2, sizes[0] // 2]
     scores = spark.read.parquet(f"{tmp_path}/out/scores").where("tx_fraud IN (0, 1)").toPandas()
     assert pairwise_auc(scores.fraud_probability, scores.tx_fraud) > 0.9
-    drift = dict(spark.read.parquet(f"{tmp_path}/out/drift").select("feature", "psi").collect())
+    drift = dict(spark.read.parquet(f"{tmp_path}/drift").select("feature", "psi").collect())
     assert drift["TX_HOUR"] < 0.2 and drift["TX_TIME_SECONDS"] > 5
     responses = spark.read.parquet(f"{tmp_path}/out/responses")
     assert dict(responses.select("request_id", "fraud_prediction").collect()) == {0: 0, 1: 1}

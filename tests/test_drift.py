@@ -121,9 +121,10 @@ def test_a_stored_baseline_reads_back_exactly_and_is_replaced_whole(spark, tmp_p
         ("7", "null", False),
     ],
 )
-def test_which_histograms_can_be_monitored(counts, bins, usable):
+def test_which_histograms_can_be_monitored(spark, tmp_path, counts, bins, usable):
     text = f'{{"TX_HOUR": {{"counts": {counts}, "bins": {bins}}}}}'
-    assert ("TX_HOUR" in baselines.monitored_features(text)) is usable
+    (tmp_path / "baseline.json").write_text(text)
+    assert ("TX_HOUR" in baselines.load_baseline(spark, f"{tmp_path}/baseline.json")) is usable
 
 
 def test_odd_baseline_files(spark, tmp_path):

@@ -19,7 +19,14 @@ from txrisk.plans import (
     runs,
     runs_sql,
 )
-from txrisk.streaming import aggregates, aggregates_sql, serving, serving_sql
+from txrisk.streaming import (
+    aggregates,
+    aggregates_sql,
+    progress,
+    progress_sql,
+    serving,
+    serving_sql,
+)
 
 MODULES = {
     ingest: ingest_sql,
@@ -29,6 +36,7 @@ MODULES = {
     deployed: deployed_sql,
     requests: requests_sql,
     serving: serving_sql,
+    progress: progress_sql,
     aggregates: aggregates_sql,
 }
 STATED_JOBS = [

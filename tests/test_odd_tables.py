@@ -22,11 +22,12 @@ from txrisk.plans import (
     training,
 )
 from txrisk.schema import TABLE_SCHEMAS
-from txrisk.streaming import aggregates, arrivals, serving
+from txrisk.streaming import aggregates, arrivals, progress, serving
 
 DEPLOYMENT = ("model_versions", "run_params", "baseline_files")
 BATCH_MODULES = (ingest, datasets, drift, runs, deployed, requests, training, release)
-JOBS = [job for m in (*BATCH_MODULES, serving, aggregates, arrivals) for job in cli.jobs_in(m)]
+STREAM_MODULES = (serving, aggregates, arrivals, progress)
+JOBS = [job for module in (*BATCH_MODULES, *STREAM_MODULES) for job in cli.jobs_in(module)]
 JOBS.remove(deployed.tree_permutation_importance)
 
 # The jobs that have something to say without any rows, and in how many rows they say it.

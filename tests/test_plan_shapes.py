@@ -11,7 +11,8 @@ from txrisk.models.trees import TreeEnsemble
 from txrisk.operators.running import with_running_totals
 from txrisk.operators.scoring import Release, with_response
 from txrisk.operators.validation import valid_requests
-from txrisk.plans import datasets
+from txrisk.plans import datasets, drift
+from txrisk.sources import baselines
 from txrisk.sources.tables import read_table
 
 
@@ -29,7 +30,8 @@ def test_a_request_is_parsed_once_and_scored_once_without_a_shuffle(spark, small
     requests = valid_requests(read_table(spark, small_tables, "predict_requests"))
     plan = plan_of(with_response(requests.where("tx_hour > 3"), release))
     assert "Exchange" not in plan
-    assert plan.count("from_json(") == plan.count("regexp_replace(") == 1
+    patterns = re.findall(r"regexp_replace\(json_body#\d+, (..)", plan)
+    assert plan.count("from_json(") == 1 and sorted(patterns) == [r"\A", r"\G"]
     assert plan.count("model_margin(") == 1
 
 
@@ -39,3 +41,10 @@ def test_the_running_total_of_one_group_is_shared_evenly_among_tasks(spark):
     per_task = totals.groupBy(F.spark_partition_id()).agg(F.count("id_so_far").alias("n")).collect()
     assert sum(task.n for task in per_task) == 8000
     assert max(task.n for task in per_task) < 1500
+
+
+def test_baseline_files_are_read_without_python(spark, small_tables):
+    stored = read_table(spark, small_tables, "baseline_files")
+    whole = baselines.describe_entries(baselines.with_document(stored))
+    assert not re.search("Python|Arrow|Pandas", plan_of(whole))
+    assert whole.count() == drift.read_baselines(spark, small_tables).count()

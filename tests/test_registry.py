@@ -8,18 +8,16 @@ from datetime import datetime
 import numpy as np
 import pytest
 
-from tests.samples import add_version, amounts, body, payments, request, stump
+from tests.samples import HIGH, LOW, add_version, amounts, body, payments, request, stump
 from tests.support import add_rows, assert_same_rows, load_rows
 from txrisk import workspace
 from txrisk.models.trees import CHILDREN, TreeEnsemble
 from txrisk.operators import scoring
 from txrisk.plans import deployed, requests
 from txrisk.schema import FEATURES
-from txrisk.sources import artifacts, registry
+from txrisk.sources import artifacts, files, registry
 from txrisk.sources.tables import read_table
 
-LOW, HIGH = 1 / (1 + math.exp(2)), 1 / (1 + math.exp(-2))
-
 
 def random_tree(source, tree_no, size):
     """Nodes numbered with gaps, whose three branches go to any later nodes, shared or not."""
@@ -86,13 +84,40 @@ def test_models_are_not_loaded_or_broadcast_beyond_their_limits(spark, tmp_path,
         scoring.with_probability(amounts(spark, [1]), TreeEnsemble.from_nodes(0.0, stump(1.0)))
 
 
+@pytest.mark.parametrize(
+    "job",
+    [deployed.compare_model_versions, deployed.export_latest_model, requests.backfill_request_scores],
+)
+def test_a_registry_beyond_the_limit_is_worked_through_in_groups(spark, tmp_path, monkeypatch, job):
+    for version_no in (2, 3, 4):
+        add_version(tmp_path, version_no, "0.5")
+    add_version(tmp_path, 5, "0.5", model_name="other")
+    add_rows(tmp_path, "card_transactions", payments(200))
+    arrivals = [request(day, body(350), received_at=datetime(2024, 1, day)) for day in range(1, 6)]
+    add_rows(tmp_path, "predict_requests", arrivals)
+    at_once = job(spark, str(tmp_path)).collect()
+    monkeypatch.setattr(registry, "MAX_LOADED_NODES", 9)
+    assert_same_rows(job(spark, str(tmp_path)), at_once)
+
+
+def test_an_export_during_a_load_does_not_mix_versions(spark, tmp_path, monkeypatch):
+    def export(split, threshold):
+        model = TreeEnsemble.from_nodes(0.0, stump(split))
+        return artifacts.save_model(spark, str(tmp_path), "model", model, threshold)
+
+    path, read_text = export(100.0, 0.1), files.read_text
+    monkeypatch.setattr(files, "read_text", lambda *given: export(200.0, 0.2) and read_text(*given))
+    release = artifacts.load_release(spark, path)
+    assert (next(release.model.nodes())["split_value"], release.threshold) == (100.0, 0.1)
+
+
 def test_an_export_scores_exactly_like_the_registered_model(spark, small_tables, tmp_path):
     deployed.export_latest_model(spark, small_tables, str(tmp_path))
     exported = artifacts.load_release(spark, f"{tmp_path}/fraud_trees")
     registered = registry.current_release(spark, small_tables)
     values = np.random.default_rng(0).choice([math.nan, 0, 1, 5, 22, 300, 1e7], (7, 2000))
     assert exported.model.margin(values).tolist() == registered.model.margin(values).tolist()
-    stored = json.loads((tmp_path / "fraud_trees" / "threshold.json").read_text())
+    stored = json.loads((tmp_path / "fraud_trees" / "v1" / "threshold.json").read_text())
     assert stored == {"decision_threshold": registered.threshold}
 
 
@@ -139,7 +164,7 @@ def test_past_responses_come_from_the_version_of_their_time(spark, tmp_path):
 
     add_version(tmp_path, 8, "0.1")
     assert_same_rows(requests.backfill_request_scores(spark, folder, folder), expected)
-    assert spark.read.parquet(f"{tmp_path}/responses").count() == 4
+    assert spark.read.parquet(f"{tmp_path}/responses", recursiveFileLookup=True).count() == 4
 
 
 def test_registering_gives_the_next_version_of_the_name(spark, tmp_path):
@@ -148,6 +173,7 @@ def test_registering_gives_the_next_version_of_the_name(spark, tmp_path):
     add_version(tmp_path, 7, "0.5", model_stage="Archived")
     add_version(tmp_path, 20, "0.5", model_name="other")
     assert registry.register(spark, str(tmp_path), model, run_id=12) == 8
+    assert registry.register(spark, str(tmp_path), model, run_id=11) == 1
     current = registry.current_version(spark, str(tmp_path))
     assert (current.run_id, list(current.model.nodes())) == (12, list(model.nodes()))
     assert len({row["model_id"] for row in load_rows(tmp_path, "model_versions")}) == 4

@@ -8,7 +8,8 @@ import pytest
 
 from tests.support import add_rows, assert_matches_sql, assert_same_rows, load_rows
 from txrisk.plans import runs, runs_sql
-from txrisk.sources.tracking import tracked_run
+from txrisk.sources.tracking import progress_table, tracked_run
+from txrisk.streaming.progress import stream_run_progress
 
 EARLY, LATE = datetime(2024, 1, 1), datetime(2024, 1, 2)
 
@@ -76,10 +77,61 @@ def test_logs_merged_in_shuffled_overlapping_portions_give_the_same_records(
 
 def test_a_run_that_fails_is_recorded_with_its_finished_trials(spark, tmp_path):
     with pytest.raises(RuntimeError), tracked_run(spark, str(tmp_path), "boosted") as run:
-        run.add_trial({"max_depth": 3, "unset": None}, 0.9)
+        with run.trial({"max_depth": 3, "unset": None}) as trial:
+            trial.metrics["cv_roc_auc"] = 0.9
         raise RuntimeError("stopped")
     records = runs.upsert_run_records(spark, str(tmp_path))
     assert_same_rows(
         records.select("parent_run_id", "run_name", "run_status", "n_params", "cv_roc_auc"),
         [(None, "boosted", "FAILED", 0, None), (run.run_id, "boosted_trial", "FINISHED", 1, 0.9)],
     )
+
+
+def shown_progress(spark, folder):
+    columns = ("run_id", "run_status", "n_running", "n_finished", "n_broken", "best_cv_auc")
+    return progress_table(spark, str(folder)).read().select(*columns)
+
+
+def test_a_run_is_shown_with_its_trials_while_it_runs(spark, tmp_path):
+    with tracked_run(spark, str(tmp_path), "boosted") as run:
+        assert_same_rows(shown_progress(spark, tmp_path), [(run.run_id, "RUNNING", 0, 0, 0, None)])
+        with run.trial({}) as first:
+            first.metrics["cv_roc_auc"] = 0.8
+        with run.trial({}) as second:
+            statuses = {run.run_id: "RUNNING", first.run_id: "FINISHED", second.run_id: "RUNNING"}
+            expected = [(*status, 1, 1, 0, 0.8) for status in statuses.items()]
+            assert_same_rows(shown_progress(spark, tmp_path), expected)
+    assert {row.run_status for row in shown_progress(spark, tmp_path).collect()} == {"FINISHED"}
+    assert run.started_at < first.started_at < first.ended_at < second.started_at
+
+
+def test_progress_at_each_event_uses_only_what_was_known_by_then(spark, tmp_path):
+    def day(number):
+        return number and datetime(2024, 1, number)
+
+    def add_runs(*rows):
+        names = ("run_id", "parent_run_id", "run_status", "started_at", "ended_at")
+        dated = [(*row[:3], *map(day, row[3:])) for row in rows]
+        add_rows(tmp_path, "training_runs", [dict(zip(names, row)) for row in dated])
+
+    add_runs((2, 1, "FINISHED", 2, 4), (3, 1, "KILLED", 3, 7))
+    add_runs((1, None, "RUNNING", 1, 9), (4, 1, "FINISHED", 4, 5), (2, 1, "RUNNING", 2, None))
+    logged = [(2, 0.9, 3), (2, 0.6, 6), (3, 1.0, 3), (4, 0.7, 5), (4, math.nan, 6)]
+    names = ("run_id", "metric_value", "logged_at", "metric_name")
+    metrics = [dict(zip(names, (run, value, day(n), "cv_roc_auc"))) for run, value, n in logged]
+    add_rows(tmp_path, "run_metrics", metrics * 2)
+    history = stream_run_progress(spark, str(tmp_path), str(tmp_path), files_per_batch=1)
+    assert_same_rows(
+        history.drop("event_at", "training_run_id"),
+        [
+            (1, "start", "RUNNING", 0, 0, 0, None),
+            (2, "start", "RUNNING", 1, 0, 0, None),
+            (3, "start", "RUNNING", 2, 0, 0, None),
+            (2, "end", "FINISHED", 2, 1, 0, 0.9),
+            (4, "start", "RUNNING", 2, 1, 0, 0.9),
+            (4, "end", "FINISHED", 1, 2, 0, 0.9),
+            (3, "end", "KILLED", 0, 2, 1, 0.7),
+        ],
+    )
+    statuses = enumerate(["RUNNING", "FINISHED", "KILLED", "FINISHED"], 1)
+    assert_same_rows(shown_progress(spark, tmp_path), [(*one, 0, 2, 1, 0.7) for one in statuses])

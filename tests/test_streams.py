@@ -11,12 +11,23 @@ from pyspark.errors import StreamingQueryException
 from tests.samples import add_version, body, request
 from tests.support import add_rows, assert_matches_sql, assert_same_rows, load_rows, numpy_psi
 from txrisk.sources import batches
-from txrisk.streaming import aggregates, aggregates_sql, serving, serving_sql
+from txrisk.sources.tables import stream_table
+from txrisk.streaming import (
+    aggregates,
+    aggregates_sql,
+    progress,
+    progress_sql,
+    serving,
+    serving_sql,
+)
+from txrisk.streaming.ordering import run_in_id_order
 
 STREAMS = [
     (serving.stream_score_requests, serving_sql.STREAM_SCORE_REQUESTS, "responses"),
     (serving.stream_rolling_psi, serving_sql.STREAM_ROLLING_PSI, "window_psi"),
     (serving.serve_requests, serving_sql.SERVE_REQUESTS, "recent_requests"),
+    (serving.serve_bare_requests, serving_sql.SERVE_BARE_REQUESTS, "responses"),
+    (progress.stream_run_progress, progress_sql.STREAM_RUN_PROGRESS, "run_progress"),
     (aggregates.stream_hourly_totals, aggregates_sql.STREAM_HOURLY_TOTALS, "hourly_totals"),
     (aggregates.stream_daily_psi, aggregates_sql.STREAM_DAILY_PSI, "daily_psi"),
     (aggregates.stream_feature_profile, aggregates_sql.STREAM_FEATURE_PROFILE, "feature_profile"),
@@ -27,14 +38,18 @@ STREAMS = [
 def test_a_crash_between_writing_and_committing_changes_nothing(
     spark, small_tables, tmp_path, monkeypatch, job, sql, table
 ):
-    for name in ("model_versions", "run_params", "baseline_files"):
+    for name in ("model_versions", "run_params", "run_metrics", "baseline_files"):
         shutil.copy(f"{small_tables}/{name}.parquet", tmp_path)
     log = sorted(load_rows(small_tables, "predict_requests"), key=lambda row: row["request_id"])
     transactions = load_rows(small_tables, "card_transactions")
     random.Random(7).shuffle(transactions)
-    for start, stop in pairwise([0, 7, 433, None]):
+    # The highest ids are in the oldest file.
+    for start, stop in reversed(list(pairwise([0, 7, 433, None]))):
         add_rows(tmp_path, "predict_requests", log[start:stop])
         add_rows(tmp_path, "card_transactions", transactions[start:stop])
+    runs = load_rows(small_tables, "training_runs")
+    for start in range(3):
+        add_rows(tmp_path, "training_runs", runs[start::3])
     write = batches.AppendTable.write
 
     def write_then_crash(self, rows, batch_id):
@@ -79,3 +94,40 @@ def test_monitoring_advances_with_the_stream(spark, tmp_path):
     )
     assert spark.read.parquet(f"{tmp_path}/responses").count() == 35
     assert spark.read.parquet(f"{tmp_path}/rejected_requests").count() == 6
+
+
+def test_a_backlog_of_shuffled_files_is_fed_in_bounded_ranges_of_ids(spark, tmp_path):
+    folder, fed = tmp_path / "with blank", {}
+
+    def feed(ids):
+        for start in range(4):
+            add_rows(folder, "predict_requests", [request(n, None) for n in ids[start::4]])
+        run_in_id_order(
+            stream_table(spark, str(folder), "predict_requests"),
+            lambda paths: spark.read.parquet(*paths),
+            lambda batch, n: fed.setdefault(n, sorted(row.request_id for row in batch.collect())),
+            str(tmp_path),
+            files_per_batch=1,
+        )
+
+    feed(random.Random(1).sample(range(200), 200))
+    feed(range(239, 199, -1))
+    assert list(fed) == list(range(8)) and max(map(len, fed.values())) < 55
+    assert [request_id for ids in fed.values() for request_id in ids] == list(range(240))
+
+
+def test_bare_bodies_are_answered_and_monitored_as_one_feed(spark, tmp_path):
+    text = json.dumps({"TX_AMOUNT": {"counts": [1, 1], "bins": [0, 100, 200]}})
+    add_rows(tmp_path, "baseline_files", [{"baseline_id": 1, "json_text": text}])
+    add_version(tmp_path, 1, "0.5")
+    bodies = [body(150, request_id="mine", json_body="{}")] * 6 + [None, ""]
+    for _ in range(2):
+        add_rows(tmp_path, "predict_requests", [{"json_body": text} for text in bodies])
+    served = serving.serve_bare_requests(spark, str(tmp_path), str(tmp_path), files_per_batch=1)
+    assert_same_rows(
+        served.groupBy("is_valid", "tx_amount", "fraud_prediction").count(),
+        [(True, 150.0, 1, 12), (False, None, None, 4)],
+    )
+    latest = spark.read.parquet(f"{tmp_path}/monitoring/batch_id=1").where("feature = 'TX_AMOUNT'")
+    index = numpy_psi([1, 1], [0, 100, 200], [150] * 10)
+    assert_same_rows(latest.select("request_count", "psi"), [(12, index)])

@@ -5,7 +5,7 @@ from dataclasses import replace
 
 import pytest
 
-from tests.samples import payment_frame, payments
+from tests.samples import SHORT_SEARCH, START, add_version, payment_frame, payments
 from tests.support import (
     add_rows,
     assert_matches_sql,
@@ -13,17 +13,20 @@ from tests.support import (
     load_rows,
     pairwise_auc,
     run_sql,
+    stop,
 )
 from txrisk.models import tuning
-from txrisk.models.growth import BoostedSettings
+from txrisk.models.mllib import BoostedSettings
 from txrisk.models.trees import TreeEnsemble
 from txrisk.operators import stratify
 from txrisk.operators.scoring import with_probability
 from txrisk.plans import deployed, drift_sql, experiments, inputs, release, runs, training
+from txrisk.plans.retraining import retrain_and_promote
 from txrisk.plans.shared_sql import TRANSACTIONS
 from txrisk.schema import FEATURES
 from txrisk.sources import artifacts, registry
 from txrisk.sources.tables import read_table
+from txrisk.sources.tracking import tracked_run
 
 QUICK = replace(
     training.BOOSTED,
@@ -73,21 +76,21 @@ def test_cross_validated_aucs_follow_from_the_rows(spark, tables, past, tmp_path
     assert runs.best_logged_trial(spark, str(tmp_path)).first().best_cv_auc == mean
 
 
-def test_each_fold_is_scored_by_the_model_that_never_saw_it(spark):
-    def learner(rows, fits):
-        """Give constant models whose margin tells which rows they learned from."""
-        sums = (rows.where(fit.where).groupBy().sum("row_index").first()[0] for fit in fits)
-        return [TreeEnsemble(fit.settings * total, []) for fit, total in zip(fits, sums)]
+def test_each_fold_is_scored_by_the_model_that_never_saw_it(spark, tmp_path):
+    def learner(rows, factor):
+        """Give a constant model whose margin tells which rows it learned from."""
+        return TreeEnsemble(factor * rows.groupBy().sum("row_index").first()[0], [])
 
     rows = payment_frame(spark, [{"row_index": n, "tx_fraud": n % 2} for n in range(12)])
-    factors = [0.01, -0.02]
-    search = tuning.cross_validate(stratify.draw_folds(rows, 3), learner, factors, refit=True)
-    scored = search.out_of_fold.toPandas()
-    assert len(scored) == 24
-    for (trial_no, _), fold in scored.groupby(["trial_no", "fold_no"]):
-        margin = factors[trial_no] * (66 - fold.row_index.sum())
-        assert list(fold.fraud_probability) == pytest.approx([1 / (1 + math.exp(-margin))] * 4)
-    assert [trial.model.base_margin for trial in search.trials] == [f * 66 for f in factors]
+    folds, factors = stratify.draw_folds(rows, 3), [0.01, -0.02]
+    with tracked_run(spark, str(tmp_path), "constant") as run:
+        search = tuning.cross_validate(folds, learner, factors, run)
+    for factor, trial in zip(factors, search.trials, strict=True):
+        scored = tuning.out_of_fold(folds.rows, trial.fold_models).toPandas()
+        assert len(scored) == 12
+        for _, fold in scored.groupby("fold_no"):
+            margin = factor * (66 - fold.row_index.sum())
+            assert list(fold.fraud_probability) == pytest.approx([1 / (1 + math.exp(-margin))] * 4)
 
 
 def test_drawn_settings_are_repeatable_and_within_their_ranges():
@@ -96,11 +99,12 @@ def test_drawn_settings_are_repeatable_and_within_their_ranges():
         assert 100 <= s.n_trees <= 600 and 3 <= s.max_depth <= 10 and 1 <= s.min_leaf_weight <= 10
         assert 0.01 <= s.learning_rate <= 0.3 and min(s.row_share, s.feature_share) >= 0.6
     for s in tuning.draw_neural_settings(200):
-        assert {s.decision_width, s.attention_width} <= set(range(8, 65))
+        assert {s.first_width, s.second_width} <= set(range(8, 65))
         assert 0.001 <= s.learning_rate <= 0.05
 
 
-def test_the_search_marks_and_records_its_best_trial(spark, small_tables, tmp_path):
+def test_the_search_marks_and_records_its_best_trial(spark, small_tables, tmp_path, monkeypatch):
+    monkeypatch.setattr(experiments, "BOOSTED", SHORT_SEARCH)
     trials = experiments.tune_boosted_trees(spark, small_tables, str(tmp_path)).toPandas()
     means = trials.groupby("trial_no").fold_auc.mean()
     assert len(set(zip(trials.trial_no, trials.fold_no))) == len(trials) == 25
@@ -169,6 +173,21 @@ def test_the_neural_job_records_its_run_but_registers_nothing(spark, tables, pas
     assert not (tmp_path / "model_versions.parquet").exists()
 
 
+@pytest.mark.parametrize(
+    ("job", "n_rows"), [(training.train_boosted_model, 1250), (training.train_boosted_ci_model, 12500)]
+)
+def test_a_boosted_job_trains_and_registers(spark, tmp_path, monkeypatch, job, n_rows):
+    # Either job samples 100 of its 1,000 rows, of which every fifth is a large and fraudulent one.
+    frauds = [(index, int(index % 5 == 0)) for index in range(n_rows)]
+    rows = [{"row_index": n, "tx_fraud": y, "tx_amount": 10.0 + 900 * y} for n, y in frauds]
+    add_rows(tmp_path, "card_transactions", rows)
+    monkeypatch.setattr(training, "BOOSTED", replace(SHORT_SEARCH, n_trials=1))
+    outcome = job(spark, str(tmp_path), str(tmp_path)).first()
+    assert outcome[:7] == (True, 80, 16, 20, 4, 4.0, 1.0)
+    assert outcome[8:] == (4, 0, 1.0, 1.0, pytest.approx(1.0))
+    assert registry.current_release(spark, str(tmp_path)).threshold == outcome.decision_threshold
+
+
 def test_too_few_rows_train_and_register_nothing(spark, small_tables, tmp_path):
     outcome = training.train_boosted_ci_model(spark, small_tables, str(tmp_path)).first()
     assert outcome.fit_rows > 0 and outcome.fit_frauds < 5
@@ -189,7 +208,8 @@ def test_a_run_that_stops_registers_no_version(spark, tmp_path):
 
 
 def test_a_release_from_end_to_end(spark, tables, rows, tmp_path):
-    scored = release.train_release_and_score(spark, tables, str(tmp_path)).toPandas()
+    transactions = read_table(spark, tables, "card_transactions")
+    scored = release.run_release(transactions, str(tmp_path), SHORT_SEARCH).toPandas()
     check_future_scores(scored, rows)
     outcome = spark.read.parquet(f"{tmp_path}/training").first()
     assert outcome.best_cv_auc > 0.8
@@ -208,14 +228,12 @@ def test_a_release_from_end_to_end(spark, tables, rows, tmp_path):
     assert_matches_sql(drift, tables, drift_sql.FEATURE_DRIFT)
 
 
-def test_a_restarted_release_skips_its_finished_stages(spark, tmp_path, monkeypatch):
-    def fail(*_):
-        raise OSError("stopped")
-
+@pytest.mark.parametrize("step", [(registry, "register_saved"), (release, "export_latest_model")])
+def test_a_restarted_release_skips_its_finished_stages(spark, tmp_path, monkeypatch, step):
     add_rows(tmp_path, "card_transactions", payments(300))
     transactions = read_table(spark, str(tmp_path), "card_transactions")
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
-        patch.setattr(release, "export_latest_model", fail)
+        patch.setattr(*step, stop)
         release.run_release(transactions, str(tmp_path), QUICK)
     finished = file_stamps(tmp_path)
     scored = release.run_release(transactions, str(tmp_path), QUICK)
@@ -228,3 +246,53 @@ def test_a_release_without_enough_rows_leaves_the_future_unscored(spark, tmp_pat
     add_rows(tmp_path, "card_transactions", payments(50))
     scored = release.train_release_and_score(spark, str(tmp_path)).collect()
     assert [row[2:] for row in scored] == [(None, None, None)] * 10
+
+
+def test_a_release_stopped_before_its_outcome_is_stored_registers_once(spark, tmp_path, monkeypatch):
+    add_rows(tmp_path, "card_transactions", payments(300))
+    transactions = read_table(spark, str(tmp_path), "card_transactions")
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(release, "publish_table", stop)
+        release.run_release(transactions, str(tmp_path), QUICK)
+    release.run_release(transactions, str(tmp_path), QUICK)
+    assert [row["version_no"] for row in load_rows(tmp_path / "tracking", "model_versions")] == [1]
+
+
+def add_served_stump(folder, version_no, rows):
+    """Serve a stump whose run's best trial had three trees of depth two and no usable rate."""
+    add_rows(folder, "card_transactions", rows)
+    add_version(folder, version_no, "0.5")
+    trial = {"run_id": 99, "parent_run_id": version_no, "run_status": "FINISHED"}
+    add_rows(folder, "training_runs", [trial | {"started_at": START}])
+    auc = {"run_id": 99, "metric_name": "cv_roc_auc", "metric_value": 0.9, "logged_at": START}
+    add_rows(folder, "run_metrics", [auc])
+    logged = {"n_estimators": "3", "max_depth": " 2.0", "learning_rate": "fast"}.items()
+    add_rows(folder, "run_params", [trial | {"param_name": k, "param_value": v} for k, v in logged])
+
+
+def test_a_better_candidate_is_promoted_once(spark, tmp_path, monkeypatch):
+    add_served_stump(tmp_path, 9, payments(600))
+    register = registry.register
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(registry, "register", lambda *given, **named: stop(register(*given, **named)))
+        retrain_and_promote(spark, str(tmp_path), str(tmp_path))
+    rows = retrain_and_promote(spark, str(tmp_path), str(tmp_path)).toPandas()
+    first = rows.iloc[0]
+    assert (first.n_trees, first.max_depth, first.learning_rate, first.promoted) == (3, 2, 0.1, True)
+    for model in ("current", "candidate"):
+        auc = pairwise_auc(rows[f"{model}_probability"], rows.tx_fraud)
+        assert first[f"{model}_auc"] == pytest.approx(auc)
+    (version,) = load_rows(tmp_path / "tracking", "model_versions")
+    (run,) = load_rows(tmp_path / "tracking", "training_runs")
+    assert (version["version_no"], version["run_id"]) == (10, run["run_id"])
+    exported = artifacts.load_release(spark, f"{tmp_path}/export/fraud_trees")
+    assert (len(exported.model.trees), exported.threshold) == (3, first.candidate_threshold)
+
+
+def test_a_candidate_that_only_ties_is_not_promoted(spark, tmp_path):
+    rows = [{"row_index": n, "tx_fraud": n % 2, "tx_amount": 200.0 * (n % 2)} for n in range(100)]
+    add_served_stump(tmp_path, 1, rows)
+    first = retrain_and_promote(spark, str(tmp_path), str(tmp_path)).first()
+    assert (first.current_auc, first.candidate_auc, first.promoted) == (1.0, 1.0, False)
+    assert not (tmp_path / "export").exists()
+    assert not (tmp_path / "tracking" / "model_versions.parquet").exists()

@@ -33,6 +33,16 @@ SPELLINGS = [
     ("-9223372036854775808", -(2**63), -(2.0**63)),
     ("9223372036854775808", None, 2.0**63),
     ("1e19", None, 1e19),
+    ("1e-400", None, 0.0),
+    ("0e99999999999999999999", 0, 0.0),
+    ("1.40000000000000000001e1", None, 14.0),
+    ("-1400E-2", -14, -14.0),
+    ("0.014e+3", 14, 14.0),
+    ("9007199254740993e0", 2**53 + 1, 2.0**53),
+    ("9223372036854775807e0", 2**63 - 1, 2.0**63),
+    ("-9.223372036854775808e18", -(2**63), -(2.0**63)),
+    ("9.223372036854775808e18", None, 2.0**63),
+    ('["14", 0]', None, None),
     *((text, None, None) for text in ("1e999", "null", "[1]", '{"v": 1}', '{"v": 1, "v": 2}')),
     *((f'"{text}"', None, None) for text in ("", "NaN", "Infinity", "1e999", "true", "1,5")),
     *((f'"{text}"', None, None) for text in ("1d", "0x1", "1_0", "١٤", r"14\n", r"\t14")),
@@ -96,6 +106,12 @@ def test_layout_extra_fields_and_repeats(spark):
         assert (row.is_valid, row.errors, row.rejected_body) == (True, [], None)
 
 
+def test_the_last_of_a_repeated_name_counts_even_if_it_fails(spark):
+    endings = ('{"v": 1, "v": 2}', "null", "[]", "14.5")
+    rows = checked(spark, [f'{body()[:-1]}, "TX_HOUR": {ending}}}' for ending in endings])
+    assert [dict(row.errors) for row in rows] == [{"TX_HOUR": "invalid"}] * len(endings)
+
+
 def test_each_failing_field_is_named(spark):
     text = body(TX_DAY=None, TX_MONTH="June").replace("TX_HOUR", "tx_hour")
     row, empty = checked(spark, [text, "{}"])

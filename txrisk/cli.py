@@ -16,11 +16,12 @@ from txrisk.plans import (
     ingest,
     release,
     requests,
+    retraining,
     runs,
     training,
     workflow,
 )
-from txrisk.streaming import aggregates, arrivals, serving
+from txrisk.streaming import aggregates, arrivals, progress, serving
 
 TABLE_MODULES = (
     ingest,
@@ -29,12 +30,14 @@ TABLE_MODULES = (
     training,
     experiments,
     release,
+    retraining,
     runs,
     deployed,
     requests,
     serving,
     aggregates,
     arrivals,
+    progress,
 )
 MODULES = (workflow, *TABLE_MODULES)
 SHOWN_ROWS = 50

@@ -8,6 +8,11 @@ DECIMAL_NUMERAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 WHOLE_NUMERAL = r"\A[+-]?\d++(?:\.0*+)?\z"
 CALENDAR_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:[0-5]\d\z"
 
+JSON_NUMERAL = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+"
+# From the end of the last match, over whole strings, to the next number or truth value.
+NEXT_JSON_LITERAL = (
+    rf'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\dtf-]++)*+)({JSON_NUMERAL}|true|false)'
+)
 STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
@@ -27,6 +32,20 @@ def whole_number(text: str, sql_type: str = "bigint") -> str:
     return _if_matches(text, WHOLE_NUMERAL, number)
 
 
+def exact_whole_number(numeral: str) -> str:
+    """Read a JSON numeral whose exact value is a whole number of 64 bits, such as ``1.4e1``."""
+    mantissa = f"substring_index(lower({numeral}), 'e', 1)"
+    exponent = f"coalesce(try_cast(split_part(lower({numeral}), 'e', 2) AS double), 0D)"
+    digits = f"ltrim('-0', replace({mantissa}, '.'))"
+    leading = f"rtrim('0', {digits})"
+    zeros = f"len({digits}) - len({leading}) - len(split_part({mantissa}, '.', 2)) + {exponent}"
+    written = f"if(startswith({numeral}, '-'), '-', '') || {leading} || repeat('0', int({zeros}))"
+    return (
+        f"CASE WHEN {digits} = '' THEN 0L "
+        f"WHEN {zeros} >= 0 AND {zeros} < 19 THEN try_cast({written} AS bigint) END"
+    )
+
+
 def calendar_time(text: str) -> str:
     """Read ``YYYY-MM-DD HH:MM:SS``, or the same with a ``T``, as a time without zone."""
     return _if_matches(text, CALENDAR_TIME, f"try_cast({text} AS timestamp_ntz)")
@@ -39,8 +58,13 @@ def sealed_json(text: str, fields: str | None = None) -> str:
     the start of a list that ends in a seal, so anything before the seal has to be JSON too. The
     seal is the text's own hash, which the text cannot contain in order to end the list early.
     An object is read as a struct of ``fields``, or without them as a map of texts.
+
+    ``from_json`` would also round numbers, and read ``1`` and ``"1"`` alike. So each number and
+    truth value is first put into a list with the seal, from which ``json_literal`` takes it.
     """
-    wrapped = f"""concat('[', {text}, ',{{"_seal":', xxhash64({text}), '}}]')"""
+    seal = f"xxhash64({text})"
+    kept = f"""regexp_replace({text}, r'{NEXT_JSON_LITERAL}', concat('$1["$2",', {seal}, ']'))"""
+    wrapped = f"""concat('[', {kept}, ',{{"_seal":', {seal}, '}}]')"""
     element = f"struct<{fields}, _seal: string>" if fields else "map<string, string>"
     return f"from_json({wrapped}, 'array<{element}>', {STRICT_JSON})"
 
@@ -51,5 +75,11 @@ def only_object(text: str, sealed: str) -> str:
     return f"if({intact}, {sealed}[0], NULL)"
 
 
+def json_literal(value: str, text: str) -> str:
+    """Give the spelling of a value from ``sealed_json(text)`` that is a number, true or false."""
+    is_literal = f"""endswith({value}, concat('",', xxhash64({text}), ']'))"""
+    return f"""if({is_literal}, split_part({value}, '"', 2), NULL)"""
+
+
 def _if_matches(text: str, pattern: str, value: str) -> str:
     return f"if({text} RLIKE r'{pattern}', {value}, NULL)"

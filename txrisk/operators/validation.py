@@ -2,12 +2,18 @@
 
 from pyspark.sql import DataFrame
 
-from txrisk.functions.parsing import decimal_number, only_object, sealed_json, whole_number
-from txrisk.schema import FEATURE_COLUMNS, FEATURES
+from txrisk.functions.parsing import (
+    decimal_number,
+    exact_whole_number,
+    json_literal,
+    only_object,
+    sealed_json,
+    whole_number,
+)
+from txrisk.schema import FEATURE_COLUMNS, FEATURES, VALUE_TYPES
 
 ERRORS_TYPE = "array<struct<field_name: string, reason: string>>"
 AMOUNT, *WHOLE_FIELDS = FEATURES
-VALUE_TYPES = {AMOUNT.lower(): "double", **{field.lower(): "bigint" for field in WHOLE_FIELDS}}
 
 # Most callers send just the seven fields, in order and as short numerals. Such a body is valid,
 # and matching it takes a fraction of the time that the JSON parser needs.
@@ -63,7 +69,7 @@ def _coerce(requests: DataFrame) -> DataFrame:
     """Add the seven values, each null if it fails, and ``is_valid``."""
     groups = ",".join(f"${number}" for number in range(1, len(FEATURES) + 1))
     is_plain = "_numerals != json_body"
-    parsed = sealed_json("json_body", ", ".join(f"{feature}: variant" for feature in FEATURES))
+    parsed = sealed_json("json_body", ", ".join(f"{feature}: string" for feature in FEATURES))
     fields = ", ".join(f"_body.{field}" for field in WHOLE_FIELDS)
     read = ["_amount[0]", *(f"_wholes[{number}]" for number in range(len(WHOLE_FIELDS)))]
     return (
@@ -78,8 +84,8 @@ def _coerce(requests: DataFrame) -> DataFrame:
         .selectExpr("*", f"{only_object('json_body', '_parsed')} AS _body")
         .selectExpr(
             "*",
-            f"{_each(f'_body.{AMOUNT}', _as_amount('field'))} AS _amount",
-            f"{_each(fields, _as_whole('field'))} AS _wholes",
+            f"{_each(f'_body.{AMOUNT}', _as_amount())} AS _amount",
+            f"{_each(fields, _as_whole())} AS _wholes",
         )
         .selectExpr(
             "*",
@@ -93,23 +99,18 @@ def _coerce(requests: DataFrame) -> DataFrame:
 
 
 def _each(fields: str, value: str) -> str:
-    return f"if(_body IS NULL, NULL, transform(array({fields}), field -> {value}))"
-
-
-def _as_amount(field: str) -> str:
-    truth = f"if(schema_of_variant({field}) = 'BOOLEAN', try_cast({field} AS double), NULL)"
-    return f"coalesce({decimal_number(_text(field))}, {truth})"
+    """Read each field from its ``literal`` if it is a number or truth value, else its ``text``."""
+    forms = f"struct({json_literal('sent', 'json_body')} AS literal, trim(sent) AS text)"
+    read = f"CASE field.literal WHEN 'true' THEN 1 WHEN 'false' THEN 0 ELSE {value} END"
+    values = f"transform(transform(array({fields}), sent -> {forms}), field -> {read})"
+    return f"if(_body IS NULL, NULL, {values})"
 
 
-def _as_whole(field: str) -> str:
-    # A JSON number with an exponent is held as a double. Unlike such a string, it may be whole.
-    number = f"try_cast({field} AS double)"
-    is_whole = f"{number} = rint({number}) AND abs({number}) < {2.0**63!r}D"
-    return (
-        f"coalesce({whole_number(_text(field))}, CASE WHEN schema_of_variant({field}) "
-        f"IN ('BOOLEAN', 'DOUBLE') AND {is_whole} THEN bigint({number}) END)"
-    )
+def _as_amount() -> str:
+    return decimal_number("coalesce(field.literal, field.text)")
 
 
-def _text(field: str) -> str:
-    return f"trim(try_cast({field} AS string))"
+def _as_whole() -> str:
+    # Unlike a string, a JSON number may have an exponent.
+    plain = whole_number("coalesce(field.literal, field.text)")
+    return f"coalesce({plain}, {exact_whole_number('field.literal')})"

@@ -4,12 +4,16 @@ The served model is the highest unstaged version of ``fraud_trees``, with the th
 training run logged. Jobs that need it fail if it is missing.
 """
 
+from itertools import chain
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txrisk.functions.features import is_labelled, week_start
 from txrisk.functions.literals import sql_array
 from txrisk.functions.stability import bin_counts, bin_number, psi, shares
+from txrisk.models.calibration import with_calibrated
+from txrisk.models.explanation import explain
 from txrisk.models.importance import TOP_FEATURES, permutation_importance
 from txrisk.operators import curves, scoring
 from txrisk.operators.balance import spread
@@ -17,9 +21,9 @@ from txrisk.operators.curves import RATES
 from txrisk.operators.drift import MIN_PSI_ROWS, N_BINS
 from txrisk.plans.inputs import split_transactions, transactions
 from txrisk.schema import LABEL, PROBABILITY, ROW_KEY, TIME
-from txrisk.sources import artifacts, registry
+from txrisk.sources import artifacts, baselines, registry
 from txrisk.sources.tables import publish_table, read_table, small_frame
-from txrisk.workspace import fresh_folder, materialize
+from txrisk.workspace import fresh_folder, materialize, one_after_another
 
 TREE_COUNT_STEP = 10
 PROBABILITY_BIN = bin_number(PROBABILITY, [i / N_BINS for i in range(N_BINS + 1)])
@@ -44,7 +48,7 @@ def export_latest_model(
     )
     run_params = read_table(spark, data_dir, "run_params")
     report = []
-    for version in registry.with_thresholds(registry.load_versions(latest), run_params):
+    for version in chain.from_iterable(registry.version_groups(latest, run_params)):
         name, model, threshold = version.model_name, version.model, version.threshold
         origin = {key: getattr(version, key) for key in ("version_no", "model_id", "run_id")}
         if threshold is not None:
@@ -96,31 +100,14 @@ def tree_permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame
 def compare_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evaluate every registered version on the future split, each at its own threshold.
 
-    All versions score in the same pass over the rows. One without a threshold only gets an AUC.
+    As many versions as fit in memory score in the same pass over the rows. One without a threshold
+    only gets an AUC.
     """
-    versions = registry.with_thresholds(
-        registry.load_versions(read_table(spark, data_dir, "model_versions")),
-        read_table(spark, data_dir, "run_params"),
-    )
-    listed = small_frame(
-        spark,
-        [(n, v.model_id, v.model_name, v.version_no, v.threshold) for n, v in enumerate(versions)],
-        "model_no int, model_id bigint, model_name string, version_no int, "
-        "decision_threshold double",
-    )
-    models = [version.model for version in versions]
-    scored = scoring.with_probabilities(_labelled_future(spark, data_dir), models)
-    threshold = F.expr(sql_array((v.threshold for v in versions), "double") + "[model_no]")
-    per_model = scoring.one_row_per_model(scored, LABEL)
-    measured = curves.auc_and_hits(per_model, threshold, ["model_no"])
-    rated = curves.with_rates(
-        listed.join(measured, "model_no", "left").fillna(0, ["n_rows", "n_fraud", "tp", "fp"])
-    )
-    return rated.selectExpr(
-        *("model_id", "model_name", "version_no", "n_rows", "n_fraud", "roc_auc"),
-        "decision_threshold",
-        *(f"if(decision_threshold IS NULL, NULL, {c}) AS {c}" for c in ("tp", "fp", *RATES)),
+    future = _labelled_future(spark, data_dir)
+    groups = registry.version_groups(
+        read_table(spark, data_dir, "model_versions"), read_table(spark, data_dir, "run_params")
     )
+    return one_after_another(_compare(future, versions) for versions in groups)
 
 
 def auc_by_tree_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -242,6 +229,53 @@ def retune_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def explain_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell how far each feature pushes every transaction's margin, and name the main reason.
+
+    The effects are exact Shapley values against a typical payment, which has the medians of the
+    newest baseline. They add up to the margin less that payment's.
+    """
+    model = registry.current_version(spark, data_dir).model
+    typical = baselines.typical_values(read_table(spark, data_dir, "baseline_files"))
+    return explain(spread(transactions(spark, data_dir), ROW_KEY), model, typical, ROW_KEY)
+
+
+def calibrate_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map the served model's probabilities on the future split to true rates of fraud.
+
+    Class weights inflate them. The mapping is learned on the training split alone.
+    """
+    probability = scoring.probability_of(spark, registry.current_version(spark, data_dir).model)
+    split = split_transactions(spark, data_dir)
+    past, future = (
+        spread(rows, ROW_KEY).select(ROW_KEY, LABEL, probability.alias(PROBABILITY))
+        for rows in (split.train.where(is_labelled()), split.drift)
+    )
+    return with_calibrated(future, past)
+
+
+def _compare(labelled: DataFrame, versions: list[registry.ModelVersion]) -> DataFrame:
+    listed = small_frame(
+        labelled.sparkSession,
+        [(n, v.model_id, v.model_name, v.version_no, v.threshold) for n, v in enumerate(versions)],
+        "model_no int, model_id bigint, model_name string, version_no int, "
+        "decision_threshold double",
+    )
+    models = [version.model for version in versions]
+    scored = scoring.with_probabilities(labelled, models)
+    threshold = F.expr(sql_array((v.threshold for v in versions), "double") + "[model_no]")
+    per_model = scoring.one_row_per_model(scored, LABEL)
+    measured = curves.auc_and_hits(per_model, threshold, ["model_no"])
+    rated = curves.with_rates(
+        listed.join(measured, "model_no", "left").fillna(0, ["n_rows", "n_fraud", "tp", "fp"])
+    )
+    return rated.selectExpr(
+        *("model_id", "model_name", "version_no", "n_rows", "n_fraud", "roc_auc"),
+        "decision_threshold",
+        *(f"if(decision_threshold IS NULL, NULL, {c}) AS {c}" for c in ("tp", "fp", *RATES)),
+    )
+
+
 def _served(rows: DataFrame, data_dir: str) -> DataFrame:
     release = registry.current_release(rows.sparkSession, data_dir)
     return scoring.with_response(spread(rows, ROW_KEY), release)

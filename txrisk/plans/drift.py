@@ -48,11 +48,11 @@ def read_baselines(spark: SparkSession, data_dir: str, output_dir: str | None =
     Files that are not one complete JSON object are logged and written to ``unreadable_baselines``.
     """
     output_dir = output_dir or fresh_folder(spark, "read_baselines")
-    parsed = materialize(baselines.with_entries(read_table(spark, data_dir, "baseline_files")))
-    unreadable = parsed.where("entries IS NULL").drop("entries")
+    parsed = materialize(baselines.with_document(read_table(spark, data_dir, "baseline_files")))
+    unreadable = parsed.where("document IS NULL").drop("document")
     if not publish_table(unreadable, output_dir, "unreadable_baselines").isEmpty():
         logger.warning("unreadable baseline files: see %s/unreadable_baselines", output_dir)
-    return parsed.select("baseline_id", F.inline("entries"))
+    return baselines.describe_entries(parsed).drop("counts", "edges")
 
 
 def monthly_feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txrisk.operators.scoring import RESPONSE_COLUMNS, Release, with_response
 from txrisk.operators.splits import (
     DRIFT_RATIO,
     TimeSplit,
@@ -13,7 +14,7 @@ from txrisk.operators.splits import (
     time_split,
 )
 from txrisk.schema import LABEL, TIME, TRANSACTION_SCHEMA, TRANSACTION_TYPES
-from txrisk.sources import archives, transaction_csv
+from txrisk.sources import archives, artifacts, files, registry, transaction_csv
 from txrisk.sources.tables import publish_with_quarantine, read_table
 from txrisk.workspace import fresh_folder
 
@@ -46,6 +47,36 @@ def check_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return transaction_csv.check_files(_delivered_pieces(spark, data_dir), "file_id")
 
 
+def score_delivered_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model: str | None = None
+) -> DataFrame:
+    """Score the payments in delivered CSV files, which need neither labels nor ids.
+
+    ``model`` is an exported model folder; without it the served model is used. Gives every line's
+    outcome: ``scored``, ``missing_columns`` or ``bad_line``. A rerun replaces the table
+    ``scored_lines``, and a file that was delivered twice counts once.
+    """
+    output_dir = output_dir or fresh_folder(spark, "score_delivered_files")
+    if model:
+        release = artifacts.load_release(spark, model)
+    else:
+        release = registry.current_release(spark, data_dir)
+    return score_pieces(_delivered_pieces(spark, data_dir), "file_id", release, output_dir)
+
+
+def score_pieces(pieces: DataFrame, key: str, release: Release, output_dir: str) -> DataFrame:
+    """Score CSV lines into ``scored_lines``, where the others are quarantined with their text."""
+    lines = with_response(transaction_csv.parse_features(pieces, key), release).selectExpr(
+        key,
+        "line_no",
+        "coalesce(fault, 'scored') AS outcome",
+        *(f"if(fault IS NULL, {column}, NULL) AS {column}" for column in RESPONSE_COLUMNS),
+        "raw_line",
+    )
+    stored = publish_with_quarantine(lines, F.col("outcome") == "scored", output_dir, "scored_lines")
+    return stored.drop("raw_line", "status")
+
+
 def prepare_dataset(
     spark: SparkSession,
     data_dir: str,
@@ -55,7 +86,7 @@ def prepare_dataset(
 ) -> DataFrame:
     """Go from fetched archives to the CSV folders ``train``, ``drift`` and ``ci``, cut by time.
 
-    Gives each folder's rows, frauds, total amount and time span.
+    They lie in ``splits``. Gives each folder's rows, frauds, total amount and time span.
     """
     output_dir = output_dir or fresh_folder(spark, "prepare_dataset")
     fetched = read_table(spark, data_dir, "tx_archives")
@@ -75,11 +106,13 @@ def prepare_splits(
 
 
 def write_splits(split: TimeSplit, output_dir: str) -> DataFrame:
-    """Replace the CSV folder of each split, and describe it from the written files."""
+    """Replace the three CSV folders in ``splits`` together, and describe them from their files."""
     spark, summaries = split.rows.sparkSession, []
-    for name, rows in split.by_name().items():
-        transaction_csv.publish_csv(rows, output_dir, name)
-        written = spark.read.csv(f"{output_dir}/{name}", TRANSACTION_SCHEMA, header=True)
+    with files.publishing(spark, output_dir, "splits") as staging:
+        for name, rows in split.by_name().items():
+            transaction_csv.write_csv(rows, f"{staging}/{name}")
+    for name in split.by_name():
+        written = spark.read.csv(f"{output_dir}/splits/{name}", TRANSACTION_SCHEMA, header=True)
         summaries.append(
             written.selectExpr(
                 f"'{name}' AS data_split",

@@ -50,6 +50,7 @@ _FIELD_VALUES = ", ".join(
 )
 
 # DuckDB's JSON reader also takes trailing commas, NaN and Infinity, so those are looked for apart.
+# It reads fractions as doubles, so numerals of over 15 digits are left to the validation tests.
 REQUESTS = rf"""
 bodies AS (
     SELECT *, CASE WHEN json_valid(json_body) AND regexp_matches(json_body, '^\s*\{{')

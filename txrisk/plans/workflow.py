@@ -3,12 +3,15 @@
 The other jobs read named tables from a data folder. These take plain paths instead.
 """
 
+from collections.abc import Sequence
 from dataclasses import replace
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from txrisk.functions.features import with_features
+from txrisk.functions.parsing import finite
 from txrisk.operators.running import with_unique_key
 from txrisk.operators.scoring import RESPONSE_COLUMNS, with_response
 from txrisk.operators.splits import DRIFT_RATIO, time_split
@@ -16,12 +19,21 @@ from txrisk.operators.stratify import SAMPLE_SHARE
 from txrisk.plans import training
 from txrisk.plans.deployed import export_latest_model
 from txrisk.plans.drift import drift_report, store_baseline
-from txrisk.plans.ingest import prepare_splits, write_splits
-from txrisk.schema import LABEL, ROW_KEY, TIME, TRANSACTION_SCHEMA
+from txrisk.plans.ingest import prepare_splits, score_pieces, write_splits
+from txrisk.schema import (
+    FEATURE_COLUMNS,
+    FEATURE_SOURCE_TYPES,
+    LABEL,
+    ROW_KEY,
+    TIME,
+    TRANSACTION_SCHEMA,
+)
 from txrisk.sources import archives, artifacts, baselines
-from txrisk.sources.tables import publish_table, stream_json_requests
-from txrisk.sources.transaction_csv import read_clean_csv
-from txrisk.streaming import serving
+from txrisk.sources.tables import FILES_PER_BATCH, publish_table, unwrap_requests
+from txrisk.sources.transaction_csv import cut_into_pieces, read_clean_csv
+from txrisk.streaming.ordering import run_in_id_order
+from txrisk.streaming.runner import run_stream
+from txrisk.streaming.serving import BareService, Service
 
 FileFormat = Literal["csv", "parquet"]
 
@@ -33,7 +45,7 @@ def prepare(
     time_column: str = TIME,
     drift_ratio: float = DRIFT_RATIO,
 ) -> DataFrame:
-    """Turn a folder of ZIP files into the CSV folders ``train``, ``drift`` and ``ci``."""
+    """Turn ZIP files into the CSV folders ``splits/train``, ``splits/drift`` and ``splits/ci``."""
     fetched = archives.read_archive_files(spark, zip_files)
     return prepare_splits(fetched, output_dir, time_column, drift_ratio)
 
@@ -63,7 +75,7 @@ def train(
     spark: SparkSession,
     rows: str,
     tracking_dir: str,
-    model: Literal["boosted", "neural", "mllib"] = "boosted",
+    model: Literal["boosted", "neural"] = "boosted",
     sample_share: float = SAMPLE_SHARE,
     n_trials: int | None = None,
     file_format: FileFormat = "csv",
@@ -84,17 +96,31 @@ def export(spark: SparkSession, tracking_dir: str, output_dir: str) -> DataFrame
 def score(
     spark: SparkSession, rows: str, model: str, output_dir: str, file_format: FileFormat = "csv"
 ) -> DataFrame:
-    """Score transactions with an exported model folder into the table ``scores``."""
-    scored = with_response(_read(spark, rows, file_format), artifacts.load_release(spark, model))
-    responses = scored.select(ROW_KEY, "transaction_id", LABEL, *RESPONSE_COLUMNS)
+    """Score payments with an exported model folder into the table ``scores``.
+
+    The rows hold the seven features or what they come from. Ids and labels are kept if present.
+    """
+    payments = _read_features(spark, rows, file_format)
+    scored = with_response(payments, artifacts.load_release(spark, model))
+    known = [column for column in (ROW_KEY, "transaction_id", LABEL) if column in scored.columns]
+    responses = scored.select(*known, *FEATURE_COLUMNS, *RESPONSE_COLUMNS)
     return publish_table(responses, output_dir, "scores")
 
 
+def score_files(spark: SparkSession, csv_files: str, model: str, output_dir: str) -> DataFrame:
+    """Score CSV files whose headers differ into ``scored_lines``, and quarantine bad lines."""
+    texts = spark.read.text(csv_files, wholetext=True)
+    named = texts.selectExpr("_metadata.file_path AS file", "value AS csv_text")
+    pieces = cut_into_pieces(named, "file").repartition("file", "first_line_no")
+    return score_pieces(pieces, "file", artifacts.load_release(spark, model), output_dir)
+
+
 def compare(
     spark: SparkSession, rows: str, baseline: str, file_format: FileFormat = "csv"
 ) -> DataFrame:
     """Measure the drift of transactions, such as the ``drift`` folder, from a baseline file."""
-    return drift_report(_read(spark, rows, file_format), baselines.load_baseline(spark, baseline))
+    payments = _read_features(spark, rows, file_format)
+    return drift_report(payments, baselines.load_baseline(spark, baseline))
 
 
 def serve(
@@ -104,18 +130,41 @@ def serve(
     baseline: str,
     output_dir: str,
     every: str | None = None,
+    line_format: Literal["bare", "wrapped"] = "bare",
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Answer the JSON requests that arrive in a folder, and keep the monitoring table current."""
-    return serving.serve(
-        stream_json_requests(spark, requests),
-        artifacts.load_release(spark, model),
-        baselines.load_baseline(spark, baseline),
-        output_dir,
-        every,
-    )
+    """Answer the JSON requests that arrive in a folder, and keep the monitoring table current.
+
+    A line is a bare request body, or a wrapped one with ``request_id`` and ``instance_id``.
+    """
+    deployment = artifacts.load_release(spark, model), baselines.load_baseline(spark, baseline)
+
+    def read_files(paths: Sequence[str]) -> DataFrame:
+        return unwrap_requests(spark.read.text(list(paths)))
+
+    if line_format == "bare":
+        service = BareService(spark, *deployment, output_dir)
+        bounded = spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(requests)
+        bodies = bounded.where("trim(value) != ''").toDF("json_body")
+        run_stream(bodies, service.handle, output_dir, every)
+    else:
+        service = Service(spark, *deployment, output_dir)
+        arrivals = unwrap_requests(spark.readStream.text(requests))
+        run_in_id_order(arrivals, read_files, service.handle, output_dir, files_per_batch, every)
+    return service.monitoring.read()
 
 
 def _read(spark: SparkSession, path: str, file_format: FileFormat) -> DataFrame:
     if file_format == "csv":
         return with_features(read_clean_csv(spark, path))
     return with_features(spark.read.schema(TRANSACTION_SCHEMA).parquet(path))
+
+
+def _read_features(spark: SparkSession, path: str, file_format: FileFormat) -> DataFrame:
+    rows = read_clean_csv(spark, path, ()) if file_format == "csv" else spark.read.parquet(path)
+    rows = rows.toDF(*map(str.lower, rows.columns))
+    if set(FEATURE_COLUMNS) <= set(rows.columns):
+        return rows.withColumn("tx_amount", F.expr(finite("tx_amount")))
+    if absent := [column.upper() for column in FEATURE_SOURCE_TYPES if column not in rows.columns]:
+        raise ValueError(f"{path} has neither the seven features nor the columns {absent}")
+    return with_features(rows)

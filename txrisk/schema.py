@@ -18,6 +18,9 @@ FEATURES = (
     "TX_IS_WEEKEND",
 )
 FEATURE_COLUMNS = tuple(feature.lower() for feature in FEATURES)
+# The features' types where callers give them, and the raw columns that they otherwise come from.
+VALUE_TYPES = dict.fromkeys(FEATURE_COLUMNS, "bigint") | {"tx_amount": "double"}
+FEATURE_SOURCE_TYPES = {"tx_amount": "double", "tx_time_seconds": "bigint", TIME: "timestamp_ntz"}
 
 TRANSACTION_TYPES = {
     "row_index": "bigint",

@@ -18,9 +18,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from txrisk.operators.balance import tasks_wanted
-from txrisk.sources.batches import AppendTable
+from txrisk.sources.batches import AppendTable, KeyedTable
 from txrisk.sources.transaction_csv import cut_into_pieces, parse_lines
-from txrisk.workspace import ship_package
+from txrisk.workspace import lookup_table, scratch_scope, ship_package
 
 # The name of the export inside an archive.
 MEMBER_NAME = "Final Transactions.csv"
@@ -39,30 +39,49 @@ def read_archive_files(spark: SparkSession, path: str) -> DataFrame:
     return found.selectExpr("xxhash64(path) AS archive_id", "content AS zip_bytes")
 
 
-def landing_table(spark: SparkSession, folder: str) -> AppendTable:
-    """The table under ``folder`` with every archive's outcome and, if it landed, its export."""
-    return AppendTable(spark, f"{folder}/landing", LANDING_SCHEMA)
+class Landing:
+    """The table ``landing``, with every archive's outcome and export, and a compact one of its ids.
 
+    What is new is decided from ids alone. Archives are unpacked where they are read, and only new
+    ones that were fetched more than once are shuffled.
+    """
 
-def unseen_archives(archives: DataFrame, landing: AppendTable, batch_id: int) -> DataFrame:
-    """Keep one copy of each archive that no batch before ``batch_id`` has dealt with."""
-    distinct = archives.select("archive_id", "zip_bytes").dropDuplicates(["archive_id"])
-    if batch_id == 0:
-        return distinct
-    # Ids mostly rise over time, so this range lets the scan skip nearly all of the history.
-    low, high = archives.selectExpr("min(archive_id)", "max(archive_id)").first()
-    seen = landing.read(before=batch_id).where(F.col("archive_id").between(low, high))
-    return distinct.join(seen.select("archive_id"), "archive_id", "left_anti")
+    def __init__(self, spark: SparkSession, folder: str):
+        self.exports = AppendTable(spark, f"{folder}/landing", LANDING_SCHEMA)
+        self.ids = KeyedTable(spark, f"{folder}/landed_ids", "archive_id bigint", ["archive_id"])
+
+    def new_ids(self, archives: DataFrame, batch_id: int) -> DataFrame:
+        """Count the copies of each archive that no batch before ``batch_id`` has dealt with."""
+        copies = archives.groupBy("archive_id").agg(F.count("*").alias("n_copies"))
+        return copies.join(self.ids.read(before=batch_id), "archive_id", "left_anti")
+
+    def add(self, archives: DataFrame, new_ids: DataFrame, batch_id: int) -> DataFrame:
+        """Land the archives with the stored ``new_ids`` as one batch, and return its rows."""
+
+        def fetched(condition: str) -> DataFrame:
+            chosen = archives.join(new_ids.where(condition), "archive_id", "left_semi")
+            return chosen.select("archive_id", "zip_bytes")
+
+        new = fetched("n_copies = 1")
+        if not new_ids.where("n_copies > 1").isEmpty():
+            new = new.union(fetched("n_copies > 1").dropDuplicates(["archive_id"]))
+        landed = self.exports.write(unpack(new), batch_id)
+        self.ids.upsert(outcomes(landed), batch_id)
+        return landed
 
 
 def land(archives: DataFrame, folder: str) -> DataFrame:
     """Unpack the archives that are new to the landing table and return the whole table."""
-    landing = landing_table(archives.sparkSession, folder)
-    batch_id = landing.next_batch_id()
-    unseen = unseen_archives(archives, landing, batch_id)
-    if batch_id == 0 or not unseen.isEmpty():
-        landing.write(unpack(unseen), batch_id)
-    return landing.read()
+    landing = Landing(archives.sparkSession, folder)
+    batch_id = landing.exports.next_batch_id()
+    if batch_id and not landing.ids.batches.has(batch_id - 1):
+        # The last run stopped between storing its exports and listing their ids.
+        landing.ids.upsert(outcomes(landing.exports.scan([batch_id - 1])), batch_id - 1)
+    with scratch_scope():
+        new_ids = lookup_table(landing.new_ids(archives, batch_id))
+        if not new_ids.isEmpty():
+            landing.add(archives, new_ids, batch_id)
+    return landing.exports.read()
 
 
 def unpack(archives: DataFrame) -> DataFrame:

@@ -5,18 +5,17 @@ histogram that drift monitoring needs; a feature without a sound one cannot be m
 """
 
 import json
-import math
-from collections.abc import Iterable, Iterator, Mapping
-from itertools import pairwise
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from txrisk.functions.parsing import decimal_number, json_literal, only_object, sealed_json
 from txrisk.operators.drift import Baseline, Histogram
 from txrisk.operators.profile import QUANTILES
 from txrisk.schema import FEATURES
 from txrisk.sources import files
-from txrisk.workspace import ship_package
+from txrisk.sources.tables import small_frame
 
 BASELINE_FILE = "baseline.json"
 MAX_FILE_CHARACTERS = 2**24
@@ -25,11 +24,7 @@ STORED_TYPE = (
     "map<string, struct<mean: double, std: double, quantiles: array<double>, "
     "counts: array<bigint>, bins: array<double>>>"
 )
-ENTRIES_TYPE = (
-    "array<struct<feature: string, mean: double, std: double, p10: double, p50: double, "
-    "p90: double, has_bins: boolean, n_bins: int, n_values: bigint, low_edge: double, "
-    "high_edge: double>>"
-)
+ENTRY_FIELDS = "mean string, std string, quantiles string, counts string, bins string"
 
 
 def write_baseline(
@@ -72,77 +67,79 @@ def read_baseline_bins(spark: SparkSession, path: str) -> DataFrame:
 
 def load_baseline(spark: SparkSession, path: str) -> Baseline:
     """Load the histograms of one baseline file."""
-    return monitored_features(files.read_text(spark, path))
+    text = files.read_text(spark, files.published(spark, path))
+    stored = small_frame(spark, [(0, text)], "baseline_id int, json_text string")
+    return newest_baseline(stored)
 
 
 def newest_baseline(baseline_files: DataFrame) -> Baseline:
-    """Load the histograms of the file with the highest ``baseline_id``."""
-    text = F.when(F.length("json_text") <= MAX_FILE_CHARACTERS, F.col("json_text"))
-    newest = baseline_files.orderBy(F.desc("baseline_id")).select("baseline_id", text).first()
-    if newest is None:
-        return {}
-    if newest[1] is None:
-        raise ValueError(f"baseline {newest.baseline_id} is too large to be a feature profile")
-    return monitored_features(newest[1])
-
-
-def with_entries(baseline_files: DataFrame) -> DataFrame:
-    """Add ``entries``, which describes each feature of ``json_text``; null if it is unreadable."""
-    ship_package(baseline_files.sparkSession)
-    describe = F.udf(_describe_file, ENTRIES_TYPE, useArrow=True)
-    return baseline_files.withColumn("entries", describe("json_text"))
-
-
-def monitored_features(json_text: str) -> Baseline:
-    """Give the histogram of each model feature that has a sound one in a file's text."""
-    entries = _entries(json_text) or {}
-    found = {feature: _histogram(entries.get(feature, {})) for feature in FEATURES}
-    return {feature: histogram for feature, histogram in found.items() if histogram}
-
-
-def _entries(json_text: str) -> dict[str, Mapping] | None:
-    try:
-        # NaN and Infinity are not JSON, and int() refuses them.
-        document = json.loads(json_text, parse_constant=int)
-    except (ValueError, RecursionError):
-        return None
-    if not isinstance(document, dict):
-        return None
-    return {name: entry if isinstance(entry, dict) else {} for name, entry in document.items()}
-
-
-def _describe_file(json_text: str) -> list[dict] | None:
-    entries = _entries(json_text)
-    return None if entries is None else [dict(_describe(*item)) for item in entries.items()]
-
-
-def _describe(feature: str, entry: Mapping) -> Iterator[tuple]:
-    histogram = _histogram(entry)
-    yield from (("feature", feature), ("has_bins", histogram is not None))
-    yield from ((name, _number(entry.get(name))) for name in ("mean", "std"))
-    yield from zip(QUANTILES, _numbers(entry.get("quantiles")))
-    if histogram:
-        yield from (("n_bins", len(histogram.counts)), ("n_values", sum(histogram.counts)))
-        yield from (("low_edge", histogram.edges[0]), ("high_edge", histogram.edges[-1]))
-
-
-def _histogram(entry: Mapping) -> Histogram | None:
-    counts, edges = _numbers(entry.get("counts")), _numbers(entry.get("bins"))
-    sound = (
-        len(edges) == len(counts) + 1
-        and None not in (*counts, *edges)
-        and all(count >= 0 and count.is_integer() for count in counts)
-        and 0 < sum(counts) < 2**63
-        and all(low <= high for low, high in pairwise(edges))
-    )
-    return Histogram(edges, [int(count) for count in entry["counts"]]) if sound else None
+    """Load the sound histograms of the file with the highest ``baseline_id``."""
+    entries = _newest_entries(baseline_files).items()
+    return {feature: Histogram(e.edges, e.counts) for feature, e in entries if e.has_bins}
+
+
+def typical_values(baseline_files: DataFrame) -> dict[str, float | None]:
+    """Load the medians of the file with the highest ``baseline_id``."""
+    return {feature: entry.p50 for feature, entry in _newest_entries(baseline_files).items()}
+
+
+def with_document(baseline_files: DataFrame) -> DataFrame:
+    """Add ``document``, the text of each top-level entry; null unless the file is one object."""
+    sealed = baseline_files.selectExpr("*", f"{sealed_json('json_text')} AS document")
+    return sealed.withColumn("document", F.expr(only_object("json_text", "document")))
+
 
+def describe_entries(documents: DataFrame) -> DataFrame:
+    """Give a row per file and feature from ``with_document``, with ``counts`` and ``edges`` last.
 
-def _numbers(values) -> list[float | None]:
-    return [_number(value) for value in values] if isinstance(values, list) else []
+    Of a repeated feature the last counts, and whatever is not a finite number is null.
+    """
+
+    def number(value: str) -> str:
+        return decimal_number(json_literal(value, "json_text"))
+
+    def numbers(name: str) -> str:
+        return f"transform(from_json(entry.{name}, 'array<string>'), item -> {number('item')})"
+
+    is_last = "array_position(reverse(map_keys(document)), item.key) = size(document) - place"
+    total = "aggregate(counts, 0D, (total, count) -> total + count)"
+    is_sound = (
+        "size(edges) = size(counts) + 1 AND edges = sort_array(array_compact(edges)) "
+        "AND forall(counts, count -> count >= 0 AND count = rint(count)) "
+        f"AND {total} > 0 AND {total} < {2.0**62}D"
+    )
+    of_histogram = {
+        "n_bins": "size(counts)",
+        "n_values": "aggregate(counts, 0L, (total, count) -> total + bigint(count))",
+        "low_edge": "edges[0]",
+        "high_edge": "element_at(edges, -1)",
+        "counts": "CAST(counts AS array<bigint>)",
+        "edges": "edges",
+    }
+    return (
+        documents.selectExpr("*", f"inline(filter(map_entries(document), (item, place) -> {is_last}))")
+        .selectExpr("*", f"from_json(value, '{ENTRY_FIELDS}') AS entry")
+        .selectExpr(
+            "baseline_id",
+            "key AS feature",
+            *(f"{number(f'entry.{name}')} AS {name}" for name in ("mean", "std")),
+            *(f"get({numbers('quantiles')}, {i}) AS {name}" for i, name in enumerate(QUANTILES)),
+            f"{numbers('counts')} AS counts",
+            f"{numbers('bins')} AS edges",
+        )
+        .selectExpr("*", f"coalesce({is_sound}, false) AS has_bins")
+        .selectExpr(
+            "* EXCEPT (counts, edges)",
+            *(f"if(has_bins, {value}, NULL) AS {name}" for name, value in of_histogram.items()),
+        )
+    )
 
 
-def _number(value) -> float | None:
-    # Going through text turns an integer beyond the range of doubles into infinity.
-    number = float(str(value)) if type(value) in (int, float) else math.nan
-    return number if math.isfinite(number) else None
+def _newest_entries(baseline_files: DataFrame) -> dict[str, Row]:
+    """Fetch the entries of the model's features, in their order, after checking the file's size."""
+    too_large = F.raise_error(F.lit("the newest baseline is too large to be a feature profile"))
+    text = F.when(F.length("json_text") > MAX_FILE_CHARACTERS, too_large).otherwise(F.col("json_text"))
+    newest = baseline_files.orderBy(F.desc("baseline_id")).limit(1).withColumn("json_text", text)
+    entries = describe_entries(with_document(newest)).where(F.col("feature").isin(*FEATURES))
+    found = {entry.feature: entry for entry in entries.collect()}
+    return {feature: found[feature] for feature in FEATURES if feature in found}

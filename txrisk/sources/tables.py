@@ -11,6 +11,9 @@ from pyspark.sql.types import StructType
 from txrisk.schema import TABLE_SCHEMAS
 from txrisk.sources import files
 
+# Bounds the work that a stream repeats after a failure, however large its backlog is.
+FILES_PER_BATCH = 1000
+
 
 def table_path(folder: str, name: str) -> str:
     """Give the place of a table in a folder."""
@@ -33,16 +36,16 @@ def stream_table(
     return reader.parquet(table_path(folder, f"{{{name}}}"))
 
 
-def stream_json_requests(spark: SparkSession, folder: str) -> DataFrame:
-    """Follow a folder of JSON lines that have the columns of the request log.
+def unwrap_requests(lines: DataFrame) -> DataFrame:
+    """Read text lines that are JSON objects with the columns of the request log.
 
     ``json_body`` may be given as text or as a nested object. A line without a ``request_id`` and an
     ``instance_id`` cannot be answered, so it is passed on whole as a body that will be rejected.
     """
     fields = F.from_json("value", TABLE_SCHEMAS["predict_requests"])
-    lines = spark.readStream.text(folder).select("value", F.inline_outer(F.array(fields)))
+    parsed = lines.where("trim(value) != ''").select("value", fields.alias("fields"))
     body = "if(request_id IS NULL OR instance_id IS NULL, 'line without ids: ' || value, json_body)"
-    return lines.where("trim(value) != ''").withColumn("json_body", F.expr(body)).drop("value")
+    return parsed.select("value", "fields.*").withColumn("json_body", F.expr(body)).drop("value")
 
 
 def schema_of(rows: DataFrame) -> str:

@@ -5,14 +5,16 @@ Absent columns, empty cells and ``NaN`` are null. A line with a value that canno
 another number of cells than the header, is kept with its ``fault`` and raw text for quarantine.
 """
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from txrisk.functions.features import with_features
 from txrisk.functions.parsing import calendar_time, decimal_number, whole_number
 from txrisk.operators.balance import tasks_wanted
-from txrisk.schema import ROW_KEY, TIME, TRANSACTION_TYPES
-from txrisk.sources import files
+from txrisk.schema import FEATURE_SOURCE_TYPES, ROW_KEY, TIME, TRANSACTION_TYPES, VALUE_TYPES
 
 # The headings that exports use. The running numbers may also have a blank one.
 HEADINGS = {column: column.upper() for column in TRANSACTION_TYPES} | {ROW_KEY: "Unnamed: 0"}
@@ -72,39 +74,91 @@ def check_files(pieces: DataFrame, key: str) -> DataFrame:
     )
 
 
-def publish_csv(transactions: DataFrame, folder: str, name: str) -> None:
-    """Replace the CSV folder ``folder/name`` with the ten columns under the export's headings."""
+def parse_features(pieces: DataFrame, key: str) -> DataFrame:
+    """Give each non-empty data line's ``line_no``, seven features, ``fault`` and ``raw_line``.
+
+    A header that names all the features gives them as they are, and otherwise they are derived from
+    the amount and the times. No other column is read. The fault is ``missing_columns`` if the
+    header allows neither, and ``bad_line`` for a wrong width or a value that cannot be read.
+    """
+    types = VALUE_TYPES | FEATURE_SOURCE_TYPES
+
+    def names_all(columns: Mapping[str, str]) -> str:
+        return " AND ".join(f"places[{list(types).index(column)}] >= 0" for column in columns)
+
+    def fault_in(columns: Mapping[str, str]) -> str:
+        tests = " OR ".join(["size(cells) != width", *map(_is_unread, columns)])
+        return f"WHEN {names_all(columns)} THEN if({tests}, 'bad_line', NULL)"
+
+    forms = f"{fault_in(VALUE_TYPES)} {fault_in(FEATURE_SOURCE_TYPES)}"
+    lines = _read_lines(pieces, types).selectExpr(
+        "*",
+        f"CASE {forms} ELSE 'missing_columns' END AS fault",
+        f"if({names_all(VALUE_TYPES)}, struct({', '.join(VALUE_TYPES)}), NULL) AS given",
+    )
+    return with_features(lines.where("line_no > 1")).selectExpr(
+        key,
+        "line_no",
+        *(f"if(given IS NULL, {column}, given.{column}) AS {column}" for column in VALUE_TYPES),
+        "fault",
+        "if(fault IS NULL, NULL, line) AS raw_line",
+    )
+
+
+def write_csv(transactions: DataFrame, path: str) -> None:
+    """Create a CSV folder with the ten columns under the export's headings."""
     headed = transactions.selectExpr(*(f"{c} AS `{heading}`" for c, heading in HEADINGS.items()))
-    with files.publishing(transactions.sparkSession, folder, name) as staging:
-        headed.write.option("timestampNTZFormat", TIME_FORMAT).csv(staging, header=True)
+    headed.write.option("timestampNTZFormat", TIME_FORMAT).csv(path, header=True)
 
 
-def read_clean_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_clean_csv(
+    spark: SparkSession, path: str, required: Sequence[str] = tuple(TRANSACTION_TYPES)
+) -> DataFrame:
     """Scan CSV files of any size that share one header, such as a prepared split.
 
-    There is no quarantine here: a missing column, a differing header or a value that cannot be
-    read fails the job.
+    Gives the transaction columns and features that the header names. There is no quarantine here:
+    a missing ``required`` column, a differing header or a value that cannot be read fails the job.
     """
     reader = spark.read.options(header=True, enforceSchema=False, escape='"', mode="FAILFAST")
     # Spark calls a column without a heading by its position, and then misses that name in files.
     names = ["" if name == f"_c{i}" else name for i, name in enumerate(reader.csv(path).columns)]
     cells = reader.csv(path, StructType([StructField(name, StringType()) for name in names]))
     cells = cells.toDF(*(name.strip() or HEADINGS[ROW_KEY] for name in names))
-    if absent := [heading for heading in HEADINGS.values() if heading not in cells.columns]:
+    types = {c: t for c, t in (TRANSACTION_TYPES | VALUE_TYPES).items() if _heading(c) in cells.columns}
+    if absent := [_heading(column) for column in required if column not in types]:
         raise ValueError(f"{path} lacks the columns {absent}")
-    texts = cells.selectExpr(*(f"{_present(f'trim(`{h}`)')} AS {c}" for c, h in HEADINGS.items()))
+    texts = cells.selectExpr(*(f"{_present(f'trim(`{_heading(c)}`)')} AS {c}" for c in types))
 
     def strictly(column: str) -> str:
         failure = f"if({column} IS NULL, NULL, raise_error('unreadable {column}: ' || {column}))"
-        return f"coalesce({_read(column, column)}, {failure}) AS {column}"
+        return f"coalesce({_read(types[column], column)}, {failure}) AS {column}"
 
-    return texts.selectExpr(*map(strictly, TRANSACTION_TYPES))
+    return texts.selectExpr(*map(strictly, types))
 
 
 def _parse(pieces: DataFrame, key: str) -> DataFrame:
     """Parse the data lines, and the header as line 1, which keeps a file without data in sight."""
+    numbers = " OR ".join(_is_unread(column) for column in TRANSACTION_TYPES if column != TIME)
+    tests = ("size(cells) != width", _is_unread(TIME), numbers)
+    fault = " ".join(f"WHEN {test} THEN '{name}'" for test, name in zip(tests, FAULTS))
+    return (
+        _read_lines(pieces, TRANSACTION_TYPES)
+        .selectExpr("*", f"CASE {fault} END AS fault")
+        .selectExpr(
+            key,
+            "line_no",
+            *TRANSACTION_TYPES,
+            "fault",
+            "if(fault IS NULL, NULL, line) AS raw_line",
+            "n_missing_columns",
+        )
+    )
+
+
+def _read_lines(pieces: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Give each line its ``cells``, and per wanted column its entry in ``places``, text and value."""
     headings = f"transform({_cells('header')}, cell -> if(cell = '', '{HEADINGS[ROW_KEY]}', cell))"
-    wanted = ", ".join(f"'{heading}'" for heading in HEADINGS.values())
+    wanted = ", ".join(f"'{_heading(column)}'" for column in types)
     places = f"transform(array({wanted}), name -> int(array_position(headings, name)) - 1)"
     lines = (
         pieces.selectExpr("*", f"if(header = '', array(), {headings}) AS headings")
@@ -114,27 +168,23 @@ def _parse(pieces: DataFrame, key: str) -> DataFrame:
         .selectExpr("*", "first_line_no + offset AS line_no")
         .where("line_no = 1 OR line != ''")
     )
-    texts = {column: f"{column}_text" for column in TRANSACTION_TYPES}
+    texts = {column: f"{column}_text" for column in types}
     picked = (_present(f"get(cells, places[{number}])") for number in range(len(texts)))
-    unread = {c: f"({c} IS NULL AND {text} IS NOT NULL)" for c, text in texts.items()}
-    tests = ("size(cells) != width", unread.pop(TIME), " OR ".join(unread.values()))
-    fault = " ".join(f"WHEN {test} THEN '{name}'" for test, name in zip(tests, FAULTS))
     return (
         lines.selectExpr("*", f"{_cells('line')} AS cells")
         .selectExpr("*", *(f"{cell} AS {text}" for cell, text in zip(picked, texts.values())))
-        .selectExpr("*", *(f"{_read(column, text)} AS {column}" for column, text in texts.items()))
-        .selectExpr("*", f"CASE {fault} END AS fault")
-        .selectExpr(
-            key,
-            "line_no",
-            *TRANSACTION_TYPES,
-            "fault",
-            "if(fault IS NULL, NULL, line) AS raw_line",
-            "n_missing_columns",
-        )
+        .selectExpr("*", *(f"{_read(types[c], text)} AS {c}" for c, text in texts.items()))
     )
 
 
+def _heading(column: str) -> str:
+    return HEADINGS.get(column, column.upper())
+
+
+def _is_unread(column: str) -> str:
+    return f"({column} IS NULL AND {column}_text IS NOT NULL)"
+
+
 def _cells(line: str) -> str:
     """Split a line into cells without padding and outer quotes.
 
@@ -150,8 +200,7 @@ def _present(text: str) -> str:
     return f"if({text} IN ('', 'NaN'), NULL, {text})"
 
 
-def _read(column: str, text: str) -> str:
-    sql_type = TRANSACTION_TYPES[column]
+def _read(sql_type: str, text: str) -> str:
     if sql_type == "timestamp_ntz":
         return calendar_time(text)
     return decimal_number(text) if sql_type == "double" else whole_number(text, sql_type)

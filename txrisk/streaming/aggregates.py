@@ -16,7 +16,7 @@ from txrisk.schema import PROBABILITY
 from txrisk.sources.baselines import newest_baseline
 from txrisk.sources.batches import KeyedTable
 from txrisk.sources.registry import current_release
-from txrisk.sources.tables import read_table, schema_of, stream_table
+from txrisk.sources.tables import FILES_PER_BATCH, read_table, schema_of, stream_table
 from txrisk.streaming.runner import run_stream
 from txrisk.workspace import fresh_folder
 
@@ -28,7 +28,7 @@ def stream_hourly_totals(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
 ) -> DataFrame:
     """Keep the valid requests, their probabilities and the flagged ones per hour they were sent."""
@@ -51,7 +51,7 @@ def stream_daily_psi(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
 ) -> DataFrame:
     """Keep each day's drift from the newest baseline, a steadier signal than windows of 20."""
@@ -71,7 +71,7 @@ def stream_feature_profile(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
 ) -> DataFrame:
     """Keep each feature's mean, spread and range current as transactions arrive."""

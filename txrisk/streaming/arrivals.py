@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from txrisk.schema import LABEL, TIME, TRANSACTION_SCHEMA
 from txrisk.sources import archives
 from txrisk.sources.batches import AppendTable
-from txrisk.sources.tables import stream_table
+from txrisk.sources.tables import FILES_PER_BATCH, stream_table
 from txrisk.streaming.runner import run_stream
-from txrisk.workspace import fresh_folder, materialize
+from txrisk.workspace import fresh_folder, lookup_table, materialize
 
 LINE_KEY = "archive_id bigint, line_no bigint"
 
@@ -17,7 +17,7 @@ def stream_ingest_archives(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
 ) -> DataFrame:
     """Append the good lines of each arriving archive to the table ``transactions``.
@@ -30,14 +30,13 @@ def stream_ingest_archives(
     def table(name: str, schema: str) -> AppendTable:
         return AppendTable(spark, f"{output_dir}/{name}", schema)
 
-    landing = archives.landing_table(spark, output_dir)
+    landing = archives.Landing(spark, output_dir)
     transactions = table("transactions", f"{LINE_KEY}, {TRANSACTION_SCHEMA}")
     rejected_archives = table("rejected_archives", "archive_id bigint, outcome string")
     rejected_lines = table("rejected_lines", f"{LINE_KEY}, fault string, raw_line string")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        unseen = archives.unseen_archives(batch, landing, batch_id)
-        landed = landing.write(archives.unpack(unseen), batch_id)
+        landed = landing.add(batch, lookup_table(landing.new_ids(batch, batch_id)), batch_id)
         rejected_archives.write(archives.outcomes(landed).where("outcome != 'landed'"), batch_id)
         lines = materialize(archives.landed_lines(landed))
         rejected_lines.write(lines.where("fault IS NOT NULL"), batch_id)

@@ -3,19 +3,22 @@
 The model, its threshold and the baseline are loaded once, when a job starts.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.operators.balance import spread
 from txrisk.operators.drift import Baseline
-from txrisk.operators.scoring import Release, with_response
+from txrisk.operators.scoring import RESPONSE_COLUMNS, Release, probability_of, with_decision
 from txrisk.operators.validation import ERRORS_TYPE, valid_requests, validate
-from txrisk.schema import FEATURES, PROBABILITY
+from txrisk.schema import FEATURE_COLUMNS, FEATURES, PROBABILITY, VALUE_TYPES
 from txrisk.sources.baselines import newest_baseline
 from txrisk.sources.batches import AppendTable, KeyedTable
 from txrisk.sources.registry import current_release
-from txrisk.sources.tables import read_table, stream_table
-from txrisk.streaming.runner import run_stream
+from txrisk.sources.tables import FILES_PER_BATCH, read_table, stream_table
+from txrisk.streaming.ordering import run_in_id_order
+from txrisk.streaming.runner import BatchHandler, run_stream
 from txrisk.streaming.windows import DriftMonitor
 from txrisk.workspace import fresh_folder, materialize
 
@@ -23,6 +26,8 @@ RESPONSES_SCHEMA = (
     "request_id bigint, instance_id bigint, fraud_probability double, fraud_prediction int, "
     "decision_threshold double"
 )
+# A caller that sends no id can tell its response only by the values.
+BARE_RESPONSES_SCHEMA = ", ".join([RESPONSES_SCHEMA, *map(" ".join, VALUE_TYPES.items())])
 REJECTED_SCHEMA = (
     "request_id bigint, instance_id bigint, received_at timestamp_ntz, rejected_body string, "
     f"errors {ERRORS_TYPE}"
@@ -37,14 +42,18 @@ def stream_score_requests(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
 ) -> DataFrame:
     """Score each arriving request into the table ``responses``, and quarantine invalid ones."""
     output_dir = output_dir or fresh_folder(spark, "stream_score_requests")
     responder = Responder(spark, current_release(spark, data_dir), output_dir)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        responder.answer(_checked(batch), batch_id)
+
     requests = stream_table(spark, data_dir, "predict_requests", files_per_batch)
-    run_stream(requests, lambda batch, n: responder.answer(_checked(batch), n), output_dir, every)
+    run_stream(requests, handle, output_dir, every)
     return responder.responses.read()
 
 
@@ -52,7 +61,7 @@ def stream_rolling_psi(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
 ) -> DataFrame:
     """At every 10th valid request of a process, compare its last 20 with the newest baseline."""
@@ -63,8 +72,7 @@ def stream_rolling_psi(
     def handle(batch: DataFrame, batch_id: int) -> None:
         monitor.observe(materialize(valid_requests(spread(batch, "request_id"))), batch_id)
 
-    requests = stream_table(spark, data_dir, "predict_requests", files_per_batch)
-    run_stream(requests.select("request_id", "instance_id", "json_body"), handle, output_dir, every)
+    _follow_log(spark, data_dir, handle, output_dir, files_per_batch, every)
     return monitor.windows.read()
 
 
@@ -72,66 +80,129 @@ def serve_requests(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
 ) -> DataFrame:
     """Run the whole serving job with the served model and the newest baseline.
 
     Gives the table ``monitoring``: each process's totals and each feature's latest PSI.
     """
-    return serve(
-        stream_table(spark, data_dir, "predict_requests", files_per_batch),
-        current_release(spark, data_dir),
-        newest_baseline(read_table(spark, data_dir, "baseline_files")),
-        output_dir or fresh_folder(spark, "serve_requests"),
-        every,
-    )
+    output_dir = output_dir or fresh_folder(spark, "serve_requests")
+    service = Service(spark, *_deployment(spark, data_dir), output_dir)
+    _follow_log(spark, data_dir, service.handle, output_dir, files_per_batch, every)
+    return service.monitoring.read()
 
 
-def serve(
-    requests: DataFrame,
-    release: Release,
-    baseline: Baseline,
-    output_dir: str,
+def serve_bare_requests(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
 ) -> DataFrame:
-    """Answer a stream of requests and keep the table ``monitoring`` current; return that table.
+    """Run the serving job on request bodies alone, as callers send them, monitored as one feed.
+
+    Gives a row per body: its seven values and its response, or nulls if it is not valid.
+    """
+    output_dir = output_dir or fresh_folder(spark, "serve_bare_requests")
+    service = BareService(spark, *_deployment(spark, data_dir), output_dir)
+    bodies = stream_table(spark, data_dir, "predict_requests", files_per_batch).select("json_body")
+    run_stream(bodies, service.handle, output_dir, every)
+    answered = service.responder.responses.read()
+    rejected = service.responder.rejected.read().selectExpr("false AS is_valid")
+    return answered.selectExpr("true AS is_valid", *FEATURE_COLUMNS, *RESPONSE_COLUMNS).unionByName(
+        rejected, allowMissingColumns=True
+    )
+
 
-    It has a row per serving process and feature. The PSI is 0 until the process closes its first
+class Service:
+    """Answers batches of requests and keeps the table ``monitoring`` current.
+
+    That has a row per serving process and feature. The PSI is 0 until the process closes its first
     window, and stays 0 for a feature without baseline bins.
     """
-    spark = requests.sparkSession
-    responder = Responder(spark, release, output_dir)
-    monitor = DriftMonitor(spark, baseline, output_dir)
-    keys = ["instance_id", "feature"]
-    monitoring = KeyedTable(spark, f"{output_dir}/monitoring", MONITORING_SCHEMA, keys)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        checked = _checked(batch)
-        responses, rejected = responder.answer(checked, batch_id)
-        windows = monitor.observe(checked.where("is_valid"), batch_id)
-        earlier = monitoring.read(before=batch_id)
-        monitoring.upsert(_advanced(earlier, responses, rejected, windows), batch_id)
+    responses_schema = RESPONSES_SCHEMA
 
-    run_stream(requests, handle, output_dir, every)
-    return monitoring.read()
+    def __init__(self, spark: SparkSession, release: Release, baseline: Baseline, output_dir: str):
+        self.responder = Responder(spark, release, output_dir, self.responses_schema)
+        self.monitor = DriftMonitor(spark, baseline, output_dir)
+        keys = ["instance_id", "feature"]
+        self.monitoring = KeyedTable(spark, f"{output_dir}/monitoring", MONITORING_SCHEMA, keys)
+
+    def handle(self, batch: DataFrame, batch_id: int) -> None:
+        """Take in one batch. Doing so again after a stop finishes it and repeats nothing."""
+        checked = self._check(batch, batch_id)
+        responses, rejected = self.responder.answer(checked, batch_id)
+        windows = self.monitor.observe(checked.where("is_valid"), batch_id)
+        earlier = self.monitoring.read(before=batch_id)
+        self.monitoring.upsert(_advanced(earlier, responses, rejected, windows), batch_id)
+
+    def _check(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        return _checked(batch)
+
+
+class BareService(Service):
+    """Serves batches that hold only ``json_body``, as process 0 with ids unique to each batch."""
+
+    responses_schema = BARE_RESPONSES_SCHEMA
+
+    def __init__(self, spark: SparkSession, release: Release, baseline: Baseline, output_dir: str):
+        super().__init__(spark, release, baseline, output_dir)
+        values = ", ".join(map(" ".join, VALUE_TYPES.items()))
+        schema = f"{REJECTED_SCHEMA}, is_valid boolean, {values}"
+        self._received = AppendTable(spark, f"{output_dir}/received_requests", schema)
+
+    def _check(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Store the batch first, since a replay might number its bodies in another order."""
+        numbered = batch.selectExpr(
+            "monotonically_increasing_id() AS request_id",
+            "0L AS instance_id",
+            "localtimestamp() AS received_at",
+            "json_body",
+        )
+        return self._received.write(validate(spread(numbered, "request_id")), batch_id)
 
 
 class Responder:
     """Writes each checked request once, to the table ``responses`` or ``rejected_requests``."""
 
-    def __init__(self, spark: SparkSession, release: Release, output_dir: str):
-        self.release = release
-        self.responses = AppendTable(spark, f"{output_dir}/responses", RESPONSES_SCHEMA)
+    def __init__(
+        self, spark: SparkSession, release: Release, output_dir: str, schema: str = RESPONSES_SCHEMA
+    ):
+        self._probability, self._threshold = probability_of(spark, release.model), release.threshold
+        self.responses = AppendTable(spark, f"{output_dir}/responses", schema)
         self.rejected = AppendTable(spark, f"{output_dir}/rejected_requests", REJECTED_SCHEMA)
 
     def answer(self, checked: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
         """Store a micro-batch and return its responses and its rejected requests."""
-        scored = with_response(checked.where("is_valid"), self.release)
+        valid = checked.where("is_valid").withColumn(PROBABILITY, self._probability)
+        scored = with_decision(valid, self._threshold)
         responses = self.responses.write(scored, batch_id)
         return responses, self.rejected.write(checked.where("NOT is_valid"), batch_id)
 
 
+def _deployment(spark: SparkSession, data_dir: str) -> tuple[Release, Baseline]:
+    baseline_files = read_table(spark, data_dir, "baseline_files")
+    return current_release(spark, data_dir), newest_baseline(baseline_files)
+
+
+def _follow_log(
+    spark: SparkSession,
+    data_dir: str,
+    handle: BatchHandler,
+    output_dir: str,
+    files_per_batch: int,
+    every: str | None,
+) -> None:
+    arrivals = stream_table(spark, data_dir, "predict_requests")
+
+    def read_files(paths: Sequence[str]) -> DataFrame:
+        return spark.read.schema(arrivals.schema).parquet(*paths)
+
+    run_in_id_order(arrivals, read_files, handle, output_dir, files_per_batch, every)
+
+
 def _checked(batch: DataFrame) -> DataFrame:
     return materialize(validate(spread(batch, "request_id")))
 

@@ -9,6 +9,7 @@ from txrisk.plans.shared_sql import (
     count_windows,
     per_feature,
 )
+from txrisk.schema import FEATURE_COLUMNS
 
 _WINDOWS = f"""{NEWEST_BASELINE},
 feed AS (
@@ -39,3 +40,9 @@ SELECT instance_id, feature, request_count, fraud_probability_sum,
     coalesce(arg_max(psi, window_end), 0) AS psi
 FROM (SELECT *, {FEATURE_NAMES} AS feature FROM totals)
 LEFT JOIN drift USING (instance_id, feature) GROUP BY ALL"""
+
+SERVE_BARE_REQUESTS = f"""
+WITH {scored_requests()}
+SELECT id IS NOT NULL AS is_valid, {", ".join(FEATURE_COLUMNS)},
+    fraud_probability, fraud_prediction, decision_threshold
+FROM predict_requests LEFT JOIN scored USING (request_id)"""

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from txrisk.operators.drift import Baseline, CountWindow, window_psi
 from txrisk.operators.running import with_running_totals
-from txrisk.operators.validation import VALUE_TYPES
-from txrisk.schema import FEATURE_COLUMNS
+from txrisk.schema import FEATURE_COLUMNS, VALUE_TYPES
 from txrisk.sources.batches import AppendTable, KeyedTable
 from txrisk.workspace import materialize
 
