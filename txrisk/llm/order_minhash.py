@@ -3,10 +3,10 @@
 A text is a sequence of word shingles. Each hash function samples the few smallest of them, labelled
 by occurrence, and the sample in text order names a bucket. Texts that meet in a bucket are aligned.
 
-Buckets are never expanded into all their pairs. Members are aligned with a few pivots, which joins
-a large group of copies in linear time. What cannot yield a new link is then set aside by exact
-tests, and the rest goes on with new pivots until nothing is left. So no bucket is capped, and the
-classes are the same as if every pair in every bucket had been aligned.
+Buckets are never expanded into all their pairs, and none is capped. Members are first aligned with
+one pivot, which joins a large group of copies in linear time. Those in buckets that still hold
+several classes are refiled under their rarest shingles, where similar texts must meet again and
+most others do not. There they go on with new pivots until no bucket holds two classes.
 """
 
 from collections.abc import Iterator
@@ -26,8 +26,12 @@ from txrisk.llm.components import LINK_SCHEMA, connected_components
 from txrisk.llm.text import whole_text
 from txrisk.workspace import lookup_table, materialize, ship_package
 
+# The number and order of each pass's pivots. A typical text links most of its bucket. After that
+# small classes go first, since a large one needs no turn once they have had theirs.
+TYPICAL_FIRST, SMALL_FIRST = ("n_rarer", "doc_id"), ("class_size", "doc_id")
+FIRST_PASSES = ((1, TYPICAL_FIRST), (1, TYPICAL_FIRST), (64, SMALL_FIRST))
 # Spark trims each task's share of a bucket before the shuffle for fewer than 1,000 pivots.
-PIVOTS_PER_PASS = (1, 128, 999)
+LATER_PASS = (999, SMALL_FIRST)
 MAX_HASHES_AT_ONCE = 2**21
 TEXT_BYTES_AT_ONCE = 2**22
 
@@ -149,44 +153,45 @@ def _sketches(texts: DataFrame, method: OrderMinHash) -> DataFrame:
 
 
 def _link_similar(sketches: DataFrame, texts: DataFrame, method: OrderMinHash) -> DataFrame:
-    """Connect the distinct texts. ``shared`` bounds a member's shingles found in other classes."""
-    members = _in_open_buckets(
-        sketches.selectExpr(
-            "explode(buckets) AS bucket",
-            "doc_id",
-            "length",
-            "length AS shared",
-            "doc_id AS class_id",
-            "1L AS class_size",
-        )
-    )
-    roots = sketches.sparkSession.range(0).selectExpr("id AS node", "id AS root")
+    """Connect the distinct texts that are similar."""
+    singles = "doc_id AS class_id", "1L AS class_size", "0L AS n_rarer"
+    members = sketches.selectExpr("explode(buckets) AS bucket", "doc_id", "length", *singles)
+    members = _in_open_buckets(members)
     texts = materialize(_texts_of(members, texts).distinct())
-    for n_pivots in chain(PIVOTS_PER_PASS, repeat(PIVOTS_PER_PASS[-1])):
+    roots = sketches.sparkSession.range(0).selectExpr("id AS node", "id AS root")
+    for pass_no, (n_pivots, order) in enumerate(chain(FIRST_PASSES, repeat(LATER_PASS))):
         if members.isEmpty():
             break
-        # Small classes go first: once they have had their turn, a large one needs none.
-        turn = F.row_number().over(Window.partitionBy("bucket").orderBy("class_size", "doc_id"))
+        turn = F.row_number().over(Window.partitionBy("bucket").orderBy(*order))
         pivots = lookup_table(members.withColumn("turn", turn).where(F.col("turn") <= n_pivots))
         links = _aligned(_candidates(members, pivots, method), texts, method)
         roots = connected_components(roots.union(links))
         waiting = members.join(pivots, ["bucket", "doc_id"], "left_anti")
         members = _in_open_buckets(_with_classes(waiting, roots))
-        if not members.isEmpty():
+        if pass_no == 0 and not members.isEmpty():
             texts = materialize(_texts_of(members, texts))
-            members = _in_open_buckets(_still_linkable(members, texts, method))
+            members = _in_open_buckets(_by_rarest_shingles(texts, method))
     return roots
 
 
 def _in_open_buckets(members: DataFrame) -> DataFrame:
-    """Keep the buckets that hold more than one class."""
-    mixed = (F.min("class_id") != F.max("class_id")).alias("mixed")
-    open_buckets = lookup_table(members.groupBy("bucket").agg(mixed).where("mixed").drop("mixed"))
+    """Keep the buckets that hold more than one class, and one of those with the same members."""
+    open_buckets = lookup_table(
+        members.groupBy("bucket")
+        .agg(
+            (F.min("class_id") != F.max("class_id")).alias("mixed"),
+            F.sum(F.xxhash64("doc_id").cast("decimal(20)")).alias("members_hash"),
+        )
+        .where("mixed")
+        .groupBy("members_hash")
+        .agg(F.min("bucket").alias("bucket"))
+        .select("bucket")
+    )
     return materialize(members.join(open_buckets, "bucket", "left_semi"))
 
 
 def _texts_of(members: DataFrame, texts: DataFrame) -> DataFrame:
-    classes = lookup_table(members.select("doc_id", "class_id").distinct())
+    classes = lookup_table(members.select("doc_id", "class_id", "class_size").distinct())
     return texts.select("doc_id", "text").join(classes, "doc_id")
 
 
@@ -202,14 +207,14 @@ def _with_classes(members: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def _candidates(members: DataFrame, pivots: DataFrame, method: OrderMinHash) -> DataFrame:
-    """Pair members with their buckets' pivots, unless too few shingles could match."""
+    """Pair members with their buckets' pivots, unless their lengths are too far apart."""
     needed = (method.min_similarity - ROUNDING_SLACK) * F.greatest("member.length", "pivot.length")
     ids = ("member.doc_id", "pivot.doc_id")
     return (
         members.alias("member")
         .join(pivots.alias("pivot"), "bucket")
         .where(F.col("member.class_id") != F.col("pivot.class_id"))
-        .where(F.least("member.shared", "pivot.shared") >= needed)
+        .where(F.least("member.length", "pivot.length") >= needed)
         .select(F.greatest(*ids).alias("node"), F.least(*ids).alias("root"))
         .distinct()
     )
@@ -228,24 +233,35 @@ def _aligned(pairs: DataFrame, texts: DataFrame, method: OrderMinHash) -> DataFr
     return pairs.mapInArrow(align, LINK_SCHEMA)
 
 
-def _still_linkable(members: DataFrame, texts: DataFrame, method: OrderMinHash) -> DataFrame:
-    """Drop members with too many shingles that no other class has, since each costs an edit.
+def _by_rarest_shingles(texts: DataFrame, method: OrderMinHash) -> DataFrame:
+    """File each text under one more of its rarest labelled shingles than it can lose to edits.
 
-    This empties the buckets that a common passage fills with otherwise unrelated texts.
+    Two similar texts then both have the rarest shingle that they share among these. Texts that
+    only have a common passage do not, since each has enough shingles of its own that are rarer.
     """
+    described = texts.select("*", F.xxhash64("text").alias("text_key"))
+    keys = [column for column in described.columns if column != "text"]
 
     def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches, "text", TEXT_BYTES_AT_ONCE):
-            found = [method.shingles(text).view(np.int64) for text in batch["text"].to_pylist()]
-            yield batch.select(["doc_id", "class_id"]).append_column("shingles", pa.array(found))
-
-    listed = texts.mapInArrow(list_shingles, "doc_id long, class_id long, shingles array<long>")
-    shingles = listed.select("doc_id", "class_id", F.explode("shingles").alias("shingle"))
-    mixed = (F.min("class_id") != F.max("class_id")).alias("mixed")
-    common = lookup_table(shingles.groupBy("shingle").agg(mixed).where("mixed").drop("mixed"))
-    shared = shingles.join(common, "shingle", "left_semi").groupBy("doc_id")
+            found = (_label_occurrences(method.shingles(text.as_py())) for text in batch["text"])
+            lists = pa.array([shingles.view(np.int64) for shingles in found])
+            yield batch.select(keys).append_column("shingles", lists)
+
+    schema = "".join(f"{key} bigint, " for key in keys) + "shingles array<bigint>"
+    shingles = (
+        described.mapInArrow(list_shingles, schema)
+        .withColumn("length", F.size("shingles").cast("long"))
+        .select(*keys, "length", F.explode("shingles").alias("bucket"))
+    )
+    recurring = lookup_table(shingles.groupBy("bucket").count().where("count > 1"))
     return (
-        members.drop("shared")
-        .join(lookup_table(shared.agg(F.count("*").alias("shared"))), "doc_id")
-        .where(F.col("shared") >= (method.min_similarity - ROUNDING_SLACK) * F.col("length"))
+        shingles.join(recurring, "bucket")
+        .groupBy(*keys, "length")
+        .agg(F.sort_array(F.collect_list(F.struct("count", "bucket"))).alias("by_rarity"))
+        .withColumn("n_unique", F.col("length") - F.size("by_rarity"))
+        .select("*", F.posexplode("by_rarity.bucket").alias("place", "bucket"))
+        .withColumn("n_rarer", F.col("n_unique") + F.col("place"))
+        .where(F.col("n_rarer") <= (1 - method.min_similarity + ROUNDING_SLACK) * F.col("length"))
+        .select("bucket", "doc_id", "length", "class_id", "class_size", "n_rarer")
     )
