@@ -128,15 +128,18 @@ class BlockTrees:
     def in_boilerplate(self) -> np.ndarray:
         """Tell which nodes lie in an element whose tag or name marks it as no part of an article.
 
-        Marks on a wrapper around a title and further text, such as ``has-sidebar``, do not count,
-        and neither does the header inside an article.
+        A mark such as ``has-sidebar`` does not count on a wrapper, which holds a title with further
+        text or all of a page's articles and titles. Neither does the header inside an article.
         """
-        role = self.role
-        titles, blocks = (self.subtree_sums(role == one) for one in (Role.TITLE, Role.TEXT))
+        role, root = self.role, self.roots[self.page]
+        titles, blocks, articles = (
+            self.subtree_sums(role == one) for one in (Role.TITLE, Role.TEXT, Role.ARTICLE)
+        )
         is_content = (role == Role.ARTICLE) | (self.content_hint > self.boilerplate_hint)
         in_content = is_content[self.nearest(is_content)] | (self.content_hint > 0)
         paragraphs = self.subtree_sums((role == Role.PARAGRAPH) | is_content)
         wraps_article = (titles > 0) & (in_content | (paragraphs > 1) & (blocks > titles))
+        wraps_article |= (articles > 0) & (articles + titles == (articles + titles)[root])
         marked = ((role >= Role.HEADER) | (self.boilerplate_hint > 0)) & ~wraps_article
         return marked[self.nearest(marked)]
 
@@ -161,7 +164,7 @@ class BlockTrees:
                 in_link = not closing
             elif tag == "br":
                 run.append(" ")
-            elif tag in ROLES or tag == "hr":
+            elif tag in ("hr", "p") or tag in ROLES and (n_open[tag] or not closing):
                 if run:
                     self._add_text(run, link_chars, open_nodes)
                     run, link_chars = [], 0

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from txrisk.llm.arrays import bounded_batches, list_array
 from txrisk.llm.dom import BlockTrees, Role
+from txrisk.llm.examples import lowest_hashes
 from txrisk.llm.layouts import ARTICLE_LETTER, Layout
 from txrisk.llm.text import whole_text
 from txrisk.models.mllib import as_ensemble
@@ -24,6 +25,7 @@ from txrisk.models.trees import TreeEnsemble
 from txrisk.workspace import ScratchTable, broadcast_models, ship_package
 
 HTML_BYTES_AT_ONCE = 2**21
+FIT_TASKS = 4
 EXAMPLES = "features array<double>, label int"
 
 
@@ -35,7 +37,7 @@ class ExtractorSettings:
     article and have at most ``max_page_bytes``. Pages of any size are extracted.
     """
 
-    n_layouts: int = 500
+    n_layouts: int = 1500
     max_pages: int = 100
     max_page_bytes: int = 2**18
     n_trees: int = 25
@@ -108,14 +110,13 @@ def fit_extractor(pages: DataFrame, settings: ExtractorSettings = ExtractorSetti
             layouts = (Layout(settings.seed + number) for number in batch["id"].to_pylist())
             yield _examples(BlockTrees(layout.html() for layout in layouts), _drawn_as_article)
 
-    sample = (
+    marked = (
         pages.select("html")
         .where(F.octet_length("html") <= settings.max_page_bytes)
         .where(F.col("html").contains("<article") | F.col("html").contains("<main"))
-        .orderBy(F.xxhash64("html"))
-        .limit(settings.max_pages)
     )
-    drawn = spark.range(settings.n_layouts, numPartitions=3).mapInArrow(from_layouts, EXAMPLES)
+    sample = lowest_hashes(marked, "html", settings.max_pages, pages.count())
+    drawn = spark.range(settings.n_layouts, numPartitions=FIT_TASKS).mapInArrow(from_layouts, EXAMPLES)
     learner = GBTClassifier(
         maxIter=settings.n_trees,
         maxDepth=settings.max_depth,
@@ -125,8 +126,9 @@ def fit_extractor(pages: DataFrame, settings: ExtractorSettings = ExtractorSetti
     )
     with ScratchTable(drawn.union(sample.mapInArrow(from_markup, EXAMPLES))) as examples:
         # MLlib samples split points per partition, so a fixed layout makes the fit repeatable.
-        dealt = examples.repartition(4, "features").sortWithinPartitions("features", "label")
-        fitted = learner.fit(dealt.coalesce(4).withColumn("features", array_to_vector("features")))
+        dealt = examples.repartition(FIT_TASKS, "features").sortWithinPartitions("features", "label")
+        vectors = dealt.withColumn("features", array_to_vector("features"))
+        fitted = learner.fit(vectors.coalesce(FIT_TASKS))
     return Extractor(as_ensemble(spark, fitted))
 
 
