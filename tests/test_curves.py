@@ -82,7 +82,7 @@ def test_exact_and_estimated_auc(spark, hard_runs):
 def test_exact_and_estimated_best_threshold(spark, hard_runs):
     scored = as_frame(spark, hard_runs)
     exact = {row.run: row for row in curves.choose_threshold(scored, ["run"]).collect()}
-    estimated = sketches.estimate_best_threshold(scored, "run", "id").collect()
+    estimated = sketches.estimate_best_threshold(scored, "run").collect()
     assert sorted(row.run for row in estimated) == sorted(hard_runs)
     for row in estimated:
         scores, labels = hard_runs[row.run]

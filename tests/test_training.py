@@ -77,14 +77,15 @@ def test_cross_validated_aucs_follow_from_the_rows(spark, tables, past, tmp_path
 
 
 def test_each_fold_is_scored_by_the_model_that_never_saw_it(spark, tmp_path):
-    def learner(rows, factor):
+    def learner(rows, settings):
         """Give a constant model whose margin tells which rows it learned from."""
-        return TreeEnsemble(factor * rows.groupBy().sum("row_index").first()[0], [])
+        return TreeEnsemble(settings.learning_rate * rows.groupBy().sum("row_index").first()[0], [])
 
     rows = payment_frame(spark, [{"row_index": n, "tx_fraud": n % 2} for n in range(12)])
     folds, factors = stratify.draw_folds(rows, 3), [0.01, -0.02]
     with tracked_run(spark, str(tmp_path), "constant") as run:
-        search = tuning.cross_validate(folds, learner, factors, run)
+        candidates = [BoostedSettings(learning_rate=factor) for factor in factors]
+        search = tuning.cross_validate(folds, learner, candidates, run)
     for factor, trial in zip(factors, search.trials, strict=True):
         scored = tuning.out_of_fold(folds.rows, trial.fold_models).toPandas()
         assert len(scored) == 12
