@@ -86,7 +86,11 @@ def test_models_are_not_loaded_or_broadcast_beyond_their_limits(spark, tmp_path,
 
 @pytest.mark.parametrize(
     "job",
-    [deployed.compare_model_versions, deployed.export_latest_model, requests.backfill_request_scores],
+    [
+        deployed.compare_model_versions,
+        deployed.export_latest_model,
+        requests.backfill_request_scores,
+    ],
 )
 def test_a_registry_beyond_the_limit_is_worked_through_in_groups(spark, tmp_path, monkeypatch, job):
     for version_no in (2, 3, 4):

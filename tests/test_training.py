@@ -175,7 +175,8 @@ def test_the_neural_job_records_its_run_but_registers_nothing(spark, tables, pas
 
 
 @pytest.mark.parametrize(
-    ("job", "n_rows"), [(training.train_boosted_model, 1250), (training.train_boosted_ci_model, 12500)]
+    ("job", "n_rows"),
+    [(training.train_boosted_model, 1250), (training.train_boosted_ci_model, 12500)],
 )
 def test_a_boosted_job_trains_and_registers(spark, tmp_path, monkeypatch, job, n_rows):
     # Either job samples 100 of its 1,000 rows, of which every fifth is a large and fraudulent one.
@@ -249,7 +250,7 @@ def test_a_release_without_enough_rows_leaves_the_future_unscored(spark, tmp_pat
     assert [row[2:] for row in scored] == [(None, None, None)] * 10
 
 
-def test_a_release_stopped_before_its_outcome_is_stored_registers_once(spark, tmp_path, monkeypatch):
+def test_a_release_stopped_right_after_training_registers_once(spark, tmp_path, monkeypatch):
     add_rows(tmp_path, "card_transactions", payments(300))
     transactions = read_table(spark, str(tmp_path), "card_transactions")
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
@@ -279,7 +280,7 @@ def test_a_better_candidate_is_promoted_once(spark, tmp_path, monkeypatch):
         retrain_and_promote(spark, str(tmp_path), str(tmp_path))
     rows = retrain_and_promote(spark, str(tmp_path), str(tmp_path)).toPandas()
     first = rows.iloc[0]
-    assert (first.n_trees, first.max_depth, first.learning_rate, first.promoted) == (3, 2, 0.1, True)
+    assert first.promoted and (first.n_trees, first.max_depth, first.learning_rate) == (3, 2, 0.1)
     for model in ("current", "candidate"):
         auc = pairwise_auc(rows[f"{model}_probability"], rows.tx_fraud)
         assert first[f"{model}_auc"] == pytest.approx(auc)

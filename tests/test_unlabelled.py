@@ -76,4 +76,4 @@ def test_a_bare_body_in_a_folder_is_served(spark, tmp_path, model):
     monitoring = workflow.serve(spark, inbox, model, baseline, str(tmp_path))
     assert {row.request_count for row in monitoring.collect()} == {2}
     responses = spark.read.parquet(f"{tmp_path}/responses")
-    assert_same_rows(responses.select("tx_amount", "fraud_probability"), [(5.0, LOW), (500.0, HIGH)])
+    assert_same_rows(responses.select("tx_amount", "fraud_prediction"), [(5.0, 0), (500.0, 1)])

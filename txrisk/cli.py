@@ -57,11 +57,11 @@ def jobs_in(module: ModuleType) -> list[Job]:
     ]
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = MODULES) -> argparse.ArgumentParser:
     """Describe all subcommands."""
     parser = argparse.ArgumentParser("txrisk", description="Fraud scoring and drift monitoring.")
     commands = parser.add_subparsers(required=True, metavar="command")
-    for job in (job for module in MODULES for job in jobs_in(module)):
+    for job in (job for module in modules for job in jobs_in(module)):
         description = inspect.getdoc(job).replace("``", "")
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(job.__name__, help=summary, description=description)
@@ -72,9 +72,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = MODULES) -> None:
     """Run one subcommand. The session's settings come from ``spark-submit`` or Spark's defaults."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(modules).parse_args(arguments))
     job, save_to = options.pop("job"), options.pop("save_to")
     spark = SparkSession.builder.appName(f"txrisk {job.__name__}").getOrCreate()
     result = job(spark, **options)

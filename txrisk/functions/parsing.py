@@ -10,9 +10,7 @@ CALENDAR_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:[0-5]\d\z"
 
 JSON_NUMERAL = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+"
 # From the end of the last match, over whole strings, to the next number or truth value.
-NEXT_JSON_LITERAL = (
-    rf'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\dtf-]++)*+)({JSON_NUMERAL}|true|false)'
-)
+NEXT_JSON_LITERAL = rf'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\dtf-]++)*+)({JSON_NUMERAL}|true|false)'
 STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 

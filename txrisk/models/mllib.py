@@ -12,7 +12,7 @@ from txrisk.functions.literals import sql_value
 from txrisk.models.fitting import require_both_classes
 from txrisk.models.trees import TreeEnsemble, blank_leaves
 from txrisk.schema import FEATURE_COLUMNS, LABEL, SEED
-from txrisk.workspace import enable_checkpoints, scratch_folder
+from txrisk.workspace import scratch_folder
 
 MAX_BINS = 256
 MAX_DEPTH = 30
@@ -68,12 +68,10 @@ def classifier(settings: BoostedSettings) -> GBTClassifier:
 
 
 def fit_boosted(labelled: DataFrame, settings: BoostedSettings) -> TreeEnsemble:
-    """Train on rows with the seven features and a label of 0 or 1."""
-    spark = labelled.sparkSession
+    """Train on ``arranged`` rows with the seven features and a label of 0 or 1."""
     require_both_classes(labelled)
-    enable_checkpoints(spark)
     fitted = classifier(settings).fit(weighted_vectors(labelled, settings.fraud_weight))
-    return as_ensemble(spark, fitted)
+    return as_ensemble(labelled.sparkSession, fitted)
 
 
 def as_ensemble(spark: SparkSession, model: GBTClassificationModel) -> TreeEnsemble:

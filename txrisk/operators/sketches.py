@@ -59,7 +59,7 @@ def estimate_best_threshold(scored: DataFrame, key: str) -> DataFrame:
         "*", f"sum(frauds + legit) {whole} AS n_rows", f"sum(frauds) {whole} AS n_fraud"
     )
     bound = f"max(2 * tp / greatest(tp + fp - if(divisible, legit, 0) + n_fraud, 1)) {whole}"
-    bounded = curve.selectExpr(key, "threshold", "n_rows", "n_fraud", "tp", "fp", f"{bound} AS most")
+    bounded = curve.withColumn("most", F.expr(bound)).drop("cell", "divisible", "frauds", "legit")
     chosen = materialize(highest_f1(with_rates(bounded), [key]))
     in_doubt = F.col("most") - F.col("f1") > F1_TOLERANCE
     if chosen.where(in_doubt).isEmpty():

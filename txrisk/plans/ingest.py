@@ -73,7 +73,8 @@ def score_pieces(pieces: DataFrame, key: str, release: Release, output_dir: str)
         *(f"if(fault IS NULL, {column}, NULL) AS {column}" for column in RESPONSE_COLUMNS),
         "raw_line",
     )
-    stored = publish_with_quarantine(lines, F.col("outcome") == "scored", output_dir, "scored_lines")
+    is_scored = F.col("outcome") == "scored"
+    stored = publish_with_quarantine(lines, is_scored, output_dir, "scored_lines")
     return stored.drop("raw_line", "status")
 
 

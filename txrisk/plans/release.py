@@ -24,10 +24,10 @@ def train_release_and_score(
     Gives the future split's responses, which are null if there were too few rows to train.
     """
     output_dir = output_dir or fresh_folder(spark, "train_release_and_score")
-    return run_release(read_table(spark, data_dir, "card_transactions"), output_dir)
+    return run_release(read_table(spark, data_dir, "card_transactions"), output_dir, BOOSTED)
 
 
-def run_release(transactions: DataFrame, folder: str, recipe: Recipe = BOOSTED) -> DataFrame:
+def run_release(transactions: DataFrame, folder: str, recipe: Recipe) -> DataFrame:
     """Run each stage whose result is not in ``folder`` yet, and return the table ``scores``.
 
     Every result appears in one step, so one that is there is complete. Stages hand over through
@@ -53,7 +53,8 @@ def run_release(transactions: DataFrame, folder: str, recipe: Recipe = BOOSTED)
         store_baseline(past, folder)
 
     if pending("training"):
-        publish_table(fit_and_record(past, tracking_dir, recipe).as_frame(spark), folder, "training")
+        outcome = fit_and_record(past, tracking_dir, recipe)
+        publish_table(outcome.as_frame(spark), folder, "training")
     trained, run_id = spark.read.parquet(f"{folder}/training").select("trained", "run_id").first()
 
     if trained and not artifacts.is_saved(spark, f"{folder}/{export}"):

@@ -90,10 +90,11 @@ def upsert_run_records(
 
     training_runs, run_params, run_metrics = run_logs(spark, data_dir)
     params, metrics = runs.distinct_params(run_params), runs.current_metrics(run_metrics)
+    newest_metric = "logged_at", "metric_value"
     logs = [
         (table("runs", training_runs, ["run_id"], "ended_at"), training_runs),
         (table("params", params, ["run_id", "param_name"]), params),
-        (table("metrics", metrics, ["run_id", "metric_name"], "logged_at", "metric_value"), metrics),
+        (table("metrics", metrics, ["run_id", "metric_name"], *newest_metric), metrics),
     ]
     touched = set().union(*(log.merge(rows) for log, rows in logs))
     renewed = runs.run_records(*(log.read(touched) for log, _ in logs))

@@ -102,6 +102,7 @@ def describe_entries(documents: DataFrame) -> DataFrame:
         return f"transform(from_json(entry.{name}, 'array<string>'), item -> {number('item')})"
 
     is_last = "array_position(reverse(map_keys(document)), item.key) = size(document) - place"
+    entries = f"filter(map_entries(document), (item, place) -> {is_last})"
     total = "aggregate(counts, 0D, (total, count) -> total + count)"
     is_sound = (
         "size(edges) = size(counts) + 1 AND edges = sort_array(array_compact(edges)) "
@@ -117,7 +118,7 @@ def describe_entries(documents: DataFrame) -> DataFrame:
         "edges": "edges",
     }
     return (
-        documents.selectExpr("*", f"inline(filter(map_entries(document), (item, place) -> {is_last}))")
+        documents.selectExpr("*", f"inline({entries})")
         .selectExpr("*", f"from_json(value, '{ENTRY_FIELDS}') AS entry")
         .selectExpr(
             "baseline_id",
@@ -138,7 +139,8 @@ def describe_entries(documents: DataFrame) -> DataFrame:
 def _newest_entries(baseline_files: DataFrame) -> dict[str, Row]:
     """Fetch the entries of the model's features, in their order, after checking the file's size."""
     too_large = F.raise_error(F.lit("the newest baseline is too large to be a feature profile"))
-    text = F.when(F.length("json_text") > MAX_FILE_CHARACTERS, too_large).otherwise(F.col("json_text"))
+    fits = F.length("json_text") <= MAX_FILE_CHARACTERS
+    text = F.when(fits, F.col("json_text")).otherwise(too_large)
     newest = baseline_files.orderBy(F.desc("baseline_id")).limit(1).withColumn("json_text", text)
     entries = describe_entries(with_document(newest)).where(F.col("feature").isin(*FEATURES))
     found = {entry.feature: entry for entry in entries.collect()}

@@ -71,7 +71,8 @@ def version_groups(versions: DataFrame, run_params: DataFrame) -> Iterator[list[
         groups[-1].append(model_id)
         room -= size
     for ids in groups:
-        yield with_thresholds(load_versions(versions.where(F.col("model_id").isin(ids))), run_params)
+        loaded = load_versions(versions.where(F.col("model_id").isin(ids)))
+        yield with_thresholds(loaded, run_params)
 
 
 def latest_versions(versions: DataFrame, name: str, count: int) -> list[ModelVersion]:

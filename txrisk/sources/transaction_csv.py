@@ -15,6 +15,7 @@ from txrisk.functions.features import with_features
 from txrisk.functions.parsing import calendar_time, decimal_number, whole_number
 from txrisk.operators.balance import tasks_wanted
 from txrisk.schema import FEATURE_SOURCE_TYPES, ROW_KEY, TIME, TRANSACTION_TYPES, VALUE_TYPES
+from txrisk.workspace import lookup_table
 
 # The headings that exports use. The running numbers may also have a blank one.
 HEADINGS = {column: column.upper() for column in TRANSACTION_TYPES} | {ROW_KEY: "Unnamed: 0"}
@@ -47,8 +48,12 @@ def cut_into_pieces(
 
 
 def distinct_pieces(csv_files: DataFrame, key: str) -> DataFrame:
-    """Cut files into pieces and drop repeated deliveries, which also spreads large files."""
-    pieces = cut_into_pieces(csv_files, key).dropDuplicates([key, "first_line_no"])
+    """Cut files into pieces, each file once. Only those delivered more than once are shuffled."""
+    repeated = lookup_table(csv_files.groupBy(key).count().where("count > 1").select(key))
+    once, again = (
+        cut_into_pieces(csv_files.join(repeated, key, how), key) for how in ("anti", "semi")
+    )
+    pieces = once.union(again.dropDuplicates([key, "first_line_no"]))
     tasks = tasks_wanted(csv_files)
     return pieces.repartition(tasks, key, "first_line_no") if tasks else pieces
 
@@ -124,7 +129,8 @@ def read_clean_csv(
     names = ["" if name == f"_c{i}" else name for i, name in enumerate(reader.csv(path).columns)]
     cells = reader.csv(path, StructType([StructField(name, StringType()) for name in names]))
     cells = cells.toDF(*(name.strip() or HEADINGS[ROW_KEY] for name in names))
-    types = {c: t for c, t in (TRANSACTION_TYPES | VALUE_TYPES).items() if _heading(c) in cells.columns}
+    known = TRANSACTION_TYPES | VALUE_TYPES
+    types = {column: known[column] for column in known if _heading(column) in cells.columns}
     if absent := [_heading(column) for column in required if column not in types]:
         raise ValueError(f"{path} lacks the columns {absent}")
     texts = cells.selectExpr(*(f"{_present(f'trim(`{_heading(c)}`)')} AS {c}" for c in types))
@@ -156,7 +162,7 @@ def _parse(pieces: DataFrame, key: str) -> DataFrame:
 
 
 def _read_lines(pieces: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Give each line its ``cells``, and per wanted column its entry in ``places``, text and value."""
+    """Give each line its ``cells``, and per column its entry in ``places``, text and value."""
     headings = f"transform({_cells('header')}, cell -> if(cell = '', '{HEADINGS[ROW_KEY]}', cell))"
     wanted = ", ".join(f"'{_heading(column)}'" for column in types)
     places = f"transform(array({wanted}), name -> int(array_position(headings, name)) - 1)"

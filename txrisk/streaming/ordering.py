@@ -57,7 +57,7 @@ def run_in_id_order(
         ranges = pairwise([LOWEST_ID, *plan["cuts"], HIGHEST_ID + 1])
         for batch_id, (low, end) in enumerate(ranges, plan["first_batch"]):
             if not files.exists(spark, done := f"{plans}/batch-{batch_id}.done"):
-                paths = [unquote(path) for path, first, last in spans if first < end and last >= low]
+                paths = [unquote(uri) for uri, least, most in spans if least < end and most >= low]
                 with scratch_scope():
                     handle(read_files(paths).where(place.between(low, end - 1)), batch_id)
                 files.write_file(spark, done, "")

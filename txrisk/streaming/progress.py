@@ -115,11 +115,12 @@ def _current_progress(arrived: DataFrame, known: DataFrame, aucs: DataFrame) ->
     is_running = F.expr(f"{IS_TRIAL} AND ended_at IS NULL")
     is_broken = F.expr(IS_TRIAL) & ~is_finished & ~is_running
     counts = (F.count_if(test).over(whole_run) for test in (is_running, is_finished, is_broken))
+    best = F.max(F.when(is_finished, F.col("metric_value"))).over(whole_run)
     return (
         related.unionByName(arrived.selectExpr("*", TRAINING_RUN))
         .withColumn("age", F.row_number().over(latest_first))
         .where("age = 1")
         .join(current_metrics(aucs), "run_id", "left")
         .withColumns(dict(zip(COUNTS, counts)))
-        .withColumn("best_cv_auc", F.max(F.when(is_finished, F.col("metric_value"))).over(whole_run))
+        .withColumn("best_cv_auc", best)
     )

@@ -40,13 +40,6 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def enable_checkpoints(spark: SparkSession) -> None:
-    """Let MLlib cut the lineage of long fits in the shared folder."""
-    folder = shared_folder(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(folder)
-
-
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """Name a folder in the shared folder that nothing has used yet."""
     return f"{shared_folder(spark)}/txrisk/{purpose}-{uuid4().hex}"
@@ -98,6 +91,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     return scope.enter_context(table) if scope else table.rows
 
 
+@contextmanager
+def checkpointed(rows: DataFrame) -> Iterator[DataFrame]:
+    """Store rows for the length of a block. Unlike a scratch table, this keeps their partitions."""
+    spark = rows.sparkSession
+    folder = shared_folder(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder)
+    stored = rows.checkpoint()
+    written = stored._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
+    file_system, location = files.locate(spark, written)
+    try:
+        yield stored
+    finally:
+        file_system.delete(location, True)
+
+
 def one_after_another(parts: Iterable[DataFrame]) -> DataFrame:
     """Store each part before the next is planned, so that their models are never held together."""
     return reduce(DataFrame.union, map(materialize, parts))
