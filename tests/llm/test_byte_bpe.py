@@ -48,7 +48,7 @@ def test_longer_texts_are_cut_like_the_pattern(texts):
     check_pieces(texts)
 
 
-def test_ids_are_those_of_tiktoken_even_when_the_cache_is_full(vocabulary, expected_ids, monkeypatch):
+def test_ids_are_those_of_tiktoken_even_with_a_full_cache(vocabulary, expected_ids, monkeypatch):
     monkeypatch.setattr(byte_bpe, "CACHED_PIECES", 50)
     source, encoder = random.Random(0), Encoder(vocabulary)
     points = [chr(n) for n in range(0, sys.maxunicode, 37) if not 0xD800 <= n < 0xE000]

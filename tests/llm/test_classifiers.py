@@ -76,7 +76,7 @@ def test_a_ratio_compares_the_smoothed_shares_of_texts_with_an_ngram(spark):
     ("job", "label", "threshold"),
     [(queries.score_quality, "quality", 0.3), (queries.score_toxicity, "toxic", 0.5)],
 )
-def test_held_out_labels_are_predicted_and_never_learned(spark, tables, tmp_path, job, label, threshold):
+def test_held_out_labels_are_predicted_unseen(spark, tables, tmp_path, job, label, threshold):
     labels = load_rows(tables, "labels")
     held_out = {r["doc_id"]: r[label] for r in labels if zlib.crc32(b"%d" % r["doc_id"]) % 5 == 0}
     scored = job(spark, tables).toPandas().set_index("doc_id").sort_index()

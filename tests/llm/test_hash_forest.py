@@ -1,6 +1,7 @@
 """The nearest-neighbour search, against comparing each query with every vector."""
 
 import math
+from itertools import product
 
 import numpy as np
 import pytest
@@ -20,8 +21,8 @@ def unit(vectors):
 def recall_of(found, vectors, query_ids):
     cosines = unit(vectors) @ unit(vectors).T
     np.fill_diagonal(cosines, -2)
-    assert sorted(row[:2] for row in found) == [(q, rank) for q in query_ids for rank in range(1, 6)]
-    assert [r.score for r in found] == pytest.approx([cosines[r[0], r[2]] for r in found], abs=1e-14)
+    assert sorted(row[:2] for row in found) == list(product(query_ids, range(1, 6)))
+    assert all(abs(row.score - cosines[row.query_id, row.vec_id]) < 1e-14 for row in found)
     assert sorted(found) == sorted(found, key=lambda row: (row.query_id, -row.score, row.vec_id))
     return np.mean([row.vec_id in np.argsort(-cosines[row.query_id])[:5] for row in found])
 
@@ -29,7 +30,8 @@ def recall_of(found, vectors, query_ids):
 def test_recall_holds_across_shards_and_blocks(spark):
     vectors = np.random.default_rng(0).standard_normal((3000, 32))
     rows = corpus(spark, enumerate(vectors.tolist()), SCHEMA)
-    search = rows, rows.where("vec_id % 20 = 0"), 5, ForestSettings(shard_rows=600, block_queries=80)
+    settings = ForestSettings(shard_rows=600, block_queries=80)
+    search = rows, rows.where("vec_id % 20 = 0"), 5, settings
     recall = recall_of(nearest_neighbours(*search).collect(), vectors, range(0, 3000, 20))
     assert recall >= 0.95 and measure_recall(*search) == pytest.approx(recall)
 

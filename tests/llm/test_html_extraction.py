@@ -26,7 +26,7 @@ PAGES = {
     f'<div class="post-content">{BODY}</div><div id="sidebar">{ASIDE}</div>',
     "comments": f'<article>{BODY}<section id="comments"><article>{ASIDE * 4}</article></section>',
     "insets": f'<article>{BODY}<div class="ad">{ASIDE}</div><form><p>Sign up now</form></article>',
-    "wrapper": f'<form><div class="has-sidebar"><div>{BODY}</div><aside>{ASIDE}</aside></div></form>',
+    "wrapper": f'<form><div class="has-sidebar"><div>{BODY}</div><aside>{ASIDE}</aside></form>',
     "unmarked": f"<div>{MENU}</div><div>{BODY}</div><div><a>Terms</a> | <a>Privacy</a></div>",
     "table": f"<table><tr><td>{MENU}<td>{BODY}</table>",
     "byline": f"<article><header>{BODY.replace('</h1>', '</h1></header>')}<footer>Tags</footer>",
@@ -43,7 +43,7 @@ def extractor(spark):
     [
         ("<P>a&amp;b&#233;&nbsp;\n c<br>d<B>e</b><p>&lt;p&gt;", ["a&bé c de", "<p>"]),
         ('<script>if (a<b) x("</p>")</script><!-- <p>no --><style>p{}</style>yes', ["yes"]),
-        ("<title>no</title><div title='a>b'>one<p>two</p>three<hr>four", "one two three four".split()),
+        ("<title>no</title><div title='a>b'>1<p>2</p>3<hr>4", ["1", "2", "3", "4"]),
         ("1 < 2 </span></div> and<svg/> more<a href='cut", ["1 < 2 and more"]),
         (f"&#{'9' * 5000}; <script>never closed", ["�"]),
     ],
@@ -87,7 +87,7 @@ def test_the_job_gives_the_text_of_each_pages_article(spark, tables):
     def article(page):
         inner = page["html"].partition("<article>")[2].partition("</article>")[0]
         blocks = (re.sub("<[^>]*>", "", block) for block in re.split("</?(?:p|h1)>", inner))
-        text = "\n".join(" ".join(html.unescape(block).split()) for block in blocks if block.strip())
+        text = "\n".join(" ".join(html.unescape(one).split()) for one in blocks if one.strip())
         return page["page_id"], page["url"], text, len(text)
 
     expected = map(article, load_rows(tables, "pages"))

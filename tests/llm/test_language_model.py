@@ -14,7 +14,7 @@ from txrisk.llm import queries
 from txrisk.llm.language_model import LanguageModelSettings, fit_language_model
 from txrisk.llm.lattice import Lattice, PieceVocabulary
 
-SCORES = {" ": -2.0, " a": -1.0, "a": -2.0, "b": -1.5, "ab": -1.0, "aba": -3.0, "bé": -2.5, "z": -9.0}
+SCORES = {" ": -2, " a": -1, "a": -2, "b": -1.5, "ab": -1, "aba": -3, "bé": -2.5, "z": -9}
 TINY = PieceVocabulary({piece.encode(): score for piece, score in SCORES.items()})
 
 
@@ -62,8 +62,9 @@ def test_counts_are_exact_whether_joined_or_sent_to_tasks(spark, frequent_words)
     assert_same_rows([row[:-1] for row in scored], expected)
     log_probs, log_end = model.pieces.log_probs, model.pieces.log_end
     assert np.exp(log_probs).sum() + math.exp(log_end) == pytest.approx(1)
-    marginal = sum(math.exp(log_probs[path].sum() + log_end) for path in segmentations(b" ba new ba"))
-    assert [r.score for r in scored if r.doc_id is None] == pytest.approx([math.log10(marginal)] * 2)
+    paths = segmentations(b" ba new ba")
+    marginal = math.log10(sum(math.exp(log_probs[path].sum() + log_end) for path in paths))
+    assert [r.score for r in scored if r.doc_id is None] == pytest.approx([marginal] * 2)
     assert all(-math.inf < row.score < 0 for row in scored)
 
 

@@ -16,7 +16,7 @@ def measures(text):
     lines = [line for line in text.split("\n") if words_of(line)]
     windows = [tuple(words[start : start + 5]) for start in range(len(words) - 4)]
     counts = Counter(windows)
-    repeated = {i + step for i, found in enumerate(windows) if counts[found] > 1 for step in range(5)}
+    repeated = {i + k for i, found in enumerate(windows) if counts[found] > 1 for k in range(5)}
     failed = len(words) < 10 or 100 * len(repeated) > 20 * len(words)
     symbols = sum(character in "#*$%&|<>" for character in text)
     repeats = len(lines) - len(set(lines)), len(repeated)
@@ -35,7 +35,7 @@ def test_measures_agree_with_counting(spark):
 
 def test_lines_go_only_on_the_host_that_repeats_them(spark):
     banners = ["Page 1 of 9", "PAGE 22 of 3 ", "\tpage 3  of 4\r", "page 4 of 5"]
-    rows = [(n, f"{banner}\n{prose(n, 12)}\n\nend{'x' * n}", None) for n, banner in enumerate(banners)]
+    rows = [(n, f"{top}\n{prose(n, 12)}\n\nend{'x' * n}", None) for n, top in enumerate(banners)]
     rows += [(None, f"{banners[0]}\n{prose(9, 12)}", "other")]
     documents = corpus(spark, rows)
     cleaned = clean_documents(documents)

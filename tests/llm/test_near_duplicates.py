@@ -33,7 +33,7 @@ def smallest_connected(nodes, links):
 
 
 def shared_buckets(first, second, method=OrderMinHash(n_hashes=2000)):
-    return np.mean(method.buckets(method.shingles(first)) == method.buckets(method.shingles(second)))
+    return np.mean(np.equal(*(method.buckets(method.shingles(text)) for text in (first, second))))
 
 
 def test_the_band_gives_the_edit_distance_up_to_its_limit(monkeypatch):
@@ -51,7 +51,7 @@ def test_sketches_notice_order_and_repetition():
     first, second = prose(1, 300), prose(2, 300)
     assert shared_buckets(f"{first} {second}", f"{first.upper()}\n\n{second}") == 1
     # With the halves swapped, all four sampled shingles must come from one half.
-    assert shared_buckets(f"{first} {second}", f"{second} {first}") == pytest.approx(1 / 8, abs=0.03)
+    assert abs(shared_buckets(f"{first} {second}", f"{second} {first}") - 1 / 8) <= 0.03
     assert shared_buckets(first, f"{first} {first}") == pytest.approx(1 / 16, abs=0.03)
 
 
@@ -61,7 +61,7 @@ def test_components_are_joined_across_tasks(spark):
     links = [*zip(path, path[1:]), *((200, n) for n in range(100, 130)), (7, 7), (300, 300)]
     found = connected_components(small_frame(spark, links, "a bigint, b bigint"), links_per_task=25)
     expected = smallest_connected({node for link in links for node in link}, links)
-    assert sorted(found.collect()) == sorted(pair for pair in expected.items() if len(set(pair)) > 1)
+    assert sorted(found.collect()) == sorted((n, root) for n, root in expected.items() if n != root)
 
 
 def test_classes_are_those_of_aligning_all_pairs_at_a_fraction_of_the_work(spark, monkeypatch):
@@ -95,7 +95,8 @@ def test_one_row_of_each_class_stays(spark):
     documents = corpus(spark, rows)
     kept = drop_near_duplicates(documents)
     assert kept.columns == documents.columns
-    assert [row.doc_id for row in kept.sort("doc_id").collect()] == [None, 0, 3, 4, 5, 6, 10, 13, 14]
+    ids = [row.doc_id for row in kept.sort("doc_id").collect()]
+    assert ids == [None, 0, 3, 4, 5, 6, 10, 13, 14]
 
 
 def test_an_empty_table_gives_no_rows(spark):

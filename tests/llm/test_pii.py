@@ -23,6 +23,7 @@ MASKED = {
     "😀 write to a.b@example.org.": "😀 write to [EMAIL].",
     "root@10.0.0.1 or 10.0.0.2": "[EMAIL] or [IP]",
     "pay 4111 1111 1111 1111 or ring +1 (555) 010-0199!": "pay [CARD] or ring [PHONE]!",
+    "+1 (555) 010-0199 192.168.100.200": "[NUMBER] [IP]",
     "4111111111111111 4111111111111112": "[ACCOUNT] [ACCOUNT]",
     f'token = "{"0a" * 20}"': 'token = "[CODE]"',
     "call (555) 010-0199, ssn 000-12-3456": "call [NUMBER], ssn [NUMBER]",

@@ -37,7 +37,14 @@ TAGS = {
 }
 ROLES = {tag: role for role, tags in TAGS.items() for tag in tags.split()}
 # Start tags that end an open element, and the tags whose content is never prose.
-ENDS_OPEN = {"li": "li", "dd": "dd dt", "dt": "dd dt", "td": "td th", "th": "td th", "tr": "td th tr"}
+ENDS_OPEN = {
+    "li": ("li",),
+    "dd": ("dd", "dt"),
+    "dt": ("dd", "dt"),
+    "td": ("td", "th"),
+    "th": ("td", "th"),
+    "tr": ("td", "th", "tr"),
+}
 UNSEEN = "button|iframe|noscript|script|select|style|svg|template|textarea|title"
 # Words in class, id and role attributes that commonly mark the article, and its surroundings.
 CONTENT_TOKENS = frozenset("article body content entry main post prose story text".split())
@@ -173,7 +180,7 @@ class BlockTrees:
                     while n_open[tag] and close() != tag:
                         continue
                 elif tag != "hr":
-                    while open_tags[-1] == "p" or open_tags[-1] in ENDS_OPEN.get(tag, "").split():
+                    while open_tags[-1] == "p" or open_tags[-1] in ENDS_OPEN.get(tag, ()):
                         close()
                     place = open_nodes[-1], len(open_nodes)
                     open_nodes.append(len(self._nodes))

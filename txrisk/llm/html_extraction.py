@@ -116,7 +116,8 @@ def fit_extractor(pages: DataFrame, settings: ExtractorSettings = ExtractorSetti
         .where(F.col("html").contains("<article") | F.col("html").contains("<main"))
     )
     sample = lowest_hashes(marked, "html", settings.max_pages, pages.count())
-    drawn = spark.range(settings.n_layouts, numPartitions=FIT_TASKS).mapInArrow(from_layouts, EXAMPLES)
+    numbers = spark.range(settings.n_layouts, numPartitions=FIT_TASKS)
+    drawn = numbers.mapInArrow(from_layouts, EXAMPLES)
     learner = GBTClassifier(
         maxIter=settings.n_trees,
         maxDepth=settings.max_depth,
@@ -126,7 +127,7 @@ def fit_extractor(pages: DataFrame, settings: ExtractorSettings = ExtractorSetti
     )
     with ScratchTable(drawn.union(sample.mapInArrow(from_markup, EXAMPLES))) as examples:
         # MLlib samples split points per partition, so a fixed layout makes the fit repeatable.
-        dealt = examples.repartition(FIT_TASKS, "features").sortWithinPartitions("features", "label")
+        dealt = examples.repartition(FIT_TASKS, "features").sortWithinPartitions(*examples.columns)
         vectors = dealt.withColumn("features", array_to_vector("features"))
         fitted = learner.fit(vectors.coalesce(FIT_TASKS))
     return Extractor(as_ensemble(spark, fitted))

@@ -26,7 +26,7 @@ class Layout:
         after = self._some(self._comments, self._advert, self._sidebar, self._form, self._links)
         middle = self._article()
         if self._chance(0.5):
-            wrapper = self._random.choice(["div", "div", "main" if self._style == "tags" else "div"])
+            wrapper = self._random.choice(["div", "div", self._tag_or_div("main")])
             name = self._random.choice(["wrap", "page", "has-sidebar", "content"])
             name = "wrap" if self._style == "plain" else name
             inner = self._some(self._links) + middle + self._some(self._comments, self._sidebar)
@@ -103,7 +103,7 @@ class Layout:
         return self._part("footer", self._aside_prose(40) + self._some(self._menu))
 
     def _comments(self) -> str:
-        tag = self._random.choice(["div", "li", "article" if self._style == "tags" else "div"])
+        tag = self._random.choice(["div", "li", self._tag_or_div("article")])
         comments = (
             f"<{tag}><a>{self._prose(1, 2)}</a><p>{self._aside_prose(120)}</p></{tag}>"
             for _ in range(self._random.randint(1, 4))
@@ -119,6 +119,9 @@ class Layout:
             return f"<{tag}>{content}</{tag}>"
         return f"<div{self._name(BOILERPLATE_TOKENS) * self._chance(0.9)}>{content}</div>"
 
+    def _tag_or_div(self, tag: str) -> str:
+        return tag if self._style == "tags" else "div"
+
     def _name(self, tokens: frozenset[str]) -> str:
         return f' class="{self._random.choice(sorted(tokens))}"' * (self._style != "plain")
 

@@ -113,7 +113,7 @@ def near_duplicate_classes(
 def drop_near_duplicates(documents: DataFrame, method: OrderMinHash = OrderMinHash()) -> DataFrame:
     """Keep the row with the smallest id of each class, with all its columns.
 
-    Of rows that share that id the first in column order stays. Rows without an id all stay.
+    Of rows that share that id, one stays, chosen by content. Rows without an id all stay.
     """
     classes = near_duplicate_classes(documents, method)
     affected = lookup_table(classes.where("doc_id != class_id OR n_rows > 1"))

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
@@ -51,17 +52,19 @@ class PiiDetector:
     min_margin: float
 
     def spans(self, text: str) -> list[Span]:
-        """List the certain spans, and then the accepted candidates that overlap no earlier span."""
+        """List the certain spans, then the accepted candidates, each up to any earlier span."""
         found = list(pii_spans.base_spans(text))
         covered = np.zeros(len(text), bool)
         for _, start, end in found:
             covered[start:end] = True
         for candidate in pii_spans.candidates(text):
-            _, start, end = candidate.span
+            kind, start, end = candidate.span
             features = _vote_features(pii_spans.votes(candidate)) + pii_spans.traits(candidate)
             margin = sum(self.weights.get(feature, 0.0) for feature in features)
-            if margin >= self.min_margin and not covered[start:end].any():
-                found.append(candidate.span)
+            if margin >= self.min_margin and not covered[start]:
+                free = int(covered[start:end].argmax()) or end - start
+                end = start + len(candidate.value[:free].rstrip())
+                found.append(Span(kind, start, end))
                 covered[start:end] = True
         return found
 
@@ -99,7 +102,7 @@ class PiiDetector:
 
         return documents.withColumn("text", mask("text"))
 
-    def _broadcast(self, documents: DataFrame):
+    def _broadcast(self, documents: DataFrame) -> Broadcast:
         n_bytes = sum(len(feature) + 8 for feature in self.weights)
         return broadcast_models(documents.sparkSession, [self], n_bytes)
 

@@ -1,6 +1,7 @@
 """Each operator applied to a whole table, as a job of a session and a folder of Parquet tables."""
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -101,7 +102,7 @@ def extract_main_text(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Give the article of every web page."""
     pages = _read(spark, sf_dir, "pages").select("page_id", "url", "html")
     extracted = fit_extractor(pages).extract(spread(pages, "page_id"))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
 
 
 def standard_mix(documents: DataFrame) -> DataFrame:
@@ -141,9 +142,11 @@ def _in_fold(fold: int, n_folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)
 
 
-def _classify(spark: SparkSession, folder: str, label: str, fit, threshold: float) -> DataFrame:
+def _classify(
+    spark: SparkSession, folder: str, label: str, fit: Callable, threshold: float
+) -> DataFrame:
     documents, held_out = _spread_documents(spark, folder), _in_fold(0, 5)
     labels = _read(spark, folder, "labels").select("doc_id", F.col(label).alias("label"))
     scored = fit(documents, labels.where(~held_out)).score(documents)
-    predicted = (F.col("score") >= threshold).cast("int")
-    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
