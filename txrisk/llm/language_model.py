@@ -31,7 +31,7 @@ class LanguageModelSettings:
     """The vocabulary's own probabilities weigh as much as ``prior_pieces`` pieces of the corpus.
 
     With no ``em_passes`` they are used as they are. ``frequent_words`` changes only the plan: the
-    counts of so many words are sent to every task, and those of all others are joined.
+    counts of up to so many words are sent to every task, and those of all others are joined.
     """
 
     em_passes: int = 2
@@ -97,14 +97,19 @@ class LanguageModel:
             ((F.col("log_likelihood") + self.pieces.log_end) / math.log(10)).alias("score"),
         )
 
+    def _frequent_words(self) -> DataFrame:
+        """Keep the short words from the lowest power of two as a count that leaves few enough."""
+        short = self.word_counts.where(F.octet_length("word") <= MAX_FREQUENT_WORD_BYTES)
+        magnitude = F.floor(F.log2("count"))
+        lowest, room = math.inf, self.settings.frequent_words
+        for found, n_words in sorted(short.groupBy(magnitude).count().collect(), reverse=True):
+            if (room := room - n_words) >= 0:
+                lowest = found
+        return short.where(magnitude >= lowest)
+
     def _score_in_tasks(self, texts: DataFrame) -> DataFrame:
         """Run the lattice and settle the frequent words, which a join would pile into few tasks."""
-        frequent = (
-            self.word_counts.where(F.octet_length("word") <= MAX_FREQUENT_WORD_BYTES)
-            .orderBy(F.desc("count"), "word")
-            .limit(self.settings.frequent_words)
-            .toArrow()
-        )
+        frequent = self._frequent_words().toArrow().sort_by("word")
         known = frequent["word"].combine_chunks()
         lookup = known, np.log1p(frequent["count"].to_numpy()), self.pieces.log_likelihoods(known)
         n_bytes = 2 * frequent.nbytes + self.pieces.vocabulary.n_bytes
