@@ -2,7 +2,7 @@
 
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.llm.text import whole_text
@@ -11,15 +11,20 @@ from txrisk.workspace import lookup_table, materialize
 OVERSAMPLING = 10
 
 
-def lowest_hashes(rows: DataFrame, column: str, count: int, population: int) -> DataFrame:
-    """Draw up to ``count`` of at most ``population`` rows by the hash of a column.
+def may_be_drawn(column: str, count: int, population: Column) -> Column:
+    """Whether a row's hash is low enough to be among the ``count`` lowest of a population.
 
     A plain top-k would send that many rows from every partition to one task, so all but a few
     times as many as are wanted are dropped where they are read.
     """
-    draw = F.shiftrightunsigned(F.xxhash64(column), 1)
-    likely = draw <= 2.0**63 * OVERSAMPLING * count / max(population, 1)
-    return rows.where(likely).orderBy(draw).limit(count)
+    share = OVERSAMPLING * count / F.greatest(population, F.lit(1))
+    return F.xxhash64(column) <= 2.0**63 * (2 * share - 1)
+
+
+def lowest_hashes(rows: DataFrame, column: str, count: int, population: int) -> DataFrame:
+    """Draw up to ``count`` of at most ``population`` rows by the hash of a column."""
+    likely = rows.where(may_be_drawn(column, count, F.lit(population)))
+    return likely.orderBy(F.xxhash64(column)).limit(count)
 
 
 def labelled_sample(

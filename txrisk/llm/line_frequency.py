@@ -109,15 +109,17 @@ def _removals(texts: DataFrame, rules: LineRules) -> DataFrame:
         )
     )
     n_texts = F.count_distinct("text_key")
+    host_sizes = lookup_table(lines.groupBy("host_key").agg(n_texts.alias("n_on_host")))
     boilerplate = lookup_table(
         lines.groupBy("host_key", "line_key")
         .agg(n_texts.alias("n_with_line"))
         .where(F.col("n_with_line") > rules.max_documents)
-        .join(lines.groupBy("host_key").agg(n_texts.alias("n_on_host")), "host_key")
+        .join(host_sizes, "host_key")
         .where(F.col("n_with_line") > rules.max_host_share * F.col("n_on_host"))
         .select("host_key", "line_key")
     )
-    return (
+    # Stored, because a join straight onto an aggregate cannot be split on a large group of copies.
+    return materialize(
         lines.join(boilerplate, ["host_key", "line_key"], "left_semi")
         .groupBy("host_key", "text_key")
         .agg(F.collect_set(F.struct("line_no", "n_words")).alias("removed"))

@@ -16,9 +16,16 @@ from pyspark.sql import functions as F
 
 from txrisk.llm import pii_spans
 from txrisk.llm.arrays import bounded_batches, sigmoid
+from txrisk.llm.examples import may_be_drawn
 from txrisk.llm.pii_spans import LABELERS, Span
 from txrisk.llm.text import whole_text
-from txrisk.workspace import ScratchTable, broadcast_models, ship_package
+from txrisk.workspace import (
+    broadcast_models,
+    lookup_table,
+    materialize,
+    scratch_scope,
+    ship_package,
+)
 
 TEXT_BYTES_AT_ONCE = 2**22
 SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()}))
@@ -109,11 +116,10 @@ class PiiDetector:
 
 def fit_pii_detector(documents: DataFrame, settings: PiiSettings = PiiSettings()) -> PiiDetector:
     """Learn from the unlabelled ``text`` of all rows. Without candidates the priors decide."""
-    with ScratchTable(_voted_candidates(documents)) as voted:
-        patterns = sorted(voted.groupBy("votes").count().collect())
-        turn = Window.partitionBy("kind", "votes").orderBy(F.xxhash64("traits"))
-        numbered = voted.withColumn("turn", F.row_number().over(turn))
-        examples = sorted(numbered.where(F.col("turn") <= settings.examples_per_pattern).collect())
+    with scratch_scope():
+        voted = materialize(_voted_candidates(documents).groupBy(*VOTED.names).count())
+        patterns = sorted(voted.groupBy("votes").sum("count").collect())
+        examples = sorted(_examples(voted, settings.examples_per_pattern).collect())
     reliabilities = estimate_reliabilities(
         np.reshape([votes for votes, _ in patterns], (-1, len(LABELERS))),
         np.array([count for _, count in patterns]),
@@ -162,6 +168,19 @@ def _voted_candidates(documents: DataFrame) -> DataFrame:
     return texts.mapInArrow(vote, "kind string, votes array<tinyint>, traits array<string>")
 
 
+def _examples(voted: DataFrame, per_pattern: int) -> DataFrame:
+    """Draw up to so many distinct spans of each kind and pattern of votes."""
+    pattern = ["kind", "votes"]
+    sizes = lookup_table(voted.groupBy(*pattern).agg(F.count("*").alias("n_distinct")))
+    turn = F.row_number().over(Window.partitionBy(*pattern).orderBy(F.xxhash64("traits")))
+    return (
+        voted.join(sizes, pattern)
+        .where(may_be_drawn("traits", per_pattern, F.col("n_distinct")))
+        .withColumn("turn", turn)
+        .where(F.col("turn") <= per_pattern)
+    )
+
+
 def _fit_span_classifier(
     examples: Sequence[Row], vote_weights: np.ndarray, settings: PiiSettings
 ) -> dict[str, float]:
