@@ -23,11 +23,11 @@ def explain(rows: DataFrame, model: Model, typical: Mapping[str, float], *kept:
     A feature without a typical value is typically missing. The main reason is the feature with
     the highest positive effect, the first by name on a tie. This is a projection with no shuffle.
     """
-    reference = np.array([typical.get(feature) for feature in FEATURES], np.float64)
+    usual = np.array([typical.get(feature) for feature in FEATURES], np.float64)
 
     def compute(models: list[Model], values: np.ndarray) -> np.ndarray:
         parts = np.split(values, range(ROWS_AT_ONCE, values.shape[1], ROWS_AT_ONCE), axis=1)
-        return np.hstack([margins_and_effects(models[0], part, reference) for part in parts])
+        return np.hstack([margins_and_effects(models[0], part, usual) for part in parts])
 
     names = ["margin", "typical_margin", *(f"{column}_effect" for column in FEATURE_COLUMNS)]
     found = model_column(rows.sparkSession, [model], compute, len(names))
@@ -43,10 +43,10 @@ def explain(rows: DataFrame, model: Model, typical: Mapping[str, float], *kept:
     )
 
 
-def margins_and_effects(model: Model, values: np.ndarray, reference: np.ndarray) -> np.ndarray:
+def margins_and_effects(model: Model, values: np.ndarray, usual: np.ndarray) -> np.ndarray:
     """Score each row once per set of features, and give its two margins and seven effects."""
     n_features, n_sets = IN_SET.shape
-    blends = np.where(IN_SET[:, :, None], values[:, None, :], reference[:, None, None])
+    blends = np.where(IN_SET[:, :, None], values[:, None, :], usual[:, None, None])
     margins = model.margin(blends.reshape(n_features, -1)).reshape(n_sets, values.shape[1])
     effects = np.zeros(values.shape)
     for feature, without in np.argwhere(~IN_SET).tolist():
