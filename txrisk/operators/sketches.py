@@ -1,6 +1,6 @@
 """Estimates of AUC and of the best threshold whose error is bounded however scores crowd or tie.
 
-Scores are reduced to a few thousand points per key before anything is put in order.
+Scores are reduced to a bounded number of points per key before anything is put in order.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,7 +18,7 @@ from txrisk.workspace import lookup_table, materialize
 
 GRID_POINTS = 512
 SKETCH_ACCURACY = 2000
-CELLS_PER_LOG_ODDS = 128
+CELLS_PER_LOG_ODDS = 1024
 F1_TOLERANCE = 0.005
 
 
