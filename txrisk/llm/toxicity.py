@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from txrisk.llm.arrays import buckets_of, code_points, ngram_hashes, sigmoid
 from txrisk.llm.examples import labelled_sample
 from txrisk.llm.text import whole_text
-from txrisk.workspace import broadcast_models, ship_package
+from txrisk.workspace import ScratchTable, broadcast_models, ship_package
 
 TEXT_BYTES_PER_TASK = 2**24
 
@@ -118,24 +118,28 @@ def log_count_ratios(examples: DataFrame, settings: ToxicitySettings) -> np.ndar
         seen = np.flatnonzero(counts.any(axis=0))
         yield pa.record_batch({"bucket": seen, "clean": counts[0, seen], "toxic": counts[1, seen]})
 
-    totals = (
-        examples.mapInArrow(count, "bucket bigint, clean int, toxic int")
-        .groupBy("bucket")
-        .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-        .toArrow()
-    )
+    partial_counts = examples.mapInArrow(count, "bucket bigint, clean int, toxic int")
+    sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("clean", "toxic")]
     ratios = np.zeros(n_buckets, np.float32)
-    counts = np.stack([totals["clean"].to_numpy(), totals["toxic"].to_numpy()])
-    if counts.any(axis=1).all():
-        class_shares = counts.sum(axis=1, keepdims=True) / counts.sum()
-        expected = class_shares * counts.sum(axis=0)
-        evidence = 2 * (counts * np.log(np.maximum(counts, 1) / expected)).sum(axis=0)
-        clean, toxic = counts / class_shares + 2 * settings.smoothing
-        sure = evidence >= settings.min_evidence
-        ratios[totals["bucket"].to_numpy()[sure]] = np.log(toxic / clean)[sure]
+    with ScratchTable(partial_counts.groupBy("bucket").agg(*sums)) as totals:
+        n_clean, n_toxic = totals.agg(*sums).first()
+        if n_clean and n_toxic:
+            sure = _sure_ratios(totals, n_toxic / (n_clean + n_toxic), settings).toArrow()
+            ratios[sure["bucket"].to_numpy()] = sure["ratio"].to_numpy()
     return ratios
 
 
+def _sure_ratios(totals: DataFrame, toxic_share: float, settings: ToxicitySettings) -> DataFrame:
+    """Give the ``ratio`` of the few buckets whose two counts differ by more than chance."""
+    shares = {"clean": 1 - toxic_share, "toxic": toxic_share}
+    scaled = {name: F.col(name) / share for name, share in shares.items()}
+    both = F.col("clean") + F.col("toxic")
+    evidence = 2 * sum(F.zeroifnull(F.col(name) * F.log(scaled[name] / both)) for name in shares)
+    clean, toxic = (count + 2 * settings.smoothing for count in scaled.values())
+    sure = totals.where(evidence >= settings.min_evidence)
+    return sure.select("bucket", F.log(toxic / clean).alias("ratio"))
+
+
 def _present(buckets: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return np.unique(buckets[weights.take(buckets) != 0])
 
