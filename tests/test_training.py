@@ -21,7 +21,7 @@ from txrisk.models.trees import TreeEnsemble
 from txrisk.operators import stratify
 from txrisk.operators.scoring import with_probability
 from txrisk.plans import deployed, drift_sql, experiments, inputs, release, runs, training
-from txrisk.plans.retraining import retrain_and_promote
+from txrisk.plans.retraining import LOGGED_SETTINGS, retrain_and_promote
 from txrisk.plans.shared_sql import TRANSACTIONS
 from txrisk.schema import FEATURES
 from txrisk.sources import artifacts, registry
@@ -298,3 +298,23 @@ def test_a_candidate_that_only_ties_is_not_promoted(spark, tmp_path):
     assert (first.current_auc, first.candidate_auc, first.promoted) == (1.0, 1.0, False)
     assert not (tmp_path / "export").exists()
     assert not (tmp_path / "tracking" / "model_versions.parquet").exists()
+
+
+def test_the_candidate_takes_every_usable_setting_of_the_winning_trial(spark, tmp_path):
+    add_served_stump(tmp_path, 1, payments(600))
+    (trial,) = [run for run in load_rows(tmp_path, "training_runs") if run["parent_run_id"]]
+    more = {"subsample": " 0.75 ", "feature_share": "0.5", "min_child_weight": "2.5"}
+    logged = [{"run_id": trial["run_id"], "param_name": k, "param_value": more[k]} for k in more]
+    add_rows(tmp_path, "run_params", logged)
+    retrain_and_promote(spark, str(tmp_path), str(tmp_path))
+    recorded = load_rows(tmp_path / "tracking", "run_params")
+    used = {row["param_name"]: row["param_value"] for row in recorded}
+    assert {name: float(used[name]) for name in LOGGED_SETTINGS} == {
+        "n_trees": 3,
+        "max_depth": 2,
+        "learning_rate": BoostedSettings.learning_rate,
+        "row_share": 0.75,
+        "feature_share": 0.5,
+        "min_leaf_weight": BoostedSettings.min_leaf_weight,
+        "split_penalty": 0.0005,
+    }
