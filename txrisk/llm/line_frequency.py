@@ -1,6 +1,7 @@
 """Quality rules: strip the lines that a host repeats across documents, and reject what is depleted.
 
-Everything here is a built-in expression. Only hashes of lines are shuffled to count them.
+Everything here is a built-in expression. Only hashes of lines are shuffled to count them. Each
+host's boilerplate is then sent to its texts, which stay where they were read.
 """
 
 from dataclasses import dataclass
@@ -9,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.llm.text import bind, count_spaced_words, single_spaced, total, whole_text
-from txrisk.workspace import lookup_table, materialize
+from txrisk.workspace import MAX_BROADCAST_ROWS, lookup_table, materialize
 
 SYMBOL = r"[#*$%&|<>]"
 REPEAT_WINDOW = 5
@@ -51,21 +52,26 @@ def judge_documents(
         F.xxhash64(whole_text()).alias("text_key"),
     )
     text = whole_text("document.text")
-    removals = _removals(keyed.select("host_key", "text_key", text.alias("text")), rules)
+    by_host = _boilerplate(keyed.select("host_key", "text_key", text.alias("text")), rules)
     measured = keyed.select(
         "*",
         F.inline(F.transform(F.array(single_spaced(text)), _word_measures)),
         F.regexp_count(text, F.lit(SYMBOL)).cast("long").alias("n_symbols"),
         _duplicate_lines(text).alias("n_dup_lines"),
+        _keyed_lines(text).alias("lines"),
     )
-    n_words = F.col("n_words")
-    removed = F.coalesce("removed", F.array())
+    found = F.filter("lines", lambda line: _is_among(line["line_key"], F.col("line_keys")))
+    # As the output of a generator, the lines are looked up once however often they are used.
+    matched = measured.join(by_host, "host_key", "left").select(
+        "*", F.explode(F.array(found)).alias("removed")
+    )
+    n_words, removed = F.col("n_words"), F.col("removed")
     n_kept = n_words - total(removed["n_words"])
     failed = (n_words < rules.min_words) | (
         100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words
     )
     depleted = (n_kept < rules.min_words) | (n_kept < rules.min_kept_share * n_words)
-    return measured.join(removals, ["host_key", "text_key"], "left").select(
+    return matched.select(
         "document",
         "n_words",
         "word_chars",
@@ -94,36 +100,50 @@ def normalise_line(line: Column) -> Column:
     return F.regexp_replace(F.lower(single_spaced(line)), "[0-9]+", "0")
 
 
-def _removals(texts: DataFrame, rules: LineRules) -> DataFrame:
-    """List the boilerplate lines of each distinct text of a host that has any."""
-    lines = materialize(
-        texts.select("*", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .where(_has_word(F.col("line")))
-        .withColumn("line", normalise_line(F.col("line")))
-        .select(
-            "host_key",
-            "text_key",
-            "line_no",
-            F.xxhash64("line").alias("line_key"),
-            count_spaced_words(F.col("line")).alias("n_words"),
-        )
-    )
+def _keyed_lines(text: Column) -> Column:
+    """The number, hash and word count of each line that has a word."""
+
+    def described(line: Column, number: Column) -> Column:
+        key, n_words = F.xxhash64(line), count_spaced_words(line)
+        return F.struct(number.alias("line_no"), key.alias("line_key"), n_words.alias("n_words"))
+
+    lines = F.transform(F.transform(F.split(text, "\n"), normalise_line), described)
+    return F.filter(lines, lambda line: line["n_words"] > 0)
+
+
+def _boilerplate(texts: DataFrame, rules: LineRules) -> DataFrame:
+    """Give each host that has boilerplate the sorted ``line_keys`` of it.
+
+    A line must be in a set share of a host's texts, so more texts do not make its list longer. If
+    all lists together are too long to broadcast, they are joined by a shuffle, in which adaptive
+    execution splits the large hosts.
+    """
+    lines = materialize(texts.select("host_key", "text_key", F.inline(_keyed_lines(F.col("text")))))
     n_texts = F.count_distinct("text_key")
     host_sizes = lookup_table(lines.groupBy("host_key").agg(n_texts.alias("n_on_host")))
-    boilerplate = lookup_table(
+    # Stored, because a join straight onto an aggregate cannot be split on a large host.
+    by_host = materialize(
         lines.groupBy("host_key", "line_key")
         .agg(n_texts.alias("n_with_line"))
         .where(F.col("n_with_line") > rules.max_documents)
         .join(host_sizes, "host_key")
         .where(F.col("n_with_line") > rules.max_host_share * F.col("n_on_host"))
-        .select("host_key", "line_key")
-    )
-    # Stored, because a join straight onto an aggregate cannot be split on a large group of copies.
-    return materialize(
-        lines.join(boilerplate, ["host_key", "line_key"], "left_semi")
-        .groupBy("host_key", "text_key")
-        .agg(F.collect_set(F.struct("line_no", "n_words")).alias("removed"))
+        .groupBy("host_key")
+        .agg(F.sort_array(F.collect_list("line_key")).alias("line_keys"))
     )
+    n_keys = by_host.select(F.explode("line_keys")).count()
+    return F.broadcast(by_host) if n_keys <= MAX_BROADCAST_ROWS else by_host
+
+
+def _is_among(key: Column, sorted_keys: Column) -> Column:
+    """Search by halving, since a long text and its host's list may both hold very many lines."""
+
+    def advance(place: Column, power: Column) -> Column:
+        further = place + F.call_function("shiftleft", F.lit(1), power)
+        return F.when(F.get(sorted_keys, further) <= key, further).otherwise(place)
+
+    powers = F.sequence(F.log2(F.array_size(sorted_keys)).cast("int"), F.lit(0))
+    return F.get(sorted_keys, F.aggregate(powers, F.lit(0), advance)) == key
 
 
 def _without_lines(text: Column, line_numbers: Column) -> Column:
