@@ -90,6 +90,19 @@ def test_the_network_scores_like_mllibs_perceptron(labelled, network):
     assert [row.fraud_probability for row in converted.collect()] == pytest.approx(expected)
 
 
+def test_all_epochs_share_one_preparation_of_the_rows(labelled, monkeypatch):
+    settings, starts, continued = NeuralSettings(epochs=3, refinements=1), [], neural._continued
+    last_epoch = fit_once(neural.fit_by_epoch, labelled, settings)[-1]
+
+    def recorded(model, rows, **descent):
+        starts.append(model.weights.tolist())
+        return continued(model, rows, **descent)
+
+    monkeypatch.setattr(neural, "_continued", recorded)
+    fit_once(fit_neural, labelled, settings)
+    assert starts[1:] == [last_epoch.weights.tolist()]
+
+
 def test_other_fits_in_the_job_do_not_change_a_network(spark, labelled, network):
     def fit(where):
         return fit_once(fit_neural, labelled.where(where), NeuralSettings())
