@@ -7,12 +7,13 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txrisk.models.trees import LEAF, TreeEnsemble
 from txrisk.operators.scoring import Model, model_column
 from txrisk.schema import FEATURE_COLUMNS, FEATURES
 
 NEGLIGIBLE_EFFECT = 1e-12
 COMPARED_DECIMALS = 9
-ROWS_AT_ONCE = 1024
+ROWS_AT_ONCE = 5000
 # For each feature and each set of features, whether it is a member.
 IN_SET = (np.arange(2 ** len(FEATURES)) >> np.arange(len(FEATURES))[:, None]) % 2 == 1
 
@@ -46,11 +47,47 @@ def explain(rows: DataFrame, model: Model, typical: Mapping[str, float], *kept:
 def margins_and_effects(model: Model, values: np.ndarray, usual: np.ndarray) -> np.ndarray:
     """Score each row once per set of features, and give its two margins and seven effects."""
     n_features, n_sets = IN_SET.shape
-    blends = np.where(IN_SET[:, :, None], values[:, None, :], usual[:, None, None])
-    margins = model.margin(blends.reshape(n_features, -1)).reshape(n_sets, values.shape[1])
+    margins = _blend_margins(model, values, usual).reshape(n_sets, values.shape[1])
     effects = np.zeros(values.shape)
     for feature, without in np.argwhere(~IN_SET).tolist():
         share_of_orders = 1 / (n_features * comb(n_features - 1, without.bit_count()))
         effects[feature] += share_of_orders * (margins[without | 1 << feature] - margins[without])
     effects[np.abs(effects) < NEGLIGIBLE_EFFECT] = 0.0
     return np.vstack([margins[-1], margins[0], effects])
+
+
+def _blend_margins(model: Model, values: np.ndarray, usual: np.ndarray) -> np.ndarray:
+    """Score every blend of a row's and the typical values, in the order of sets and then rows.
+
+    For trees, each feature has an axis of its own with these two values. The work at a node then
+    spans only the few features that are tested below it.
+    """
+    if not isinstance(model, TreeEnsemble):
+        blends = np.where(IN_SET[:, :, None], values[:, None, :], usual[:, None, None])
+        return model.margin(blends.reshape(len(values), -1))
+    choices = [
+        np.stack(np.broadcast_arrays(usual[feature], own)).reshape(2, *[1] * feature, len(own))
+        for feature, own in enumerate(values)
+    ]
+    absent = [np.isnan(choice) for choice in choices]
+    margins = np.full((*[2] * len(values), values.shape[1]), float(model.base_margin))
+    for tree in model.trees:
+        margins += tree["leaf_value"].take(_blend_leaves(tree, choices, absent))
+    return margins
+
+
+def _blend_leaves(
+    tree: np.ndarray, choices: list[np.ndarray], absent: list[np.ndarray]
+) -> np.ndarray:
+    """Give the place of the leaf in which each blend ends, working from the leaves to the root."""
+    ends = list(np.arange(len(tree), dtype=np.min_scalar_type(len(tree)))[:, None])
+    splits = [(n, *node[:-1]) for n, node in enumerate(tree.tolist()) if node[0] != LEAF][::-1]
+    last_reader = {child: number for number, _, _, *children in splits for child in children}
+    for number, feature, split, yes, no, missing in splits:
+        # Unsigned differences wrap around and back, and are much faster than ``np.where``.
+        end = ends[no] + (ends[yes] - ends[no]) * (choices[feature] < split)
+        ends[number] = end if missing == no else end + (ends[missing] - ends[no]) * absent[feature]
+        for child in (yes, no, missing):
+            if last_reader[child] == number:
+                ends[child] = None
+    return ends[0]
