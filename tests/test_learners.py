@@ -7,14 +7,14 @@ from dataclasses import replace
 import numpy as np
 import pytest
 from pyspark import TaskContext
-from pyspark.ml.classification import MultilayerPerceptronClassifier
+from pyspark.ml.classification import GBTClassifier, MultilayerPerceptronClassifier
 
 from tests.samples import payment_frame, payments
 from tests.support import pairwise_auc
 from txrisk.functions.features import is_labelled
 from txrisk.models import importance, mllib, neural
 from txrisk.models.attention import attention_shares, sparsemax
-from txrisk.models.fitting import fit_once, side_by_side
+from txrisk.models.fitting import arranged, fit_once, side_by_side
 from txrisk.models.mllib import BoostedSettings, fit_boosted
 from txrisk.models.neural import NeuralSettings, fit_neural
 from txrisk.operators.scoring import Release, with_probability, with_response
@@ -64,6 +64,21 @@ def test_the_stated_trees_depth_and_rate_are_those_of_the_fitted_model(labelled,
     assert fitted.treeWeights == [1.0] + [0.07] * 17
 
 
+def test_a_small_fit_reads_stored_vectors_and_gives_the_same_trees(spark, labelled, monkeypatch):
+    settings, plans, fit = replace(TREES, n_trees=3, row_share=0.7), [], GBTClassifier.fit
+
+    def recorded(classifier, vectors):
+        plans.append(vectors._jdf.queryExecution().analyzed().nodeName())
+        return fit(classifier, vectors)
+
+    with arranged(labelled, rows_per_task=5000) as rows:
+        plain = mllib.classifier(settings).fit(mllib.weighted_vectors(rows, settings.fraud_weight))
+        monkeypatch.setattr(GBTClassifier, "fit", recorded)
+        model = fit_boosted(rows, settings)
+    assert plans == ["LogicalRDD"]
+    assert list(model.nodes()) == list(mllib.as_ensemble(spark, plain).nodes())
+
+
 def test_trees_keep_to_their_settings(trees):
     assert len(trees.trees) == TREES.n_trees
     assert 2**TREES.max_depth <= max(map(len, trees.trees)) < 2 ** (TREES.max_depth + 1)
