@@ -230,6 +230,22 @@ def test_a_release_from_end_to_end(spark, tables, rows, tmp_path):
     assert_matches_sql(drift, tables, drift_sql.FEATURE_DRIFT)
 
 
+def test_a_release_searches_in_fewer_tasks_than_it_refits_in(spark, tmp_path):
+    n_tasks = []
+
+    def learner(rows, settings):
+        n_tasks.append(rows.rdd.getNumPartitions())
+        return QUICK.learner(rows, settings)
+
+    stumps = [BoostedSettings(1, 1), BoostedSettings(2, 1)]
+    recipe = replace(QUICK, learner=learner, draw_settings=lambda *_: stumps)
+    add_rows(tmp_path, "card_transactions", payments(90_000))
+    transactions = read_table(spark, str(tmp_path), "card_transactions")
+    scored = release.run_release(transactions, str(tmp_path), recipe)
+    assert scored.dropna(subset="fraud_prediction").count() == 18_000
+    assert n_tasks == [1, 1, 1, 1, 2]
+
+
 @pytest.mark.parametrize("step", [(registry, "register_saved"), (release, "export_latest_model")])
 def test_a_restarted_release_skips_its_finished_stages(spark, tmp_path, monkeypatch, step):
     add_rows(tmp_path, "card_transactions", payments(300))
